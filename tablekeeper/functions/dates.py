@@ -85,7 +85,7 @@ def _any_of(names: list[str]) -> str:
 
 
 _DATE_TIME = rf"""(?isx) \A (?:
-    (?: (?:{_any_of(WEEKDAYS)}) ,\ )?
+    (?: (?=\D) (?:{_any_of(WEEKDAYS)}) ,\ )?
     (?: (?<y1>\d{{4}}) - (?<m1>\d\d?) - (?<d1>\d\d?)
       | (?<m2>\d\d?) / (?<d2>\d\d?) / (?<y2>\d{{4}})
       | (?<name>{_any_of(MONTHS)}) \ (?<d3>\d\d?) ,\ (?<y3>\d{{4}}) )

@@ -24,10 +24,7 @@ def parse_variables(text: ColumnOrName) -> Column:
     closed = F.endswith(F.btrim(text, F.lit(" \t\r\n")), F.lit("]"))
     # Read as maps, objects keep their properties' spelling, and a bare object is refused.
     objects = F.from_json(F.when(closed, column(text)), "array<map<string,string>>", _LOOSE_SYNTAX)
-    return F.transform(
-        objects,
-        lambda pair: F.when(pair.isNotNull(), F.struct(_property(pair, "Name"), _property(pair, "Value"))),
-    )
+    return F.transform(objects, _as_pair)
 
 
 def serialize_variables(pairs: ColumnOrName) -> Column:
@@ -55,6 +52,13 @@ def last_element(values: ColumnOrName) -> Column:
     return F.try_element_at(values, F.lit(-1))
 
 
-def _property(pair: Column, name: str) -> Column:
-    matches = F.filter(F.map_entries(pair), lambda entry: F.lower(entry["key"]) == name.lower())
-    return last_element(matches)["value"].alias(name)
+def _as_pair(properties: Column) -> Column:
+    def search(name: str) -> Column:
+        matches = F.filter(F.map_entries(properties), lambda entry: F.lower(entry["key"]) == name.lower())
+        return last_element(matches)["value"]
+
+    names = ["Name", "Value"]
+    # Nearly all objects are spelt the standard way and need no search.
+    standard = F.struct(*(properties[name].alias(name) for name in names))
+    searched = F.struct(*(search(name).alias(name) for name in names))
+    return F.when(F.map_keys(properties) == F.lit(names), standard).when(properties.isNotNull(), searched)

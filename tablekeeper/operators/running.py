@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablekeeper.functions.columns import ColumnOrName, or_zero, sort_key
 from tablekeeper.operators.joins import null_safe_join
 from tablekeeper.operators.skew import Skew, measure_skew
-from tablekeeper.session import shuffle_partitions
 
-_CUTS_PER_PARTITION = 8
+_MOST_CUTS = 20_000
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -91,49 +92,40 @@ def running(
         window = Window.partitionBy(*by).orderBy(*order)
         return rows.withColumns({name: measure.scan(window) for name, measure in measures.items()})
 
-    position = sort_key(*order)
-    segmented = _with_segments(rows, by, position, skew)
+    hot, position = skew.covers(by[0]), sort_key(*by, *order)
+    segment = F.when(hot, _segment_number(rows.filter(hot), position, skew.task_rows // 2))
     across = Window.partitionBy(*by).orderBy("_segment")
+    carries = (measure.carry(F.col(name), across).alias(name) for name, measure in measures.items())
     carried = (
-        segmented.filter(skew.covers(by[0]) & F.isnotnull("_segment"))
-        .groupBy(*by, "_segment")
+        rows.filter(hot)
+        .groupBy(*by, segment.alias("_segment"))
         .agg(*(measure.summarise(position).alias(name) for name, measure in measures.items()))
-        .select(
-            *by,
-            "_segment",
-            *(measure.carry(F.col(name), across).alias(f"_carried_{name}") for name, measure in measures.items()),
-        )
+        .select(*by, "_segment", F.row_number().over(across).alias("_nth"), F.struct(*carries).alias("_carried"))
+        .filter(F.col("_nth") > 1)
     )
     inside = Window.partitionBy(*by, "_segment").orderBy(*order)
-    scanned = segmented.withColumns({name: measure.scan(inside) for name, measure in measures.items()})
-    # A group has one segment more than it has cuts, so this is at most twice the bounded list of cuts.
+    scans = {name: measure.scan(inside) for name, measure in measures.items()}
+    totals = {name: measure.combine(F.col(name), F.col("_carried")[name]) for name, measure in measures.items()}
+    scanned = rows.withColumn("_segment", segment).withColumns(scans)
+    # Only a group that runs across a cut carries anything, so there is at most one such row per cut.
     joined = null_safe_join(scanned, F.broadcast(carried), [*by, "_segment"], "left")
-    totals = {name: measure.combine(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
     return joined.withColumns(totals).select(*rows.columns, *measures)
 
 
-def _with_segments(rows: DataFrame, by: Sequence[str], position: Column, skew: Skew) -> DataFrame:
-    """Add ``_segment``: how many cuts of its group lie at or before a row; null in an uncut group.
+def _segment_number(rows: DataFrame, position: Column, segment_rows: int) -> Column:
+    """An expression that tells which run of about ``segment_rows`` consecutive rows a position falls in.
 
-    A row of a hot group is a cut if its hash says so. The cuts therefore follow the density of the data,
-    whatever its distribution, and a retried task finds the same ones.
+    The cuts between the runs are a sample of the positions, so they follow the data however it is distributed.
+    They become a constant of bounded size, in which each row does a binary search.
     """
-    most_cuts = _CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    draw = F.xxhash64(*by, "_cut")
-    cuts = (
-        rows.filter(skew.covers(by[0]))
-        .select(*by, position.alias("_cut"))
-        .filter(F.pmod(draw, F.lit(max(skew.task_rows // 2, 1))) == 0)
-        .orderBy(draw, *by, "_cut")
-        .limit(most_cuts - 1)
-        .groupBy(*by)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    searched = null_safe_join(rows, F.broadcast(cuts), by, "left")
-    searched = searched.withColumn("_segment", F.when(F.isnotnull("_cuts"), 0))
-    segment = F.col("_segment")
-    for power in reversed(range((most_cuts - 1).bit_length())):
-        further = segment + 2**power
-        reached = F.try_element_at("_cuts", further) <= position
-        searched = searched.withColumn("_segment", F.when(reached, further).otherwise(segment))
-    return searched.drop("_cuts")
+    positions, draw = rows.select(position.alias("cut")), F.xxhash64("cut")
+    sample = positions.filter(F.pmod(draw, F.lit(max(segment_rows, 1))) == 0).distinct().orderBy(draw)
+    texts = [text for (text,) in sample.limit(_MOST_CUTS).select(F.to_json("cut", _EXACT_JSON)).collect()]
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(positions.schema["cut"].dataType), _EXACT_JSON)
+
+    def advance(found: Column, stride: Column) -> Column:
+        reached = F.try_element_at(F.sort_array(cuts), found + stride) <= position
+        return F.when(reached, found + stride).otherwise(found)
+
+    strides = [2**power for power in reversed(range(len(texts).bit_length() + 1))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)

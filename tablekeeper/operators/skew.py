@@ -23,7 +23,7 @@ class Skew:
     """The hot values of a key column, and the number of rows that one task should get of each."""
 
     values: tuple = ()
-    task_rows: int = MIN_HOT_ROWS
+    task_rows: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.values)
@@ -52,8 +52,8 @@ def measure_skew(rows: DataFrame, key: str) -> Skew:
     task_rows = max(total // (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
     if total <= task_rows:
         return NO_SKEW
-    sampled = keys.sample(_SAMPLED_PER_HOT_KEY / task_rows, seed=0).groupBy(key).count()
-    hot = sampled.filter(F.col("count") >= _SAMPLED_PER_HOT_KEY).collect()
+    expected = min(_SAMPLED_PER_HOT_KEY, task_rows)
+    hot = keys.sample(expected / task_rows, seed=0).groupBy(key).count().filter(F.col("count") >= expected).collect()
     return Skew(tuple(row[key] for row in hot), task_rows)
 
 
@@ -80,9 +80,9 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join in which the hot values of ``left``'s first key are spread over all tasks.
 
-    Only the ``right`` rows of those values are copied. Spark's own skew handling is not enough here: it
-    leaves a join alone when one side has just been aggregated by the key, which is the usual case.
-    Pass ``skew`` when ``left`` is costly to compute and its source table tells the same.
+    The ``right`` rows of those values are copied to every task, so name first the key of which ``right`` has
+    few rows per value. Pass ``skew`` when ``left`` is costly to compute and its source table tells the same.
+    Spark's own skew handling is not enough: it leaves a join alone if one side was just aggregated by the key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted, as it keeps unmatched rows of the copied side")
@@ -126,3 +126,14 @@ def spread_small(rows: DataFrame, key: str, task_bytes: int = 128 * 1024) -> Dat
     tasks = min(spark.sparkContext.defaultParallelism, size // task_bytes)
     scan_tasks = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1
     return rows.repartition(tasks, key) if tasks > scan_tasks else rows
+
+
+def gather_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring the rows of each key together in few tasks, as a write in folders by that key needs.
+
+    Rebalancing still splits a large key. It would merge a small table into one task, though, which then has to
+    open every folder's file in turn, so such a table is dealt out to the cores instead.
+    """
+    if _fits_broadcast(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    return rows.hint("rebalance", key)

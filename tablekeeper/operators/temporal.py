@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import latest_first
 from tablekeeper.operators.running import Measure, max_before, min_before, running, sum_before
-from tablekeeper.operators.skew import Skew
+from tablekeeper.operators.skew import Skew, salted_join
 from tablekeeper.session import materialize
 
 
@@ -74,6 +75,30 @@ def events_in_windows(windows: DataFrame, events: DataFrame, key: str, at: str,
     )
 
 
+def events_until_total(
+    windows: DataFrame, events: DataFrame, key: str, order: Sequence[str], amount: str, total: Decimal, skew: Skew
+) -> DataFrame:
+    """Pair each window with its key's events from ``since`` on, at least until their amounts pass ``total``.
+
+    ``order`` starts with the event's time, and amounts are positive. Events at or after ``until`` are left out.
+    Where keys are hot, a key's running total is cut into stretches of ``total``. A window then meets only the
+    events of two stretches instead of all the key's.
+    """
+    inside = (F.col(order[0]) >= F.col("since")) & (F.col(order[0]) < F.col("until"))
+    if not skew:
+        return salted_join(windows, events, key).filter(inside)
+    starts = windows.withColumns({order[0]: F.col("since"), "_window": F.xxhash64(*windows.columns)})
+    both = materialize(starts.unionByName(events, allowMissingColumns=True))
+    both = materialize(running(both, [key], [*order, "_window"], {"_before": sum_before(amount)}, skew))
+    stretch = F.floor(F.col("_before") / max(total, 1)).cast("bigint")
+    own, following = (F.xxhash64(key, stretch + step) for step in (0, 1))
+    starts = both.dropna(subset="_window").select(
+        *windows.columns, F.explode(F.array(own, following)).alias("_stretch")
+    )
+    stretches = both.filter(F.isnull("_window")).select(*events.columns, own.alias("_stretch"))
+    return salted_join(starts, stretches, ["_stretch", key]).filter(inside).drop("_stretch")
+
+
 def _scan_together(
     probes: DataFrame, facts: DataFrame, key: str, measures: Mapping[str, Measure], skew: Skew
 ) -> DataFrame:

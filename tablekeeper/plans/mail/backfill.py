@@ -66,7 +66,9 @@ def announced_delivery(pairs: Column, rule: BackfillRule = BackfillRule()) -> Co
         )
 
     def merge(known: Column, new: Column) -> Column:
-        merged = _finding(F.coalesce(new["time"], known["time"]), F.coalesce(known["fault"], new["fault"]), new["final"])
+        merged = _finding(
+            F.coalesce(new["time"], known["time"]), F.coalesce(known["fault"], new["fault"]), new["final"]
+        )
         return F.when(known["final"] | new.isNull(), known).otherwise(merged)
 
     unreadable = _finding(fault=_fault("bad_json", F.expr("int(NULL)")))
@@ -137,6 +139,12 @@ def run_backfill(store: TableStore, rule: BackfillRule = BackfillRule(), limit:
     return tried
 
 
+def backfilled_mail(store: TableStore) -> DataFrame:
+    """Every stored mail's delivery time, beside the reason for which it was rejected, if any."""
+    mail, rejects = store.snapshot().read_all("mail", "mail_rejects")
+    return mail.join(rejects, "id", "left").select("id", "delivery_time", F.col("reason").alias("reject_reason"))
+
+
 def _work_list(tables: Snapshot, rule: BackfillRule, limit: int | None) -> DataFrame | None:
     """The ids to try, or None if that is simply every unprocessed mail."""
     if limit is None and not tables.has("mail_attempts"):

@@ -19,7 +19,9 @@ def shipments(mail: DataFrame, *variables: str) -> DataFrame:
     The narrow result is materialized, because every filter or join on it would parse the JSON again.
     """
     delivery = F.coalesce("delivery_time", announced_delivery(F.col("pairs"))["time"])
-    return materialize(with_pairs(mail).select("id", delivery.alias("delivery_time"), *promoted("so_number", *variables)))
+    return materialize(
+        with_pairs(mail).select("id", delivery.alias("delivery_time"), *promoted("so_number", *variables))
+    )
 
 
 def order_days(invoices: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def lead_times(mail: DataFrame, invoices: DataFrame) -> DataFrame:
     announced = shipments(mail, "ship_method").dropna(subset=["so_number", "delivery_time"])
     orders = last_per_key(announced, ["so_number"], ["id"]).join(order_days(invoices), "so_number")
     histogram = orders.groupBy(
-        month_of("order_day").alias("order_month"), "ship_method", days_between("order_day", "delivery_time").alias("days")
+        month_of("order_day").alias("order_month"),
+        "ship_method",
+        days_between("order_day", "delivery_time").alias("days"),
     ).agg(F.count("*").alias("orders"))
     group = Window.partitionBy("order_month", "ship_method")
     ranked = histogram.withColumns(

@@ -9,7 +9,7 @@ from tablekeeper.functions.dates import try_parse_datetime
 from tablekeeper.functions.variables import find_variable, parse_variables
 from tablekeeper.operators.skew import spread_small
 from tablekeeper.plans.mail import deliveries, variables
-from tablekeeper.plans.mail.backfill import BackfillRule, run_backfill, unprocessed
+from tablekeeper.plans.mail.backfill import BackfillRule, backfilled_mail, run_backfill, unprocessed
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.tables import read_table
 
@@ -18,12 +18,6 @@ def _mail(spark: SparkSession, folder: str) -> DataFrame:
     return spread_small(read_table(spark, folder, "mail"), "id")
 
 
-def backfilled_mail(store: TableStore) -> DataFrame:
-    """Every stored mail's delivery time, beside the reason for which it was rejected, if any."""
-    mail, rejects = store.snapshot().read_all("mail", "mail_rejects")
-    return mail.join(rejects, "id", "left").select("id", "delivery_time", F.col("reason").alias("reject_reason"))
-
-
 def mail_delivery_backfill(spark: SparkSession, folder: str, rule: BackfillRule = BackfillRule()) -> DataFrame:
     """Fill every missing delivery time from the JSON variables, carrying on past bad rows."""
     store = TableStore.scratch(spark, folder)
@@ -108,4 +102,6 @@ def delivery_labels(spark: SparkSession, folder: str, rule: BackfillRule = Backf
 def delivery_readings(spark: SparkSession, folder: str, rule: BackfillRule = BackfillRule()) -> DataFrame:
     """The text of every delivery value beside the time read from it, to see why a mail was or was not filled."""
     texts = delivery_values(spark, folder, rule).withColumn("date_text", rule.date_text(F.col("value")))
-    return texts.select("id", "occurrence", "date_text", try_parse_datetime("date_text").cast("string").alias("read_as"))
+    return texts.select(
+        "id", "occurrence", "date_text", try_parse_datetime("date_text").cast("string").alias("read_as")
+    )

@@ -27,7 +27,8 @@ texts AS (
   FROM pairs),
 readings AS (
   SELECT *,
-    CASE WHEN name IS NULL THEN 'null_name' WHEN wanted AND coalesce(length(value), 0) < 15 THEN 'bad_value' END AS fatal,
+    CASE WHEN name IS NULL THEN 'null_name' WHEN wanted AND coalesce(length(value), 0) < 15 THEN 'bad_value' END
+      AS fatal,
     CASE WHEN wanted AND regexp_matches(text, '^\d{{4}}-\d\d-\d\dT.*(Z|[+-]\d\d:\d\d)$')
            THEN make_timestamp(epoch_us(TRY_CAST(text AS TIMESTAMPTZ)))
          WHEN wanted AND regexp_matches(text, '^\d{{4}}-\d\d-\d\dT') THEN TRY_CAST(text AS TIMESTAMP)
@@ -50,16 +51,16 @@ backfilled AS (
 
 _PIVOTED = r"""
 cleaned AS (
-  SELECT id, position, lower(name) AS key, trim(value, ' ') AS text, replace(replace(text, '$', ''), ',', '') AS price
+  SELECT id, position, lower(name) AS key, trim(value, ' ') AS text, replace(replace(text, '$', ''), ',', '') AS price,
+    regexp_full_match(text, '\d{1,18}') AS is_number, regexp_full_match(price, '\d{1,16}(\.\d\d?)?') AS is_price
   FROM pairs),
 pivoted AS (
   SELECT id,
-    CAST(arg_max(text, position) FILTER (key = '#dv_customernumber#' AND text ~ '\d{1,18}') AS BIGINT) AS customer_number,
-    CAST(arg_max(text, position) FILTER (key = '#dv_sonumber#' AND text ~ '\d{1,18}') AS BIGINT) AS so_number,
+    CAST(arg_max(text, position) FILTER (key = '#dv_customernumber#' AND is_number) AS BIGINT) AS customer_number,
+    CAST(arg_max(text, position) FILTER (key = '#dv_sonumber#' AND is_number) AS BIGINT) AS so_number,
     upper(arg_max(text, position) FILTER (key = '#dv_shipmethod#' AND text <> '')) AS ship_method,
     upper(arg_max(text, position) FILTER (key = '#dv_warehouse#' AND text <> '')) AS warehouse,
-    CAST(arg_max(price, position) FILTER (key = '#dv_ordertotal#' AND price ~ '\d{1,16}(\.\d\d?)?') AS DECIMAL(18,2))
-      AS order_total,
+    CAST(arg_max(price, position) FILTER (key = '#dv_ordertotal#' AND is_price) AS DECIMAL(18,2)) AS order_total,
     CAST(count(*) FILTER (key = '#dv_item#') AS INT) AS item_count
   FROM readable LEFT JOIN cleaned USING (id) GROUP BY id)"""
 
@@ -70,7 +71,8 @@ SELECT id, reject_reason AS reason, position, 'ID:' || id || ', Ex:' || reject_r
 FROM backfilled WHERE reject_reason IS NOT NULL"""
 
 BACKFILL_ATTEMPTS = f"""WITH {_BACKFILLED}
-SELECT id, CASE WHEN row_number() OVER (ORDER BY id) <= count(*) OVER () // 2 THEN 1 ELSE 2 END AS run_no, delivery_time,
+SELECT id, CASE WHEN row_number() OVER (ORDER BY id) <= count(*) OVER () // 2 THEN 1 ELSE 2 END AS run_no,
+  delivery_time,
   CASE WHEN delivery_time IS NOT NULL THEN 'filled' WHEN reject_reason IS NOT NULL THEN 'rejected' ELSE 'no_date' END
     AS outcome
 FROM backfilled WHERE tried"""
@@ -86,7 +88,8 @@ written AS (
   FROM readable LEFT JOIN pairs USING (id) GROUP BY id)
 SELECT id, pair_count, json_text FROM mail LEFT JOIN written USING (id)"""
 
-VARIABLES_PIVOTED = f"WITH {_PAIRS}, {_PIVOTED} SELECT id, pivoted.* EXCLUDE (id) FROM mail LEFT JOIN pivoted USING (id)"
+VARIABLES_PIVOTED = f"""
+WITH {_PAIRS}, {_PIVOTED} SELECT id, pivoted.* EXCLUDE (id) FROM mail LEFT JOIN pivoted USING (id)"""
 
 VARIABLE_CATALOG = f"""WITH {_PAIRS},
 named AS (
@@ -115,7 +118,8 @@ DELIVERY_CHANGES = f"""WITH {_BACKFILLED}, {_PIVOTED},
 steps AS (
   SELECT id, so_number, CAST(announced AS DATE) AS day, lag(day) OVER (PARTITION BY so_number ORDER BY id) AS before
   FROM backfilled JOIN pivoted USING (id) WHERE announced IS NOT NULL AND so_number IS NOT NULL)
-SELECT so_number, count(*) AS mails, count(*) FILTER (day <> before) AS changes, count(*) FILTER (day > before) AS delays,
+SELECT so_number, count(*) AS mails, count(*) FILTER (day <> before) AS changes,
+  count(*) FILTER (day > before) AS delays,
   arg_min(day, id) AS first_day, arg_max(day, id) AS last_day, CAST(last_day - first_day AS INT) AS slip_days
 FROM steps GROUP BY so_number HAVING changes > 0"""
 
@@ -134,7 +138,8 @@ DELIVERY_VALUES = f"WITH {_READINGS} SELECT id, {_OCCURRENCE}, value FROM readin
 
 DELIVERY_LABELS = f"""
 SELECT CASE WHEN length(value) >= 15 THEN value[:15] END AS label, count(*) AS uses,
-  min(value[16:]) FILTER (length(value) >= 15) AS lowest_text, max(value[16:]) FILTER (length(value) >= 15) AS highest_text
+  min(value[16:]) FILTER (length(value) >= 15) AS lowest_text,
+    max(value[16:]) FILTER (length(value) >= 15) AS highest_text
 FROM ({DELIVERY_VALUES}) GROUP BY 1"""
 
 DELIVERY_READINGS = f"""WITH {_READINGS}

@@ -80,7 +80,9 @@ def variable_catalog(mail: DataFrame) -> DataFrame:
     values = (
         mail.select(F.inline(let(by_name, mark_occurrences)))
         .groupBy("name", "value")
-        .agg(F.count("*").alias("uses"), F.count_if("is_first").alias("firsts"), F.count_if("is_second").alias("seconds"))
+        .agg(
+            F.count("*").alias("uses"), F.count_if("is_first").alias("firsts"), F.count_if("is_second").alias("seconds")
+        )
     )
     return values.groupBy("name").agg(
         F.sum("firsts").alias("mails"),

@@ -48,7 +48,11 @@ def daily_members(memberships: DataFrame, first: date, last: date, clock: time)
     )
     countries = memberships.select("country_code").dropna().distinct()
     calendar = countries.select("country_code", F.explode(F.sequence(F.lit(first), F.lit(last))), F.lit(0), F.lit(0))
-    days = moves.union(calendar).groupBy("run_date", "country_code").agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    days = (
+        moves.union(calendar)
+        .groupBy("run_date", "country_code")
+        .agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+    )
     members = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy("country_code").orderBy("run_date"))
     counted = days.select("run_date", "country_code", members.alias("members"), "gained", "lost")
     return counted.filter(F.col("run_date").between(first, last))

@@ -23,7 +23,9 @@ def membership_periods_merge(spark: SparkSession, folder: str) -> DataFrame:
     return history.unbroken_periods(read_table(spark, folder, "memberships"))
 
 
-def members_active_daily(spark: SparkSession, folder: str, first: date = date(2020, 9, 1), as_of: datetime = RUN_TIME) -> DataFrame:
+def members_active_daily(
+    spark: SparkSession, folder: str, first: date = date(2020, 9, 1), as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Valid members per country at each day's run time, with gains and losses."""
     return history.daily_members(read_table(spark, folder, "memberships"), first, as_of.date(), as_of.time())
 
@@ -46,6 +48,8 @@ def programme_memberships(spark: SparkSession, folder: str, country: str = Campa
     return validity.active_memberships(read_table(spark, folder, "memberships"), country)
 
 
-def current_memberships(spark: SparkSession, folder: str, country: str = Campaign.country, as_of: datetime = RUN_TIME) -> DataFrame:
+def current_memberships(
+    spark: SparkSession, folder: str, country: str = Campaign.country, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The active memberships of one country that are valid at the run time."""
     return validity.valid_memberships(read_table(spark, folder, "memberships"), country, as_of)

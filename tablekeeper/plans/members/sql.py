@@ -2,14 +2,16 @@
 
 PROGRAMME_MEMBERSHIPS = "SELECT * FROM memberships WHERE status = 'A' AND country_code = 'USB'"
 
-CURRENT_MEMBERSHIPS = f"{PROGRAMME_MEMBERSHIPS} AND TIMESTAMP '2021-03-20 06:00:00' BETWEEN start_date AND expiration_date"
+CURRENT_MEMBERSHIPS = f"""
+{PROGRAMME_MEMBERSHIPS} AND TIMESTAMP '2021-03-20 06:00:00' BETWEEN start_date AND expiration_date"""
 
 LATEST_MEMBERSHIPS = """
 SELECT customer_number, country_code, status, enrolled_date, start_date, expiration_date,
   count(*) OVER (PARTITION BY customer_number, country_code) AS source_rows
 FROM memberships
 QUALIFY row_number() OVER (
-  PARTITION BY customer_number, country_code ORDER BY enrolled_date DESC, start_date DESC, expiration_date DESC, status) = 1"""
+  PARTITION BY customer_number, country_code ORDER BY enrolled_date DESC, start_date DESC, expiration_date DESC,
+    status) = 1"""
 
 UNBROKEN_PERIODS = """
 WITH terms AS (
@@ -24,14 +26,17 @@ islands AS (
   SELECT *, count(*) FILTER (after_gap) OVER (
     PARTITION BY customer_number, country_code ORDER BY start_date, expiration_date) AS island
   FROM breaks)
-SELECT customer_number, country_code, min(start_date) AS period_start, max(expiration_date) AS period_end, count(*) AS terms,
+SELECT customer_number, country_code, min(start_date) AS period_start, max(expiration_date) AS period_end,
+  count(*) AS terms,
   CAST(CAST(period_start AS DATE)
-    - CAST(lag(period_end) OVER (PARTITION BY customer_number, country_code ORDER BY island) AS DATE) AS INT) AS lapse_days
+    - CAST(lag(period_end) OVER (PARTITION BY customer_number, country_code ORDER BY island) AS DATE) AS INT)
+      AS lapse_days
 FROM islands GROUP BY customer_number, country_code, island"""
 
 DAILY_MEMBERS = """
 WITH runs AS (
-  SELECT unnest(generate_series(TIMESTAMP '2020-09-01 06:00:00', TIMESTAMP '2021-03-20 06:00:00', INTERVAL 1 DAY)) AS run),
+  SELECT unnest(generate_series(TIMESTAMP '2020-09-01 06:00:00', TIMESTAMP '2021-03-20 06:00:00', INTERVAL 1 DAY))
+    AS run),
 standing AS (
   SELECT run, country_code, customer_number,
     count(*) FILTER (status = 'A' AND run BETWEEN start_date AND expiration_date) > 0 AS today,

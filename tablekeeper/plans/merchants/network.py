@@ -14,14 +14,18 @@ from tablekeeper.session import materialize
 
 
 def _per_customer(contacts: Contacts) -> DataFrame:
-    return contacts.links.groupBy("customer_number").agg(F.min("merchant_id").alias("lowest"), F.count("*").alias("merchants"))
+    return contacts.links.groupBy("customer_number").agg(
+        F.min("merchant_id").alias("lowest"), F.count("*").alias("merchants")
+    )
 
 
 def linked_groups(contacts: Contacts, tracker: DataFrame) -> DataFrame:
     """Each merchant's group of merchants connected by shared contacts, with the group's size and awards."""
     links = contacts.to_merchants(_per_customer(contacts))
     # Tying a customer's merchants to the lowest of them connects them all, and counts the customer once.
-    components = connected_components(links.filter("merchant_id != lowest").selectExpr("merchant_id AS src", "lowest AS dst"))
+    components = connected_components(
+        links.filter("merchant_id != lowest").selectExpr("merchant_id AS src", "lowest AS dst")
+    )
     merchants = links.groupBy("merchant_id").agg(F.expr("count_if(merchant_id = lowest) AS customers"))
     merchants = flag_matches(merchants, tracker.filter(is_live_award()), "merchant_id", "awarded")
     merchants = materialize(merchants.join(components.withColumnRenamed("node", "merchant_id"), "merchant_id", "left"))
@@ -33,7 +37,9 @@ def linked_groups(contacts: Contacts, tracker: DataFrame) -> DataFrame:
         F.sum("customers").alias("group_customers"),
         F.count_if("awarded").alias("group_awards"),
     )
-    alone = merchants.filter(F.isnull("component")).selectExpr("merchant_id", "merchant_id", "1L", "customers", "bigint(awarded)")
+    alone = merchants.filter(F.isnull("component")).selectExpr(
+        "merchant_id", "merchant_id", "1L", "customers", "bigint(awarded)"
+    )
     return salted_join(linked.select("component", "merchant_id"), groups, "component").drop("component").union(alone)
 
 
@@ -51,7 +57,9 @@ def revocation_distance(contacts: Contacts, tracker: DataFrame) -> DataFrame:
         F.when(direct, 2).otherwise(1).alias("length"),
     )
     revoked = tracker.filter((F.col("point_status") == FAILED) & F.col("memo").contains(MEMO_REVOKED.strip(";")))
-    sources = revoked.dropna(subset="merchant_id").select(node("m", "merchant_id").alias("node"), F.col("merchant_id").alias("source"))
+    sources = revoked.dropna(subset="merchant_id").select(
+        node("m", "merchant_id").alias("node"), F.col("merchant_id").alias("source")
+    )
     return (
         nearest_sources(links.filter("src != dst"), sources)
         .filter(F.col("node").startswith("m"))

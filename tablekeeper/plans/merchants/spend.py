@@ -22,7 +22,11 @@ def daily_spend(contacts: Contacts, invoices: DataFrame) -> DataFrame:
     customers = (
         distinct_invoices(invoices.dropna(subset=["customer_number", "invoice_date", "invoice_amount"]))
         .groupBy("customer_number", day_of("invoice_date").alias("invoice_day"))
-        .agg(F.count("*").alias("invoices"), F.sum("invoice_amount").alias("bought"), F.min("invoice_number").alias("first"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("invoice_amount").alias("bought"),
+            F.min("invoice_number").alias("first"),
+        )
     )
     return contacts.to_merchants(customers).groupBy("merchant_id", "invoice_day").agg(
         F.sum("invoices").alias("invoices"),
@@ -36,13 +40,19 @@ def rolling_spend(contacts: Contacts, invoices: DataFrame) -> DataFrame:
     """Each merchant's spend per day and over the trailing 30 days, with the day's top buyer."""
     trailing = Window.partitionBy("merchant_id").orderBy(F.unix_date("invoice_day")).rangeBetween(-29, 0)
     total = money_total(F.sum("spend").over(trailing)).alias("spend_30_days")
-    return daily_spend(contacts, invoices).select("merchant_id", "invoice_day", "invoices", "spend", total, "top_customer")
+    return daily_spend(contacts, invoices).select(
+        "merchant_id", "invoice_day", "invoices", "spend", total, "top_customer"
+    )
 
 
-def spend_quantiles(contacts: Contacts, invoices: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def spend_quantiles(
+    contacts: Contacts, invoices: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """Percentiles of the merchants' daily spend per month, from a mergeable summary good to 0.1% in rank."""
     shares = [percentile / 100 for percentile in percentiles]
     months = daily_spend(contacts, invoices).groupBy(month_of("invoice_day").alias("spend_month"))
     months = months.agg(F.count("*").alias("merchant_days"), F.percentile_approx("spend", shares, 1000).alias("values"))
     exploded = months.select("*", F.posexplode("values").alias("place", "spend"))
-    return exploded.select("spend_month", F.lit(list(percentiles))[F.col("place")].alias("percentile"), "merchant_days", "spend")
+    return exploded.select(
+        "spend_month", F.lit(list(percentiles))[F.col("place")].alias("percentile"), "merchant_days", "spend"
+    )

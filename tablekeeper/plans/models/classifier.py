@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeeper.session import materialize
 from tablekeeper.sources.store import Change, Snapshot
 
 # Rounding the weights removes the noise that the order of floating-point sums leaves in their last digits.
@@ -19,11 +20,18 @@ _SCORE_BINS = 10_000
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Learn the boolean ``label``. One blank example of each outcome is added, so even no data gives a model."""
-    examples = examples.selectExpr(f"double({label}) AS label", *(f"double({name}) AS {name}" for name in features))
-    prior = examples.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *("0D" for _ in features))
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LogisticRegression(regParam=1e-3, tol=1e-5)]
-    return Pipeline(stages=stages).fit(examples.union(prior))
+    """Learn the boolean ``label`` from features on a small scale, such as flags and logarithms.
+
+    The examples are counted into the cells of a grid in one pass, so the iterations never read them again.
+    One blank example of each outcome is added, so that even no data gives a model.
+    """
+    grid = examples.selectExpr(
+        f"double({label}) AS label", *(f"round(double({name}), 1) AS {name}" for name in features)
+    )
+    prior = grid.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *("0D" for _ in features))
+    cells = materialize(grid.union(prior).groupBy(*grid.columns).count())
+    regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(cells)
 
 
 def probability(model: PipelineModel) -> Column:
@@ -48,12 +56,17 @@ def load(tables: Snapshot, name: str) -> PipelineModel:
 def quality(scores: DataFrame, label: str) -> DataFrame:
     """One row on the scores whose label is known: their number, mean, true share and area under the ROC curve."""
     bins = scores.dropna(subset=label).groupBy(F.floor(F.col("probability") * _SCORE_BINS).alias("bin"))
-    bins = bins.agg(F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"), F.sum("probability").alias("expected"))
-    # The window runs over the fixed number of bins, not over the scores.
-    ranked = bins.withColumn("beaten", F.sum("no").over(Window.orderBy("bin")) - F.col("no") / 2)
-    return ranked.selectExpr(
+    bins = bins.agg(
+        F.count_if(label).alias("yes"), F.count_if(~F.col(label)).alias("no"), F.sum("probability").alias("expected")
+    )
+    # From the lowest bin up, each positive outranks the negatives seen so far and ties with those of its bin.
+    wins = """aggregate(
+        sort_array(collect_list(struct(bin, yes, no))), named_struct('seen', 0D, 'wins', 0D),
+        (done, bin) -> named_struct('seen', done.seen + bin.no, 'wins', done.wins + bin.yes * (done.seen + bin.no / 2))
+    ).wins"""
+    return bins.selectExpr(
         "coalesce(sum(yes + no), 0) AS scored",
         "try_divide(sum(expected), sum(yes + no)) AS mean_probability",
         "try_divide(sum(yes), sum(yes + no)) AS true_share",
-        "try_divide(sum(yes * beaten), double(sum(yes)) * sum(no)) AS area_under_roc",
+        f"try_divide({wins}, double(sum(yes)) * sum(no)) AS area_under_roc",
     )

@@ -22,25 +22,34 @@ ROUTE = ("ship_method", "warehouse")
 _MIN_EXAMPLES = 5
 
 
-def _routes() -> list[Column]:
-    """The names under which a mail is looked up, from the most to the least specific."""
-    return [F.to_json(F.slice(F.array(*ROUTE), 1, size)) for size in reversed(range(len(ROUTE) + 1))]
+def _route(size: int = len(ROUTE)) -> Column:
+    """The name under which the model files a mail, going by its first ``size`` shipping details."""
+    return F.to_json(F.slice(F.array(*ROUTE), 1, size))
+
+
+def _with_fallbacks(rows: DataFrame) -> DataFrame:
+    """Each row under every ``route`` that applies to it; ``level`` 0 is the most specific."""
+    routes = F.array(*map(_route, reversed(range(len(ROUTE) + 1))))
+    return rows.select("*", F.posexplode(routes).alias("level", "route"))
 
 
 def fit(examples: DataFrame) -> DataFrame:
     """The median ``actual_days`` of each route that has enough examples, and of all of them."""
-    routes = examples.select(F.posexplode(F.array(*_routes())).alias("level", "route"), "actual_days")
-    medians = routes.groupBy("level", "route").agg(F.median("actual_days").alias("days"), F.count("*").alias("examples"))
+    histogram = _with_fallbacks(examples.groupBy(*ROUTE, "actual_days").count())
+    median = F.percentile("actual_days", 0.5, F.col("count"))
+    medians = histogram.groupBy("level", "route").agg(median.alias("days"), F.sum("count").alias("examples"))
     return medians.filter((F.col("examples") >= _MIN_EXAMPLES) | (F.col("level") == len(ROUTE))).drop("level")
 
 
 def predict(mails: DataFrame, model: DataFrame) -> DataFrame:
     """Add ``predicted_days``. It is 0 only if the model has seen no delivery at all."""
-    mails = mails.withColumn("predicted_days", F.lit(None).cast("double"))
-    for route in _routes():
-        found = salted_join(mails.withColumn("route", route), model.select("route", "days"), "route", "left")
-        mails = found.withColumn("predicted_days", F.coalesce("predicted_days", "days")).drop("route", "days")
-    return mails.fillna(0.0, "predicted_days")
+    known = _with_fallbacks(mails.select(*ROUTE).distinct()).join(model, "route")
+    best = known.groupBy(_route().alias("route")).agg(F.min_by("days", "level").alias("predicted_days"))
+    return (
+        salted_join(mails.withColumn("route", _route()), best, "route", "left")
+        .drop("route")
+        .fillna(0, "predicted_days")
+    )
 
 
 def run_delivery_model(store: TableStore, learn_before: date) -> DataFrame:
@@ -48,7 +57,9 @@ def run_delivery_model(store: TableStore, learn_before: date) -> DataFrame:
     with store.change("delivery days model") as change:
         mails = shipments(spread_small(change.read("mail"), "id"), *ROUTE)
         mails = salted_join(mails, order_days(change.read("invoices")), "so_number")
-        mails = materialize(mails.select("id", "order_day", days_between("order_day", "delivery_time").alias("actual_days"), *ROUTE))
+        mails = materialize(
+            mails.select("id", "order_day", days_between("order_day", "delivery_time").alias("actual_days"), *ROUTE)
+        )
         known = F.isnotnull("actual_days") & (F.col("order_day") < learn_before)
         change.replace(MODEL, fit(mails.filter(known)))
         change.replace(ESTIMATES, predict(mails.filter(~known), change.written(MODEL)).drop(*ROUTE))

@@ -44,15 +44,22 @@ def run_return_model(store: TableStore, learn_before: date) -> DataFrame:
     with store.change("invoice return model") as change:
         dated = change.read("invoices").dropna(subset="invoice_date")
         known = (F.col("invoice_date") < moment(learn_before)).alias("known")
-        invoices = dated.select("invoice_number", "customer_number", "invoice_amount", (~is_kept()).alias("returned"), known)
+        invoices = dated.select(
+            "invoice_number", "customer_number", "invoice_amount", (~is_kept()).alias("returned"), known
+        )
         invoices = materialize(invoices.distinct())
         records = invoices.filter("known").groupBy("customer_number")
-        change.replace("invoice_return_records", records.agg(F.count("*").alias("purchases"), F.count_if("returned").alias("returns")))
+        change.replace(
+            "invoice_return_records",
+            records.agg(F.count("*").alias("purchases"), F.count_if("returned").alias("returns")),
+        )
 
         examples = with_features(invoices, change.written("invoice_return_records"))
         model = classifier.fit(examples.filter("known"), FEATURES, "returned")
         scores = examples.filter("NOT known").select("invoice_number", "returned", classifier.probability(model))
         change.replace("invoice_return_scores", scores)
         classifier.save(change, MODEL, model)
-        change.replace("invoice_return_quality", classifier.quality(change.written("invoice_return_scores"), "returned"))
+        change.replace(
+            "invoice_return_quality", classifier.quality(change.written("invoice_return_scores"), "returned")
+        )
     return change.written("invoice_return_scores")

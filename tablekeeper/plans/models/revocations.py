@@ -28,7 +28,9 @@ FEATURES = {
 }
 
 
-def award_features(tracker: DataFrame, memberships: DataFrame, invoices: DataFrame, campaign: Campaign, clock: time) -> DataFrame:
+def award_features(
+    tracker: DataFrame, memberships: DataFrame, invoices: DataFrame, campaign: Campaign, clock: time
+) -> DataFrame:
     """Each customer's due dates, with ``failed`` (null while pending) and features that ignore the outcome."""
     status = F.col("point_status")
     awards = tracker.filter(status.isin(PENDING, ACTIVE, FAILED)).dropna(subset="active_date").groupBy(*AWARD)
@@ -37,7 +39,9 @@ def award_features(tracker: DataFrame, memberships: DataFrame, invoices: DataFra
     awards = membership_at(awards, "due_at", memberships, campaign.country, join_skew(memberships, "customer_number"))
     kept = invoices.filter(is_kept()).groupBy("customer_number").agg(F.min("invoice_date").alias("first_kept"))
     returns = invoices.filter(~is_kept()).select(
-        "customer_number", days_after("invoice_date", campaign.activate_days).alias("active_date"), F.lit(True).alias("returned")
+        "customer_number",
+        days_after("invoice_date", campaign.activate_days).alias("active_date"),
+        F.lit(True).alias("returned"),
     )
     facts = flag_matches(awards, memberships, "customer_number", "enrolled")
     facts = facts.join(kept, "customer_number", "left").join(returns.distinct(), AWARD, "left")

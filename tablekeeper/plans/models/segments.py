@@ -53,7 +53,9 @@ def buying_habits(contacts: Contacts, invoices: DataFrame, as_of: datetime) -> D
     """Per merchant, the days since its latest purchase, and the number and value of its purchases."""
     paid = invoices.filter((F.col("invoice_amount") > 0) & (F.col("invoice_date") <= moment(as_of)))
     customers = distinct_invoices(paid).groupBy("customer_number")
-    customers = customers.agg(F.max("invoice_date").alias("latest"), F.count("*").alias("count"), F.sum("invoice_amount").alias("bought"))
+    customers = customers.agg(
+        F.max("invoice_date").alias("latest"), F.count("*").alias("count"), F.sum("invoice_amount").alias("bought")
+    )
     return contacts.to_merchants(customers).groupBy("merchant_id").agg(
         days_between(F.max("latest"), moment(as_of)).alias("recency_days"),
         F.sum("count").alias("invoices"),
@@ -66,12 +68,15 @@ def fit(merchants: DataFrame, segments: int = 4) -> SegmentModel:
     logs = [F.log1p(name) for name in MEASURES]
     statistics = (F.array(*(F.round(measure(log), _DECIMALS) for log in logs)) for measure in (F.avg, F.stddev_pop))
     count, means, deviations = merchants.agg(F.count("*"), *statistics).first()
-    if not count:
+    if not any(deviations):
         origin = [0.0] * len(MEASURES)
         return SegmentModel(origin, origin, [origin])
     model = SegmentModel(means, deviations, [])
     # The seeded start depends on the layout of the rows, so the layout is made to depend on the data alone.
-    laid_out = merchants.repartition(8 + count // _MERCHANTS_PER_TASK, "merchant_id").sortWithinPartitions("merchant_id")
+    laid_out = (
+        merchants.repartition(8 + count // _MERCHANTS_PER_TASK, "merchant_id")
+        .sortWithinPartitions("merchant_id")
+    )
     points = laid_out.select(array_to_vector(F.array(*model.position())).alias("features"))
     fitted = KMeans(k=segments, seed=0, initSteps=4, tol=0.01).fit(points)
     model = replace(model, centres=[centre.round(_DECIMALS).tolist() for centre in fitted.clusterCenters()])

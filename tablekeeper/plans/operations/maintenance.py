@@ -20,7 +20,9 @@ from tablekeeper.sources.store import JobFailed, TableStore
 from tablekeeper.sources.workbooks import read_workbook_folder
 
 SUMMARY = "run_summary"
-_SUMMARY_SCHEMA = pa.schema({"as_of": pa.timestamp("us"), "job": pa.string(), "measure": pa.string(), "row_count": pa.int64()})
+_SUMMARY_SCHEMA = pa.schema(
+    {"as_of": pa.timestamp("us"), "job": pa.string(), "measure": pa.string(), "row_count": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -81,7 +83,11 @@ def _rewards(run: Run) -> dict[str, int]:
 
 def _workbook(run: Run) -> dict[str, int]:
     run_workbook_load(run.store, run.workbooks)
-    totals = ("count(*) AS files", "count_if(status = 'unreadable') AS unreadable", "coalesce(sum(rows_loaded), 0) AS rows")
+    totals = (
+        "count(*) AS files",
+        "count_if(status = 'unreadable') AS unreadable",
+        "coalesce(sum(rows_loaded), 0) AS rows",
+    )
     return run.store.read(LOG).selectExpr(*totals).first().asDict()
 
 

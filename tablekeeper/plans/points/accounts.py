@@ -47,14 +47,25 @@ def allocate_redemptions(ledger: DataFrame) -> DataFrame:
     skew = measure_skew(entries, "customer_number")
     spans = running(entries, [*ACCOUNT, "debit"], ["number"], {"start": sum_before("size")}, skew)
     # An endless credit without a number, after the real ones, takes whatever they cannot cover.
-    shortfalls = entries.groupBy(*ACCOUNT).agg(F.expr("sum(IF(debit, 0, size)) AS start"), F.expr("sum(IF(debit, size, 0)) AS spent"))
-    shortfalls = shortfalls.filter("spent > start").selectExpr(*ACCOUNT, "false AS debit", "start", f"{_ENDLESS} AS end")
-    spans = spans.withColumn("end", F.expr("start + size")).drop("size").unionByName(shortfalls, allowMissingColumns=True)
+    shortfalls = entries.groupBy(*ACCOUNT).agg(
+        F.expr("sum(IF(debit, 0, size)) AS start"), F.expr("sum(IF(debit, size, 0)) AS spent")
+    )
+    shortfalls = shortfalls.filter("spent > start").selectExpr(
+        *ACCOUNT, "false AS debit", "start", f"{_ENDLESS} AS end"
+    )
+    spans = (
+        spans.withColumn("end", F.expr("start + size"))
+        .drop("size")
+        .unionByName(shortfalls, allowMissingColumns=True)
+    )
 
     debit, own = F.col("debit"), F.struct("end", "number", "account_id")
     latest = {"open_debit": max_before(F.when(debit, own)), "open_credit": max_before(F.when(~debit, own))}
     paired = running(materialize(spans) if skew else spans, ACCOUNT, ["start", "debit"], latest, skew).withColumns(
-        {"taker": F.when(debit, own).otherwise(F.col("open_debit")), "giver": F.when(debit, F.col("open_credit")).otherwise(own)}
+        {
+            "taker": F.when(debit, own).otherwise(F.col("open_debit")),
+            "giver": F.when(debit, F.col("open_credit")).otherwise(own),
+        }
     )
     return paired.filter("taker.end > start AND giver.end > start").selectExpr(
         "taker.number AS debit_number",

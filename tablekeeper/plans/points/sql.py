@@ -38,7 +38,8 @@ SELECT CAST(3 - grouping(country_code) - grouping(account_id) - grouping(expire_
   country_code, account_id, expire_month,
   CAST(coalesce(sum(left_points) FILTER (status = 'P'), 0) AS BIGINT) AS pending_points,
   CAST(coalesce(sum(left_points) FILTER (status = 'A'), 0) AS BIGINT) AS active_points,
-  count(DISTINCT customer_number) AS customers, CAST((pending_points + active_points) * 0.01 AS DECIMAL(28,2)) AS liability
+  count(DISTINCT customer_number) AS customers,
+    CAST((pending_points + active_points) * 0.01 AS DECIMAL(28,2)) AS liability
 FROM outstanding GROUP BY ROLLUP (country_code, account_id, expire_month)"""
 
 STATEMENTS = """

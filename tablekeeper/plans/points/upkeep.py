@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import or_zero, positive_part
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.mutations import created_by, edited_by, update_by_key, update_where, upsert
-from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, PENDING, PROFILES, TRACKER
+from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, LEDGER_HISTORY, PENDING, PROFILES, TRACKER
 from tablekeeper.plans.rewards.grant import PROFILE_KEY
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import TableStore
 
-LEDGER_HISTORY = "point_ledger_history"
-
 
 def points_left(status: str) -> Column:
     """The aggregate of the unspent points on ledger rows in one status; 0 if there are none."""
@@ -27,8 +25,14 @@ def balance_drift(ledger: DataFrame, profiles: DataFrame) -> DataFrame:
     """The accounts whose stored balances differ from what their ledger rows add up to."""
     booked = ledger.dropna(subset="country_code").groupBy(*PROFILE_KEY)
     booked = booked.agg(points_left(PENDING).alias("ledger_pending"), points_left(ACTIVE).alias("ledger_active"))
-    stored = profiles.selectExpr(*PROFILE_KEY, "pending_points AS profile_pending", "active_points AS profile_active", "true AS stored")
-    finding = F.when(F.isnull("stored"), "no_profile").when(F.isnull("ledger_pending"), "no_ledger").otherwise("differs")
+    stored = profiles.selectExpr(
+        *PROFILE_KEY, "pending_points AS profile_pending", "active_points AS profile_active", "true AS stored"
+    )
+    finding = (
+        F.when(F.isnull("stored"), "no_profile")
+        .when(F.isnull("ledger_pending"), "no_ledger")
+        .otherwise("differs")
+    )
     kinds = ("pending", "active")
     compared = booked.join(stored, PROFILE_KEY, "full").select(
         *PROFILE_KEY,
@@ -65,10 +69,14 @@ def run_expiry(store: TableStore, as_of: datetime, user: str = "Expiry") -> Data
         ledger, profiles = change.read_all(LEDGER, PROFILES)
         change.replace(LEDGER, update_where(ledger, expired, {"left_points": F.lit(0), **stamp}))
         losses = ledger.filter(expired).groupBy(*PROFILE_KEY)
-        losses = materialize(losses.agg(F.count("*").alias("expired_rows"), F.sum("left_points").alias("expired_points")))
+        losses = materialize(
+            losses.agg(F.count("*").alias("expired_rows"), F.sum("left_points").alias("expired_points"))
+        )
         charged = update_by_key(profiles, losses, PROFILE_KEY, {"active_points": lowered, **stamp}, guard=covered)
         change.replace(PROFILES, charged.select(*profiles.columns))
-    outcomes = charged.dropna(subset="expired_points").selectExpr(*PROFILE_KEY, "updated AS profile_updated", "active_points")
+    outcomes = charged.dropna(subset="expired_points").selectExpr(
+        *PROFILE_KEY, "updated AS profile_updated", "active_points"
+    )
     return losses.join(outcomes, PROFILE_KEY, "left").fillna(False, "profile_updated")
 
 

@@ -11,11 +11,12 @@ from tablekeeper.functions.columns import or_zero
 from tablekeeper.operators.mutations import move_rows
 from tablekeeper.operators.ranking import Numbered, assign_ids, chunk_number
 from tablekeeper.operators.skew import salted_join
-from tablekeeper.session import in_background
+from tablekeeper.session import concurrently
 from tablekeeper.sources.schemas import SCHEMAS, check_columns
 from tablekeeper.sources.store import Change, Snapshot, TableStore
 
-LIVE, HISTORY, KEY = "promo_items", "promo_items_history", "transaction_number"
+LIVE, HISTORY, LOG = "promo_items", "promo_items_history", "promo_archive_log"
+KEY = "transaction_number"
 # Up to this many transaction numbers are broadcast, so that the live table is split without a shuffle.
 _MOST_BROADCAST_KEYS = 2_000_000
 
@@ -64,7 +65,10 @@ def schedule(live: DataFrame, retired: DataFrame, limits: ArchiveLimits) -> Numb
     """Each candidate's ``place`` in line, lowest number first, and the ``run_no`` and ``batch_no`` that move it."""
     queue = assign_ids(candidates(live.select(KEY, "promotion_code"), retired).select(KEY), [KEY], "place")
     place_in_run = (F.col("place") - 1) % limits.rows_per_run + 1
-    steps = {"run_no": chunk_number("place", limits.rows_per_run), "batch_no": chunk_number(place_in_run, limits.batch_size)}
+    steps = {
+        "run_no": chunk_number("place", limits.rows_per_run),
+        "batch_no": chunk_number(place_in_run, limits.batch_size),
+    }
     return Numbered(queue.rows.withColumns(steps), queue.count)
 
 
@@ -81,8 +85,7 @@ class ArchiveRun:
     def __init__(self, change: Change, limits: ArchiveLimits = ArchiveLimits()):
         queue = _checked_schedule(change, limits)
         selected = queue.rows.filter(F.col("run_no") == 1).select(KEY, "batch_no")
-        if min(queue.count, limits.rows_per_run) <= _MOST_BROADCAST_KEYS:
-            selected = F.broadcast(selected)
+        selected = _for_joining(selected, min(queue.count, limits.rows_per_run))
         self._change = change
         self._kept, self.moved = move_rows(change.read(LIVE), selected, KEY)
         self.candidates = queue.count
@@ -119,27 +122,33 @@ def run_drain(store: TableStore, limits: ArchiveLimits = ArchiveLimits()) -> Dat
     """
     start = store.snapshot()
     queue = _checked_schedule(start, limits)
-    log = _batch_log(queue, start.read(HISTORY).count())
+    earlier_runs = start.marks.get("drain_runs", 0)
+    log = _batch_log(queue, start.read(HISTORY).count()).withColumn("run_no", F.col("run_no") + earlier_runs)
     if not queue.count:
         return log
-    kept, moved = move_rows(start.read(LIVE), queue.rows.select(KEY, "run_no"), KEY)
-    writes = [
-        in_background(store.spark, lambda: store.stage(LIVE, kept)),
-        in_background(store.spark, lambda: store.stage(HISTORY, moved, "run_no").only(SCHEMAS[HISTORY])),
-        in_background(store.spark, lambda: store.stage("promo_archive_log", log.withColumn("run", F.col("run_no")), "run")),
-    ]
-    staying, leaving, logged = (write.result() for write in writes)
+    kept, moved = move_rows(start.read(LIVE), _for_joining(queue.rows.select(KEY, "run_no"), queue.count), KEY)
+    staying, leaving, logged = concurrently(
+        store.spark,
+        lambda: store.stage(LIVE, kept),
+        lambda: store.stage(HISTORY, moved, "run_no").only(SCHEMAS[HISTORY]),
+        lambda: store.stage(LOG, log.withColumn("run", F.col("run_no")), "run").only(log.schema.toDDL()),
+    )
     runs = [leaving.subfolder(run + 1) for run in range(-(-queue.count // limits.rows_per_run))]
     live = start.parts(LIVE)
-    for done, rows in enumerate(runs):
-        with store.change(f"promotion archive, run {done + 1} of {len(runs)}") as change:
+    for run, rows in enumerate(runs, start=1):
+        with store.change(f"promotion archive, run {run} of {len(runs)}") as change:
             if change.parts(LIVE) != live:
                 raise RuntimeError("another job has changed the live table since the runs were planned")
-            live = [staying, *runs[done + 1 :]]
+            live = [staying, *runs[run:]]
             change.replace(LIVE, *live)
             change.append(HISTORY, rows)
-            change.append("promo_archive_log", logged.only(log.schema.toDDL()).subfolder(done + 1))
-    return store.scan(logged).drop("run")
+            change.append(LOG, logged.subfolder(earlier_runs + run))
+            change.marks["drain_runs"] = earlier_runs + run
+    return store.scan(logged)
+
+
+def _for_joining(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys
 
 
 def _batch_log(queue: Numbered, history_rows: int) -> DataFrame:

@@ -16,7 +16,9 @@ def archive_audit(live: DataFrame, retired: DataFrame, history: DataFrame) -> Da
     """Per code, what is live, what is archived, and where the two tables overlap or disagree."""
     # A live number is unique, so the rows equal to it and the rows with its number meet in two aggregations.
     both = live.withColumn("live", F.lit(True)).unionByName(history.withColumn("live", F.lit(False)))
-    versions = both.groupBy(*live.columns).agg(F.max("live").alias("live"), F.count_if(~F.col("live")).alias("archived"))
+    versions = both.groupBy(*live.columns).agg(
+        F.max("live").alias("live"), F.count_if(~F.col("live")).alias("archived")
+    )
     is_live = F.col("live")
     live_side = (
         versions.groupBy(KEY)

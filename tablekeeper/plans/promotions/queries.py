@@ -39,7 +39,9 @@ def promo_archive_drain(spark: SparkSession, folder: str, limits: ArchiveLimits
     return archive.run_drain(TableStore.scratch(spark, folder), limits)
 
 
-def promo_archive_candidate_count(spark: SparkSession, folder: str, limits: ArchiveLimits = ArchiveLimits()) -> DataFrame:
+def promo_archive_candidate_count(
+    spark: SparkSession, folder: str, limits: ArchiveLimits = ArchiveLimits()
+) -> DataFrame:
     """The size of the archive backlog, before anything is moved."""
     return archive.backlog(*read_tables(spark, folder, LIVE, "retired_codes"), limits)
 

@@ -4,7 +4,8 @@ ARCHIVE_CANDIDATES = "SELECT * FROM promo_items SEMI JOIN retired_codes USING (p
 
 ARCHIVE_SCHEDULE = f"""
 SELECT *, (place - 1) // 200000 + 1 AS run_no, (place - 1) % 200000 // 500 + 1 AS batch_no
-FROM (SELECT transaction_number, row_number() OVER (ORDER BY transaction_number) AS place FROM ({ARCHIVE_CANDIDATES}))"""
+FROM (SELECT transaction_number,
+  row_number() OVER (ORDER BY transaction_number) AS place FROM ({ARCHIVE_CANDIDATES}))"""
 
 TABLES_AFTER_ARCHIVE = f"""
 SELECT CASE WHEN batch_no IS NULL THEN 'live' ELSE 'history' END AS location, promo_items.*, batch_no

@@ -58,19 +58,35 @@ def abuse_ranking(shop: Shop, tracker: DataFrame, campaign: Campaign) -> DataFra
 def _evidence(shop: Shop, tracker: DataFrame, campaign: Campaign) -> DataFrame:
     """Each distinct award beside what is known of its invoice, its customer and its merchant."""
     awards = tracker.groupBy(*AWARD).agg((F.count_if(is_live_award()) > 0).alias("points_granted"))
-    invoices = shop.invoices.select("invoice_number", "customer_number", "invoice_amount", (~is_kept()).alias("returned")).distinct()
-    habits = invoices.groupBy("customer_number").agg(F.count("*").alias("purchases"), F.count_if("returned").alias("returns"))
+    invoices = shop.invoices.select(
+        "invoice_number", "customer_number", "invoice_amount", (~is_kept()).alias("returned")
+    ).distinct()
+    habits = invoices.groupBy("customer_number").agg(
+        F.count("*").alias("purchases"), F.count_if("returned").alias("returns")
+    )
     customers = (
         awards.groupBy("customer_number")
         .agg(F.count("*").alias("awards"))
         .join(habits, "customer_number", "left")
-        .join(shop.contacts.links.groupBy("customer_number").agg(F.count("*").alias("merchants")), "customer_number", "left")
+        .join(
+            shop.contacts.links.groupBy("customer_number").agg(F.count("*").alias("merchants")),
+            "customer_number",
+            "left",
+        )
+    )
+    openings = (
+        shop.contacts.to_merchants(shop.customers.dropna())
+        .groupBy("merchant_id", day_of("entered_date"))
+        .count()
     )
-    openings = shop.contacts.to_merchants(shop.customers.dropna()).groupBy("merchant_id", day_of("entered_date")).count()
     evidence = {
-        "customer_number": flag_matches(customers, active_memberships(shop.memberships, campaign.country), "customer_number", "member"),
+        "customer_number": flag_matches(
+            customers, active_memberships(shop.memberships, campaign.country), "customer_number", "member"
+        ),
         "merchant_id": openings.groupBy("merchant_id").agg(F.max("count").alias("accounts_in_a_day")),
-        "qualify_invoice_number": invoices.selectExpr("invoice_number AS qualify_invoice_number", "invoice_amount", "returned"),
+        "qualify_invoice_number": invoices.selectExpr(
+            "invoice_number AS qualify_invoice_number", "invoice_amount", "returned"
+        ),
     }
     for key, facts in evidence.items():
         awards = salted_join(awards, facts, key, "left", join_skew(tracker, key))

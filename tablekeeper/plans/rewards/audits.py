@@ -19,6 +19,12 @@ def _linked(tracker: DataFrame) -> DataFrame:
     return tracker.withColumnRenamed("point_trans_no", "transaction_number")
 
 
+def _with_entries(links: DataFrame, tracker: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each link beside the ledger row that it names, if that row is the same customer's."""
+    skew = join_skew(tracker, "point_trans_no")
+    return salted_join(links, entries, ["transaction_number", "customer_number"], "left", skew)
+
+
 def duplicate_awards(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -> DataFrame:
     """The merchants with more than one tracker row, and the points booked for them beyond one bonus."""
     links = (
@@ -29,7 +35,7 @@ def duplicate_awards(tracker: DataFrame, ledger: DataFrame, campaign: Campaign)
     )
     booked = ledger.select(*LINK, or_zero("init_points").alias("points"))
     return (
-        salted_join(links, booked, LINK, "left", join_skew(tracker, "customer_number"))
+        _with_entries(links, tracker, booked)
         .groupBy("merchant_id")
         .agg(
             F.sum("tracker_rows").alias("tracker_rows"),
@@ -94,15 +100,21 @@ def returned_purchases(tracker: DataFrame, invoices: DataFrame, ledger: DataFram
     award = ["customer_number", "qualify_invoice_number"]
     by_customer = join_skew(tracker, "customer_number")
     links = _linked(tracker).filter(is_live_award()).select(*award, "transaction_number").dropna(subset=award)
-    returns = invoices.filter(~is_kept()).selectExpr("invoice_number AS qualify_invoice_number", "invoice_amount", "rma_number")
+    returns = invoices.filter(~is_kept()).selectExpr(
+        "invoice_number AS qualify_invoice_number", "invoice_amount", "rma_number"
+    )
     returned = salted_join(links.distinct(), returns.distinct(), award[1], skew=join_skew(links, award[1]))
     awards = (
-        salted_join(returned, ledger.select(*LINK, "init_points", "left_points"), LINK, "left", by_customer)
+        _with_entries(returned, tracker, ledger.select(*LINK, "init_points", "left_points"))
         .groupBy(*award, "invoice_amount", "rma_number")
         .agg(
             or_zero(F.sum("init_points")).alias("granted_points"),
             F.sum(positive_part("left_points")).alias("recoverable_points"),
         )
     )
-    kept = invoices.filter(is_kept()).groupBy("customer_number").agg(F.count_distinct("invoice_number").alias("kept_invoices"))
+    kept = (
+        invoices.filter(is_kept())
+        .groupBy("customer_number")
+        .agg(F.count_distinct("invoice_number").alias("kept_invoices"))
+    )
     return salted_join(awards, kept, "customer_number", "left", by_customer).fillna(0, "kept_invoices")

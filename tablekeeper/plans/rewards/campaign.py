@@ -7,7 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import within
@@ -16,10 +16,12 @@ from tablekeeper.plans.members.validity import active_memberships
 from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.sources.schemas import columns_of
 from tablekeeper.sources.store import Change, Snapshot
+from tablekeeper.sources.tables import read_tables
 
 TRACKER, LEDGER, PROFILES = "award_tracker", "point_ledger", "point_profiles"
 SHOP_TABLES = ("customers", "memberships", "contacts", "invoices")
 BOOK_TABLES = (TRACKER, LEDGER, PROFILES)
+LEDGER_HISTORY = "point_ledger_history"
 
 # The states of an award. One that has not been granted yet has none.
 PENDING, ACTIVE, FAILED = "P", "A", "E"
@@ -93,6 +95,11 @@ class Shop(NamedTuple):
         """From the plain tables, in the order of ``SHOP_TABLES``."""
         return cls(customers, memberships, Contacts(contacts), invoices)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Shop:
+        """From a folder of tables."""
+        return cls.of(*read_tables(spark, folder, *SHOP_TABLES))
+
 
 class Books(NamedTuple):
     """The tables that the campaign changes. The tracker has no key, so its rows carry a ``row_id`` meanwhile."""
@@ -132,7 +139,11 @@ def sign_ups(memberships: DataFrame, campaign: Campaign) -> DataFrame:
 
 def first_sign_ups(customers: DataFrame, memberships: DataFrame, campaign: Campaign) -> DataFrame:
     """One row per new account that signed up, with its ``entered_date`` and earliest ``enrolled_date``."""
-    earliest = sign_ups(memberships, campaign).groupBy("customer_number").agg(F.min("enrolled_date").alias("enrolled_date"))
+    earliest = (
+        sign_ups(memberships, campaign)
+        .groupBy("customer_number")
+        .agg(F.min("enrolled_date").alias("enrolled_date"))
+    )
     return earliest.join(new_accounts(customers, campaign), "customer_number")
 
 

@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.mutations import append_rows
-from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILES, SHOP_TABLES, TRACKER, Books, Campaign, Shop
+from tablekeeper.plans.rewards.campaign import (
+    BOOK_TABLES,
+    LEDGER,
+    PROFILES,
+    SHOP_TABLES,
+    TRACKER,
+    Books,
+    Campaign,
+    Shop,
+)
 from tablekeeper.plans.rewards.grant import apply_grants, plan_grants
 from tablekeeper.plans.rewards.qualify import qualify, tracker_rows
 from tablekeeper.plans.rewards.settle import settle
@@ -40,10 +49,12 @@ def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
     with store.change(f"rewards run of {as_of.date()}") as change:
         change.check(*SHOP_TABLES, *BOOK_TABLES)
         tracker = change.read(TRACKER)
-        awards = tracker_rows(qualify(Shop.of(*change.read_all(*SHOP_TABLES)), tracker, campaign, as_of), campaign, as_of)
+        awards = tracker_rows(
+            qualify(Shop.of(*change.read_all(*SHOP_TABLES)), tracker, campaign, as_of), campaign, as_of
+        )
         tracker = append_rows(tracker.withColumn("is_new", F.lit(False)), awards.withColumn("is_new", F.lit(True)))
         change.replace(_AWARDS, tracker.withColumn("row_id", F.monotonically_increasing_id()))
-        change.replace(_GRANTS, plan_grants(change.written(_AWARDS), change.read(LEDGER), campaign, as_of))
+        change.replace(_GRANTS, plan_grants(change.written(_AWARDS), change, campaign, as_of))
         change.marks["rewards_prepared"] = _preparation(change, campaign, as_of)
 
 

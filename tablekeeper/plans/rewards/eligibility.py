@@ -51,7 +51,12 @@ def latest_awards(ledger: DataFrame, campaign: Campaign) -> DataFrame:
 
 
 def eligibility_report(
-    customers: DataFrame, memberships: DataFrame, invoices: DataFrame, ledger: DataFrame, campaign: Campaign, as_of: datetime
+    customers: DataFrame,
+    memberships: DataFrame,
+    invoices: DataFrame,
+    ledger: DataFrame,
+    campaign: Campaign,
+    as_of: datetime,
 ) -> DataFrame:
     """Every customer's eligibility now, with their spendable balance and latest bonus."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tablekeeper.plans.rewards.campaign import (
     CREATING_USER,
     EDITING_USER,
     LEDGER,
+    LEDGER_HISTORY,
     LEDGER_MEMO_GRANTED,
     MEMO_GRANTED,
     PENDING,
@@ -34,7 +36,7 @@ from tablekeeper.plans.rewards.campaign import (
 )
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import columns_of, schema_of
-from tablekeeper.sources.store import TableStore
+from tablekeeper.sources.store import Snapshot, TableStore
 
 PROFILE_KEY = ["customer_number", "country_code"]
 
@@ -46,10 +48,17 @@ def awards_to_grant(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -
     return absent_rows(first, ledger.filter(campaign.is_pending_award()), ["customer_number"])
 
 
-def plan_grants(tracker: DataFrame, ledger: DataFrame, campaign: Campaign, as_of: datetime) -> DataFrame:
-    """The new ledger rows, numbered on from the ledger's highest, each with the ``row_id`` of its award."""
-    highest = ledger.agg(or_zero(F.max("transaction_number"))).first()[0]
-    awards = awards_to_grant(tracker, ledger, campaign)
+def _highest_number(tables: Snapshot) -> int:
+    """The highest transaction number ever given out, including those of archived rows; 0 if there is none."""
+    stored = (tables.read(table) for table in (LEDGER, LEDGER_HISTORY) if tables.has(table))
+    numbers = reduce(DataFrame.union, (rows.select("transaction_number") for rows in stored))
+    return numbers.agg(or_zero(F.max("transaction_number"))).first()[0]
+
+
+def plan_grants(tracker: DataFrame, tables: Snapshot, campaign: Campaign, as_of: datetime) -> DataFrame:
+    """The rows to add to the stored ledger, numbered on from its highest, each with the ``row_id`` of its award."""
+    highest = _highest_number(tables)
+    awards = awards_to_grant(tracker, tables.read(LEDGER), campaign)
     awards = assign_ids(awards, ["customer_number"], "transaction_number", start=highest + 1).rows
     constants = {
         "account_id": campaign.account_id,
@@ -124,7 +133,7 @@ def run_grant(store: TableStore, campaign: Campaign, as_of: datetime) -> tuple[D
     with store.change("rewards grant") as change:
         change.check(*BOOK_TABLES)
         books = Books.open(change)
-        grants = plan_grants(books.tracker, books.ledger, campaign, as_of)
+        grants = plan_grants(books.tracker, change, campaign, as_of)
         change.append(LEDGER, grants.drop("row_id"))
         books = apply_grants(books, grants, campaign, as_of)
         books.write(change, (TRACKER, PROFILES))
@@ -155,4 +164,6 @@ def run_grant_repair(store: TableStore, campaign: Campaign) -> DataFrame:
         tracker = with_row_ids(change.read(TRACKER))
         links = materialize(loose_grants(tracker, change.read(LEDGER), campaign))
         change.replace(TRACKER, _mark_pending(tracker, links).selectExpr(*columns_of(TRACKER)))
-    return links.drop("row_id").withColumnsRenamed({"transaction_number": "point_trans_no", "activate_date": "active_date"})
+    return links.drop("row_id").withColumnsRenamed(
+        {"transaction_number": "point_trans_no", "activate_date": "active_date"}
+    )

@@ -37,14 +37,18 @@ def window_end(start: ColumnOrName, days: int | Column) -> Column:
 def invoices_in_reach(invoices: DataFrame, campaign: Campaign, days: int) -> DataFrame:
     """The invoices that can lie within ``days`` after a sign-up. The fixed bounds let the scan skip the rest."""
     dated = F.col("invoice_date")
-    return invoices.filter((dated >= moment(campaign.begin)) & (dated < moment(campaign.end.date() + timedelta(days + 1))))
+    return invoices.filter(
+        (dated >= moment(campaign.begin)) & (dated < moment(campaign.end.date() + timedelta(days + 1)))
+    )
 
 
 def _purchases_in_windows(shop: Shop, windows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per merchant window and contact, what that contact bought in it."""
     skew = join_skew(invoices, "customer_number") | shop.contacts.customer_skew
     windows = shop.contacts.to_customers(windows)
-    return events_in_windows(windows, distinct_invoices(invoices), "customer_number", "invoice_date", "invoice_amount", skew)
+    return events_in_windows(
+        windows, distinct_invoices(invoices), "customer_number", "invoice_date", "invoice_amount", skew
+    )
 
 
 def owed_as_advertised(shop: Shop, tracker: DataFrame, campaign: Campaign = ADVERTISED) -> DataFrame:
@@ -61,7 +65,9 @@ def owed_as_advertised(shop: Shop, tracker: DataFrame, campaign: Campaign = ADVE
     windows = merge_periods(earliest_per_day(windows, "merchant_id"), ["merchant_id"], "since", "until", NO_SKEW)
     windows = windows.selectExpr("merchant_id", "period_start AS since", "period_end AS until")
 
-    large = invoices_in_reach(shop.invoices, campaign, days).filter(is_kept() & (F.col("invoice_amount") >= campaign.threshold))
+    large = invoices_in_reach(shop.invoices, campaign, days).filter(
+        is_kept() & (F.col("invoice_amount") >= campaign.threshold)
+    )
     owed = (
         _purchases_in_windows(shop, windows, large)
         .groupBy("merchant_id")
@@ -102,7 +108,9 @@ def threshold_sweep(
     return priced.select("window_days", "threshold", "merchants", points, money_total("spend").alias("spend"))
 
 
-def funnel(customers: DataFrame, memberships: DataFrame, invoices: DataFrame, tracker: DataFrame, campaign: Campaign) -> DataFrame:
+def funnel(
+    customers: DataFrame, memberships: DataFrame, invoices: DataFrame, tracker: DataFrame, campaign: Campaign
+) -> DataFrame:
     """How many of each day's new accounts went on to enrol, buy, be tracked and be granted the bonus."""
     enrolled = first_sign_ups(customers, memberships, campaign).drop("entered_date")
     paid = invoices_in_reach(invoices, campaign, campaign.enrolment_days).filter(F.col("invoice_amount") > 0)

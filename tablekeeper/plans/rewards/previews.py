@@ -12,11 +12,10 @@ from tablekeeper.operators.mutations import absent_rows, append_rows
 from tablekeeper.plans import RUN_TIME
 from tablekeeper.plans.rewards import campaign as terms
 from tablekeeper.plans.rewards import eligibility, grant, qualify, settle
-from tablekeeper.plans.rewards.campaign import LEDGER, PENDING, TRACKER, Books, Campaign
-from tablekeeper.plans.rewards.queries import TERMS, read_shop
+from tablekeeper.plans.rewards.campaign import LEDGER, PENDING, TRACKER, Books, Campaign, Shop
+from tablekeeper.plans.rewards.queries import TERMS
 from tablekeeper.sources.schemas import columns_of
-from tablekeeper.sources.store import TableStore
-from tablekeeper.sources.tables import read_table, read_tables
+from tablekeeper.sources.tables import open_tables, read_table, read_tables
 
 
 def campaign_accounts(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
@@ -26,7 +25,7 @@ def campaign_accounts(spark: SparkSession, folder: str, campaign: Campaign = TER
 
 def merchant_sign_ups(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """Each new account's first sign-up, once for every merchant it brings into the campaign."""
-    shop = read_shop(spark, folder)
+    shop = Shop.read(spark, folder)
     return shop.contacts.to_merchants(terms.first_sign_ups(shop.customers, shop.memberships, campaign))
 
 
@@ -38,23 +37,25 @@ def untracked_sign_ups(spark: SparkSession, folder: str, campaign: Campaign = TE
 
 def participating_contacts(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """Everyone whose purchases count because a contact of their merchant signed up, and since when."""
-    shop = read_shop(spark, folder)
+    shop = Shop.read(spark, folder)
     return shop.contacts.to_customers(terms.merchant_starts(shop.customers, shop.memberships, shop.contacts, campaign))
 
 
-def invoices_of_the_run(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def invoices_of_the_run(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The invoices that are recent enough to count in this run."""
     return qualify.recent_invoices(read_table(spark, folder, "invoices"), campaign, as_of)
 
 
 def big_spenders(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
     """The merchants over the threshold in this run, enrolled or not, each with its lowest recent invoice."""
-    return qualify.merchants_over_threshold(read_shop(spark, folder), campaign, as_of)
+    return qualify.merchants_over_threshold(Shop.read(spark, folder), campaign, as_of)
 
 
 def contenders(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
     """The recently enrolled merchants that have recent invoices, and how far each is ``short_of`` the threshold."""
-    shop = read_shop(spark, folder)
+    shop = Shop.read(spark, folder)
     recent = shop.memberships.filter(is_recent("enrolled_date", campaign.enrolment_days, as_of))
     enrolled = terms.merchant_starts(shop.customers, recent, shop.contacts, campaign)
     spend = qualify.recent_spend(shop, campaign, as_of).select("merchant_id", "spend").dropna()
@@ -67,7 +68,7 @@ def tracker_after_qualification(
 ) -> DataFrame:
     """The whole tracker as the grant phase finds it."""
     tracker = read_table(spark, folder, TRACKER)
-    awards = qualify.qualify(read_shop(spark, folder), tracker, campaign, as_of)
+    awards = qualify.qualify(Shop.read(spark, folder), tracker, campaign, as_of)
     return append_rows(tracker, qualify.tracker_rows(awards, campaign, as_of))
 
 
@@ -76,16 +77,21 @@ def awards_waiting_for_points(spark: SparkSession, folder: str, campaign: Campai
     return grant.awards_to_grant(*read_tables(spark, folder, TRACKER, LEDGER), campaign)
 
 
-def ledger_after_grants(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def ledger_after_grants(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The whole ledger, in all its columns, once the stored awards are granted."""
-    tracker, ledger = read_tables(spark, folder, TRACKER, LEDGER)
-    return append_rows(ledger, grant.plan_grants(tracker, ledger, campaign, as_of).drop("row_id"))
+    tables = open_tables(spark, folder)
+    tracker, ledger = tables.read_all(TRACKER, LEDGER)
+    return append_rows(ledger, grant.plan_grants(tracker, tables, campaign, as_of).drop("row_id"))
 
 
 def pending_awards_by_wait(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """How many pending awards fall due in how many days. Those with a negative wait were missed."""
     pending = read_table(spark, folder, TRACKER).filter(F.col("point_status") == PENDING)
-    return pending.groupBy(days_between(moment(as_of), "active_date").alias("days_to_wait")).agg(F.count("*").alias("awards"))
+    return pending.groupBy(days_between(moment(as_of), "active_date").alias("days_to_wait")).agg(
+        F.count("*").alias("awards")
+    )
 
 
 def awards_due(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
@@ -93,7 +99,9 @@ def awards_due(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) ->
     return settle.due_awards(read_table(spark, folder, TRACKER), as_of)
 
 
-def eligibility_of_due(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def eligibility_of_due(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """For each customer with an award due, which of the two conditions for activation they meet."""
     due = awards_due(spark, folder, as_of).groupBy("customer_number").agg(F.count("*").alias("due_awards"))
     return eligibility.with_eligibility(due, *read_tables(spark, folder, "memberships", "invoices"), campaign, as_of)
@@ -110,14 +118,18 @@ def latest_bonuses(spark: SparkSession, folder: str, campaign: Campaign = TERMS)
 
 
 def _trial_settlement(spark: SparkSession, folder: str, campaign: Campaign, as_of: datetime) -> settle.Settlement:
-    tables = TableStore.scratch(spark, folder).snapshot()
+    tables = open_tables(spark, folder)
     return settle.settle(Books.open(tables), *tables.read_all("memberships", "invoices"), campaign, as_of)
 
 
-def settlement_outcomes(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def settlement_outcomes(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """How many of the due awards would end in each of the eight possible ways."""
     turns = _trial_settlement(spark, folder, campaign, as_of).turns
-    return turns.groupBy("eligible", "ledger_updated", "profile_updated", "point_status", "message").agg(F.count("*").alias("awards"))
+    return turns.groupBy("eligible", "ledger_updated", "profile_updated", "point_status", "message").agg(
+        F.count("*").alias("awards")
+    )
 
 
 def tracker_after_settlement(

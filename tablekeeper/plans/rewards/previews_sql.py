@@ -25,7 +25,8 @@ PARTICIPATING_CONTACTS = f"""
 SELECT DISTINCT merchant_id, customer_number, since FROM ({MERCHANT_STARTS}) JOIN contacts USING (merchant_id)"""
 
 INVOICES_OF_THE_RUN = """
-SELECT invoice_number AS qualify_invoice_number, customer_number, invoice_amount, invoice_date, so_number, count(*) AS copies
+SELECT invoice_number AS qualify_invoice_number, customer_number, invoice_amount, invoice_date, so_number,
+  count(*) AS copies
 FROM invoices WHERE DATE '2021-03-20' - CAST(invoice_date AS DATE) <= 1 GROUP BY ALL"""
 
 CONTENDERS = f"""

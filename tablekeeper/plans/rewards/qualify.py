@@ -58,7 +58,9 @@ def qualify(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of: datetime)
 
     # The sign-ups behind each winner's pairs, which give the award its dates. Tracked merchants add none.
     openings = winners.filter(~F.col("tracked")).selectExpr("merchant_id", "customer_number AS winner", "links AS ways")
-    enrollers = contacts.filter(F.isnotnull("entered_date")).select("merchant_id", "customer_number", "entered_date", "links")
+    enrollers = contacts.filter(F.isnotnull("entered_date")).select(
+        "merchant_id", "customer_number", "entered_date", "links"
+    )
     backers = salted_join(enrollers, openings, "merchant_id", skew=shop.contacts.merchant_skew)
     dates = sign_ups(shop.memberships, campaign).groupBy("customer_number", "enrolled_date").count()
     pairs = (
@@ -66,7 +68,9 @@ def qualify(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of: datetime)
         .groupBy(F.col("winner").alias("customer_number"), "entered_date", "enrolled_date")
         .agg(F.expr("sum(count * links * ways) AS pairs"))
     )
-    awards = winners.select("customer_number", "merchant_id", "qualify_invoice_number", "invoice_date", "so_number", "weight")
+    awards = winners.select(
+        "customer_number", "merchant_id", "qualify_invoice_number", "invoice_date", "so_number", "weight"
+    )
     awards = salted_join(awards, pairs, "customer_number", skew=shop.contacts.customer_skew)
     return repeat_rows(awards.select(*AWARD_COLUMNS, F.expr("weight * pairs AS times")), "times")
 
@@ -75,7 +79,9 @@ def _weighted_contacts(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of
     """One row per merchant and contact who signed up or bought, with that customer's totals."""
     recent = is_recent("enrolled_date", campaign.enrolment_days, as_of)
     enrolled = sign_ups(shop.memberships, campaign).groupBy("customer_number").agg(F.count_if(recent).alias("sign_ups"))
-    enrolled = absent_rows(enrolled.join(new_accounts(shop.customers, campaign), "customer_number"), tracker, ["customer_number"])
+    enrolled = absent_rows(
+        enrolled.join(new_accounts(shop.customers, campaign), "customer_number"), tracker, ["customer_number"]
+    )
     bought = first_per_key(
         recent_invoices(shop.invoices, campaign, as_of),
         ["customer_number"],
@@ -109,7 +115,9 @@ def qualify_once_per_merchant(shop: Shop, tracker: DataFrame, campaign: Campaign
     recent = shop.memberships.filter(is_recent("enrolled_date", campaign.enrolment_days, as_of))
     enrollers = absent_rows(first_sign_ups(shop.customers, recent, campaign), tracker, ["customer_number"])
     enrolled = shop.contacts.to_merchants(enrollers).drop("customer_number")
-    merchants = absent_rows(first_per_key(enrolled, ["merchant_id"], ["enrolled_date", "entered_date"]), tracker, ["merchant_id"])
+    merchants = absent_rows(
+        first_per_key(enrolled, ["merchant_id"], ["enrolled_date", "entered_date"]), tracker, ["merchant_id"]
+    )
     return merchants.join(merchants_over_threshold(shop, campaign, as_of), "merchant_id").select(
         "merchant_id",
         "customer_number",
@@ -128,7 +136,9 @@ def recent_spend(shop: Shop, campaign: Campaign, as_of: datetime) -> DataFrame:
     invoices = recent_invoices(shop.invoices, campaign, as_of).drop("copies")
     customers = first_per_key(invoices, ["customer_number"], lowest, F.sum("invoice_amount").alias("bought"))
     spend = F.sum("bought").cast("decimal(28,2)").alias("spend")
-    return first_per_key(shop.contacts.to_merchants(customers), ["merchant_id"], lowest, spend).drop("bought", "invoice_amount")
+    return first_per_key(shop.contacts.to_merchants(customers), ["merchant_id"], lowest, spend).drop(
+        "bought", "invoice_amount"
+    )
 
 
 def merchants_over_threshold(shop: Shop, campaign: Campaign, as_of: datetime) -> DataFrame:

@@ -17,7 +17,6 @@ from tablekeeper.plans.rewards.campaign import (
     FAILED,
     LEDGER,
     PENDING,
-    SHOP_TABLES,
     TRACKER,
     Campaign,
     Shop,
@@ -38,19 +37,18 @@ _CREATED, _EDITED = ("in_date", "in_user"), ("last_edit_date", "last_edit_user")
 _TURN, _HITS, _VERDICT = ("customer_number", "turn"), ("ledger_updated", "profile_updated"), ("point_status", "message")
 
 
-def read_shop(spark: SparkSession, folder: str) -> Shop:
-    """The tables that the campaign only reads."""
-    return Shop.of(*read_tables(spark, folder, *SHOP_TABLES))
-
-
-def rewards_daily_run(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_daily_run(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The tracker after one day's run: qualify merchants, grant pending points, settle what is due."""
     store = TableStore.scratch(spark, folder)
     run_daily(store, campaign, as_of)
     return store.read(TRACKER).drop("entered_date", "enrolled_date", "so_number")
 
 
-def rewards_run_resume(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_run_resume(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Recovery drill: a run dies after writing its ledger rows, is finished, and is then started once more.
 
     Shows what each tracked customer ends up with in the three tables.
@@ -72,7 +70,9 @@ def rewards_run_resume(spark: SparkSession, folder: str, campaign: Campaign = TE
     return awards.join(bonuses, "customer_number", "left").fillna(0).join(balances, "customer_number", "left")
 
 
-def rewards_qualify(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_qualify(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The tracker rows that today's qualification appends."""
     return run_qualify(TableStore.scratch(spark, folder), campaign, as_of).select(*AWARD_COLUMNS)
 
@@ -81,10 +81,12 @@ def rewards_qualify_one_per_merchant(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """Today's awards if every invoice counts once and every merchant wins once."""
-    return qualify_once_per_merchant(read_shop(spark, folder), read_table(spark, folder, TRACKER), campaign, as_of)
+    return qualify_once_per_merchant(Shop.read(spark, folder), read_table(spark, folder, TRACKER), campaign, as_of)
 
 
-def rewards_grant(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_grant(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The ledger rows that granting appends."""
     entries, _ = run_grant(TableStore.scratch(spark, folder), campaign, as_of)
     return entries.select(
@@ -94,7 +96,9 @@ def rewards_grant(spark: SparkSession, folder: str, campaign: Campaign = TERMS,
     )
 
 
-def rewards_grant_tracker(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_grant_tracker(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The tracker after granting, with the rows that changed marked."""
     _, books = run_grant(TableStore.scratch(spark, folder), campaign, as_of)
     return books.tracker.select(
@@ -108,7 +112,9 @@ def rewards_grant_profile_upsert(
 ) -> DataFrame:
     """The profiles after granting, each with what happened to it."""
     _, books = run_grant(TableStore.scratch(spark, folder), campaign, as_of)
-    return books.profiles.select(*PROFILE_KEY, "company_code", "pending_points", "active_points", *_CREATED, *_EDITED, "action")
+    return books.profiles.select(
+        *PROFILE_KEY, "company_code", "pending_points", "active_points", *_CREATED, *_EDITED, "action"
+    )
 
 
 def rewards_grant_repair(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
@@ -116,22 +122,30 @@ def rewards_grant_repair(spark: SparkSession, folder: str, campaign: Campaign =
     return run_grant_repair(TableStore.scratch(spark, folder), campaign)
 
 
-def rewards_revoke(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_revoke(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Cancel the points due today of customers who no longer qualify; one row per award."""
     turns = run_settlement(TableStore.scratch(spark, folder), campaign, as_of, "revoke").turns
     return turns.select(*_TURN, "point_trans_no", *_HITS, "pending_points", *_VERDICT)
 
 
-def rewards_activate(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_activate(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Activate the points due today of customers who still qualify; one row per award."""
     turns = run_settlement(TableStore.scratch(spark, folder), campaign, as_of, "activate").turns
     # With activations alone, whatever has left the pending balance has joined the active one.
     moved = F.col("stored_pending") - F.col("pending_points")
     active = F.when(moved > 0, or_zero("stored_active") + moved).otherwise(F.col("stored_active"))
-    return turns.select(*_TURN, "point_trans_no", "available_balance", "pending_points", active.alias("active_points"), *_VERDICT)
+    return turns.select(
+        *_TURN, "point_trans_no", "available_balance", "pending_points", active.alias("active_points"), *_VERDICT
+    )
 
 
-def rewards_settle_ledger(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def rewards_settle_ledger(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The ledger after today's activations and revocations."""
     store = TableStore.scratch(spark, folder)
     run_settlement(store, campaign, as_of)
@@ -145,7 +159,9 @@ def rewards_settle_profiles(
 ) -> DataFrame:
     """The profiles after today's activations and revocations, with the number of awards applied to each."""
     profiles = run_settlement(TableStore.scratch(spark, folder), campaign, as_of).books.profiles
-    return profiles.select(*PROFILE_KEY, "pending_points", "active_points", "points_last_expire_date", *_EDITED, "applied")
+    return profiles.select(
+        *PROFILE_KEY, "pending_points", "active_points", "points_last_expire_date", *_EDITED, "applied"
+    )
 
 
 def rewards_overdue_catch_up(
@@ -168,19 +184,23 @@ def rewards_input_validation(spark: SparkSession, folder: str, as_of: datetime =
     return run_validation(TableStore.scratch(spark, folder), as_of.date())
 
 
-def customer_eligibility(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def customer_eligibility(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """Whether each customer's points could be activated now, with their balance and latest bonus."""
-    return eligibility_report(*read_tables(spark, folder, "customers", "memberships", "invoices", LEDGER), campaign, as_of)
+    return eligibility_report(
+        *read_tables(spark, folder, "customers", "memberships", "invoices", LEDGER), campaign, as_of
+    )
 
 
 def rewards_qualify_advertised_terms(spark: SparkSession, folder: str) -> DataFrame:
     """Who is owed the bonus under the terms that were announced, and whether they got it."""
-    return performance.owed_as_advertised(read_shop(spark, folder), read_table(spark, folder, TRACKER))
+    return performance.owed_as_advertised(Shop.read(spark, folder), read_table(spark, folder, TRACKER))
 
 
 def rewards_threshold_sweep(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """The campaign's cost under other spend thresholds and purchase windows."""
-    return performance.threshold_sweep(read_shop(spark, folder), campaign)
+    return performance.threshold_sweep(Shop.read(spark, folder), campaign)
 
 
 def rewards_campaign_funnel(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
@@ -188,14 +208,16 @@ def rewards_campaign_funnel(spark: SparkSession, folder: str, campaign: Campaign
     return performance.funnel(*read_tables(spark, folder, "customers", "memberships", "invoices", TRACKER), campaign)
 
 
-def campaign_spend_uplift(spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME) -> DataFrame:
+def campaign_spend_uplift(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
     """The extra spend of awarded merchants over comparable ones that got nothing."""
-    return spend_uplift(read_shop(spark, folder), read_table(spark, folder, TRACKER), campaign, as_of.date())
+    return spend_uplift(Shop.read(spark, folder), read_table(spark, folder, TRACKER), campaign, as_of.date())
 
 
 def award_abuse_ranking(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """All awards in the order in which to review them for fraud."""
-    return abuse_ranking(read_shop(spark, folder), read_table(spark, folder, TRACKER), campaign)
+    return abuse_ranking(Shop.read(spark, folder), read_table(spark, folder, TRACKER), campaign)
 
 
 def award_duplicate_audit(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:

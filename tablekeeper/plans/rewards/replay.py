@@ -34,13 +34,19 @@ def replay(
         first_run_from("enrolled_date", clock).alias("counts_from"),
         days_after("enrolled_date", campaign.enrolment_days).alias("counts_to"),
     )
-    enrollers = enrollers.distinct().join(new_accounts(shop.customers, campaign), "customer_number").drop("entered_date")
+    enrollers = (
+        enrollers.distinct()
+        .join(new_accounts(shop.customers, campaign), "customer_number")
+        .drop("entered_date")
+    )
     if earlier is not None:
         chances = absent_rows(chances, earlier, ["merchant_id"])
         enrollers = absent_rows(enrollers, earlier, ["customer_number"])
     enrollers = shop.contacts.to_merchants(enrollers).withColumnRenamed("customer_number", "enroller")
     backed = salted_join(enrollers, chances, "merchant_id", skew=shop.contacts.merchant_skew)
-    backed = materialize(backed.filter("run_date BETWEEN counts_from AND counts_to").select("enroller", *chances.columns))
+    backed = materialize(
+        backed.filter("run_date BETWEEN counts_from AND counts_to").select("enroller", *chances.columns)
+    )
 
     def first_chances(rows: DataFrame) -> DataFrame:
         return materialize(first_per_key(rows.select(*chances.columns), ["merchant_id"], ["run_date"]))
@@ -48,7 +54,9 @@ def replay(
     skew, awards = join_skew(backed, "enroller"), first_chances(backed)
     while True:
         won = awards.groupBy(F.col("customer_number").alias("enroller")).agg(F.min("run_date").alias("won_on"))
-        revised = first_chances(salted_join(backed, won, "enroller", "left", skew).filter("won_on IS NULL OR won_on >= run_date"))
+        revised = first_chances(
+            salted_join(backed, won, "enroller", "left", skew).filter("won_on IS NULL OR won_on >= run_date")
+        )
         if revised.unionByName(awards).groupBy("merchant_id", "run_date").count().filter("count = 1").isEmpty():
             return revised
         awards = revised

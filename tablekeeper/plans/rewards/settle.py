@@ -30,7 +30,7 @@ _TURN_ORDER = ["active_date", "rank", "row_id"]
 
 
 class Settlement(NamedTuple):
-    """One row per settled award in ``turns``, and the ``books`` afterwards, whose profiles tell the turns ``applied``."""
+    """A row of ``turns`` per settled award, and the ``books`` afterwards. Profiles count their hits in ``applied``."""
 
     turns: DataFrame
     books: Books
@@ -87,11 +87,17 @@ def run_settlement(store: TableStore, campaign: Campaign, as_of: datetime, scope
     return settlement
 
 
-def _with_stored_state(due: DataFrame, days: DataFrame, books: Books, campaign: Campaign, clock: time, skew: Skew) -> DataFrame:
+def _with_stored_state(
+    due: DataFrame, days: DataFrame, books: Books, campaign: Campaign, clock: time, skew: Skew
+) -> DataFrame:
     """Each due award beside its ledger row and its customer's profile and balance, as they are before settling."""
     profiles = books.profiles.filter(campaign.in_country())
-    profiles = profiles.selectExpr("customer_number", "pending_points AS stored_pending", "active_points AS stored_active")
-    accounts = days.join(profiles, "customer_number", "left").join(active_balances(books.ledger, campaign), "customer_number", "left")
+    profiles = profiles.selectExpr(
+        "customer_number", "pending_points AS stored_pending", "active_points AS stored_active"
+    )
+    accounts = days.join(profiles, "customer_number", "left").join(
+        active_balances(books.ledger, campaign), "customer_number", "left"
+    )
     entries = books.ledger.filter(campaign.in_country()).select(
         "customer_number",
         F.col("transaction_number").alias("point_trans_no"),
@@ -100,7 +106,7 @@ def _with_stored_state(due: DataFrame, days: DataFrame, books: Books, campaign:
     )
     rank = sort_key(*nulls_last("point_trans_no", *columns_of(TRACKER)))
     turns = due.select("customer_number", "active_date", "point_trans_no", "row_id", rank.alias("rank"))
-    turns = salted_join(turns, entries, ["customer_number", "point_trans_no"], "left", skew)
+    turns = salted_join(turns, entries, ["point_trans_no", "customer_number"], "left")
     turns = salted_join(turns, accounts, ["customer_number", "active_date"], "inner", skew)
     return turns.withColumn("settled_at", at_time("active_date", clock))
 
@@ -111,7 +117,10 @@ def _try_ledger(turns: DataFrame, campaign: Campaign, skew: Skew) -> DataFrame:
     A revocation hits a row in any status and empties it. An activation hits it only while it is pending.
     """
     eligible = F.col("eligible")
-    earlier = {"activated_before": sum_before(eligible.cast("int")), "revoked_before": sum_before((~eligible).cast("int"))}
+    earlier = {
+        "activated_before": sum_before(eligible.cast("int")),
+        "revoked_before": sum_before((~eligible).cast("int")),
+    }
     turns = running(turns, ["customer_number", "point_trans_no"], _TURN_ORDER, earlier, skew)
     status = F.when((F.col("status") == PENDING) & (F.col("activated_before") > 0), ACTIVE).otherwise(F.col("status"))
     unspent = F.when(F.col("revoked_before") == 0, F.col("unspent"))
@@ -132,7 +141,11 @@ def _try_profile(turns: DataFrame, campaign: Campaign, skew: Skew) -> DataFrame:
     """
     eligible = F.col("eligible")
     asks = ~eligible | (or_zero("stored_active") >= 0)
-    earlier = {"turns": sum_before(F.lit(1)), "asked": sum_before(asks.cast("int")), "moved": sum_before("balance_change")}
+    earlier = {
+        "turns": sum_before(F.lit(1)),
+        "asked": sum_before(asks.cast("int")),
+        "moved": sum_before("balance_change"),
+    }
     turns = running(turns, ["customer_number"], _TURN_ORDER, earlier, skew)
     covered = F.call_function("div", positive_part("stored_pending"), F.lit(campaign.points))
     hits = F.least(F.col("asked") + asks.cast("int"), covered)

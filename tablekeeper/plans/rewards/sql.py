@@ -53,7 +53,8 @@ FROM ({MERCHANTS_OVER_THRESHOLD}) JOIN enrolled USING (merchant_id) ANTI JOIN aw
 # From the rows of "awards", this defines "grants" and the books "tracker", "ledger" and "profiles" after them.
 _GRANTING = f"""
 numbered AS MATERIALIZED (
-  SELECT *, row_number() OVER (ORDER BY qualify_invoice_number, {_TRACKER_ORDER}, customer_number) AS row_id FROM awards),
+  SELECT *, row_number() OVER (ORDER BY qualify_invoice_number, {_TRACKER_ORDER}, customer_number) AS row_id
+  FROM awards),
 chosen AS (
   FROM numbered ANTI JOIN (FROM point_ledger WHERE {PENDING_AWARD}) USING (customer_number)
   WHERE point_status IS NULL QUALIFY row_id = min(row_id) OVER (PARTITION BY customer_number)),
@@ -160,7 +161,8 @@ settled_profiles AS (
   SELECT customer_number, country_code, IF(times > 0, pending, pending_points) AS pending_points,
     IF(times > 0, active, active_points) AS active_points,
     IF(activated, {NOW} + INTERVAL 120 DAY, points_last_expire_date) AS points_last_expire_date,
-    IF(times > 0, {NOW}, last_edit_date) AS last_edit_date, IF(times > 0, 'Courtesyjob', last_edit_user) AS last_edit_user,
+    IF(times > 0, {NOW}, last_edit_date) AS last_edit_date,
+      IF(times > 0, 'Courtesyjob', last_edit_user) AS last_edit_user,
     coalesce(times, 0) AS applied
   FROM profiles LEFT JOIN balances USING (customer_number, country_code)),
 verdicts AS (SELECT row_id, 'USB' AS country_code, point_status AS verdict, message FROM turns),
@@ -197,7 +199,8 @@ hits AS (
 SELECT transaction_number, customer_number, IF(eligible, 'A', status) AS status,
   IF(NOT eligible, 0, left_points) AS left_points, IF(eligible, spendable, available_balance) AS available_balance,
   memo || coalesce(repeat(IF(eligible, ';Active Courtesy Points', ';Cust Not Qualify'), times), '') AS memo,
-  IF(times > 0, {NOW}, last_edit_date) AS last_edit_date, IF(times > 0, 'B2B Courtesyjob', last_edit_user) AS last_edit_user
+  IF(times > 0, {NOW}, last_edit_date) AS last_edit_date,
+    IF(times > 0, 'B2B Courtesyjob', last_edit_user) AS last_edit_user
 FROM point_ledger LEFT JOIN hits USING (transaction_number)"""
 
 PROFILES_AFTER_SETTLEMENT = f"{AFTER_SETTLING} SELECT * FROM settled_profiles"
@@ -206,9 +209,11 @@ TRACKER_AFTER_QUALIFICATION = f"""
 SELECT * FROM award_tracker UNION ALL BY NAME
 SELECT *, 'USB' AS country_code, {NOW} AS in_date, 'B2B Courtesyjob' AS in_user FROM ({QUALIFIED})"""
 
-AFTER_DAILY_RUN = f"WITH RECURSIVE awards AS (FROM ({TRACKER_AFTER_QUALIFICATION})), {_GRANTING}, {_turns('=')}, {_SETTLED}"
+AFTER_DAILY_RUN = f"""
+WITH RECURSIVE awards AS (FROM ({TRACKER_AFTER_QUALIFICATION})), {_GRANTING}, {_turns('=')}, {_SETTLED}"""
 
-TRACKER_AFTER_DAILY_RUN = f"{AFTER_DAILY_RUN} SELECT * EXCLUDE (entered_date, enrolled_date, so_number) FROM settled_tracker"
+TRACKER_AFTER_DAILY_RUN = f"""
+{AFTER_DAILY_RUN} SELECT * EXCLUDE (entered_date, enrolled_date, so_number) FROM settled_tracker"""
 
 CUSTOMERS_AFTER_DAILY_RUN = f"""{AFTER_DAILY_RUN},
 counted AS (
@@ -286,7 +291,8 @@ WITH booked AS (
 SELECT merchant_id, count(*) AS tracker_rows, count(DISTINCT customer_number) AS customers,
   count(*) - count(point_status) AS ungranted_rows, coalesce(max(n), 0) AS grants,
   CAST(coalesce(max(points), 0) AS BIGINT) AS granted_points, greatest(granted_points - 2500, 0) AS excess_points
-FROM award_tracker LEFT JOIN booked USING (merchant_id) WHERE merchant_id IS NOT NULL GROUP BY 1 HAVING tracker_rows > 1"""
+FROM award_tracker LEFT JOIN booked USING (merchant_id) WHERE merchant_id IS NOT NULL GROUP BY 1
+HAVING tracker_rows > 1"""
 
 LEDGER_DISAGREEMENTS = """
 SELECT t.customer_number, point_trans_no AS transaction_number,
@@ -311,15 +317,18 @@ WITH failed AS (
                    IF piece NOT IN ('', 'Insert Pending Point')]) AS reasons
   FROM award_tracker WHERE point_status = 'E')
 SELECT due_month, reason, count(*) AS awards, awards / max(total) AS share
-FROM (SELECT due_month, total, unnest(IF(len(reasons) > 0, reasons, ['unknown'])) AS reason FROM failed) GROUP BY 1, 2"""
+FROM (SELECT due_month, total, unnest(IF(len(reasons) > 0, reasons, ['unknown'])) AS reason FROM failed) GROUP BY 1,
+  2"""
 
 RETURNED_PURCHASES = """
 WITH links AS (
-  SELECT DISTINCT t.customer_number, qualify_invoice_number, invoice_amount, rma_number, point_trans_no AS transaction_number
+  SELECT DISTINCT t.customer_number, qualify_invoice_number, invoice_amount, rma_number,
+    point_trans_no AS transaction_number
   FROM award_tracker t JOIN invoices ON invoice_number = qualify_invoice_number
   WHERE point_status IN ('P', 'A') AND rma_number <> 0),
 kept AS (
-  SELECT customer_number, count(DISTINCT invoice_number) AS n FROM invoices WHERE coalesce(rma_number, 0) = 0 GROUP BY 1)
+  SELECT customer_number, count(DISTINCT invoice_number) AS n FROM invoices WHERE coalesce(rma_number, 0) = 0
+  GROUP BY 1)
 SELECT customer_number, qualify_invoice_number, invoice_amount, rma_number,
   CAST(coalesce(sum(init_points), 0) AS BIGINT) AS granted_points,
   CAST(coalesce(sum(left_points) FILTER (left_points > 0), 0) AS BIGINT) AS recoverable_points,
@@ -331,11 +340,18 @@ _UNKEYED = ("memberships", "contacts", "invoices", "award_tracker")
 _UNKNOWN = "count(*) FILTER (customer_number IS NULL OR customer_number NOT IN (SELECT customer_number FROM customers))"
 _FAILURES = [
     *((table, "unknown_customer", _UNKNOWN) for table in (*_UNKEYED, "point_ledger", "point_profiles")),
-    *((table, "repeated_row", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))") for table in _UNKEYED),
+    *(
+        (table, "repeated_row", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))")
+        for table in _UNKEYED
+    ),
     ("memberships", "bad_period", "count(*) - count(*) FILTER (start_date <= expiration_date)"),
     ("contacts", "no_merchant", "count(*) - count(merchant_id)"),
     ("invoices", "incomplete", "count(*) FILTER (invoice_amount IS NULL OR invoice_date IS NULL)"),
-    ("award_tracker", "never_due", "count(*) FILTER (point_status = 'P' AND coalesce(active_date < '2021-03-20', true))"),
+    (
+        "award_tracker",
+        "never_due",
+        "count(*) FILTER (point_status = 'P' AND coalesce(active_date < '2021-03-20', true))",
+    ),
     ("point_ledger", "bad_status", "count(*) - count(*) FILTER (status IN ('P', 'A'))"),
     ("point_profiles", "negative_balance", "count(*) FILTER (pending_points < 0 OR active_points < 0)"),
 ]

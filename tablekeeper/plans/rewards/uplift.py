@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero, positive_part
 from tablekeeper.functions.dates import day_of, days_between, month_of
+from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.ranking import first_per_key
 from tablekeeper.plans.members.validity import active_memberships
 from tablekeeper.plans.merchants.spend import daily_spend
@@ -38,7 +39,9 @@ def spend_uplift(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date
         return F.try_divide(F.sum(freedom * F.col(f"{side}_variance")), F.sum(freedom))
 
     control_weight = F.sum(F.try_divide(matched * matched, F.col("controls")))
-    variance = F.sum(matched) * pooled_variance("awarded", "awarded") + control_weight * pooled_variance("control", "controls")
+    variance = (
+        F.sum(matched) * pooled_variance("awarded", "awarded") + control_weight * pooled_variance("control", "controls")
+    )
     uplift = matched_mean("awarded_change") - matched_mean("control_change")
     amounts = {
         "awarded_change": matched_mean("awarded_change"),
@@ -56,32 +59,47 @@ def spend_uplift(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date
 
 
 def _observations(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date, days: int) -> DataFrame:
-    """One day per merchant, with the ``change`` from its spend before that day to its spend after it.
+    """The days to compare, each with the ``change`` from the merchant's spend before it to its spend after it.
 
-    For an awarded merchant it is the day of the qualifying purchase; for a control, one of its large days.
+    For an awarded merchant it is the day of the qualifying purchase. A control gives its first large day of each
+    week, a choice that does not look at what it spends later.
     """
+    earned_on = F.min(F.when(is_live_award(), day_of("invoice_date")))
+    tracked = tracker.groupBy("merchant_id").agg(earned_on.alias("invoice_day"))
+    award_days = tracked.dropna().withColumn("awarded", F.lit(True))
+    spend_days = daily_spend(shop.contacts, shop.invoices).selectExpr(
+        "merchant_id", "invoice_day", "spend", "false AS awarded"
+    )
+
     calendar = Window.partitionBy("merchant_id").orderBy(F.unix_date("invoice_day"))
     before, after = (or_zero(F.sum("spend").over(calendar.rangeBetween(*span))) for span in ((-days, -1), (1, days)))
-    spend = daily_spend(shop.contacts, shop.invoices).withColumns({"before": before, "change": after - before})
+    followed = (
+        spend_days.unionByName(award_days, allowMissingColumns=True)
+        .withColumns({"before": before, "change": after - before})
+        .filter(F.col("invoice_day") < today - timedelta(days))
+    )
+    is_control = ~F.col("tracked") & (F.col("spend") > campaign.threshold)
+    candidates = flag_matches(followed, tracked, "merchant_id", "tracked").filter(F.col("awarded") | is_control)
+    weeks = candidates.withColumn("week", F.trunc("invoice_day", "week"))
+    chosen = first_per_key(weeks, ["merchant_id", "week"], ["invoice_day"])
+    return chosen.join(_traits(shop, campaign), "merchant_id", "left")
 
+
+def _traits(shop: Shop, campaign: Campaign) -> DataFrame:
+    """Each merchant's number of ``contacts``, and when the first of them ``opened`` an account and ``enrolled``."""
     enrolments = active_memberships(shop.memberships, campaign.country).groupBy("customer_number")
-    accounts = shop.customers.join(enrolments.agg(F.min("enrolled_date").alias("enrolled_date")), "customer_number", "left")
-    traits = (
+    accounts = shop.customers.join(
+        enrolments.agg(F.min("enrolled_date").alias("enrolled_date")), "customer_number", "left"
+    )
+    return (
         shop.contacts.to_merchants(accounts)
         .groupBy("merchant_id")
-        .agg(F.count("*").alias("contacts"), F.min("entered_date").alias("opened"), F.min("enrolled_date").alias("enrolled"))
+        .agg(
+            F.count("*").alias("contacts"),
+            F.min("entered_date").alias("opened"),
+            F.min("enrolled_date").alias("enrolled"),
+        )
     )
-    earned_on = F.min(F.when(is_live_award(), day_of("invoice_date")))
-    awards = tracker.groupBy("merchant_id").agg(earned_on.alias("earned_on")).withColumn("awarded", F.lit(True))
-    awarded = F.isnotnull("awarded")
-    comparable = F.when(awarded, F.col("invoice_day") == F.col("earned_on")).otherwise(F.col("spend") > campaign.threshold)
-    candidates = (
-        spend.filter(F.col("invoice_day") < today - timedelta(days))
-        .join(awards, "merchant_id", "left")
-        .filter(comparable)
-        .select("merchant_id", "invoice_day", "before", "change", awarded.alias("awarded"))
-    )
-    return first_per_key(candidates, ["merchant_id"], [F.xxhash64("merchant_id", "invoice_day")]).join(traits, "merchant_id")
 
 
 def _strata(observations: DataFrame) -> DataFrame:
@@ -100,11 +118,14 @@ def _strata(observations: DataFrame) -> DataFrame:
 
     groups = observations.groupBy(
         month_of("invoice_day").alias("award_month"),
-        F.trunc("invoice_day", "week"),
+        "week",
         band(F.col("before") / 100, 3.0),
         band(F.col("contacts") - 1, 3.0),
         band(days_between("opened", "invoice_day") / 30, 6.0),
         (day_of("enrolled") <= F.col("invoice_day")).eqNullSafe(True),
     )
     awarded = F.col("awarded")
-    return groups.agg(*side("awarded", "awarded", awarded), *side("control", "controls", ~awarded)).filter("awarded > 0")
+    return (
+        groups.agg(*side("awarded", "awarded", awarded), *side("control", "controls", ~awarded))
+        .filter("awarded > 0")
+    )

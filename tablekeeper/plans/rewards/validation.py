@@ -45,7 +45,9 @@ def _failures(name: str, table: DataFrame, customers: DataFrame, rules: dict[str
     else:
         rows = table.withColumn("copies", F.lit(1).cast("bigint"))
     rows = flag_matches(rows, customers, "customer_number", "known_customer", join_skew(table, "customer_number"))
-    verdicts = F.array(*(F.struct(F.lit(rule).alias("rule"), failed.alias("failed_rows")) for rule, failed in rules.items()))
+    verdicts = F.array(
+        *(F.struct(F.lit(rule).alias("rule"), failed.alias("failed_rows")) for rule, failed in rules.items())
+    )
     record = F.to_json(F.struct(*table.columns), _RECORD_FORMAT)
     failing = rows.select("*", F.inline(verdicts)).filter(F.col("failed_rows") > 0)
     return failing.select(F.lit(name).alias("table_name"), "rule", "failed_rows", record.alias("record"))

@@ -21,16 +21,21 @@ from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.workbooks import named_columns, sheet_blocks
 
-APPLIED_FILES = "point_grant_files"
+APPLIED_FILES, DELETED_INVOICES = "point_grant_files", "deleted_invoices"
 
 
 def _reject_unknown(rows: DataFrame, known: DataFrame, key: str, reason: str) -> DataFrame:
     """Reject the so far accepted rows whose key ``known`` lacks."""
     flagged = flag_matches(rows, known, key, "known", join_skew(rows, key))
-    return flagged.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~F.col("known"), reason))).drop("known")
+    return (
+        flagged.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~F.col("known"), reason)))
+        .drop("known")
+    )
 
 
-def run_point_grants(store: TableStore, campaign: Campaign, as_of: datetime, workbooks: DataFrame | None = None) -> DataFrame:
+def run_point_grants(
+    store: TableStore, campaign: Campaign, as_of: datetime, workbooks: DataFrame | None = None
+) -> DataFrame:
     """Add the listed points to pending balances, once per file content. Returns all profiles and their ``action``.
 
     ``point_grant_files`` records the SHA-256 of each applied file, so neither a copy nor a rerun adds anything.
@@ -39,13 +44,20 @@ def run_point_grants(store: TableStore, campaign: Campaign, as_of: datetime, wor
         change.check("customers", PROFILES)
         files = uploads(change, workbooks)
         fresh = files.groupBy(F.sha2("content", 256).alias("sha256")).agg(F.min("path").alias("path"))
-        change.append(APPLIED_FILES, absent_rows(fresh, change.read(APPLIED_FILES), ["sha256"]) if change.has(APPLIED_FILES) else fresh)
+        change.append(
+            APPLIED_FILES,
+            absent_rows(fresh, change.read(APPLIED_FILES), ["sha256"]) if change.has(APPLIED_FILES) else fresh,
+        )
 
         rows = materialize(typed_rows(files.join(change.written(APPLIED_FILES), "path", "left_semi"), POINT_GRANTS))
-        accepted, rejected = split_rejects(_reject_unknown(rows, change.read("customers"), "customer_number", "unknown_customer"))
+        accepted, rejected = split_rejects(
+            _reject_unknown(rows, change.read("customers"), "customer_number", "unknown_customer")
+        )
         change.append("point_grant_quarantine", quarantined(rejected))
         amounts = accepted.groupBy(*PROFILE_KEY).agg(F.sum("points").alias("granted_points"))
-        profiles = store.stage(PROFILES, add_pending(change.read(PROFILES), amounts, campaign, as_of).fillna(0, "granted_points"))
+        profiles = store.stage(
+            PROFILES, add_pending(change.read(PROFILES), amounts, campaign, as_of).fillna(0, "granted_points")
+        )
         change.replace(PROFILES, profiles.only(SCHEMAS[PROFILES]))
     return store.scan(profiles)
 
@@ -68,19 +80,27 @@ def correction_instructions(workbooks: DataFrame) -> DataFrame:
 
 
 def run_invoice_corrections(store: TableStore, workbooks: DataFrame | None = None) -> DataFrame:
-    """Apply the latest valid instruction for each invoice. Returns the invoices left, with any correction's file."""
+    """Apply the latest valid instruction for each invoice. Returns the invoices left, with any correction's file.
+
+    Removed invoices are kept in ``deleted_invoices``, so a rerun does not take their instructions for unmatched.
+    """
     with store.change("uploaded invoice corrections") as change:
         change.check("invoices")
         invoices = change.read("invoices")
+        known = invoices.unionByName(change.read(DELETED_INVOICES)) if change.has(DELETED_INVOICES) else invoices
         instructions = materialize(correction_instructions(uploads(change, workbooks)))
-        _, rejected = split_rejects(_reject_unknown(instructions, invoices, "invoice_number", "unknown_invoice"))
+        _, rejected = split_rejects(_reject_unknown(instructions, known, "invoice_number", "unknown_invoice"))
         change.replace("invoice_correction_quarantine", quarantined(rejected))
 
         valid, _ = split_rejects(instructions.drop("cells"))
         latest = last_per_key(valid, ["invoice_number"], ["modified_at", "path", "row_index"])
+        deleted = invoices.join(latest.filter(F.col("action") == "delete"), "invoice_number", "left_semi")
+        change.append(DELETED_INVOICES, deleted.distinct())
         merged = update_by_key(invoices.distinct(), latest, ["invoice_number"], {"invoice_amount": F.col("new_amount")})
         left = merged.filter(~F.col("action").eqNullSafe("delete"))
-        written = store.stage("invoices", left.selectExpr(*invoices.columns, "updated AS corrected", "path AS source_path"))
+        written = store.stage(
+            "invoices", left.selectExpr(*invoices.columns, "updated AS corrected", "path AS source_path")
+        )
         change.replace("invoices", written.only(SCHEMAS["invoices"]))
     return store.scan(written)
 

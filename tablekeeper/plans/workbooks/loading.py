@@ -29,7 +29,9 @@ def loaded_tables(workbooks: DataFrame) -> dict[str, DataFrame]:
     status = F.when(F.isnull("error"), "loaded").otherwise("unreadable").alias("status")
     return {
         ROWS: sheet_rows(blocks),
-        LOG: sheets_of(blocks).select("path", status, "sheet_count", "sheet_name", F.col("row_count").alias("rows_loaded")),
+        LOG: sheets_of(blocks).select(
+            "path", status, "sheet_count", "sheet_name", F.col("row_count").alias("rows_loaded")
+        ),
         REJECTS: unreadable(blocks),
     }
 
@@ -93,7 +95,9 @@ def quarantined(rejected: DataFrame) -> DataFrame:
     return rejected.select("path", "row_index", "reject_reason", "cells")
 
 
-def run_typed_load(store: TableStore, table: str, fields: Sequence[Field], workbooks: DataFrame | None = None) -> DataFrame:
+def run_typed_load(
+    store: TableStore, table: str, fields: Sequence[Field], workbooks: DataFrame | None = None
+) -> DataFrame:
     """Publish the accepted rows as ``table`` and the others as ``<table>_quarantine``. Returns all rows."""
     with store.change(f"typed load of {table}") as change:
         rows = materialize(typed_rows(uploads(change, workbooks), fields))

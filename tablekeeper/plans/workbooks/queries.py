@@ -27,7 +27,9 @@ def workbook_header_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return header_cells(sheet_blocks(read_table(spark, folder, "workbooks"), sheet=None, with_rows=False))
 
 
-def workbook_typed_load(spark: SparkSession, folder: str, fields: Sequence[loading.Field] = loading.POINT_GRANTS) -> DataFrame:
+def workbook_typed_load(
+    spark: SparkSession, folder: str, fields: Sequence[loading.Field] = loading.POINT_GRANTS
+) -> DataFrame:
     """Load uploaded lists into a typed table by header name, quarantining the rows that fail validation."""
     return loading.run_typed_load(TableStore.scratch(spark, folder), "uploaded_lists", fields)
 
@@ -45,7 +47,9 @@ def workbook_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_point_grants_upsert(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
     """Give points to the customers on uploaded lists, and show all profiles afterwards."""
     profiles = lists.run_point_grants(TableStore.scratch(spark, folder), Campaign(), as_of)
-    return profiles.select("customer_number", "country_code", "granted_points", "pending_points", "active_points", "action")
+    return profiles.select(
+        "customer_number", "country_code", "granted_points", "pending_points", "active_points", "action"
+    )
 
 
 def workbook_invoice_corrections_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,13 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The rest trims the fixed cost of planning, of which jobs with many short steps have a lot.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -90,3 +96,8 @@ def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     future = pool.submit(inheritable_thread_target(spark)(action))
     pool.shutdown(wait=False)
     return future
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """The results of independent Spark actions that run side by side."""
+    return [future.result() for future in [in_background(spark, action) for action in actions]]

@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager, suppress
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +25,10 @@ from pyspark.sql.types import StructType
 
 from tablekeeper.operators.joins import null_safe_join
 from tablekeeper.operators.ranking import last_per_key
-from tablekeeper.session import in_background, materialize, new_folder
+from tablekeeper.operators.skew import gather_by
+from tablekeeper.session import concurrently, in_background, materialize, new_folder
 from tablekeeper.sources import files
-from tablekeeper.sources.schemas import SCHEMAS, check_columns
-from tablekeeper.sources.tables import check_tables, table_path
+from tablekeeper.sources.schemas import SCHEMAS, check_columns, schema_of
 
 # After this many upserts a table is rewritten whole, which bounds what a reader has to merge.
 MAX_UPSERTS = 16
@@ -59,6 +59,7 @@ class Part:
 class TableStore:
     """The tables under ``root``. A table that no job has written yet is read from the ``source`` folder.
 
+    If the source is another store, this one starts out as a copy of it that shares its files.
     Jobs may run side by side. One fails at its commit if another has meanwhile changed a table that it used.
     """
 
@@ -98,8 +99,7 @@ class TableStore:
     def stage(self, table: str, rows: DataFrame, split_by: str | None = None) -> Part:
         """Write rows to a new folder without publishing them, optionally in subfolders by one column."""
         part = Part(f"{self.root}/{table}/part=p{uuid.uuid4().hex}", rows.schema.toDDL(), split_by)
-        # Rebalancing gives each subfolder few files, and still splits a large one among tasks.
-        writer = rows.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else rows.write
+        writer = gather_by(rows, split_by).write.partitionBy(split_by) if split_by else rows.write
         writer.parquet(part.folder)
         return part
 
@@ -120,8 +120,10 @@ class Snapshot:
     """The tables of a store as one commit left them, and the ``marks`` by which jobs record their progress."""
 
     def __init__(self, store: TableStore):
-        commit = json.loads(files.read_last(store.spark, f"{store.root}/_commits", "*.json") or "{}")
+        copied = store.source and _latest_commit(store.spark, store.source)
+        commit = _latest_commit(store.spark, store.root) or copied or {}
         self.store = store
+        self._source: str | None = commit.get("source") if copied or not store.source else store.source
         self.version: int = commit.get("version", 0)
         self.marks: dict = commit.get("marks", {})
         self._keys: dict[str, list[str]] = commit.get("keys", {})
@@ -129,8 +131,8 @@ class Snapshot:
 
     def parts(self, table: str) -> list[Part]:
         """The folders that make up a table, oldest first; none if it does not exist."""
-        if table not in self._tables and self.store.source and table in SCHEMAS:
-            return [Part(table_path(self.store.source, table), SCHEMAS[table])]
+        if table not in self._tables and self._source and table in SCHEMAS:
+            return [Part(f"{self._source}/{table}.parquet", SCHEMAS[table])]
         return self._tables.get(table, [])
 
     def has(self, table: str) -> bool:
@@ -139,7 +141,12 @@ class Snapshot:
 
     def check(self, *tables: str) -> None:
         """Fail unless the tables that still come from the source folder are stored as declared."""
-        check_tables(self.store.spark, self.store.source, *(table for table in tables if table not in self._tables))
+        spark = self.store.spark
+
+        def check(table: str) -> None:
+            check_columns(table, spark.read.parquet(self.parts(table)[0].folder).schema, schema_of(table))
+
+        concurrently(spark, *(partial(check, table) for table in tables if self._source and table not in self._tables))
 
     def read(self, table: str) -> DataFrame:
         """A table's rows."""
@@ -218,6 +225,7 @@ class Change(Snapshot):
             raise RuntimeError(f"another job has meanwhile changed {', '.join(overtaken)}")
         commit = {
             "version": latest.version + 1,
+            "source": self._source,
             "marks": latest.marks | marks,
             "keys": {table: key for table, key in latest._keys.items() if table not in written} | self._upsert_keys,
             "tables": {table: [asdict(part) for part in parts] for table, parts in (latest._tables | written).items()},
@@ -234,6 +242,10 @@ class Change(Snapshot):
         self._writes[table] = [item if isinstance(item, Part) else start(item) for item in content]
 
 
+def _latest_commit(spark: SparkSession, root: str) -> dict:
+    return json.loads(files.read_last(spark, f"{root}/_commits", "*.json") or "{}")
+
+
 def _finished(part: Part | Future[Part]) -> Part:
     return part.result() if isinstance(part, Future) else part
 

@@ -1,33 +1,22 @@
-"""Reading the shop's tables from a folder that holds one ``<table>.parquet`` file or folder each."""
+"""Reading the shop's tables from a folder: a store, or one that holds a ``<table>.parquet`` for each."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekeeper.session import in_background
-from tablekeeper.sources.schemas import SCHEMAS, check_columns, schema_of
+from tablekeeper.sources.store import Snapshot, TableStore
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where a table lies in ``folder``."""
-    return f"{str(folder).rstrip('/')}/{table}.parquet"
+def open_tables(spark: SparkSession, folder: str) -> Snapshot:
+    """The folder's tables as they are now."""
+    return TableStore(spark, folder, source=folder).snapshot()
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(folder, table))
+    return open_tables(spark, folder).read(table)
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
-    """Several tables, in the order named."""
-    return [read_table(spark, folder, table) for table in tables]
-
-
-def check_tables(spark: SparkSession, folder: str, *tables: str) -> None:
-    """Fail unless the tables are stored as declared. A missing column would otherwise just read as null."""
-
-    def check(table: str) -> None:
-        check_columns(table, spark.read.parquet(table_path(folder, table)).schema, schema_of(table))
-
-    for pending in [in_background(spark, lambda table=table: check(table)) for table in tables]:
-        pending.result()
+    """Several tables as of one moment, in the order named."""
+    return open_tables(spark, folder).read_all(*tables)

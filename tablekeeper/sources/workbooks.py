@@ -34,32 +34,27 @@ _BLOCK_SCHEMA = """
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files under a folder, in the shape of the ``workbooks`` table."""
-    return as_workbooks(_scan_folder(spark, folder), folder).unionByName(empty_workbooks(spark, folder))
+    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS).load(str(folder))
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    return as_workbooks(files, listed, folder)
 
 
-def as_workbooks(files: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's binary file source as ``path`` (relative to ``folder``), ``modified_at`` and ``content``."""
+def as_workbooks(files: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
+    """Rows of Spark's binary file source as ``path`` (relative to ``folder``), ``modified_at`` and ``content``.
+
+    Spark gives no row for a file of zero bytes, which would then go unreported. Such files are added from
+    ``listed``, the ``uri`` of every file that Spark found.
+    """
+    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+    empty = listed.select(path.alias("path"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
     prefix = qualified(files.sparkSession, folder).rstrip("/") + "/"
-    return files.select(
+    return files.unionByName(empty, allowMissingColumns=True).select(
         F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
         F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
         "content",
     )
 
 
-def empty_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The uploads of zero bytes under a folder. Spark lists them but gives them no row, so they would go unreported."""
-    scan = _scan_folder(spark, folder)
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
-    empty = listed.select(path.alias("path")).join(scan.select("path"), "path", "left_anti")
-    return as_workbooks(empty.selectExpr("path", "timestamp(NULL) AS modificationTime", "X'' AS content"), folder)
-
-
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS).load(str(folder))
-
-
 def sheet_blocks(workbooks: DataFrame, sheet: int | None = 0, with_rows: bool = True) -> DataFrame:
     """Unpack one sheet of each workbook, by its place in tab order, or all sheets if ``sheet`` is None.
 
@@ -106,7 +101,9 @@ def sheet_rows(blocks: DataFrame) -> DataFrame:
 def header_cells(blocks: DataFrame) -> DataFrame:
     """One row per sheet and column, with the ``header`` as stored and the ``column_name`` made of it."""
     columns = F.arrays_zip(F.col("header"), column_names(F.col("header")).alias("column_name"))
-    cells = sheets_of(blocks).select("path", "sheet_index", "sheet_name", F.posexplode(columns).alias("position", "cell"))
+    cells = sheets_of(blocks).select(
+        "path", "sheet_index", "sheet_name", F.posexplode(columns).alias("position", "cell")
+    )
     return cells.select("path", "sheet_index", "sheet_name", "position", "cell.*")
 
 

@@ -71,19 +71,19 @@ class Workbook:
         number = 0
         for row in self._elements(member, "row"):
             number, position, found = int(row.get("r", number + 1)), -1, {}
-            for cell in row.iterfind("{*}c"):
-                position = _column(cell.get("r")) if cell.get("r") else position + 1
-                if value := self._value(cell):
+            namespace = row.tag.removesuffix("row")
+            for cell in row.findall(namespace + "c"):
+                position = _column(reference) if (reference := cell.get("r")) else position + 1
+                if value := self._value(cell, namespace):
                     found[position] = value
             if found:
                 yield number, *zip(*(found.get(place, (None, None)) for place in range(max(found) + 1)))
 
-    def _value(self, cell: Element) -> tuple[str, str] | None:
-        content, kind = {_tag(child): child for child in cell}, cell.get("t", "n")
-        if "is" in content:
-            return _string(content["is"]), TEXT
-        stored = content["v"].text if "v" in content else None
-        if stored is None or kind == "e":
+    def _value(self, cell: Element, namespace: str) -> tuple[str, str] | None:
+        kind, stored, inline = cell.get("t"), cell.findtext(namespace + "v"), cell.find(namespace + "is")
+        if inline is not None:
+            return _string(inline), TEXT
+        if not stored or kind == "e":
             return None
         if kind in ("s", "str"):
             return self.strings[int(stored)] if kind == "s" else stored, TEXT

@@ -13,8 +13,9 @@ from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Change, TableStore
 
 # Totals that never expire outgrow the executors' heap, so they are kept in RocksDB and checkpointed as changes.
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -53,13 +54,13 @@ def start(
     The batch's number is committed with its writes, so a batch that Spark replays after a stop is skipped.
     The batches of an ``aggregated`` stream hold the groups that changed.
     """
-    mark = f"stream {name}"
+    checkpoint = _checkpoint(store, name)
 
     def process(batch: DataFrame, number: int) -> None:
-        with store.change(f"{mark}, batch {number}") as change:
-            if number > change.marks.get(mark, -1):
+        with store.change(f"stream {name}, batch {number}") as change:
+            if number > change.marks.get(checkpoint, -1):
+                change.marks[checkpoint] = number
                 apply(batch, change)
-                change.marks[mark] = number
             elif aggregated:
                 # Spark's state advances only if the batch is computed.
                 batch.write.format("noop").mode("append").save()
@@ -67,8 +68,21 @@ def start(
     writer = (
         stream.writeStream.foreachBatch(process)
         .outputMode("update" if aggregated else "append")
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**({"processingTime": feed.interval} if feed.interval else {"availableNow": True}))
     )
     with session_settings(store.spark, _DISK_STATE if aggregated else {}):
         return writer.start()
+
+
+def files_of_batch(change: Change, name: str) -> DataFrame:
+    """The ``uri`` of every file in the batch that is being applied, as the query's checkpoint records it."""
+    checkpoint = _checkpoint(change.store, name)
+    number = change.marks[checkpoint]
+    log = f"{checkpoint}/sources/0/{{{number},{number}.compact}}"
+    entries = change.store.spark.read.schema("path string, batchId bigint").json(log)
+    return entries.filter(entries.batchId == number).selectExpr("path AS uri")
+
+
+def _checkpoint(store: TableStore, name: str) -> str:
+    return f"{store.root}/_streams/{name}"

@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tablekeeper.operators.mutations import absent_rows
 from tablekeeper.plans.invoices.loading import append_invoices
 from tablekeeper.plans.mail.backfill import BackfillRule, backfill, rejects
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.promotions.history import with_retired_flag
-from tablekeeper.plans.workbooks.loading import REJECTS, loaded_tables
+from tablekeeper.plans.workbooks.loading import loaded_tables
 from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Change, TableStore
-from tablekeeper.sources.workbooks import FILE_OPTIONS, FILE_SCHEMA, as_workbooks, empty_workbooks
-from tablekeeper.streaming.feeds import Feed, start
+from tablekeeper.sources.workbooks import FILE_OPTIONS, FILE_SCHEMA, as_workbooks
+from tablekeeper.streaming.feeds import Feed, files_of_batch, start
 
 
 def start_mail_backfill(store: TableStore, feed: Feed, rule: BackfillRule = BackfillRule()) -> StreamingQuery:
@@ -53,13 +52,11 @@ def start_invoice_dedup(store: TableStore, feed: Feed) -> StreamingQuery:
 
 def start_workbook_ingest(store: TableStore, feed: Feed) -> StreamingQuery:
     """Load the first sheet of each arriving ``.xlsx`` file once, and log every file, readable or not."""
+    name = "workbook_ingest"
 
     def apply(batch: DataFrame, change: Change) -> None:
-        empty = empty_workbooks(store.spark, feed.folder)
-        if change.has(REJECTS):
-            empty = absent_rows(empty, change.read(REJECTS), ["path"])
-        for table, rows in loaded_tables(batch.unionByName(empty)).items():
+        for table, rows in loaded_tables(as_workbooks(batch, files_of_batch(change, name), feed.folder)).items():
             change.append(table, rows)
 
-    files = feed.reader(store.spark).format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS).load(str(feed.folder))
-    return start(store, "workbook_ingest", feed, as_workbooks(files, feed.folder), apply)
+    reader = feed.reader(store.spark).format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS)
+    return start(store, name, feed, reader.load(str(feed.folder)), apply)

@@ -12,7 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekeeper.functions.columns import money_total
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import join_skew, salted_join
+from tablekeeper.operators.skew import join_skew
+from tablekeeper.operators.temporal import events_until_total
 from tablekeeper.plans.invoices.loading import unseen_invoices
 from tablekeeper.plans.invoices.purchases import distinct_invoices
 from tablekeeper.plans.merchants.contacts import Contacts
@@ -43,7 +44,9 @@ def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign =
         windows = daily_spend(contacts, change.written(COUNTED)).withColumn("window_start", F.explode(starts))
         if change.has(WINDOWS):
             windows = materialize(windows)
-            windows = windows.unionByName(change.read(WINDOWS).join(windows, key, "left_semi"), allowMissingColumns=True)
+            windows = windows.unionByName(
+                change.read(WINDOWS).join(windows, key, "left_semi"), allowMissingColumns=True
+            )
         totals = windows.groupBy(*key).agg(
             money_total(F.sum("spend")).alias("spend"),
             F.sum("invoices").alias("invoices"),
@@ -62,29 +65,40 @@ def start_qualification(store: TableStore, invoices: Feed, campaign: Campaign =
     """
     customers, memberships, contacts = store.snapshot().read_all("customers", "memberships", "contacts")
     contacts = Contacts(contacts)
-    buyers = materialize(contacts.to_customers(merchant_starts(customers, memberships, contacts, campaign)))
-    details = ["invoice_date", "invoice_number", "customer_number", "invoice_amount"]
-    in_window = (F.col("invoice_date") >= F.col("since")) & (F.col("invoice_date") < window_end("since", campaign.enrolment_days))
+    windows = merchant_starts(customers, memberships, contacts, campaign)
+    windows = materialize(
+        contacts.to_customers(windows.withColumn("until", window_end("since", campaign.enrolment_days)))
+    )
+    order = ["invoice_date", "invoice_number"]
+    details = [*order, "customer_number", "invoice_amount"]
 
     def apply(batch: DataFrame, change: Change) -> None:
-        paid = invoices_in_reach(batch, campaign, campaign.enrolment_days).filter(F.col("invoice_amount") > 0)
-        counted = materialize(salted_join(paid, buyers, "customer_number").filter(in_window).select("merchant_id", *details))
+        paid, skew = distinct_invoices(batch), join_skew(batch, "customer_number")
+        counted = events_until_total(
+            windows, paid, "customer_number", order, "invoice_amount", campaign.threshold, skew
+        )
+        counted = materialize(counted.select("merchant_id", *details))
         skew = join_skew(counted, "merchant_id")
         if change.has(PROGRESS):
             touched = change.read(PROGRESS).join(counted.select("merchant_id").distinct(), "merchant_id", "left_semi")
             counted = counted.unionByName(touched.select("merchant_id", F.inline("counted")))
         progress = materialize(
-            running(counted.distinct(), ["merchant_id"], details[:2], {"before": sum_before("invoice_amount")}, skew)
+            running(counted.distinct(), ["merchant_id"], order, {"before": sum_before("invoice_amount")}, skew)
             .filter(F.col("before") <= campaign.threshold)
             .groupBy("merchant_id")
-            .agg(F.collect_list(F.struct(*details)).alias("counted"), money_total(F.sum("invoice_amount")).alias("spend"))
+            .agg(
+                F.collect_list(F.struct(*details)).alias("counted"), money_total(F.sum("invoice_amount")).alias("spend")
+            )
         )
         awards = progress.filter(F.col("spend") > campaign.threshold).withColumn("last", F.array_max("counted"))
-        awards = awards.select("merchant_id", "last.invoice_number", "last.customer_number", "last.invoice_date", "spend")
+        awards = awards.select(
+            "merchant_id", "last.invoice_number", "last.customer_number", "last.invoice_date", "spend"
+        )
         change.upsert(PROGRESS, progress, ["merchant_id"])
         change.upsert(AWARDS, awards, ["merchant_id"])
 
-    return start(store, AWARDS, invoices, invoices.rows(store.spark, "invoices"), apply)
+    in_reach = invoices_in_reach(invoices.rows(store.spark, "invoices"), campaign, campaign.enrolment_days)
+    return start(store, AWARDS, invoices, in_reach.filter(F.col("invoice_amount") > 0), apply)
 
 
 def start_granting(
@@ -96,13 +110,14 @@ def start_granting(
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        as_of = clock()
-        ledger, profiles = change.read_all(LEDGER, PROFILES)
-        grants = plan_grants(batch, ledger, campaign, as_of).drop("row_id")
+        as_of, profiles = clock(), change.read(PROFILES)
+        grants = plan_grants(batch, change, campaign, as_of).drop("row_id")
         credited = add_pending(profiles.join(grants, PROFILE_KEY, "left_semi"), granted_points(grants), campaign, as_of)
         change.append(LEDGER, grants)
         change.upsert(PROFILES, credited.select(*profiles.columns), PROFILE_KEY)
-        change.append(DECISIONS, flag_matches(batch.select("customer_number").distinct(), grants, "customer_number", "granted"))
+        change.append(
+            DECISIONS, flag_matches(batch.select("customer_number").distinct(), grants, "customer_number", "granted")
+        )
 
     return start(store, "granting", awards, awards.rows(store.spark, TRACKER).filter(F.isnull("point_status")), apply)
 
@@ -110,11 +125,19 @@ def start_granting(
 def grant_report(tables: Snapshot, campaign: Campaign = Campaign()) -> DataFrame:
     """Each customer that the granting stream has seen: whether it granted, and what is pending for them now."""
     decisions, ledger, profiles = tables.read_all(DECISIONS, LEDGER, PROFILES)
-    pending = ledger.filter(campaign.is_pending_award()).groupBy("customer_number").agg(F.count("*").alias("pending_awards"))
+    pending = (
+        ledger.filter(campaign.is_pending_award())
+        .groupBy("customer_number")
+        .agg(F.count("*").alias("pending_awards"))
+    )
     return (
         decisions.groupBy("customer_number")
         .agg(F.max("granted").alias("granted"))
         .join(pending, "customer_number", "left")
         .fillna(0, "pending_awards")
-        .join(profiles.filter(campaign.in_country()).select("customer_number", "pending_points"), "customer_number", "left")
+        .join(
+            profiles.filter(campaign.in_country()).select("customer_number", "pending_points"),
+            "customer_number",
+            "left",
+        )
     )

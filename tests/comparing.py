@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -51,3 +52,11 @@ def assert_matches_sql(found: DataFrame, folder, sql: str) -> None:
         types = [str(kind).lower() for kind in expected.types]
         assert found.dtypes == [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
         assert_same_rows(found, expected.fetchall())
+
+
+def check_all(subtests, check, cases: dict) -> None:
+    """Call ``check(*case)`` for each case, several at a time, and report each as a subtest under its name."""
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        for name, outcome in {name: pool.submit(check, *case) for name, case in cases.items()}.items():
+            with subtests.test(name):
+                outcome.result()
