@@ -91,13 +91,15 @@ def salted_join(
         skew = join_skew(left, keys[0])
     if not skew:
         return left.join(right, keys, how)
-    salts = 2 * shuffle_partitions(left.sparkSession)
+    tasks = shuffle_partitions(left.sparkSession)
+    salts = 2 * tasks
     hot = skew.covers(keys[0])
     # The partition number tells identical rows apart and, unlike a random number, repeats on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.lit(salts))
     salted = left.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # Left to itself, Spark would merge the tasks by the size of their input, however many rows they put out.
+    return salted.repartition(tasks, *keys, "_salt").join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:

@@ -38,21 +38,24 @@ def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign =
     key = ["merchant_id", "window_start"]
     contacts = Contacts(store.read("contacts"))
 
+    def add_up(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(*key).agg(
+            money_total(F.sum("spend")).alias("spend"),
+            F.sum("invoices").alias("invoices"),
+            F.min("first_invoice").alias("first_invoice"),
+        )
+        return totals.withColumn("over_threshold", F.col("spend") > campaign.threshold)
+
     def apply(batch: DataFrame, change: Change) -> None:
         change.append(COUNTED, unseen_invoices(distinct_invoices(batch).dropna(), change, COUNTED))
         starts = F.sequence(F.date_sub("invoice_day", campaign.invoice_days), "invoice_day")
-        windows = daily_spend(contacts, change.written(COUNTED)).withColumn("window_start", F.explode(starts))
+        windows = add_up(daily_spend(contacts, change.written(COUNTED)).withColumn("window_start", F.explode(starts)))
         if change.has(WINDOWS):
             windows = materialize(windows)
-            windows = windows.unionByName(
-                change.read(WINDOWS).join(windows, key, "left_semi"), allowMissingColumns=True
-            )
-        totals = windows.groupBy(*key).agg(
-            money_total(F.sum("spend")).alias("spend"),
-            F.sum("invoices").alias("invoices"),
-            F.min("first_invoice").alias("first_invoice"),
-        )
-        change.upsert(WINDOWS, totals.withColumn("over_threshold", F.col("spend") > campaign.threshold), key)
+            first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
+            stored = change.read(WINDOWS).filter(F.col("window_start").between(first, last))
+            windows = add_up(windows.unionByName(stored.join(windows, key, "left_semi")))
+        change.upsert(WINDOWS, windows, key)
 
     return start(store, WINDOWS, invoices, invoices.rows(store.spark, "invoices"), apply)
 

@@ -1,5 +1,6 @@
 """The streams under late rows, repeats, restarts and replayed batches."""
 
+import threading
 import time
 from datetime import date, datetime
 from decimal import Decimal
@@ -18,7 +19,7 @@ from tablekeeper.plans.rewards.campaign import LEDGER, PROFILES, TRACKER
 from tablekeeper.plans.workbooks import loading
 from tablekeeper.session import session_settings
 from tablekeeper.sources.store import Change, TableStore
-from tablekeeper.streaming import ingest, points, rewards
+from tablekeeper.streaming import feeds, ingest, points, rewards
 from tablekeeper.streaming.feeds import Feed
 from tests.building import NOW, frame, read_rows, workbook, write_rows
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -87,6 +88,25 @@ def test_a_watching_stream_routes_promotions_as_they_arrive(spark, store, tmp_pa
         assert_same_rows(store.read(table).select("transaction_number"), expected)
 
 
+def test_a_stream_can_be_stopped_in_the_middle_of_a_write(store, tmp_path):
+    def write(batch, change, pause=0):
+        slowly = f"java_method('java.lang.Thread', 'sleep', id * {pause}) AS paused"
+        change.append("copy", batch.selectExpr("id", slowly))
+        writing.set()
+
+    inbox, writing = Inbox(tmp_path, "mail"), threading.Event()
+    inbox.receive([(1,)])
+    copy = partial(feeds.start, store, "copy", inbox.feed, inbox.feed.rows(store.spark, "mail"))
+    query = copy(partial(write, pause=20_000))
+    assert writing.wait(60)
+    time.sleep(2)
+    query.stop()
+    assert not query.isActive and not store.snapshot().has("copy")
+
+    copy(write).awaitTermination()
+    assert store.read("copy").count() == 1
+
+
 def test_repeated_invoices_are_dropped_however_late_and_undated_ones_kept(store, tmp_path, crash_and_restart):
     inbox = Inbox(tmp_path, "invoices")
     old, undated, new, late = invoice(1, 1, 1, 1), invoice(2, None, 1, None), invoice(4, 1, 1, 30), invoice(3, 1, 1, 1)
