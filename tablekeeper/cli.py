@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from tablekeeper import plans
 from tablekeeper.plans.invoices.loading import run_extract_load
 from tablekeeper.plans.mail.database import MailDatabase, run_database_backfill
+from tablekeeper.plans.operations import housekeeping
 from tablekeeper.plans.operations.maintenance import JOBS, Run, run_maintenance
 from tablekeeper.plans.points import upkeep
 from tablekeeper.plans.promotions import archive, history
@@ -44,6 +45,8 @@ OTHER_JOBS: dict[str, Callable[[Run], object]] = {
     "grant-lists": lambda run: lists.run_point_grants(run.store, run.campaign, run.as_of, run.workbooks),
     "correct-invoices": lambda run: lists.run_invoice_corrections(run.store, run.workbooks),
     "retire-codes": lambda run: lists.run_code_retirement(run.store, run.workbooks),
+    "rewrite": lambda run: housekeeping.run_rewrite(run.store, run.settings.require("rewrite.table")),
+    "list-unused": lambda run: print(*housekeeping.unused_folders(run.store), sep="\n"),
 }
 
 STREAMS: dict[str, Callable] = {

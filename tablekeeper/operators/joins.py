@@ -1,8 +1,9 @@
-"""Join forms that take more than one call to write."""
+"""Joins and unions that take more than one call to write."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,3 +22,8 @@ def flag_matches(rows: DataFrame, other: DataFrame, key: str, flag: str, skew: S
     """Add the boolean ``flag``: whether ``other`` has a row with this key. It is never null."""
     found = other.select(key).distinct().withColumn(flag, F.lit(True))
     return salted_join(rows, found, key, "left", skew).withColumn(flag, F.isnotnull(flag))
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, matched by column name. A column that a frame lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)

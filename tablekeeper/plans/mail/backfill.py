@@ -16,6 +16,7 @@ from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.mutations import split_rejects
 from tablekeeper.operators.ranking import take
 from tablekeeper.operators.skew import spread_small
+from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Snapshot, TableStore
 
@@ -126,11 +127,14 @@ def run_backfill(store: TableStore, rule: BackfillRule = BackfillRule(), limit:
     """
     with store.change("mail backfill") as change:
         change.check("mail")
-        mail = spread_small(change.read("mail"), "id")
+        change.marks["backfill_runs"] = run_no = change.marks.get("backfill_runs", 0) + 1
+        work = _work_list(change, rule, limit)
+        backfilled = backfill(spread_small(change.read("mail"), "id"), rule, work)
+        if work is not None and work.isEmpty():
+            return backfilled.limit(0)
         # The JSON is parsed and written once. The two logs are derived from narrow columns of those files.
-        result = store.stage("mail", backfill(mail, rule, _work_list(change, rule, limit)))
+        result = store.stage("mail", backfilled)
         tried = store.scan(result).filter("tried")
-        change.marks["backfill_runs"] = run_no = change.marks.get("backfill_runs", 0) + 1
         outcome = F.when(F.isnotnull("delivery_time"), "filled").when(F.isnotnull("reject_reason"), "rejected")
         attempt = {"rule": F.lit(rule.name), "run_no": F.lit(run_no), "outcome": outcome.otherwise("no_date")}
         change.replace("mail", result.only(SCHEMAS["mail"]))
@@ -153,4 +157,4 @@ def _work_list(tables: Snapshot, rule: BackfillRule, limit: int | None) -> DataF
     if tables.has("mail_attempts"):
         unfilled = unprocessed(tables.read("mail_attempts")).filter(F.col("rule") == rule.name)
         ids = ids.join(unfilled, "id", "left_anti")
-    return ids if limit is None else take(ids, limit, ["id"])
+    return materialize(ids) if limit is None else take(ids, limit, ["id"])

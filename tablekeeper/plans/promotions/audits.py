@@ -6,42 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import money_total, or_zero
-from tablekeeper.operators.joins import null_safe_join
+from tablekeeper.operators.joins import null_safe_join, union_all
+from tablekeeper.operators.skew import salted_join
 from tablekeeper.plans.promotions.archive import KEY
+from tablekeeper.session import materialize
 
 CODE = "promotion_code"
 
 
 def archive_audit(live: DataFrame, retired: DataFrame, history: DataFrame) -> DataFrame:
     """Per code, what is live, what is archived, and where the two tables overlap or disagree."""
-    # A live number is unique, so the rows equal to it and the rows with its number meet in two aggregations.
-    both = live.withColumn("live", F.lit(True)).unionByName(history.withColumn("live", F.lit(False)))
-    versions = both.groupBy(*live.columns).agg(
-        F.max("live").alias("live"), F.count_if(~F.col("live")).alias("archived")
-    )
-    is_live = F.col("live")
-    live_side = (
-        versions.groupBy(KEY)
-        .agg(
-            F.max(F.when(is_live, F.struct(CODE, "discount_amount", "archived"))).alias("row"),
-            (F.sum("archived") > 0).alias("overlaps"),
-        )
-        .filter(F.isnotnull("row"))
-        .selectExpr(
-            f"row.{CODE}",
-            "1 AS live_rows",
-            "int(overlaps) AS also_in_history",
-            "int(overlaps AND row.archived = 0) AS differing",
-            "row.discount_amount AS live_discount",
-        )
-    )
-    history_side = history.groupBy(CODE, KEY).agg(
-        F.count("*").alias("history_rows"),
-        F.lit(1).alias("history_numbers"),
-        F.sum("discount_amount").alias("history_discount"),
-    )
-    facts = live_side.unionByName(history_side, allowMissingColumns=True).unionByName(
-        retired.withColumn("retired", F.isnotnull(CODE)), allowMissingColumns=True
+    # Whole rows are compared only for the numbers in both tables, so no other payload is shuffled.
+    shared = materialize(live.select(KEY).join(history.select(KEY).distinct(), KEY, "left_semi"))
+    archived = salted_join(history, shared, KEY, "left_semi").distinct().withColumn("same", F.lit(True))
+    overlap = null_safe_join(live.join(shared, KEY, "left_semi"), archived, live.columns, "left")
+    facts = union_all(
+        live.selectExpr(CODE, "1 AS live_rows", "discount_amount AS live_discount"),
+        overlap.selectExpr(CODE, "1 AS also_in_history", "int(same IS NULL) AS differing"),
+        history.groupBy(CODE, KEY).agg(
+            F.count("*").alias("history_rows"),
+            F.lit(1).alias("history_numbers"),
+            F.sum("discount_amount").alias("history_discount"),
+        ),
+        retired.withColumn("retired", F.isnotnull(CODE)),
     )
     counts = ("live_rows", "history_rows", "history_numbers", "also_in_history", "differing")
     return facts.groupBy(CODE).agg(

@@ -56,7 +56,7 @@ def settle(
     ``scope`` is all that is due today, only its activations or revocations, or the awards left overdue by
     missed runs. These are judged at the run's time of day on their own due date.
     """
-    due = due_awards(books.tracker, as_of, overdue=scope == "overdue")
+    due = materialize(due_awards(books.tracker, as_of, overdue=scope == "overdue"))
     days = due.select("customer_number", "active_date").distinct()
     if scope == "overdue":
         days = with_eligibility_when_due(days, memberships, invoices, campaign, as_of.time())
@@ -91,13 +91,11 @@ def _with_stored_state(
     due: DataFrame, days: DataFrame, books: Books, campaign: Campaign, clock: time, skew: Skew
 ) -> DataFrame:
     """Each due award beside its ledger row and its customer's profile and balance, as they are before settling."""
-    profiles = books.profiles.filter(campaign.in_country())
-    profiles = profiles.selectExpr(
+    profiles = books.profiles.filter(campaign.in_country()).selectExpr(
         "customer_number", "pending_points AS stored_pending", "active_points AS stored_active"
     )
-    accounts = days.join(profiles, "customer_number", "left").join(
-        active_balances(books.ledger, campaign), "customer_number", "left"
-    )
+    balances = active_balances(books.ledger, campaign)
+    accounts = days.join(profiles, "customer_number", "left").join(balances, "customer_number", "left")
     entries = books.ledger.filter(campaign.in_country()).select(
         "customer_number",
         F.col("transaction_number").alias("point_trans_no"),

@@ -26,7 +26,8 @@ APPLIED_FILES, DELETED_INVOICES = "point_grant_files", "deleted_invoices"
 
 def _reject_unknown(rows: DataFrame, known: DataFrame, key: str, reason: str) -> DataFrame:
     """Reject the so far accepted rows whose key ``known`` lacks."""
-    flagged = flag_matches(rows, known, key, "known", join_skew(rows, key))
+    named = known.select(key).distinct().join(rows.select(key).distinct(), key, "left_semi")
+    flagged = flag_matches(rows, named, key, "known", join_skew(rows, key))
     return (
         flagged.withColumn("reject_reason", F.coalesce("reject_reason", F.when(~F.col("known"), reason)))
         .drop("known")

@@ -18,13 +18,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The rest trims the fixed cost of planning, of which jobs with many short steps have a lot.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.ui.explainMode": "simple",
 }
 

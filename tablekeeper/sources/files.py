@@ -19,10 +19,20 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    system, wanted = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
+    return system, system.globStatus(wanted) or []
+
+
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, sorted."""
+    _, matches = _glob(spark, folder, pattern)
+    return [match.getPath().toString() for match in matches]
+
+
 def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The text of the file in ``folder`` that sorts last among those matching a glob pattern; None if none does."""
-    system, wanted = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
-    matches = system.globStatus(wanted)
+    system, matches = _glob(spark, folder, pattern)
     if not matches:
         return None
     stream = system.open(matches[len(matches) - 1].getPath())

@@ -135,6 +135,10 @@ class Snapshot:
             return [Part(f"{self._source}/{table}.parquet", SCHEMAS[table])]
         return self._tables.get(table, [])
 
+    def written_tables(self) -> list[str]:
+        """The names of the tables that jobs have written."""
+        return sorted(self._tables)
+
     def has(self, table: str) -> bool:
         """Whether the table exists."""
         return bool(self.parts(table))

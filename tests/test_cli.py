@@ -88,7 +88,7 @@ def test_every_other_job_and_stream_starts(spark, subtests, odd_tables, tmp_path
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     jobs = {
-        name: ("do", name, "--set", f"extracts.folder={inbox}")
+        name: ("do", name, "--set", f"extracts.folder={inbox}", "--set", "rewrite.table=mail")
         for name in cli.OTHER_JOBS
         if name != "database-backfill"
     }

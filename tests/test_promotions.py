@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tablekeeper.plans.operations.housekeeping import unused_folders
 from tablekeeper.plans.promotions import history
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE, ArchiveLimits, ArchiveRun, run_archive, run_drain
 from tablekeeper.sources.store import Change, JobFailed, TableStore
@@ -55,6 +56,7 @@ def test_a_drain_commits_each_run_and_logs_each_batch(store):
     log = [(1, 1, 2, 1, 2, 3, 3), (1, 2, 2, 5, 6, 1, 5), (2, 1, 1, 7, 7, 0, 6)]
     assert_same_rows(run_drain(store, TWO_BATCHES), log)
     assert_same_rows(store.read("promo_archive_log"), log)
+    assert unused_folders(store) == []
     assert numbers(store) == [[3, 4], [1, 1, 2, 5, 6, 7]]
     assert store.snapshot().version == 2
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tablekeeper.plans.operations.housekeeping import run_rewrite, unused_folders
 from tablekeeper.session import materialize, shared_folder
 from tablekeeper.sources import store as store_module
 from tablekeeper.sources.schemas import SchemaError
@@ -93,6 +94,18 @@ def test_parts_in_subfolders_and_flat_parts_read_as_one_table(store, rows):
     assert_same_rows(store.read("mixed"), [(1, "a"), (None, "b")] * 3)
 
 
+@pytest.mark.parametrize("split_by", [None, "key"])
+def test_a_rewrite_keeps_the_rows_and_frees_the_old_folders(store, rows, split_by):
+    for _ in range(3):
+        with store.change("append") as change:
+            change.append("log", rows((1, "a")), split_by)
+    old = sorted(part.folder for part in store.snapshot().parts("log"))
+    assert unused_folders(store) == []
+    run_rewrite(store, "log")
+    assert_same_rows(store.read("log"), [(1, "a")] * 3)
+    assert len(store.read("log").inputFiles()) == 1 and unused_folders(store) == old
+
+
 def test_the_latest_upsert_wins_before_and_after_a_rewrite(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     expected = {}
