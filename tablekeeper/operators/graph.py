@@ -112,12 +112,12 @@ def _bypass_thin_nodes(core: DataFrame) -> tuple[DataFrame, DataFrame]:
         "src", F.struct(F.xxhash64("src", "span"), "src").alias("draw")
     )
     spokes = salted_join(core, thin, "src")
-    beaten = (
+    lowest_nearby = (
         spokes.selectExpr("explode(array(src, dst)) AS src", "draw")
         .groupBy("src")
         .agg(F.min("draw").alias("draw"))
     )
-    spokes = materialize(spokes.join(beaten, ["src", "draw"], "left_semi").drop("draw"))
+    spokes = materialize(spokes.join(lowest_nearby, ["src", "draw"], "left_semi").drop("draw"))
     shortcuts = (
         spokes.join(spokes.selectExpr("src", "dst AS other", "length AS rest"), "src")
         .filter("dst != other")

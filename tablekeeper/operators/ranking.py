@@ -14,6 +14,7 @@ from tablekeeper.session import materialize
 
 # Spark's increasing ids hold the partition number above this many bits and the row's place below.
 _PLACE_BITS = 33
+_QUANTILE_ACCURACY = 2**12
 
 
 @dataclass(frozen=True)
@@ -57,9 +58,20 @@ def assign_ids(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start:
     return Numbered(placed.withColumn(name, first + F.col(name) % 2**_PLACE_BITS), sum(sizes.values()))
 
 
-def take(rows: DataFrame, count: int, order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first ``count`` rows in the given order. Unlike ``limit``, it leaves them spread over tasks."""
-    return assign_ids(rows, order, "_place").rows.filter(F.col("_place") <= count).drop("_place")
+def take_lowest(rows: DataFrame, key: str, count: int, name: str) -> tuple[Numbered, int]:
+    """The ``count`` rows with the lowest numeric key, numbered from 1, and how many rows there were to choose from.
+
+    ``limit`` would gather ``count`` rows from every task in a single one. Here a quantile summary finds a key
+    that enough rows lie below, and only those are sorted.
+    """
+    shares = [2**step / _QUANTILE_ACCURACY for step in range(1, _QUANTILE_ACCURACY.bit_length())]
+    total, quantiles = rows.agg(F.count("*"), F.percentile_approx(key, shares, _QUANTILE_ACCURACY)).first()
+    enough = (at for share, at in zip(shares, quantiles or []) if (share - 1 / _QUANTILE_ACCURACY) * total > count + 1)
+    if (bound := next(enough, None)) is not None:
+        # The summary holds keys as doubles, which may have rounded a very large one down.
+        rows = rows.filter(F.col(key) <= min(bound + (abs(bound) >> 50), 2**63 - 1))
+    numbered = assign_ids(rows, [key], name)
+    return Numbered(numbered.rows.filter(F.col(name) <= count), min(numbered.count, count)), total
 
 
 def chunk_number(place: ColumnOrName, size: int) -> Column:

@@ -14,11 +14,11 @@ from tablekeeper.functions.text import format_error
 from tablekeeper.functions.variables import is_named, parse_variables
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.mutations import split_rejects
-from tablekeeper.operators.ranking import take
+from tablekeeper.operators.ranking import take_lowest
 from tablekeeper.operators.skew import spread_small
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
-from tablekeeper.sources.store import Snapshot, TableStore
+from tablekeeper.sources.store import Change, Part, Snapshot, TableStore
 
 # The earliest time that the mail system's datetime column can hold.
 EARLIEST_TIME = datetime(1753, 1, 1)
@@ -127,20 +127,28 @@ def run_backfill(store: TableStore, rule: BackfillRule = BackfillRule(), limit:
     """
     with store.change("mail backfill") as change:
         change.check("mail")
-        change.marks["backfill_runs"] = run_no = change.marks.get("backfill_runs", 0) + 1
+        change.marks["backfill_runs"] = change.marks.get("backfill_runs", 0) + 1
         work = _work_list(change, rule, limit)
         backfilled = backfill(spread_small(change.read("mail"), "id"), rule, work)
         if work is not None and work.isEmpty():
             return backfilled.limit(0)
-        # The JSON is parsed and written once. The two logs are derived from narrow columns of those files.
-        result = store.stage("mail", backfilled)
-        tried = store.scan(result).filter("tried")
-        outcome = F.when(F.isnotnull("delivery_time"), "filled").when(F.isnotnull("reject_reason"), "rejected")
-        attempt = {"rule": F.lit(rule.name), "run_no": F.lit(run_no), "outcome": outcome.otherwise("no_date")}
-        change.replace("mail", result.only(SCHEMAS["mail"]))
-        change.append("mail_attempts", tried.withColumns(attempt).select("id", "delivery_time", *attempt))
-        change.append("mail_rejects", rejects(tried))
-    return tried
+        written = write_backfilled(change, backfilled, rule, change.marks["backfill_runs"])
+        change.replace("mail", written.only(SCHEMAS["mail"]))
+    return store.scan(written).filter("tried")
+
+
+def write_backfilled(change: Change, backfilled: DataFrame, rule: BackfillRule, run_no: int | None = None) -> Part:
+    """Stage backfilled mails, and append what was tried to ``mail_attempts`` and ``mail_rejects``.
+
+    The JSON is parsed and written once. The two logs are derived from narrow columns of the staged files.
+    """
+    written = change.store.stage("mail", backfilled)
+    tried = change.store.scan(written).filter("tried")
+    outcome = F.when(F.isnotnull("delivery_time"), "filled").when(F.isnotnull("reject_reason"), "rejected")
+    attempt = {"rule": F.lit(rule.name), "run_no": F.lit(run_no).cast("int"), "outcome": outcome.otherwise("no_date")}
+    change.append("mail_attempts", tried.withColumns(attempt).select("id", "delivery_time", *attempt))
+    change.append("mail_rejects", rejects(tried))
+    return written
 
 
 def backfilled_mail(store: TableStore) -> DataFrame:
@@ -157,4 +165,7 @@ def _work_list(tables: Snapshot, rule: BackfillRule, limit: int | None) -> DataF
     if tables.has("mail_attempts"):
         unfilled = unprocessed(tables.read("mail_attempts")).filter(F.col("rule") == rule.name)
         ids = ids.join(unfilled, "id", "left_anti")
-    return materialize(ids) if limit is None else take(ids, limit, ["id"])
+    if limit is None:
+        return materialize(ids)
+    lowest, _ = take_lowest(ids, "id", limit, "place")
+    return lowest.rows

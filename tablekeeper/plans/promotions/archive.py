@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero
 from tablekeeper.operators.mutations import move_rows
-from tablekeeper.operators.ranking import Numbered, assign_ids, chunk_number
+from tablekeeper.operators.ranking import Numbered, assign_ids, chunk_number, take_lowest
 from tablekeeper.operators.skew import salted_join
 from tablekeeper.session import concurrently
 from tablekeeper.sources.schemas import SCHEMAS, check_columns
@@ -43,6 +43,10 @@ def candidates(live: DataFrame, retired: DataFrame) -> DataFrame:
     return salted_join(live, retired.distinct(), "promotion_code", "left_semi").select(*live.columns)
 
 
+def _candidate_numbers(live: DataFrame, retired: DataFrame) -> DataFrame:
+    return candidates(live.select(KEY, "promotion_code"), retired).select(KEY)
+
+
 def backlog(live: DataFrame, retired: DataFrame, limits: ArchiveLimits = ArchiveLimits()) -> DataFrame:
     """One row that sizes the work ahead. ``matched_pairs`` counts a row once per listing of its code."""
     rows, listings = (table.groupBy("promotion_code").count() for table in (live, retired))
@@ -63,7 +67,7 @@ def backlog(live: DataFrame, retired: DataFrame, limits: ArchiveLimits = Archive
 
 def schedule(live: DataFrame, retired: DataFrame, limits: ArchiveLimits) -> Numbered:
     """Each candidate's ``place`` in line, lowest number first, and the ``run_no`` and ``batch_no`` that move it."""
-    queue = assign_ids(candidates(live.select(KEY, "promotion_code"), retired).select(KEY), [KEY], "place")
+    queue = assign_ids(_candidate_numbers(live, retired), [KEY], "place")
     place_in_run = (F.col("place") - 1) % limits.rows_per_run + 1
     steps = {
         "run_no": chunk_number("place", limits.rows_per_run),
@@ -72,23 +76,27 @@ def schedule(live: DataFrame, retired: DataFrame, limits: ArchiveLimits) -> Numb
     return Numbered(queue.rows.withColumns(steps), queue.count)
 
 
-def _checked_schedule(tables: Snapshot, limits: ArchiveLimits) -> Numbered:
+def _checked_inputs(tables: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """The live rows and the retired codes, once history is known to have the columns of the live table."""
     tables.check(LIVE, HISTORY, "retired_codes")
     live, history, retired = tables.read_all(LIVE, HISTORY, "retired_codes")
     check_columns(HISTORY, history.schema, live.schema)
-    return schedule(live, retired, limits)
+    return live, retired
 
 
 class ArchiveRun:
-    """The two writes of one capped run. Neither shows until the change is committed."""
+    """The two writes of one capped run. Neither shows until the change is committed.
+
+    Of the live table only two columns are scanned, and only the files that lose rows are rewritten.
+    """
 
     def __init__(self, change: Change, limits: ArchiveLimits = ArchiveLimits()):
-        queue = _checked_schedule(change, limits)
-        selected = queue.rows.filter(F.col("run_no") == 1).select(KEY, "batch_no")
-        selected = _for_joining(selected, min(queue.count, limits.rows_per_run))
-        self._change = change
-        self._kept, self.moved = move_rows(change.read(LIVE), selected, KEY)
-        self.candidates = queue.count
+        waiting = _candidate_numbers(*_checked_inputs(change))
+        queue, self.candidates = take_lowest(waiting, KEY, limits.rows_per_run, "place")
+        batches = queue.rows.select(KEY, chunk_number("place", limits.batch_size).alias("batch_no"))
+        batches = _for_joining(batches, queue.count)
+        self._change, self._affected = change, change.excerpt(LIVE, batches.select(KEY))
+        self._kept, self.moved = move_rows(self._affected.rows, batches, KEY)
 
     def write_history(self) -> None:
         """Append the moved rows to history. From then on ``moved`` reads them from the written files."""
@@ -98,7 +106,7 @@ class ArchiveRun:
 
     def write_live(self) -> None:
         """Write the live table without the moved rows."""
-        self._change.replace(LIVE, self._kept)
+        self._change.replace_excerpt(self._affected, self._kept)
 
 
 def run_archive(store: TableStore, limits: ArchiveLimits = ArchiveLimits()) -> ArchiveRun:
@@ -121,7 +129,7 @@ def run_drain(store: TableStore, limits: ArchiveLimits = ArchiveLimits()) -> Dat
     rows that stay and one folder per run, and each commit hands one of those folders over to history.
     """
     start = store.snapshot()
-    queue = _checked_schedule(start, limits)
+    queue = schedule(*_checked_inputs(start), limits)
     earlier_runs = start.marks.get("drain_runs", 0)
     log = _batch_log(queue, start.read(HISTORY).count()).withColumn("run_no", F.col("run_no") + earlier_runs)
     if not queue.count:

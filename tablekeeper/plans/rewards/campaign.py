@@ -114,11 +114,10 @@ class Books(NamedTuple):
         tracker, ledger, profiles = tables.read_all(*BOOK_TABLES)
         return cls(with_row_ids(tracker), ledger, profiles)
 
-    def write(self, change: Change, tables: tuple[str, ...] = BOOK_TABLES) -> None:
-        """Replace the stored tables by these, without any working columns."""
-        for table, rows in zip(BOOK_TABLES, self):
-            if table in tables:
-                change.replace(table, rows.selectExpr(*columns_of(table)))
+    def write_tracker_and_profiles(self, change: Change) -> None:
+        """Replace these two stored tables, leaving out any working columns. The far larger ledger is only amended."""
+        for table, rows in ((TRACKER, self.tracker), (PROFILES, self.profiles)):
+            change.replace(table, rows.selectExpr(*columns_of(table)))
 
 
 def is_live_award() -> Column:

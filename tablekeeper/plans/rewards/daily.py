@@ -49,9 +49,8 @@ def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
     with store.change(f"rewards run of {as_of.date()}") as change:
         change.check(*SHOP_TABLES, *BOOK_TABLES)
         tracker = change.read(TRACKER)
-        awards = tracker_rows(
-            qualify(Shop.of(*change.read_all(*SHOP_TABLES)), tracker, campaign, as_of), campaign, as_of
-        )
+        shop = Shop.of(*change.read_all(*SHOP_TABLES))
+        awards = tracker_rows(qualify(shop, tracker, campaign, as_of), campaign, as_of)
         tracker = append_rows(tracker.withColumn("is_new", F.lit(False)), awards.withColumn("is_new", F.lit(True)))
         change.replace(_AWARDS, tracker.withColumn("row_id", F.monotonically_increasing_id()))
         change.replace(_GRANTS, plan_grants(change.written(_AWARDS), change, campaign, as_of))
@@ -71,7 +70,7 @@ def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRu
         tracker, grants = change.read_all(_AWARDS, _GRANTS)
         books = apply_grants(Books(tracker, *change.read_all(LEDGER, PROFILES)), grants, campaign, as_of)
         settlement = settle(books, *change.read_all("memberships", "invoices"), campaign, as_of)
-        settlement.write(change)
+        settlement.write(change, grants.drop("row_id"))
         change.marks["rewards_finished_days"] = [*finished_days(change), as_of.date().isoformat()]
     return DailyRun(tracker.filter("is_new"), grants, settlement.turns)
 

@@ -29,7 +29,6 @@ from tablekeeper.plans.rewards.campaign import (
     LEDGER_MEMO_GRANTED,
     MEMO_GRANTED,
     PENDING,
-    PROFILES,
     TRACKER,
     Books,
     Campaign,
@@ -136,7 +135,7 @@ def run_grant(store: TableStore, campaign: Campaign, as_of: datetime) -> tuple[D
         grants = plan_grants(books.tracker, change, campaign, as_of)
         change.append(LEDGER, grants.drop("row_id"))
         books = apply_grants(books, grants, campaign, as_of)
-        books.write(change, (TRACKER, PROFILES))
+        books.write_tracker_and_profiles(change)
     return change.written(LEDGER), books
 
 

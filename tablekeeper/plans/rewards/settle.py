@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import nulls_last, or_zero, positive_part, sort_key
 from tablekeeper.functions.dates import at_time
 from tablekeeper.functions.text import append_memo, compose_message
-from tablekeeper.operators.mutations import edited_by, update_by_key
+from tablekeeper.operators.mutations import append_rows, edited_by, update_by_key
 from tablekeeper.operators.running import running, sum_before
 from tablekeeper.operators.skew import Skew, join_skew, salted_join
 from tablekeeper.plans.rewards import campaign as terms
-from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, FAILED, PENDING, TRACKER, Books, Campaign
+from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, FAILED, LEDGER, PENDING, TRACKER, Books, Campaign
 from tablekeeper.plans.rewards.eligibility import active_balances, with_eligibility, with_eligibility_when_due
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import columns_of
@@ -35,11 +35,18 @@ class Settlement(NamedTuple):
     turns: DataFrame
     books: Books
 
-    def write(self, change: Change) -> None:
-        """Replace the three tables, and add the turns that missed one to the report ``settlement_misses``."""
-        self.books.write(change)
+    def write(self, change: Change, grants: DataFrame | None = None) -> None:
+        """Write the three tables, and add the turns that missed one to the report ``settlement_misses``.
+
+        Of the ledger, only the files with a settled row are rewritten. ``grants`` are rows not stored in it yet.
+        """
+        self.books.write_tracker_and_profiles(change)
         missed = self.turns.filter(~(F.col("ledger_updated") & F.col("profile_updated")))
         change.append("settlement_misses", missed.drop("row_id", "revoked_before"))
+        hits = self.turns.filter("ledger_updated").selectExpr("point_trans_no AS transaction_number")
+        affected = change.excerpt(LEDGER, hits.distinct())
+        entries = affected.rows if grants is None else append_rows(affected.rows, grants)
+        change.replace_excerpt(affected, _next_ledger(entries, self.turns).selectExpr(*entries.columns))
 
 
 def due_awards(tracker: DataFrame, as_of: datetime, overdue: bool = False) -> DataFrame:

@@ -16,22 +16,24 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, wait
 from contextlib import contextmanager, suppress
-from dataclasses import asdict, dataclass, replace
-from functools import partial, reduce
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablekeeper.operators.joins import null_safe_join
+from tablekeeper.operators.joins import null_safe_join, union_all
 from tablekeeper.operators.ranking import last_per_key
 from tablekeeper.operators.skew import gather_by
 from tablekeeper.session import concurrently, in_background, materialize, new_folder
 from tablekeeper.sources import files
 from tablekeeper.sources.schemas import SCHEMAS, check_columns, schema_of
 
-# After this many upserts a table is rewritten whole, which bounds what a reader has to merge.
+# Beyond these counts a table is rewritten whole, which bounds what a reader has to merge or skip.
 MAX_UPSERTS = 16
+MAX_REPLACED_FILES = 2_000
+_FILE_NAME = "_metadata.file_name"
 _COMMITTING = threading.Lock()
 
 
@@ -41,11 +43,15 @@ class JobFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """A folder of Parquet files that is never modified, and the columns to read from it."""
+    """A folder of Parquet files that is never modified, and the columns to read from it.
+
+    ``replaces`` names the files of the table's earlier parts that this one takes the place of.
+    """
 
     folder: str
     schema: str
     split_by: str | None = None
+    replaces: list[str] = field(default_factory=list)
 
     def only(self, schema: str) -> Part:
         """The same files, read with fewer columns."""
@@ -56,6 +62,15 @@ class Part:
         return Part(f"{self.folder}/{self.split_by}={value}", self.schema)
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """All ``rows`` of some ``files`` of a table, or of the whole table if ``files`` is None."""
+
+    table: str
+    rows: DataFrame
+    files: list[str] | None
+
+
 class TableStore:
     """The tables under ``root``. A table that no job has written yet is read from the ``source`` folder.
 
@@ -103,17 +118,19 @@ class TableStore:
         writer.parquet(part.folder)
         return part
 
-    def scan(self, *parts: Part) -> DataFrame:
-        """The rows of some parts, with the columns of the first."""
-        schema = parts[0].schema
-        layouts = defaultdict(list)
+    def scan(self, *parts: Part, file_column: str | None = None) -> DataFrame:
+        """The rows of some parts, with the columns of the first and optionally the name of each row's file."""
+        schema, layouts = parts[0].schema, defaultdict(list)
         for part in parts:
             layouts[part.split_by, part.split_by and posixpath.dirname(part.folder)].append(part.folder)
-        scans = [
-            self.spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(*folders)
-            for (_, base), folders in layouts.items()
-        ]
-        return reduce(DataFrame.unionByName, (scan.selectExpr(*StructType.fromDDL(schema).names) for scan in scans))
+        columns = StructType.fromDDL(schema).names + ([f"{_FILE_NAME} AS {file_column}"] if file_column else [])
+        replaced = [name for part in parts for name in part.replaces]
+
+        def read(base: str | None, folders: list[str]) -> DataFrame:
+            rows = self.spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(*folders)
+            return (rows.filter(~F.col(_FILE_NAME).isin(replaced)) if replaced else rows).selectExpr(*columns)
+
+        return union_all(*(read(base, folders) for (_, base), folders in layouts.items()))
 
 
 class Snapshot:
@@ -160,13 +177,25 @@ class Snapshot:
         if table not in self._keys or len(parts) == 1:
             return self.store.scan(*parts)
         base, *upserts = (self.store.scan(part) for part in parts)
-        dated = reduce(DataFrame.unionByName, (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
+        dated = union_all(*(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
         return _overlay(base, last_per_key(dated, self._keys[table], ["_age"]).drop("_age"), self._keys[table])
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, in the order named."""
         return [self.read(table) for table in tables]
 
+    def excerpt(self, table: str, keys: DataFrame) -> Excerpt:
+        """The files that hold a row matching ``keys``, which are all that a change to those rows has to rewrite."""
+        parts = self.parts(table)
+        if table not in self._keys:
+            rows = self.store.scan(*parts, file_column="_file")
+            room = MAX_REPLACED_FILES - sum(len(part.replaces) for part in parts)
+            found = rows.join(keys, keys.columns, "left_semi").select("_file").distinct().take(room + 1)
+            if len(found) <= room:
+                names = [name for (name,) in found]
+                return Excerpt(table, rows.filter(F.col("_file").isin(names)).drop("_file"), names)
+        return Excerpt(table, self.read(table), None)
+
 
 class Change(Snapshot):
     """Writes to be published together. Reads see the tables as they were when the change began.
@@ -190,6 +219,13 @@ class Change(Snapshot):
         """Make the table hold exactly this content: rows to write, or parts already staged."""
         self._write(table, content, split_by)
 
+    def replace_excerpt(self, excerpt: Excerpt, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of an excerpt's. The table's other files stay as they are."""
+        if excerpt.files is None:
+            self.replace(excerpt.table, rows)
+        else:
+            self._write(excerpt.table, [*self.parts(excerpt.table), rows], replaces=excerpt.files)
+
     def append(self, table: str, content: DataFrame | Part, split_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be. The stored rows are not rewritten."""
         if table in self._keys:
@@ -237,9 +273,14 @@ class Change(Snapshot):
         name = f"{commit['version']:012d}.json"
         files.create_whole(self.store.spark, f"{self.store.root}/_commits", name, json.dumps(commit, indent=1))
 
-    def _write(self, table: str, content: Sequence[DataFrame | Part], split_by: str | None = None) -> None:
+    def _write(
+        self, table: str, content: Sequence[DataFrame | Part], split_by: str | None = None, replaces: Sequence[str] = ()
+    ) -> None:
+        def stage(rows: DataFrame) -> Part:
+            return replace(self.store.stage(table, rows, split_by), replaces=list(replaces))
+
         def start(rows: DataFrame) -> Future[Part]:
-            return in_background(self.store.spark, lambda: self.store.stage(table, rows, split_by))
+            return in_background(self.store.spark, partial(stage, rows))
 
         if table in self._writes:
             raise ValueError(f"this change has already written table {table}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tablekeeper.plans.invoices.loading import append_invoices
-from tablekeeper.plans.mail.backfill import BackfillRule, backfill, rejects
+from tablekeeper.plans.mail.backfill import BackfillRule, backfill, write_backfilled
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.promotions.history import with_retired_flag
 from tablekeeper.plans.workbooks.loading import loaded_tables
@@ -20,9 +20,7 @@ def start_mail_backfill(store: TableStore, feed: Feed, rule: BackfillRule = Back
     """Append arriving mails to ``mail`` with their delivery times filled, and their faults to ``mail_rejects``."""
 
     def apply(batch: DataFrame, change: Change) -> None:
-        written = store.stage("mail", batch)
-        change.append("mail", written.only(SCHEMAS["mail"]))
-        change.append("mail_rejects", rejects(store.scan(written)))
+        change.append("mail", write_backfilled(change, batch, rule).only(SCHEMAS["mail"]))
 
     return start(store, "mail_backfill", feed, backfill(feed.rows(store.spark, "mail"), rule), apply)
 

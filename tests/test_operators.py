@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablekeeper.operators import mutations, temporal
-from tablekeeper.operators.ranking import assign_ids, first_per_key, take
+from tablekeeper.operators.ranking import assign_ids, first_per_key, take_lowest
 from tablekeeper.operators.running import max_before, min_before, previous_row, running, sum_before
 from tablekeeper.operators.skew import NO_SKEW, Skew, measure_skew, repeat_rows, salted_join
 from tablekeeper.session import session_settings
@@ -83,7 +83,16 @@ def test_ids_are_consecutive_in_order_and_assigned_by_many_tasks(skewed):
         range(5_000_000_000, 5_000_000_000 + ROWS)
     )
     assert len(numbered.rows.inputFiles()) == 8
-    assert_same_rows(take(skewed, 9000, ["at"]), skewed.orderBy("at").limit(9000))
+
+
+@pytest.mark.parametrize("count", [0, 1, 900, ROWS - 1, ROWS + 1])
+def test_taking_the_lowest_keys_sorts_few_more_than_it_takes(spark, skewed, count):
+    # Keys this large and this close together cannot be told apart as doubles.
+    rows = skewed.select((F.col("id") + 2**62).alias("id"))
+    taken, total = take_lowest(rows, "id", count, "place")
+    assert (taken.count, total) == (min(count, ROWS), ROWS)
+    assert_same_rows(taken.rows, [(2**62 + place, place + 1) for place in range(taken.count)])
+    assert spark.read.parquet(*taken.rows.inputFiles()).count() <= 2 * count + 5000
 
 
 def test_the_copies_of_one_row_are_made_by_many_tasks(spark):

@@ -12,7 +12,7 @@ from tablekeeper.sources import store as store_module
 from tablekeeper.sources.schemas import SchemaError
 from tablekeeper.sources.store import JobFailed, TableStore
 from tablekeeper.sources.tables import read_tables
-from tests.building import frame
+from tests.building import frame, write_rows
 from tests.comparing import assert_same_rows
 
 
@@ -106,6 +106,20 @@ def test_a_rewrite_keeps_the_rows_and_frees_the_old_folders(store, rows, split_b
     assert len(store.read("log").inputFiles()) == 1 and unused_folders(store) == old
 
 
+def test_changing_some_rows_rewrites_only_their_files_until_too_many_are_replaced(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_REPLACED_FILES", 2)
+    for name, numbers in {"a 100%.parquet": (1, 2), "b.parquet": (3, 4), "c.parquet": (5, 6)}.items():
+        write_rows(tmp_path / "customers.parquet" / name, "customers", [(number,) for number in numbers])
+    store, left = TableStore.scratch(spark, str(tmp_path)), {1, 2, 3, 4, 5, 6}
+    for number, rows_read in ((9, 0), (1, 2), (2, 1), (3, 4), (4, 1)):
+        with store.change("removal") as change:
+            affected = change.excerpt("customers", frame(spark, "customer_number bigint", [(number,)]))
+            change.replace_excerpt(affected, affected.rows.filter(f"customer_number != {number}"))
+        left.discard(number)
+        assert affected.rows.count() == rows_read
+        assert_same_rows(store.read("customers"), [(number, None) for number in left])
+
+
 def test_the_latest_upsert_wins_before_and_after_a_rewrite(store, rows, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERTS", 2)
     expected = {}

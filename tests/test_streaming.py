@@ -12,7 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablekeeper.plans.invoices.loading import LOADED
-from tablekeeper.plans.mail.backfill import backfilled_mail
+from tablekeeper.plans.mail.backfill import backfilled_mail, run_backfill
 from tablekeeper.plans.mail.sql import DELIVERY_BACKFILL
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.rewards.campaign import LEDGER, PROFILES, TRACKER
@@ -73,6 +73,7 @@ def test_arriving_mails_are_backfilled_once(store, tmp_path, odd_tables, crash_a
     inbox.receive(mails[100:], mails[:100])
     crash_and_restart(partial(ingest.start_mail_backfill, store, inbox.feed))
     assert_matches_sql(backfilled_mail(store), odd_tables, DELIVERY_BACKFILL)
+    assert run_backfill(store).isEmpty()
 
 
 def test_a_watching_stream_routes_promotions_as_they_arrive(spark, store, tmp_path):
