@@ -9,9 +9,10 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablekeeper import plans
 from tablekeeper.plans.invoices.loading import run_extract_load
@@ -28,37 +29,118 @@ from tablekeeper.sources.store import JobFailed, TableStore
 from tablekeeper.streaming import ingest, points, rewards
 from tablekeeper.streaming.feeds import Feed
 
-OTHER_JOBS: dict[str, Callable[[Run], object]] = {
-    "database-backfill": lambda run: run_database_backfill(
-        run.store, MailDatabase.from_settings(run.settings), run.rule
-    ),
-    "drain": lambda run: archive.run_drain(run.store, run.limits),
-    "restore": lambda run: history.run_restore(run.store),
-    "compact-history": lambda run: history.run_compaction(run.store),
-    "validate": lambda run: validation.run_validation(run.store, run.as_of.date()).show(truncate=False),
-    "repair-grants": lambda run: grant.run_grant_repair(run.store, run.campaign),
-    "catch-up": lambda run: settle.run_settlement(run.store, run.campaign, run.as_of, "overdue"),
-    "reconcile": lambda run: upkeep.run_reconciliation(run.store, run.as_of),
-    "expire": lambda run: upkeep.run_expiry(run.store, run.as_of),
-    "archive-ledger": lambda run: upkeep.run_ledger_archive(run.store, run.as_of.date()),
-    "load-extracts": lambda run: run_extract_load(run.store, run.settings.require("extracts.folder")),
-    "grant-lists": lambda run: lists.run_point_grants(run.store, run.campaign, run.as_of, run.workbooks),
-    "correct-invoices": lambda run: lists.run_invoice_corrections(run.store, run.workbooks),
-    "retire-codes": lambda run: lists.run_code_retirement(run.store, run.workbooks),
-    "rewrite": lambda run: housekeeping.run_rewrite(run.store, run.settings.require("rewrite.table")),
-    "list-unused": lambda run: print(*housekeeping.unused_folders(run.store), sep="\n"),
+
+class Command(NamedTuple):
+    """What a job or stream is for, and the function of a :class:`Run` (and of any feeds) that starts it."""
+
+    purpose: str
+    start: Callable
+
+
+OTHER_JOBS = {
+    "database-backfill": Command(
+        "Fill missing delivery times in a mail table reached over JDBC.",
+        lambda run: run_database_backfill(run.store, MailDatabase.from_settings(run.settings), run.rule),
+    ),
+    "drain": Command(
+        "Repeat capped archive runs until the backlog is gone.",
+        lambda run: archive.run_drain(run.store, run.limits),
+    ),
+    "restore": Command(
+        "Move archived promotion rows back if their code is no longer retired.",
+        lambda run: history.run_restore(run.store),
+    ),
+    "compact-history": Command(
+        "Rewrite the promotion history by month, without repeated rows.",
+        lambda run: history.run_compaction(run.store),
+    ),
+    "validate": Command(
+        "Count and quarantine the rows that break the rewards job's assumptions.",
+        lambda run: _show(validation.run_validation(run.store, run.as_of.date())),
+    ),
+    "repair-grants": Command(
+        "Relink grants that are in the ledger but were never marked in the tracker.",
+        lambda run: grant.run_grant_repair(run.store, run.campaign),
+    ),
+    "catch-up": Command(
+        "Settle the awards whose due day had no run.",
+        lambda run: settle.run_settlement(run.store, run.campaign, run.as_of, "overdue"),
+    ),
+    "reconcile": Command(
+        "Set stored balances to what the ledger adds up to.",
+        lambda run: upkeep.run_reconciliation(run.store, run.as_of),
+    ),
+    "expire": Command(
+        "Clear expired points and take them off the balances.",
+        lambda run: upkeep.run_expiry(run.store, run.as_of),
+    ),
+    "archive-ledger": Command(
+        "Move used-up, expired ledger rows to history.",
+        lambda run: upkeep.run_ledger_archive(run.store, run.as_of.date()),
+    ),
+    "load-extracts": Command(
+        "Load the invoice CSV files in extracts.folder, each invoice once.",
+        lambda run: run_extract_load(run.store, run.settings.require("extracts.folder")),
+    ),
+    "grant-lists": Command(
+        "Give points to the customers on uploaded lists, once per file.",
+        lambda run: lists.run_point_grants(run.store, run.campaign, run.as_of, run.workbooks),
+    ),
+    "correct-invoices": Command(
+        "Apply uploaded invoice corrections, the latest per invoice winning.",
+        lambda run: lists.run_invoice_corrections(run.store, run.workbooks),
+    ),
+    "retire-codes": Command(
+        "Retire the confirmed promotion codes of uploaded lists.",
+        lambda run: lists.run_code_retirement(run.store, run.workbooks),
+    ),
+    "rewrite": Command(
+        "Merge the folders of the table named by rewrite.table.",
+        lambda run: housekeeping.run_rewrite(run.store, run.settings.require("rewrite.table")),
+    ),
+    "list-unused": Command(
+        "List the store's folders that no table needs any more.",
+        lambda run: print(*housekeeping.unused_folders(run.store), sep="\n"),
+    ),
 }
 
-STREAMS: dict[str, Callable] = {
-    "mail": lambda run, feed: ingest.start_mail_backfill(run.store, feed, run.rule),
-    "promotions": lambda run, feed: ingest.start_promo_routing(run.store, feed, run.store.read("retired_codes")),
-    "invoices": lambda run, feed: ingest.start_invoice_dedup(run.store, feed),
-    "workbooks": lambda run, feed: ingest.start_workbook_ingest(run.store, feed),
-    "point-totals": lambda run, feed: points.start_point_totals(run.store, feed),
-    "point-matches": lambda run, invoices, ledger: points.start_invoice_matching(run.store, invoices, ledger),
-    "spend-windows": lambda run, feed: rewards.start_spend_windows(run.store, feed, run.campaign),
-    "qualify": lambda run, feed: rewards.start_qualification(run.store, feed, run.campaign),
-    "grant": lambda run, feed: rewards.start_granting(run.store, feed, run.campaign),
+STREAMS = {
+    "mail": Command(
+        "Backfill mails as they arrive.",
+        lambda run, feed: ingest.start_mail_backfill(run.store, feed, run.rule),
+    ),
+    "promotions": Command(
+        "Route arriving promotion rows to the live table or to history.",
+        lambda run, feed: ingest.start_promo_routing(run.store, feed, run.store.read("retired_codes")),
+    ),
+    "invoices": Command(
+        "Keep a clean invoice table from a feed with repeated and late rows.",
+        lambda run, feed: ingest.start_invoice_dedup(run.store, feed),
+    ),
+    "workbooks": Command(
+        "Load each uploaded spreadsheet once.",
+        lambda run, feed: ingest.start_workbook_ingest(run.store, feed),
+    ),
+    "point-totals": Command(
+        "Keep lifetime point totals current from arriving ledger rows.",
+        lambda run, feed: points.start_point_totals(run.store, feed),
+    ),
+    "point-matches": Command(
+        "Match arriving invoices (first inbox) with arriving ledger rows (second inbox).",
+        lambda run, invoices, ledger: points.start_invoice_matching(run.store, invoices, ledger),
+    ),
+    "spend-windows": Command(
+        "Total arriving invoices per merchant over the award rule's sliding window.",
+        lambda run, feed: rewards.start_spend_windows(run.store, feed, run.campaign),
+    ),
+    "qualify": Command(
+        "Qualify enrolled merchants as their invoices arrive.",
+        lambda run, feed: rewards.start_qualification(run.store, feed, run.campaign),
+    ),
+    "grant": Command(
+        "Grant pending points as tracker rows arrive, once per customer.",
+        lambda run, feed: rewards.start_granting(run.store, feed, run.campaign),
+    ),
 }
 
 # Options that are short for a setting.
@@ -98,15 +180,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     nightly = commands.add_parser("run", parents=[job], help="run the nightly jobs and summarise what they wrote")
     nightly.add_argument("--jobs", nargs="+", choices=JOBS, default=list(JOBS))
-    commands.add_parser("do", parents=[job], help="run another job").add_argument("name", choices=OTHER_JOBS)
-    stream = commands.add_parser("stream", parents=[job], help="apply the files that arrive in a folder")
-    stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--inbox", nargs="+", required=True, help="the folder; for point-matches invoices, then ledger")
+
+    def add_command(command: str, summary: str, parent: argparse.ArgumentParser, choices: dict[str, Command]):
+        listing = "\n".join(f"  {name}: {choice.purpose}" for name, choice in choices.items())
+        added = commands.add_parser(
+            command,
+            parents=[parent],
+            help=summary,
+            epilog=f"names:\n{listing}",
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        added.add_argument("name", choices=choices, metavar="name")
+        return added
+
+    described = {name: Command(inspect.getdoc(query).splitlines()[0], query) for name, query in reports().items()}
+    add_command("do", "run another job", job, OTHER_JOBS)
+    add_command("report", "write the result of a query as Parquet", folders, described)
+    stream = add_command("stream", "apply the files that arrive in a folder", job, STREAMS)
+    stream.add_argument("--inbox", nargs="+", required=True, help="the folder in which files arrive")
     stream.add_argument(
         "--every", help="keep watching at this interval, such as '1 minute' (default: catch up and end)"
     )
-    report = commands.add_parser("report", parents=[folders], help="write the result of a query as Parquet")
-    report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of %(choices)s")
     return parser
 
 
@@ -121,13 +215,16 @@ def _start_job(spark: SparkSession, options: argparse.Namespace, as_of: datetime
     overrides |= {name: value for name in _SHORTCUTS.values() if (value := getattr(options, name))}
     run = Run(TableStore(spark, options.output, options.input), as_of, Settings.load(options.settings, overrides))
     if options.command == "run":
-        run_maintenance(run, options.jobs).show(truncate=False)
+        _show(run_maintenance(run, options.jobs))
     elif options.command == "do":
-        OTHER_JOBS[options.name](run)
+        OTHER_JOBS[options.name].start(run)
     else:
-        STREAMS[options.name](
-            run, *(Feed(folder, interval=options.every) for folder in options.inbox)
-        ).awaitTermination()
+        feeds = [Feed(folder, interval=options.every) for folder in options.inbox]
+        STREAMS[options.name].start(run, *feeds).awaitTermination()
+
+
+def _show(summary: DataFrame) -> None:
+    summary.orderBy(*summary.columns).show(truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import ColumnOrName, column, sort_key
+from tablekeeper.operators.skew import is_small
 from tablekeeper.session import materialize
 
 # Spark's increasing ids hold the partition number above this many bits and the row's place below.
@@ -64,14 +65,23 @@ def take_lowest(rows: DataFrame, key: str, count: int, name: str) -> tuple[Numbe
     ``limit`` would gather ``count`` rows from every task in a single one. Here a quantile summary finds a key
     that enough rows lie below, and only those are sorted.
     """
+    if is_small(rows):
+        numbered = assign_ids(rows, [key], name)
+        total = numbered.count
+    else:
+        enough, total = _without_high_keys(rows, key, count)
+        numbered = assign_ids(enough, [key], name)
+    return Numbered(numbered.rows.filter(F.col(name) <= count), min(total, count)), total
+
+
+def _without_high_keys(rows: DataFrame, key: str, count: int) -> tuple[DataFrame, int]:
     shares = [2**step / _QUANTILE_ACCURACY for step in range(1, _QUANTILE_ACCURACY.bit_length())]
     total, quantiles = rows.agg(F.count("*"), F.percentile_approx(key, shares, _QUANTILE_ACCURACY)).first()
     enough = (at for share, at in zip(shares, quantiles or []) if (share - 1 / _QUANTILE_ACCURACY) * total > count + 1)
     if (bound := next(enough, None)) is not None:
         # The summary holds keys as doubles, which may have rounded a very large one down.
         rows = rows.filter(F.col(key) <= min(bound + (abs(bound) >> 50), 2**63 - 1))
-    numbered = assign_ids(rows, [key], name)
-    return Numbered(numbered.rows.filter(F.col(name) <= count), min(numbered.count, count)), total
+    return rows, total
 
 
 def chunk_number(place: ColumnOrName, size: int) -> Column:

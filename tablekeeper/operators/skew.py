@@ -28,10 +28,6 @@ class Skew:
     def __bool__(self) -> bool:
         return bool(self.values)
 
-    def __or__(self, other: Skew) -> Skew:
-        """The skew of two tables' rows taken together."""
-        return Skew(tuple(dict.fromkeys(self.values + other.values)), self.task_rows + other.task_rows)
-
     def covers(self, key: ColumnOrName) -> Column:
         """Whether a row's key is one of the hot values. Null can be such a value."""
         listed = column(key).isin([value for value in self.values if value is not None])
@@ -58,11 +54,12 @@ def measure_skew(rows: DataFrame, key: str) -> Skew:
 
 
 def join_skew(rows: DataFrame, key: str) -> Skew:
-    """Like :func:`measure_skew`, but free for a table so small that Spark would broadcast it whole."""
-    return NO_SKEW if _fits_broadcast(rows) else measure_skew(rows, key)
+    """Like :func:`measure_skew`, but free for a small table, whose join needs no help."""
+    return NO_SKEW if is_small(rows) else measure_skew(rows, key)
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast the frame whole. A job to save work on it would cost more than it saves."""
     return estimated_bytes(rows) <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
@@ -87,7 +84,7 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted, as it keeps unmatched rows of the copied side")
     keys = [on] if isinstance(on, str) else list(on)
-    if skew is None and not _fits_broadcast(right):
+    if skew is None and not is_small(right):
         skew = join_skew(left, keys[0])
     if not skew:
         return left.join(right, keys, how)
@@ -136,6 +133,6 @@ def gather_by(rows: DataFrame, key: str) -> DataFrame:
     Rebalancing still splits a large key. It would merge a small table into one task, though, which then has to
     open every folder's file in turn, so such a table is dealt out to the cores instead.
     """
-    if _fits_broadcast(rows):
+    if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
     return rows.hint("rebalance", key)

@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablekeeper.operators.skew import join_skew, measure_skew
+from tablekeeper.operators.joins import union_all
+from tablekeeper.operators.skew import measure_skew
 from tablekeeper.plans import RUN_TIME
 from tablekeeper.plans.members import cohorts, history, validity
 from tablekeeper.plans.rewards.campaign import TRACKER, Campaign
@@ -33,7 +34,7 @@ def members_active_daily(
 def invoice_membership_at_purchase(spark: SparkSession, folder: str, country: str = Campaign.country) -> DataFrame:
     """Each invoice with the membership that was valid, or had last run out, when it was issued."""
     invoices, memberships = read_tables(spark, folder, "invoices", "memberships")
-    skew = measure_skew(invoices, "customer_number") | join_skew(memberships, "customer_number")
+    skew = measure_skew(union_all(invoices, memberships), "customer_number")
     issued = invoices.select("invoice_number", "customer_number", "invoice_date").distinct()
     return validity.membership_at(issued, "invoice_date", memberships, country, skew)
 

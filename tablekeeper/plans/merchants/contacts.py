@@ -14,19 +14,19 @@ class Contacts:
     """The contacts that name a merchant. Either end of the bridge can be hot; each is measured at most once."""
 
     def __init__(self, contacts: DataFrame):
-        self._rows = contacts.dropna(subset="merchant_id")
-        self.counted_links = self._rows.groupBy("customer_number", "merchant_id").agg(F.count("*").alias("links"))
-        self.links = self._rows.distinct()
+        self.rows = contacts.dropna(subset="merchant_id")
+        self.counted_links = self.rows.groupBy("customer_number", "merchant_id").agg(F.count("*").alias("links"))
+        self.links = self.rows.distinct()
 
     @cached_property
     def customer_skew(self) -> Skew:
         """The customers who buy for very many merchants."""
-        return join_skew(self._rows, "customer_number")
+        return join_skew(self.rows, "customer_number")
 
     @cached_property
     def merchant_skew(self) -> Skew:
         """The merchants that have very many contacts."""
-        return join_skew(self._rows, "merchant_id")
+        return join_skew(self.rows, "merchant_id")
 
     def to_merchants(self, rows: DataFrame) -> DataFrame:
         """Each row once per merchant of its customer. Reduce ``rows`` to a few per customer first."""

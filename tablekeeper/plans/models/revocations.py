@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import or_zero
 from tablekeeper.functions.dates import at_time, days_after
 from tablekeeper.operators.joins import flag_matches
-from tablekeeper.operators.skew import join_skew
+from tablekeeper.operators.skew import measure_skew
 from tablekeeper.plans.invoices.purchases import is_kept
 from tablekeeper.plans.members.validity import membership_at
 from tablekeeper.plans.models import classifier
@@ -36,7 +36,9 @@ def award_features(
     awards = tracker.filter(status.isin(PENDING, ACTIVE, FAILED)).dropna(subset="active_date").groupBy(*AWARD)
     awards = awards.agg(F.max(F.when(status != PENDING, status == FAILED)).alias("failed"))
     awards = awards.withColumn("due_at", at_time("active_date", clock))
-    awards = membership_at(awards, "due_at", memberships, campaign.country, join_skew(memberships, "customer_number"))
+    awards = membership_at(
+        awards, "due_at", memberships, campaign.country, measure_skew(memberships, "customer_number")
+    )
     kept = invoices.filter(is_kept()).groupBy("customer_number").agg(F.min("invoice_date").alias("first_kept"))
     returns = invoices.filter(~is_kept()).select(
         "customer_number",

@@ -8,6 +8,8 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tablekeeper.plans.mail.backfill import BackfillRule, run_backfill
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE, ArchiveLimits, run_archive
@@ -20,9 +22,7 @@ from tablekeeper.sources.store import JobFailed, TableStore
 from tablekeeper.sources.workbooks import read_workbook_folder
 
 SUMMARY = "run_summary"
-_SUMMARY_SCHEMA = pa.schema(
-    {"as_of": pa.timestamp("us"), "job": pa.string(), "measure": pa.string(), "row_count": pa.int64()}
-)
+_SUMMARY_SCHEMA = "as_of timestamp_ntz, job string, measure string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -118,8 +118,9 @@ def run_maintenance(run: Run, jobs: Sequence[str] = tuple(JOBS)) -> DataFrame:
         for measure, rows in outcome.result().items()
     ]
     with run.store.change("run summary") as change:
-        schema = "as_of timestamp_ntz, job string, measure string, row_count bigint"
-        change.append(SUMMARY, spark.createDataFrame(pa.Table.from_pylist(counts, _SUMMARY_SCHEMA), schema))
+        schema = StructType.fromDDL(_SUMMARY_SCHEMA)
+        summary = spark.createDataFrame(pa.Table.from_pylist(counts, to_arrow_schema(schema)), schema)
+        change.append(SUMMARY, summary.hint("rebalance"))
     if failures:
         details = "; ".join(f"job {job} failed: {error}" for job, error in failures.items())
         raise JobFailed(details) from next(iter(failures.values()))

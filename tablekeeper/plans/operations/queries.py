@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeeper.operators.joins import union_all
 from tablekeeper.plans import RUN_TIME
 from tablekeeper.plans.operations.hot_keys import hot_keys
 from tablekeeper.plans.operations.maintenance import Run, run_maintenance
@@ -28,4 +28,4 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
         hot_keys(read_table(spark, folder, table), key).select(F.lit(table).alias("source"), "*")
         for table, key in WATCHED_KEYS.items()
     )
-    return reduce(DataFrame.unionByName, reports)
+    return union_all(*reports)

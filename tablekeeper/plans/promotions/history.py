@@ -48,6 +48,7 @@ def run_restore(store: TableStore) -> DataFrame:
 def distinct_history(history: DataFrame) -> DataFrame:
     """Each different row once, with its ``entry_month``, its ``copies`` and the ``versions`` of its number."""
     rows = history.groupBy(*history.columns).agg(F.count("*").alias("copies"))
+    # Reading the copies here too keeps both uses of the rows alike, so that Spark shuffles them only once.
     versions = rows.groupBy(KEY).agg(F.count_if(F.col("copies") > 0).alias("versions")).filter("versions > 1")
     month = F.coalesce(F.substring(F.col("in_date").cast("string"), 1, 7), F.lit("unknown"))
     return salted_join(rows, versions, KEY, "left", join_skew(history, KEY)).select(

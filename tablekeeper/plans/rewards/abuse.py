@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import day_of
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import union_all
 from tablekeeper.operators.ranking import assign_ids
 from tablekeeper.operators.skew import join_skew, salted_join
 from tablekeeper.plans.invoices.purchases import is_kept
@@ -29,7 +29,7 @@ def _signals(campaign: Campaign) -> dict[str, Column]:
         "purchase_returned": F.col("returned"),
         "mostly_returns": (F.col("returns") > 1) & (F.col("returns") * 2 >= F.col("purchases")),
         "account_burst": F.col("accounts_in_a_day") >= 3,
-        "not_a_member": ~F.col("member"),
+        "not_a_member": F.isnull("memberships"),
     }
 
 
@@ -56,38 +56,33 @@ def abuse_ranking(shop: Shop, tracker: DataFrame, campaign: Campaign) -> DataFra
 
 
 def _evidence(shop: Shop, tracker: DataFrame, campaign: Campaign) -> DataFrame:
-    """Each distinct award beside what is known of its invoice, its customer and its merchant."""
+    """Each distinct award beside what is known of its customer, its merchant and its invoice."""
     awards = tracker.groupBy(*AWARD).agg((F.count_if(is_live_award()) > 0).alias("points_granted"))
-    invoices = shop.invoices.select(
-        "invoice_number", "customer_number", "invoice_amount", (~is_kept()).alias("returned")
-    ).distinct()
-    habits = invoices.groupBy("customer_number").agg(
-        F.count("*").alias("purchases"), F.count_if("returned").alias("returns")
-    )
-    customers = (
-        awards.groupBy("customer_number")
-        .agg(F.count("*").alias("awards"))
-        .join(habits, "customer_number", "left")
-        .join(
-            shop.contacts.links.groupBy("customer_number").agg(F.count("*").alias("merchants")),
-            "customer_number",
-            "left",
-        )
-    )
-    openings = (
-        shop.contacts.to_merchants(shop.customers.dropna())
-        .groupBy("merchant_id", day_of("entered_date"))
-        .count()
-    )
+    number, returned = F.col("invoice_number").alias("qualify_invoice_number"), (~is_kept()).alias("returned")
+    invoices = shop.invoices.select(number, "customer_number", "invoice_amount", returned).distinct()
     evidence = {
-        "customer_number": flag_matches(
-            customers, active_memberships(shop.memberships, campaign.country), "customer_number", "member"
-        ),
-        "merchant_id": openings.groupBy("merchant_id").agg(F.max("count").alias("accounts_in_a_day")),
-        "qualify_invoice_number": invoices.selectExpr(
-            "invoice_number AS qualify_invoice_number", "invoice_amount", "returned"
-        ),
+        "customer_number": _customer_facts(shop, awards, invoices, campaign),
+        "merchant_id": _account_bursts(shop),
+        "qualify_invoice_number": invoices.drop("customer_number"),
     }
     for key, facts in evidence.items():
         awards = salted_join(awards, facts, key, "left", join_skew(tracker, key))
     return awards
+
+
+def _customer_facts(shop: Shop, awards: DataFrame, invoices: DataFrame, campaign: Campaign) -> DataFrame:
+    """How many awards, purchases, returns, merchants and active memberships each customer has."""
+    tallies = union_all(
+        awards.selectExpr("customer_number", "1 AS awards"),
+        invoices.selectExpr("customer_number", "1 AS purchases", "int(returned) AS returns"),
+        shop.contacts.links.selectExpr("customer_number", "1 AS merchants"),
+        active_memberships(shop.memberships, campaign.country).selectExpr("customer_number", "1 AS memberships"),
+    )
+    return tallies.groupBy("customer_number").agg(*(F.sum(name).alias(name) for name in tallies.columns[1:]))
+
+
+def _account_bursts(shop: Shop) -> DataFrame:
+    """The most accounts that each merchant's contacts opened on a single day."""
+    accounts = shop.contacts.to_merchants(shop.customers.dropna())
+    days = accounts.groupBy("merchant_id", day_of("entered_date")).count()
+    return days.groupBy("merchant_id").agg(F.max("count").alias("accounts_in_a_day"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import or_zero
 from tablekeeper.functions.dates import at_time
 from tablekeeper.operators.joins import flag_matches
-from tablekeeper.operators.skew import join_skew
+from tablekeeper.operators.skew import measure_skew
 from tablekeeper.plans.invoices.purchases import is_kept
 from tablekeeper.plans.members.validity import membership_at, valid_memberships
 from tablekeeper.plans.rewards.campaign import ACTIVE, Campaign
@@ -29,7 +29,9 @@ def with_eligibility_when_due(
 ) -> DataFrame:
     """Like :func:`with_eligibility`, but each row's membership is judged at ``clock`` on its ``active_date``."""
     moments = awards.withColumn("due_at", at_time("active_date", clock))
-    found = membership_at(moments, "due_at", memberships, campaign.country, join_skew(memberships, "customer_number"))
+    found = membership_at(
+        moments, "due_at", memberships, campaign.country, measure_skew(memberships, "customer_number")
+    )
     return _with_purchase_test(found.select(*awards.columns, F.expr("standing = 'member' AS valid_member")), invoices)
 
 

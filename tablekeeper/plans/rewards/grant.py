@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import nulls_last, or_zero
 from tablekeeper.functions.dates import day_of, days_after, moment
+from tablekeeper.operators.joins import union_all
 from tablekeeper.operators.mutations import (
     absent_rows,
     append_rows,
@@ -50,7 +50,7 @@ def awards_to_grant(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -
 def _highest_number(tables: Snapshot) -> int:
     """The highest transaction number ever given out, including those of archived rows; 0 if there is none."""
     stored = (tables.read(table) for table in (LEDGER, LEDGER_HISTORY) if tables.has(table))
-    numbers = reduce(DataFrame.union, (rows.select("transaction_number") for rows in stored))
+    numbers = union_all(*(rows.select("transaction_number") for rows in stored))
     return numbers.agg(or_zero(F.max("transaction_number"))).first()[0]
 
 

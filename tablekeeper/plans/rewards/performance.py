@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import ColumnOrName, money_total
 from tablekeeper.functions.dates import at_time, day_of, days_after, moment
-from tablekeeper.operators.joins import flag_matches
-from tablekeeper.operators.skew import NO_SKEW, join_skew
+from tablekeeper.operators.joins import flag_matches, union_all
+from tablekeeper.operators.skew import NO_SKEW, measure_skew
 from tablekeeper.operators.temporal import events_in_windows, merge_periods
 from tablekeeper.plans.invoices.purchases import distinct_invoices, is_kept
 from tablekeeper.plans.rewards.campaign import (
@@ -44,11 +44,10 @@ def invoices_in_reach(invoices: DataFrame, campaign: Campaign, days: int) -> Dat
 
 def _purchases_in_windows(shop: Shop, windows: DataFrame, invoices: DataFrame) -> DataFrame:
     """Per merchant window and contact, what that contact bought in it."""
-    skew = join_skew(invoices, "customer_number") | shop.contacts.customer_skew
-    windows = shop.contacts.to_customers(windows)
-    return events_in_windows(
-        windows, distinct_invoices(invoices), "customer_number", "invoice_date", "invoice_amount", skew
-    )
+    key = "customer_number"
+    skew = measure_skew(union_all(invoices, shop.contacts.rows), key)
+    per_contact = shop.contacts.to_customers(windows)
+    return events_in_windows(per_contact, distinct_invoices(invoices), key, "invoice_date", "invoice_amount", skew)
 
 
 def owed_as_advertised(shop: Shop, tracker: DataFrame, campaign: Campaign = ADVERTISED) -> DataFrame:

@@ -55,32 +55,23 @@ def qualify(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of: datetime)
     """
     contacts = materialize(_weighted_contacts(shop, tracker, campaign, as_of))
     winners = materialize(_winners(contacts, shop, tracker, campaign))
-
-    # The sign-ups behind each winner's pairs, which give the award its dates. Tracked merchants add none.
-    openings = winners.filter(~F.col("tracked")).selectExpr("merchant_id", "customer_number AS winner", "links AS ways")
-    enrollers = contacts.filter(F.isnotnull("entered_date")).select(
-        "merchant_id", "customer_number", "entered_date", "links"
-    )
-    backers = salted_join(enrollers, openings, "merchant_id", skew=shop.contacts.merchant_skew)
-    dates = sign_ups(shop.memberships, campaign).groupBy("customer_number", "enrolled_date").count()
-    pairs = (
-        salted_join(dates, backers, "customer_number", skew=join_skew(shop.memberships, "customer_number"))
-        .groupBy(F.col("winner").alias("customer_number"), "entered_date", "enrolled_date")
-        .agg(F.expr("sum(count * links * ways) AS pairs"))
-    )
-    awards = winners.select(
-        "customer_number", "merchant_id", "qualify_invoice_number", "invoice_date", "so_number", "weight"
-    )
-    awards = salted_join(awards, pairs, "customer_number", skew=shop.contacts.customer_skew)
+    pairs = _sign_up_dates(winners, contacts, shop, campaign)
+    awards = salted_join(winners.drop("entered_date"), pairs, "customer_number", skew=shop.contacts.customer_skew)
     return repeat_rows(awards.select(*AWARD_COLUMNS, F.expr("weight * pairs AS times")), "times")
 
 
 def _weighted_contacts(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of: datetime) -> DataFrame:
-    """One row per merchant and contact who signed up or bought, with that customer's totals."""
+    """One row per merchant and contact who signed up or bought, with that customer's totals.
+
+    ``links`` counts the stored contact rows, ``sign_ups`` the recent enrolments, and ``copies`` the stored rows
+    of the customer's lowest recent invoice. Only a customer who signed up has an ``entered_date``.
+    """
     recent = is_recent("enrolled_date", campaign.enrolment_days, as_of)
-    enrolled = sign_ups(shop.memberships, campaign).groupBy("customer_number").agg(F.count_if(recent).alias("sign_ups"))
-    enrolled = absent_rows(
-        enrolled.join(new_accounts(shop.customers, campaign), "customer_number"), tracker, ["customer_number"]
+    enrolled = (
+        sign_ups(shop.memberships, campaign)
+        .groupBy("customer_number")
+        .agg(F.count_if(recent).alias("sign_ups"))
+        .join(absent_rows(new_accounts(shop.customers, campaign), tracker, ["customer_number"]), "customer_number")
     )
     bought = first_per_key(
         recent_invoices(shop.invoices, campaign, as_of),
@@ -110,14 +101,25 @@ def _winners(contacts: DataFrame, shop: Shop, tracker: DataFrame, campaign: Camp
     return owners.withColumn("weight", F.expr("enrollers * links * copies * nominations"))
 
 
+def _sign_up_dates(winners: DataFrame, contacts: DataFrame, shop: Shop, campaign: Campaign) -> DataFrame:
+    """The dates of the sign-ups in each winner's untracked merchants, and how many ``pairs`` carry each of them."""
+    untracked = winners.filter("NOT tracked").selectExpr("merchant_id", "customer_number AS winner", "links AS ways")
+    enrollers = contacts.select("merchant_id", "customer_number", "entered_date", "links").dropna()
+    backers = salted_join(enrollers, untracked, "merchant_id", skew=shop.contacts.merchant_skew)
+    dates = sign_ups(shop.memberships, campaign).groupBy("customer_number", "enrolled_date").count()
+    return (
+        salted_join(dates, backers, "customer_number", skew=join_skew(shop.memberships, "customer_number"))
+        .groupBy(F.col("winner").alias("customer_number"), "entered_date", "enrolled_date")
+        .agg(F.expr("sum(count * links * ways) AS pairs"))
+    )
+
+
 def qualify_once_per_merchant(shop: Shop, tracker: DataFrame, campaign: Campaign, as_of: datetime) -> DataFrame:
     """Today's new awards if each invoice counts once per merchant and each merchant wins once, with its ``spend``."""
     recent = shop.memberships.filter(is_recent("enrolled_date", campaign.enrolment_days, as_of))
     enrollers = absent_rows(first_sign_ups(shop.customers, recent, campaign), tracker, ["customer_number"])
-    enrolled = shop.contacts.to_merchants(enrollers).drop("customer_number")
-    merchants = absent_rows(
-        first_per_key(enrolled, ["merchant_id"], ["enrolled_date", "entered_date"]), tracker, ["merchant_id"]
-    )
+    earliest = first_per_key(shop.contacts.to_merchants(enrollers), ["merchant_id"], ["enrolled_date", "entered_date"])
+    merchants = absent_rows(earliest.drop("customer_number"), tracker, ["merchant_id"])
     return merchants.join(merchants_over_threshold(shop, campaign, as_of), "merchant_id").select(
         "merchant_id",
         "customer_number",
@@ -136,9 +138,8 @@ def recent_spend(shop: Shop, campaign: Campaign, as_of: datetime) -> DataFrame:
     invoices = recent_invoices(shop.invoices, campaign, as_of).drop("copies")
     customers = first_per_key(invoices, ["customer_number"], lowest, F.sum("invoice_amount").alias("bought"))
     spend = F.sum("bought").cast("decimal(28,2)").alias("spend")
-    return first_per_key(shop.contacts.to_merchants(customers), ["merchant_id"], lowest, spend).drop(
-        "bought", "invoice_amount"
-    )
+    merchants = first_per_key(shop.contacts.to_merchants(customers), ["merchant_id"], lowest, spend)
+    return merchants.drop("bought", "invoice_amount")
 
 
 def merchants_over_threshold(shop: Shop, campaign: Campaign, as_of: datetime) -> DataFrame:

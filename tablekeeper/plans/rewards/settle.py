@@ -17,7 +17,7 @@ from tablekeeper.functions.dates import at_time
 from tablekeeper.functions.text import append_memo, compose_message
 from tablekeeper.operators.mutations import append_rows, edited_by, update_by_key
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import Skew, join_skew, salted_join
+from tablekeeper.operators.skew import Skew, measure_skew, salted_join
 from tablekeeper.plans.rewards import campaign as terms
 from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, FAILED, LEDGER, PENDING, TRACKER, Books, Campaign
 from tablekeeper.plans.rewards.eligibility import active_balances, with_eligibility, with_eligibility_when_due
@@ -72,7 +72,7 @@ def settle(
     if scope in ("activate", "revoke"):
         days = days.filter(F.col("eligible") == (scope == "activate"))
 
-    skew = join_skew(due, "customer_number")
+    skew = measure_skew(due, "customer_number")
     turns = _with_stored_state(due, days, books, campaign, as_of.time(), skew)
     for step in (_try_ledger, _try_profile):
         turns = step(materialize(turns) if skew else turns, campaign, skew)

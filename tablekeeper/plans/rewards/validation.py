@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import flag_matches, union_all
 from tablekeeper.operators.skew import join_skew
 from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, LEDGER, PENDING, PROFILES, SHOP_TABLES, TRACKER
 from tablekeeper.sources.store import TableStore
@@ -64,7 +63,7 @@ def run_validation(store: TableStore, today: date) -> DataFrame:
         customers = change.read("customers")
         tables = {name: change.read(name) for name in rules}
         failures = (_failures(name, table, customers, rules[name]) for name, table in tables.items())
-        change.replace(QUARANTINE, reduce(DataFrame.unionByName, failures), split_by="table_name")
+        change.replace(QUARANTINE, union_all(*failures), split_by="table_name")
 
     sizes = (
         table.agg(F.count("*").alias("checked_rows")).select(
@@ -73,4 +72,4 @@ def run_validation(store: TableStore, today: date) -> DataFrame:
         for name, table in tables.items()
     )
     failed = change.written(QUARANTINE).groupBy("table_name", "rule").agg(F.sum("failed_rows").alias("failed_rows"))
-    return reduce(DataFrame.unionByName, sizes).join(failed, ["table_name", "rule"], "left").fillna(0, "failed_rows")
+    return union_all(*sizes).join(failed, ["table_name", "rule"], "left").fillna(0, "failed_rows")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tablekeeper.operators.joins import null_safe_join, union_all
 from tablekeeper.operators.ranking import last_per_key
-from tablekeeper.operators.skew import gather_by
+from tablekeeper.operators.skew import gather_by, is_small
 from tablekeeper.session import concurrently, in_background, materialize, new_folder
 from tablekeeper.sources import files
 from tablekeeper.sources.schemas import SCHEMAS, check_columns, schema_of
@@ -82,6 +82,7 @@ class TableStore:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.source = source and files.qualified(spark, source)
+        self.checked: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str | None = None) -> TableStore:
@@ -167,7 +168,9 @@ class Snapshot:
         def check(table: str) -> None:
             check_columns(table, spark.read.parquet(self.parts(table)[0].folder).schema, schema_of(table))
 
-        concurrently(spark, *(partial(check, table) for table in tables if self._source and table not in self._tables))
+        unchecked = sorted(set(tables) - set(self._tables) - self.store.checked) if self._source else []
+        concurrently(spark, *(partial(check, table) for table in unchecked))
+        self.store.checked.update(unchecked)
 
     def read(self, table: str) -> DataFrame:
         """A table's rows."""
@@ -186,15 +189,15 @@ class Snapshot:
 
     def excerpt(self, table: str, keys: DataFrame) -> Excerpt:
         """The files that hold a row matching ``keys``, which are all that a change to those rows has to rewrite."""
-        parts = self.parts(table)
-        if table not in self._keys:
+        parts, whole = self.parts(table), self.read(table)
+        if table not in self._keys and not is_small(whole):
             rows = self.store.scan(*parts, file_column="_file")
             room = MAX_REPLACED_FILES - sum(len(part.replaces) for part in parts)
             found = rows.join(keys, keys.columns, "left_semi").select("_file").distinct().take(room + 1)
             if len(found) <= room:
                 names = [name for (name,) in found]
                 return Excerpt(table, rows.filter(F.col("_file").isin(names)).drop("_file"), names)
-        return Excerpt(table, self.read(table), None)
+        return Excerpt(table, whole, None)
 
 
 class Change(Snapshot):

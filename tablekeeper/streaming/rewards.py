@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekeeper.functions.columns import money_total
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import join_skew
+from tablekeeper.operators.skew import join_skew, measure_skew
 from tablekeeper.operators.temporal import events_until_total
 from tablekeeper.plans.invoices.loading import unseen_invoices
 from tablekeeper.plans.invoices.purchases import distinct_invoices
@@ -68,42 +69,41 @@ def start_qualification(store: TableStore, invoices: Feed, campaign: Campaign =
     """
     customers, memberships, contacts = store.snapshot().read_all("customers", "memberships", "contacts")
     contacts = Contacts(contacts)
-    windows = merchant_starts(customers, memberships, contacts, campaign)
-    windows = materialize(
-        contacts.to_customers(windows.withColumn("until", window_end("since", campaign.enrolment_days)))
-    )
-    order = ["invoice_date", "invoice_number"]
-    details = [*order, "customer_number", "invoice_amount"]
+    starts = merchant_starts(customers, memberships, contacts, campaign)
+    until = window_end("since", campaign.enrolment_days)
+    windows = materialize(contacts.to_customers(starts).withColumn("until", until))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        paid, skew = distinct_invoices(batch), join_skew(batch, "customer_number")
-        counted = events_until_total(
-            windows, paid, "customer_number", order, "invoice_amount", campaign.threshold, skew
-        )
-        counted = materialize(counted.select("merchant_id", *details))
-        skew = join_skew(counted, "merchant_id")
-        if change.has(PROGRESS):
-            touched = change.read(PROGRESS).join(counted.select("merchant_id").distinct(), "merchant_id", "left_semi")
-            counted = counted.unionByName(touched.select("merchant_id", F.inline("counted")))
-        progress = materialize(
-            running(counted.distinct(), ["merchant_id"], order, {"before": sum_before("invoice_amount")}, skew)
-            .filter(F.col("before") <= campaign.threshold)
-            .groupBy("merchant_id")
-            .agg(
-                F.collect_list(F.struct(*details)).alias("counted"), money_total(F.sum("invoice_amount")).alias("spend")
-            )
-        )
-        awards = progress.filter(F.col("spend") > campaign.threshold).withColumn("last", F.array_max("counted"))
-        awards = awards.select(
-            "merchant_id", "last.invoice_number", "last.customer_number", "last.invoice_date", "spend"
-        )
+        earlier = change.read(PROGRESS) if change.has(PROGRESS) else None
+        progress = materialize(_progress(batch, windows, earlier, campaign.threshold))
+        crossed = progress.filter(F.col("spend") > campaign.threshold).withColumn("last", F.array_max("counted"))
+        deciding = (f"last.{name}" for name in ("invoice_number", "customer_number", "invoice_date"))
         change.upsert(PROGRESS, progress, ["merchant_id"])
-        change.upsert(AWARDS, awards, ["merchant_id"])
+        change.upsert(AWARDS, crossed.select("merchant_id", *deciding, "spend"), ["merchant_id"])
 
     in_reach = invoices_in_reach(invoices.rows(store.spark, "invoices"), campaign, campaign.enrolment_days)
     return start(store, AWARDS, invoices, in_reach.filter(F.col("invoice_amount") > 0), apply)
 
 
+def _progress(arrived: DataFrame, windows: DataFrame, earlier: DataFrame | None, threshold: Decimal) -> DataFrame:
+    """For each merchant with new invoices, those ``counted`` until the threshold is passed, and their ``spend``."""
+    buyer, amount, order = "customer_number", "invoice_amount", ["invoice_date", "invoice_number"]
+    details = [*order, buyer, amount]
+    invoices, by_buyer = distinct_invoices(arrived), join_skew(arrived, buyer)
+    counted = events_until_total(windows, invoices, buyer, order, amount, threshold, by_buyer)
+    counted = materialize(counted.select("merchant_id", *details))
+    by_merchant = measure_skew(counted, "merchant_id")
+    if earlier is not None:
+        touched = earlier.join(counted.select("merchant_id").distinct(), "merchant_id", "left_semi")
+        counted = counted.unionByName(touched.select("merchant_id", F.inline("counted"))).distinct()
+    return (
+        running(counted, ["merchant_id"], order, {"before": sum_before(amount)}, by_merchant)
+        .filter(F.col("before") <= threshold)
+        .groupBy("merchant_id")
+        .agg(F.collect_list(F.struct(*details)).alias("counted"), money_total(F.sum(amount)).alias("spend"))
+    )
+
+
 def start_granting(
     store: TableStore, awards: Feed, campaign: Campaign = Campaign(), clock: Callable[[], datetime] = datetime.now
 ) -> StreamingQuery:

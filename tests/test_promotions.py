@@ -28,7 +28,7 @@ def numbers(store):
     ]
 
 
-def test_the_cap_rounds_up_to_whole_batches_and_later_runs_take_the_rest(store):
+def test_the_cap_rounds_up_to_whole_batches_and_later_runs_take_the_rest(store, as_if_large):
     run = run_archive(store, TWO_BATCHES)
     assert_same_rows(run.moved.select("transaction_number", "batch_no"), [(1, 1), (2, 1), (5, 2), (6, 2)])
     assert numbers(store) == [[3, 4, 7], [1, 1, 2, 5, 6]]

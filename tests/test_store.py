@@ -106,7 +106,7 @@ def test_a_rewrite_keeps_the_rows_and_frees_the_old_folders(store, rows, split_b
     assert len(store.read("log").inputFiles()) == 1 and unused_folders(store) == old
 
 
-def test_changing_some_rows_rewrites_only_their_files_until_too_many_are_replaced(spark, tmp_path, monkeypatch):
+def test_only_affected_files_are_rewritten_until_too_many_are_replaced(spark, tmp_path, monkeypatch, as_if_large):
     monkeypatch.setattr(store_module, "MAX_REPLACED_FILES", 2)
     for name, numbers in {"a 100%.parquet": (1, 2), "b.parquet": (3, 4), "c.parquet": (5, 6)}.items():
         write_rows(tmp_path / "customers.parquet" / name, "customers", [(number,) for number in numbers])
