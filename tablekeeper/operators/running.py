@@ -17,6 +17,8 @@ from tablekeeper.functions.columns import ColumnOrName, or_zero, sort_key
 from tablekeeper.operators.joins import null_safe_join
 from tablekeeper.operators.skew import Skew, measure_skew
 
+# Sampled cuts give segments of uneven length, which even out when a task gets several.
+_SEGMENTS_PER_TASK = 8
 _MOST_CUTS = 20_000
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -83,7 +85,8 @@ def running(
 ) -> DataFrame:
     """Add one column per measure, computed over the earlier rows of each row's group.
 
-    Groups are the distinct values of ``by``, null being a value. ``order`` is ascending with nulls first.
+    Groups are the distinct values of ``by``, null being a value. ``order`` is ascending with nulls first,
+    and should leave few ties, since tied rows stay in one segment.
     ``skew`` describes the first ``by`` column and is measured if not given. With hot groups ``rows`` is
     read three times, so it should be cheap to compute or materialized.
     """
@@ -93,7 +96,7 @@ def running(
         return rows.withColumns({name: measure.scan(window) for name, measure in measures.items()})
 
     hot, position = skew.covers(by[0]), sort_key(*by, *order)
-    segment = F.when(hot, _segment_number(rows.filter(hot), position, skew.task_rows // 2))
+    segment = F.when(hot, _segment_number(rows.filter(hot), position, skew.task_rows // _SEGMENTS_PER_TASK))
     across = Window.partitionBy(*by).orderBy("_segment")
     carries = (measure.carry(F.col(name), across).alias(name) for name, measure in measures.items())
     carried = (

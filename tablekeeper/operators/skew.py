@@ -16,6 +16,7 @@ MIN_HOT_ROWS = 2_000
 # How many rows of a barely hot key the sample is expected to hold.
 _SAMPLED_PER_HOT_KEY = 50
 _COPIES_PER_CHUNK = 10_000
+_BYTES_WORTH_A_TASK = 128 * 1024
 
 
 @dataclass(frozen=True)
@@ -115,16 +116,17 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     )
 
 
-def spread_small(rows: DataFrame, key: str, task_bytes: int = 128 * 1024) -> DataFrame:
+def spread_small(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Share a small table among the cores ahead of costly per-row work. A large one is left as it is.
 
     Spark splits a scan by bytes, which gives a few megabytes of JSON or zip files to a single core.
+    Naming a unique key spares the sort that Spark otherwise does before it deals rows out.
     """
     spark = rows.sparkSession
     size = estimated_bytes(rows)
-    tasks = min(spark.sparkContext.defaultParallelism, size // task_bytes)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     scan_tasks = size // spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() + 1
-    return rows.repartition(tasks, key) if tasks > scan_tasks else rows
+    return rows.repartition(tasks, *unique_key) if tasks > scan_tasks else rows
 
 
 def gather_by(rows: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import latest_first
+from tablekeeper.operators.joins import union_all
+from tablekeeper.operators.ranking import with_row_ids
 from tablekeeper.operators.running import Measure, max_before, min_before, running, sum_before
 from tablekeeper.operators.skew import Skew, salted_join
 from tablekeeper.session import materialize
@@ -80,22 +82,19 @@ def events_until_total(
 ) -> DataFrame:
     """Pair each window with its key's events from ``since`` on, at least until their amounts pass ``total``.
 
-    ``order`` starts with the event's time, and amounts are positive. Events at or after ``until`` are left out.
+    ``order`` is the event's time, then its id. Amounts are positive. Events at or after ``until`` are left out.
     Where keys are hot, a key's running total is cut into stretches of ``total``. A window then meets only the
     events of two stretches instead of all the key's.
     """
     inside = (F.col(order[0]) >= F.col("since")) & (F.col(order[0]) < F.col("until"))
     if not skew:
         return salted_join(windows, events, key).filter(inside)
-    starts = windows.withColumns({order[0]: F.col("since"), "_window": F.xxhash64(*windows.columns)})
-    both = materialize(starts.unionByName(events, allowMissingColumns=True))
-    both = materialize(running(both, [key], [*order, "_window"], {"_before": sum_before(amount)}, skew))
+    both = with_row_ids(union_all(windows.withColumn(order[0], F.col("since")), events), "_id")
+    both = materialize(running(both, [key], [*order, "_id"], {"_before": sum_before(amount)}, skew))
     stretch = F.floor(F.col("_before") / max(total, 1)).cast("bigint")
     own, following = (F.xxhash64(key, stretch + step) for step in (0, 1))
-    starts = both.dropna(subset="_window").select(
-        *windows.columns, F.explode(F.array(own, following)).alias("_stretch")
-    )
-    stretches = both.filter(F.isnull("_window")).select(*events.columns, own.alias("_stretch"))
+    starts = both.dropna(subset="since").select(*windows.columns, F.explode(F.array(own, following)).alias("_stretch"))
+    stretches = both.dropna(subset=amount).select(*events.columns, own.alias("_stretch"))
     return salted_join(starts, stretches, ["_stretch", key]).filter(inside).drop("_stretch")
 
 
@@ -103,8 +102,9 @@ def _scan_together(
     probes: DataFrame, facts: DataFrame, key: str, measures: Mapping[str, Measure], skew: Skew
 ) -> DataFrame:
     """Give each probe the measures of its key's facts whose ``_position`` is not after its own."""
-    # The hash orders probes of one position among themselves, so that a crowd of them can be cut as well.
-    marked = probes.withColumn("_probe", F.xxhash64(*probes.columns))
-    both = marked.unionByName(facts.dropna(subset=[key, "_position"]), allowMissingColumns=True)
-    scanned = running(materialize(both) if skew else both, [key], ["_position", "_probe"], measures, skew)
-    return scanned.filter(F.isnotnull("_probe"))
+    both = union_all(probes.withColumn("_probe", F.lit(True)), facts.dropna(subset=[key, "_position"]))
+    order = ["_position", "_probe"]
+    if skew:
+        # Ids order the rows of one position among themselves, so that a crowd of them can be cut as well.
+        both, order = with_row_ids(both, "_id"), [*order, "_id"]
+    return running(both, [key], order, measures, skew).filter("_probe")
