@@ -92,7 +92,7 @@ def salted_join(
     tasks = shuffle_partitions(left.sparkSession)
     salts = 2 * tasks
     hot = skew.covers(keys[0])
-    # The partition number tells identical rows apart and, unlike a random number, repeats on a retry.
+    # Identical rows differ at least by the task that read them. A random salt would not repeat on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *left.columns), F.lit(salts))
     salted = left.withColumn("_salt", F.when(hot, salt).otherwise(0))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

@@ -55,7 +55,7 @@ def announced_delivery(pairs: Column, rule: BackfillRule = BackfillRule()) -> Co
     def read_pair(pair: Column, position: Column) -> Column:
         text = rule.date_text(pair["Value"])
 
-        def judge(time: Column) -> Column:
+        def check_range(time: Column) -> Column:
             too_early = time < moment(EARLIEST_TIME)
             return F.when(too_early, _finding(fault=_fault("out_of_range", position))).otherwise(_finding(time))
 
@@ -63,7 +63,7 @@ def announced_delivery(pairs: Column, rule: BackfillRule = BackfillRule()) -> Co
             F.when(pair["Name"].isNull(), _finding(fault=_fault("null_name", position), final=True))
             .when(~is_named(pair, rule.variable), None)
             .when(text.isNull(), _finding(fault=_fault("bad_value", position), final=True))
-            .otherwise(let(try_parse_datetime(text), judge))
+            .otherwise(let(try_parse_datetime(text), check_range))
         )
 
     def merge(known: Column, new: Column) -> Column:

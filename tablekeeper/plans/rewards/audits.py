@@ -51,7 +51,7 @@ def duplicate_awards(tracker: DataFrame, ledger: DataFrame, campaign: Campaign)
 
 def ledger_disagreements(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -> DataFrame:
     """Awards whose ledger row is missing or does not fit, and booked bonuses that no award names."""
-    claims = _linked(tracker).dropna(subset="point_status")
+    claims = _linked(tracker).dropna(subset="point_status").groupBy(*LINK, "point_status").count()
     entries = ledger.selectExpr("transaction_number", "customer_number AS owner", "country_code", "status")
     finding = first_reason(
         {
@@ -63,11 +63,11 @@ def ledger_disagreements(tracker: DataFrame, ledger: DataFrame, campaign: Campai
         }
     )
     wrong = (
-        salted_join(claims.select(*LINK, "point_status"), entries, "transaction_number", "left")
+        salted_join(claims, entries, "transaction_number", "left", join_skew(tracker, "point_trans_no"))
         .withColumn("finding", finding)
         .dropna(subset="finding")
         .groupBy(*LINK, "finding")
-        .agg(F.count("*").alias("tracker_rows"))
+        .agg(F.sum("count").alias("tracker_rows"))
     )
     bonuses = ledger.filter(F.col("event_type") == campaign.event_type).select(*LINK)
     untracked = absent_rows(bonuses, _linked(tracker), LINK)

@@ -12,7 +12,7 @@ from tablekeeper.functions.text import cast_matching, strict_cast
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.mutations import absent_rows, first_reason, split_rejects, update_by_key
 from tablekeeper.operators.ranking import last_per_key
-from tablekeeper.operators.skew import join_skew, salted_join
+from tablekeeper.operators.skew import join_skew
 from tablekeeper.plans.rewards.campaign import PROFILES, Campaign
 from tablekeeper.plans.rewards.grant import PROFILE_KEY, add_pending
 from tablekeeper.plans.workbooks.loading import POINT_GRANTS, quarantined, typed_rows, uploads
@@ -96,7 +96,7 @@ def run_invoice_corrections(store: TableStore, workbooks: DataFrame | None = Non
         valid, _ = split_rejects(instructions.drop("cells"))
         latest = last_per_key(valid, ["invoice_number"], ["modified_at", "path", "row_index"])
         deletions = latest.filter(F.col("action") == "delete").select("invoice_number")
-        change.append(DELETED_INVOICES, salted_join(invoices, deletions, "invoice_number", "left_semi").distinct())
+        change.append(DELETED_INVOICES, invoices.distinct().join(deletions, "invoice_number", "left_semi"))
         merged = update_by_key(invoices.distinct(), latest, ["invoice_number"], {"invoice_amount": F.col("new_amount")})
         left = merged.filter(~F.col("action").eqNullSafe("delete"))
         written = store.stage(

@@ -37,13 +37,13 @@ def _string(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(filter(None, runs)))
 
 
-def _column(reference: str) -> int:
-    """The position, from 0, of the column in a reference such as ``AB12``."""
+def _column(address: str) -> int:
+    """The position, from 0, of the column in an address such as ``AB12``."""
     number = 0
-    for letter in reference.rstrip("0123456789").upper():
+    for letter in address.rstrip("0123456789").upper():
         number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {reference}")
+        raise ValueError(f"no such cell: {address}")
     return number - 1
 
 
@@ -73,7 +73,7 @@ class Workbook:
             number, position, found = int(row.get("r", number + 1)), -1, {}
             namespace = row.tag.removesuffix("row")
             for cell in row.findall(namespace + "c"):
-                position = _column(reference) if (reference := cell.get("r")) else position + 1
+                position = _column(address) if (address := cell.get("r")) else position + 1
                 if value := self._value(cell, namespace):
                     found[position] = value
             if found:

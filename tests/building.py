@@ -54,19 +54,19 @@ def delivery(text: str, name: str = "#DV_DeliveryDate#") -> dict:
 
 
 class Raw(str):
-    """The XML that follows a cell's reference, for cells that no Python value stands for."""
+    """The XML that follows a cell's address, for cells that no Python value stands for."""
 
 
-def _cell(reference: str, value) -> str:
+def _cell(address: str, value) -> str:
     if isinstance(value, Raw):
-        return f'<c r="{reference}" {value}</c>'
+        return f'<c r="{address}" {value}</c>'
     if isinstance(value, str):
-        return f'<c r="{reference}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
+        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
     if isinstance(value, bool):
-        return f'<c r="{reference}" t="b"><v>{value:d}</v></c>'
+        return f'<c r="{address}" t="b"><v>{value:d}</v></c>'
     if isinstance(value, datetime):
-        return f'<c r="{reference}" s="1"><v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v></c>'
-    return "" if value is None else f'<c r="{reference}"><v>{value}</v></c>'
+        return f'<c r="{address}" s="1"><v>{(value - datetime(1899, 12, 30)) / timedelta(days=1)}</v></c>'
+    return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
 
 def _row(number: int, values: list) -> str:
