@@ -10,21 +10,33 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablekeeper.functions.columns import ColumnOrName, column
+from tablekeeper.functions.columns import ColumnOrName, let
 
 _LOOSE_SYNTAX = {"allowUnquotedFieldNames": "true", "allowComments": "true", "allowUnquotedControlChars": "true"}
 
+# The numbers that Spark would rewrite through a double, and all that can stand between two of them.
+# The repeats are possessive, which keeps the matcher from recursing on long texts.
+_FRACTION = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?![\w.+-])"
+_STRING_OR_COMMENT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|/\*.*?\*/|//[^\r\n]*+"""
+_NEXT_FRACTION = rf"""(?s)\G((?:[^"'/\w.+-]++|{_STRING_OR_COMMENT}|(?!{_FRACTION})[\w.+-]++)*+)({_FRACTION})"""
+
 
 def parse_variables(text: ColumnOrName) -> Column:
-    """Read JSON text as ``array<struct<Name, Value>>``; null unless it is an array of objects or nulls.
+    """Read JSON text as ``array<struct<Name, Value>>``; null unless all of it is one array of objects or nulls.
 
-    Property names match in any case, and the last match counts. Numbers and booleans become their text.
+    Property names match in any case, and the last match counts. Numbers and booleans stay text, as written.
     """
-    # Spark stops reading at the closing bracket, so it would overlook text after it.
-    closed = F.endswith(F.btrim(text, F.lit(" \t\r\n")), F.lit("]"))
+    quoted = F.regexp_replace(text, _NEXT_FRACTION, '$1"$2"')
+    # Spark stops at the first closing bracket that completes a value. So the text is followed by a seal that it
+    # cannot contain, and was read whole only if the seal comes right after the array.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), quoted, F.lit('\n,[{"seal":"'), seal, F.lit('"}]]'))
+
+    def unsealed(lists: Column) -> Column:
+        return F.when(F.get(F.get(lists, 1), 0)["seal"] == seal, F.transform(F.get(lists, 0), _as_pair))
+
     # Read as maps, objects keep their properties' spelling, and a bare object is refused.
-    objects = F.from_json(F.when(closed, column(text)), "array<map<string,string>>", _LOOSE_SYNTAX)
-    return F.transform(objects, _as_pair)
+    return let(F.from_json(sealed, "array<array<map<string,string>>>", _LOOSE_SYNTAX), unsealed)
 
 
 def serialize_variables(pairs: ColumnOrName) -> Column:

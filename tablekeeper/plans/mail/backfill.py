@@ -147,24 +147,36 @@ def write_backfilled(change: Change, backfilled: DataFrame, rule: BackfillRule,
     outcome = F.when(F.isnotnull("delivery_time"), "filled").when(F.isnotnull("reject_reason"), "rejected")
     attempt = {"rule": F.lit(rule.name), "run_no": F.lit(run_no).cast("int"), "outcome": outcome.otherwise("no_date")}
     change.append("mail_attempts", tried.withColumns(attempt).select("id", "delivery_time", *attempt))
-    change.append("mail_rejects", rejects(tried))
+    change.append("mail_rejects", rejects(tried).withColumn("rule", attempt["rule"]))
     return written
 
 
-def backfilled_mail(store: TableStore) -> DataFrame:
-    """Every stored mail's delivery time, beside the reason for which it was rejected, if any."""
+def backfilled_mail(store: TableStore, rule: BackfillRule = BackfillRule()) -> DataFrame:
+    """Every stored mail's delivery time, beside the reason for which this rule rejected it, if any."""
     mail, rejects = store.snapshot().read_all("mail", "mail_rejects")
-    return mail.join(rejects, "id", "left").select("id", "delivery_time", F.col("reason").alias("reject_reason"))
+    reasons = rejects.filter(F.col("rule") == rule.name).selectExpr("id", "reason AS reject_reason")
+    return mail.select("id", "delivery_time").join(reasons, "id", "left")
+
+
+def first_backfill(store: TableStore) -> DataFrame:
+    """Like :func:`backfilled_mail` right after a store's first run, whose files hold every reason and need no join."""
+    (written,) = store.snapshot().parts("mail")
+    return store.scan(written.only("id bigint, delivery_time timestamp_ntz, reject_reason string"))
+
+
+def untried(tables: Snapshot, rule: BackfillRule = BackfillRule()) -> DataFrame:
+    """The unprocessed mails on which no run has tried this rule yet."""
+    mail = unprocessed(tables.read("mail"))
+    if not tables.has("mail_attempts"):
+        return mail
+    return mail.join(unprocessed(tables.read("mail_attempts")).filter(F.col("rule") == rule.name), "id", "left_anti")
 
 
 def _work_list(tables: Snapshot, rule: BackfillRule, limit: int | None) -> DataFrame | None:
     """The ids to try, or None if that is simply every unprocessed mail."""
     if limit is None and not tables.has("mail_attempts"):
         return None
-    ids = unprocessed(tables.read("mail")).select("id")
-    if tables.has("mail_attempts"):
-        unfilled = unprocessed(tables.read("mail_attempts")).filter(F.col("rule") == rule.name)
-        ids = ids.join(unfilled, "id", "left_anti")
+    ids = untried(tables, rule).select("id")
     if limit is None:
         return materialize(ids)
     lowest, _ = take_lowest(ids, "id", limit, "place")

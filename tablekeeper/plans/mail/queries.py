@@ -9,9 +9,16 @@ from tablekeeper.functions.dates import try_parse_datetime
 from tablekeeper.functions.variables import find_variable, parse_variables
 from tablekeeper.operators.skew import spread_small
 from tablekeeper.plans.mail import deliveries, variables
-from tablekeeper.plans.mail.backfill import BackfillRule, backfilled_mail, run_backfill, unprocessed
+from tablekeeper.plans.mail.backfill import (
+    BackfillRule,
+    backfilled_mail,
+    first_backfill,
+    run_backfill,
+    unprocessed,
+    untried,
+)
 from tablekeeper.sources.store import TableStore
-from tablekeeper.sources.tables import read_table
+from tablekeeper.sources.tables import open_tables, read_table
 
 
 def _mail(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,15 +28,16 @@ def _mail(spark: SparkSession, folder: str) -> DataFrame:
 def mail_delivery_backfill(spark: SparkSession, folder: str, rule: BackfillRule = BackfillRule()) -> DataFrame:
     """Fill every missing delivery time from the JSON variables, carrying on past bad rows."""
     store = TableStore.scratch(spark, folder)
+    resumed = store.snapshot().has("mail_attempts")
     run_backfill(store, rule)
-    return backfilled_mail(store)
+    return backfilled_mail(store, rule) if resumed else first_backfill(store)
 
 
 def mail_backfill_rejects(spark: SparkSession, folder: str, rule: BackfillRule = BackfillRule()) -> DataFrame:
     """The backfill's error log: one line for each mail that has a fault."""
     store = TableStore.scratch(spark, folder)
     run_backfill(store, rule)
-    return store.read("mail_rejects")
+    return store.read("mail_rejects").filter(F.col("rule") == rule.name).drop("rule")
 
 
 def mail_backfill_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,9 +83,9 @@ def mail_delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.delivery_changes(_mail(spark, folder))
 
 
-def unprocessed_mail(spark: SparkSession, folder: str) -> DataFrame:
+def unprocessed_mail(spark: SparkSession, folder: str, rule: BackfillRule = BackfillRule()) -> DataFrame:
     """The mails that the next backfill would work on."""
-    return unprocessed(read_table(spark, folder, "mail")).select("id", "data_variables")
+    return untried(open_tables(spark, folder), rule).select("id", "data_variables")
 
 
 def variable_lists(spark: SparkSession, folder: str) -> DataFrame:

@@ -102,6 +102,20 @@ def test_variables_must_be_an_array_of_objects_or_nulls(spark):
     assert apply(spark, parse_variables, expected) == expected
 
 
+def test_variables_are_read_whole_or_not_at_all(spark):
+    texts = ['[{"Name": "a"}][{"Name": "b"}]', '[{"Name": "a"}] junk ]', "[] ]", "[],[]", '[],[{"seal": "42"}]]']
+    texts += ["[]/*", '[{"Name": a}]', '[{"Value": 1.}]', '[{"Value": 01.5}]']
+    assert apply(spark, parse_variables, texts) == dict.fromkeys(texts)
+
+
+def test_numbers_keep_their_text(spark):
+    numbers = ["12345678.90", "1.50", "-1e2", "2.5E+400", "-0", "0.0", "9" * 30]
+    expected = {f"[{{'Name': '\"1.0', /* 2.0' */ Value:{number}}}]": [('"1.0', number)] for number in numbers}
+    note = '\\": 1.50, ' * 50_000
+    expected[f'[{{"Name": "{note}", "Value": 1.10}}]'] = [(note.replace("\\", ""), "1.10")]
+    assert apply(spark, parse_variables, expected) == expected
+
+
 texts = st.none() | st.text()
 pair_lists = st.lists(st.none() | st.fixed_dictionaries({"Name": texts, "Value": texts}), max_size=4)
 

@@ -8,8 +8,9 @@ from datetime import datetime
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tablekeeper.plans.mail.backfill import BackfillRule, backfill, run_backfill
+from tablekeeper.plans.mail.backfill import BackfillRule, backfill, backfilled_mail, run_backfill
 from tablekeeper.plans.mail.database import MailDatabase, run_database_backfill
+from tablekeeper.plans.mail.queries import mail_delivery_backfill, unprocessed_mail
 from tablekeeper.settings import Settings
 from tablekeeper.sources.database import execute
 from tablekeeper.sources.schemas import SCHEMAS
@@ -62,6 +63,15 @@ def test_another_rule_tries_the_unfilled_mails_again(store_of):
     assert store.read("mail").first().delivery_time == FIFTEENTH
 
 
+def test_each_rule_has_its_own_rejects_and_its_own_work_left(spark, store_of):
+    store, shorter = store_of(mail=[(1, "["), (2, json.dumps([SHORT]))]), BackfillRule(label_length=5)
+    run_backfill(store)
+    assert unprocessed_mail(spark, store.root).isEmpty()
+    assert unprocessed_mail(spark, store.root, shorter).count() == run_backfill(store, shorter).count() == 2
+    assert_same_rows(backfilled_mail(store, shorter), [(1, None, "bad_json"), (2, None, None)])
+    assert_same_rows(mail_delivery_backfill(spark, store.root), [(1, None, "bad_json"), (2, None, "bad_value")])
+
+
 @pytest.fixture
 def source(spark):
     """Mails in a Derby database inside the test's own JVM. It refuses the delivery day 2021-02-20."""
@@ -101,6 +111,12 @@ def test_the_database_backfill_carries_on_past_refused_updates(spark, source):
     assert staging.isEmpty()
 
 
+def test_the_database_backfill_never_overwrites_a_time(spark, source):
+    results = run_database_backfill(TableStore.scratch(spark), replace(source, query=f"{source.query} OR id = 13"))
+    assert source.database.read(spark, "SELECT * FROM mail WHERE id = 13", "id").first()[2] == NOW
+    assert results.filter("id = 13").collect() == [(13, None, "update_failed")]
+
+
 def test_the_database_backfill_succeeds_with_nothing_to_select(spark, source):
     assert run_database_backfill(
         TableStore.scratch(spark), replace(source, query=f"{source.query} AND id < 0")
