@@ -11,6 +11,7 @@ from tablekeeper.functions.columns import money_total, sort_key
 from tablekeeper.functions.dates import day_of, month_of
 from tablekeeper.plans.invoices.purchases import distinct_invoices
 from tablekeeper.plans.merchants.contacts import Contacts
+from tablekeeper.session import materialize
 
 
 def daily_spend(contacts: Contacts, invoices: DataFrame) -> DataFrame:
@@ -48,11 +49,16 @@ def rolling_spend(contacts: Contacts, invoices: DataFrame) -> DataFrame:
 def spend_quantiles(
     contacts: Contacts, invoices: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the merchants' daily spend per month, from a mergeable summary good to 0.1% in rank."""
+    """Percentiles of the merchants' daily spend per month, from a mergeable summary good to 0.1% in rank.
+
+    The summary holds doubles, which lose the cents of a large total, so the nearest true total is looked up.
+    """
     shares = [percentile / 100 for percentile in percentiles]
-    months = daily_spend(contacts, invoices).groupBy(month_of("invoice_day").alias("spend_month"))
-    months = months.agg(F.count("*").alias("merchant_days"), F.percentile_approx("spend", shares, 1000).alias("values"))
-    exploded = months.select("*", F.posexplode("values").alias("place", "spend"))
-    return exploded.select(
-        "spend_month", F.lit(list(percentiles))[F.col("place")].alias("percentile"), "merchant_days", "spend"
+    days = materialize(daily_spend(contacts, invoices).select(month_of("invoice_day").alias("spend_month"), "spend"))
+    months = days.groupBy("spend_month").agg(F.percentile_approx("spend", shares, 1000).alias("pivots"))
+    # One row per month, so the calendar bounds it.
+    compared = days.join(F.broadcast(months), "spend_month").select("*", F.posexplode("pivots").alias("place", "pivot"))
+    return compared.groupBy("spend_month", F.lit(list(percentiles))[F.col("place")].alias("percentile")).agg(
+        F.count("*").alias("merchant_days"),
+        F.min_by("spend", sort_key(F.abs(F.col("spend") - F.col("pivot")), "spend")).alias("spend"),
     )

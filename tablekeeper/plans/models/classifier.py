@@ -20,18 +20,18 @@ _SCORE_BINS = 10_000
 
 
 def fit(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
-    """Learn the boolean ``label`` from features on a small scale, such as flags and logarithms.
+    """Learn the boolean ``label`` from numeric features.
 
-    The examples are counted into the cells of a grid in one pass, so the iterations never read them again.
-    One blank example of each outcome is added, so that even no data gives a model.
+    Equal examples are counted in one pass, so the iterations read each only once. An outcome that never
+    occurs gets one blank example, so that even no data gives a model.
     """
-    grid = examples.selectExpr(
-        f"double({label}) AS label", *(f"round(double({name}), 1) AS {name}" for name in features)
-    )
-    prior = grid.sparkSession.range(2, numPartitions=1).selectExpr("double(id)", *("0D" for _ in features))
-    cells = materialize(grid.union(prior).groupBy(*grid.columns).count())
+    values = examples.selectExpr(f"double({label}) AS label", *(f"double({name}) AS {name}" for name in features))
+    counted = materialize(values.groupBy(*values.columns).count())
+    for absent in {0.0, 1.0} - {outcome for (outcome,) in counted.select("label").distinct().collect()}:
+        blank = values.sparkSession.range(1, numPartitions=1).selectExpr(f"{absent}D", *("0D" for _ in features), "1L")
+        counted = counted.union(blank)
     regression = LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-5)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(cells)
+    return Pipeline(stages=[VectorAssembler(inputCols=list(features), outputCol="features"), regression]).fit(counted)
 
 
 def probability(model: PipelineModel) -> Column:
