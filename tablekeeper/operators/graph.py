@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.skew import join_skew, salted_join
-from tablekeeper.session import materialize
+from tablekeeper.session import materialize, supersede
 
 _CONTRACTION_RADIUS = 5
 _STEPS_PER_PASS = 8
@@ -39,9 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             heard = heard.select(F.explode(F.array("src", "dst")).alias("src"), "leader")
             leaders = heard.groupBy("src").agg(F.min("leader").alias("leader"))
         levels.append(materialize(leaders))
+        moved = edges
         for _ in ("one end", "the other"):
-            edges = salted_join(edges, levels[-1], "src", skew=skew).selectExpr("dst AS src", "leader AS dst")
-        edges = materialize(edges.filter("src != dst").distinct())
+            moved = salted_join(moved, levels[-1], "src", skew=skew).selectExpr("dst AS src", "leader AS dst")
+        edges = supersede(edges, moved.filter("src != dst").distinct())
 
     labels = levels.pop()
     for depth, level in enumerate(reversed(levels), start=1):
@@ -63,9 +64,9 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """
     edges = materialize(_shortest(_both_ways(links, loops=True)))
     core = edges.filter("src != dst")
-    best = sources.distinct().selectExpr("node AS src", "0L AS distance", "source", "true AS fresh")
+    best = materialize(sources.distinct().selectExpr("node AS src", "0L AS distance", "source", "true AS fresh"))
     for passes in count(1):
-        best = materialize(_best_labels(best.withColumn("fresh", F.lit(False)).unionByName(_spread(best, edges))))
+        best = supersede(best, _best_labels(best.withColumn("fresh", F.lit(False)).unionByName(_spread(best, edges))))
         if best.filter("fresh").isEmpty():
             return best.selectExpr("src AS node", "distance", "source")
         if passes >= _PASSES_BEFORE_SHORTCUTS and not core.isEmpty():

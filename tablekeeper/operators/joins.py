@@ -10,6 +10,18 @@ from pyspark.sql import functions as F
 
 from tablekeeper.operators.skew import NO_SKEW, Skew, salted_join
 
+MAX_BROADCAST_BYTES = 128 * 2**20
+# What a row of one or two numbers takes in a broadcast table.
+KEY_BYTES = 48
+
+
+def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = KEY_BYTES) -> DataFrame:
+    """``rows``, of which there are ``count`` at most, marked to be sent to every task if they are few enough.
+
+    A large table is then joined with them where it lies. Beyond the limit Spark chooses the join.
+    """
+    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null equals null. The key columns of ``left`` are kept."""

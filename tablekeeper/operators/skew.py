@@ -38,14 +38,14 @@ class Skew:
 NO_SKEW = Skew()
 
 
-def measure_skew(rows: DataFrame, key: str) -> Skew:
+def measure_skew(rows: DataFrame, key: str, total: int | None = None) -> Skew:
     """Find, from a sample, the values of ``key`` that would fill half a shuffle partition or more.
 
     There can be only about two such values per partition, so the list is small at any table size.
-    It decides how work is divided and never changes a result.
+    It decides how work is divided and never changes a result. Pass the ``total`` number of rows if it is known.
     """
     keys = rows.select(key)
-    total = keys.count()
+    total = keys.count() if total is None else total
     task_rows = max(total // (2 * shuffle_partitions(rows.sparkSession)), MIN_HOT_ROWS)
     if total <= task_rows:
         return NO_SKEW

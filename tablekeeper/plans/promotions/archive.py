@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero
+from tablekeeper.operators.joins import broadcast_if_few
 from tablekeeper.operators.mutations import move_rows
 from tablekeeper.operators.ranking import Numbered, assign_ids, chunk_number, take_lowest
 from tablekeeper.operators.skew import salted_join
@@ -17,8 +18,6 @@ from tablekeeper.sources.store import Change, Snapshot, TableStore
 
 LIVE, HISTORY, LOG = "promo_items", "promo_items_history", "promo_archive_log"
 KEY = "transaction_number"
-# Up to this many transaction numbers are broadcast, so that the live table is split without a shuffle.
-_MOST_BROADCAST_KEYS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ class ArchiveRun:
         waiting = _candidate_numbers(*_checked_inputs(change))
         queue, self.candidates = take_lowest(waiting, KEY, limits.rows_per_run, "place")
         batches = queue.rows.select(KEY, chunk_number("place", limits.batch_size).alias("batch_no"))
-        batches = _for_joining(batches, queue.count)
+        batches = broadcast_if_few(batches, queue.count)
         self._change, self._affected = change, change.excerpt(LIVE, batches.select(KEY))
         self._kept, self.moved = move_rows(self._affected.rows, batches, KEY)
 
@@ -126,7 +125,7 @@ def run_drain(store: TableStore, limits: ArchiveLimits = ArchiveLimits()) -> Dat
     """Repeat capped runs until no candidate is left, committing after each. Returns the log of their batches.
 
     Rewriting the live table for every run would take quadratic time. It is split once instead, into the
-    rows that stay and one folder per run, and each commit hands one of those folders over to history.
+    rows that stay and those that leave. Each commit only moves the number up to which the latter are history.
     """
     start = store.snapshot()
     queue = schedule(*_checked_inputs(start), limits)
@@ -134,31 +133,27 @@ def run_drain(store: TableStore, limits: ArchiveLimits = ArchiveLimits()) -> Dat
     log = _batch_log(queue, start.read(HISTORY).count()).withColumn("run_no", F.col("run_no") + earlier_runs)
     if not queue.count:
         return log
-    kept, moved = move_rows(start.read(LIVE), _for_joining(queue.rows.select(KEY, "run_no"), queue.count), KEY)
+    kept, moved = move_rows(start.read(LIVE), broadcast_if_few(queue.rows.select(KEY), queue.count), KEY)
     staying, leaving, logged = concurrently(
-        store.spark,
-        lambda: store.stage(LIVE, kept),
-        lambda: store.stage(HISTORY, moved, "run_no").only(SCHEMAS[HISTORY]),
-        lambda: store.stage(LOG, log.withColumn("run", F.col("run_no")), "run").only(log.schema.toDDL()),
+        store.spark, lambda: store.stage(LIVE, kept), lambda: store.stage(HISTORY, moved), lambda: store.stage(LOG, log)
     )
-    runs = [leaving.subfolder(run + 1) for run in range(-(-queue.count // limits.rows_per_run))]
-    live = start.parts(LIVE)
-    for run, rows in enumerate(runs, start=1):
-        with store.change(f"promotion archive, run {run} of {len(runs)}") as change:
-            if change.parts(LIVE) != live:
-                raise RuntimeError("another job has changed the live table since the runs were planned")
-            live = [staying, *runs[run:]]
-            change.replace(LIVE, *live)
-            change.append(HISTORY, rows)
-            change.append(LOG, logged.subfolder(earlier_runs + run))
-            change.marks["drain_runs"] = earlier_runs + run
+    runs, tables = -(-queue.count // limits.rows_per_run), {table: start.parts(table) for table in (LIVE, HISTORY, LOG)}
+    boundaries = store.scan(logged).groupBy("run_no").agg(F.max("last_number")).orderBy("run_no")
+    for run, (run_no, boundary) in enumerate(boundaries.collect(), start=1):
+        with store.change(f"promotion archive, run {run} of {runs}") as change:
+            if any(change.parts(table) != parts for table, parts in tables.items()):
+                raise RuntimeError("another job has changed the promotion tables since the runs were planned")
+            tables = {
+                LIVE: [staying, leaving.where(f"{KEY} > {boundary}")] if run < runs else [staying],
+                HISTORY: [*start.parts(HISTORY), leaving.where(f"{KEY} <= {boundary}")],
+                LOG: [*start.parts(LOG), logged.where(f"run_no <= {run_no}")],
+            }
+            for table, parts in tables.items():
+                change.replace(table, *parts)
+            change.marks["drain_runs"] = run_no
     return store.scan(logged)
 
 
-def _for_joining(keys: DataFrame, count: int) -> DataFrame:
-    return F.broadcast(keys) if count <= _MOST_BROADCAST_KEYS else keys
-
-
 def _batch_log(queue: Numbered, history_rows: int) -> DataFrame:
     return queue.rows.groupBy("run_no", "batch_no").agg(
         F.count("*").alias("moved_rows"),

@@ -7,11 +7,15 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tablekeeper.sources.files import locate
+
 T = TypeVar("T")
 
 SESSION_DEFAULTS = {
@@ -26,6 +30,10 @@ SESSION_DEFAULTS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# The folders that ``materialize`` made: by the frame that reads each, and those of the current ``temporary_steps``.
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY_FOLDERS: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Their results are the same in any other session."""
@@ -83,15 +91,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    system, path = locate(spark, folder)
+    system.deleteOnExit(path)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _STEP_FOLDERS[stored] = folder
+    _TEMPORARY_FOLDERS.get([]).append(folder)
+    return stored
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next pass of a loop and free the ``earlier`` one, which ``materialize`` must have returned."""
+    stored = materialize(rows)
+    _remove_step(rows.sparkSession, _STEP_FOLDERS.pop(earlier))
+    return stored
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Free what a ``with`` block materializes when the block ends, so that an endless job does not fill the disk."""
+    folders: list[str] = []
+    outer = _TEMPORARY_FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY_FOLDERS.reset(outer)
+        for folder in folders:
+            _remove_step(spark, folder)
+
+
+def _remove_step(spark: SparkSession, folder: str) -> None:
+    system, path = locate(spark, folder)
+    system.delete(path, True)
+    system.cancelDeleteOnExit(path)
 
 
 def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     """Start a Spark action without waiting for it, so that independent actions share the cluster."""
     pool = ThreadPoolExecutor(max_workers=1)
-    future = pool.submit(inheritable_thread_target(spark)(action))
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
     pool.shutdown(wait=False)
     return future
 

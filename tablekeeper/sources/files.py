@@ -2,40 +2,63 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme, so that it means the same from any working folder."""
-    system, located = _locate(spark, str(path))
+    system, located = locate(spark, str(path))
     return system.makeQualified(located).toString()
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
-    system, wanted = _locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
-    return system, system.globStatus(wanted) or []
-
-
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern, sorted."""
-    _, matches = _glob(spark, folder, pattern)
-    return [match.getPath().toString() for match in matches]
+    system, wanted = locate(spark, re.sub(r"[][{}*?]", r"\\\g<0>", folder) + f"/{pattern}")
+    return [match.getPath().toString() for match in system.globStatus(wanted) or []]
+
+
+def numbered(number: int) -> str:
+    """The name of a JSON file in a series."""
+    return f"{number:012d}.json"
+
+
+def last_number(spark: SparkSession, folder: str, known: int = 0) -> int:
+    """The highest number in a folder of consecutively :func:`numbered` files; 0 if it has none.
+
+    It is found in a few probes, from one that is ``known`` to exist or else from 1. Only a series that begins
+    later has to be listed.
+    """
+
+    def exists(number: int) -> bool:
+        system, path = locate(spark, f"{folder}/{numbered(number)}")
+        return system.exists(path)
+
+    if not known and not exists(1):
+        names = map(posixpath.basename, matching(spark, folder, "*.json"))
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+    stride = 1
+    while exists(known + stride):
+        known, stride = known + stride, 2 * stride
+    while stride := stride // 2:
+        if exists(known + stride):
+            known += stride
+    return known
 
 
-def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The text of the file in ``folder`` that sorts last among those matching a glob pattern; None if none does."""
-    system, matches = _glob(spark, folder, pattern)
-    if not matches:
-        return None
-    stream = system.open(matches[len(matches) - 1].getPath())
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, located = locate(spark, path)
+    stream = system.open(located)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
@@ -44,8 +67,8 @@ def read_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
 
 def create_whole(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a file that appears complete or not at all. Raises ``FileExistsError`` if the name is taken."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, unfinished = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
+    system, target = locate(spark, f"{folder}/{name}")
+    _, unfinished = locate(spark, f"{folder}/.{uuid.uuid4().hex}")
     stream = system.create(unfinished, False)
     try:
         stream.write(text.encode())

@@ -52,14 +52,15 @@ class Part:
     schema: str
     split_by: str | None = None
     replaces: list[str] = field(default_factory=list)
+    condition: str | None = None
 
     def only(self, schema: str) -> Part:
         """The same files, read with fewer columns."""
         return replace(self, schema=schema)
 
-    def subfolder(self, value: int) -> Part:
-        """The files that hold one value of the ``split_by`` column, to be read without that column."""
-        return Part(f"{self.folder}/{self.split_by}={value}", self.schema)
+    def where(self, condition: str) -> Part:
+        """The same files, read only for the rows that meet a condition in SQL."""
+        return replace(self, condition=condition)
 
 
 @dataclass(frozen=True)
@@ -83,12 +84,19 @@ class TableStore:
         self.root = files.qualified(spark, root)
         self.source = source and files.qualified(spark, source)
         self.checked: set[str] = set()
+        self._versions: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, source: str | None = None) -> TableStore:
         """An empty store in the shared folder, for a trial run on ``source``."""
         return cls(spark, new_folder(spark, "tables"), source)
 
+    def latest_commit(self, root: str) -> dict:
+        """The latest commit under this store's root or its source; empty if there is none."""
+        folder = f"{root}/_commits"
+        version = self._versions[root] = files.last_number(self.spark, folder, self._versions.get(root, 0))
+        return json.loads(files.read_text(self.spark, f"{folder}/{files.numbered(version)}")) if version else {}
+
     def snapshot(self) -> Snapshot:
         """All tables as of the latest commit."""
         return Snapshot(self)
@@ -123,23 +131,24 @@ class TableStore:
         """The rows of some parts, with the columns of the first and optionally the name of each row's file."""
         schema, layouts = parts[0].schema, defaultdict(list)
         for part in parts:
-            layouts[part.split_by, part.split_by and posixpath.dirname(part.folder)].append(part.folder)
+            layouts[part.split_by, part.split_by and posixpath.dirname(part.folder), part.condition].append(part.folder)
         columns = StructType.fromDDL(schema).names + ([f"{_FILE_NAME} AS {file_column}"] if file_column else [])
         replaced = [name for part in parts for name in part.replaces]
 
-        def read(base: str | None, folders: list[str]) -> DataFrame:
+        def read(base: str | None, condition: str | None, folders: list[str]) -> DataFrame:
             rows = self.spark.read.schema(schema).options(**({"basePath": base} if base else {})).parquet(*folders)
+            rows = rows.filter(condition) if condition else rows
             return (rows.filter(~F.col(_FILE_NAME).isin(replaced)) if replaced else rows).selectExpr(*columns)
 
-        return union_all(*(read(base, folders) for (_, base), folders in layouts.items()))
+        return union_all(*(read(base, condition, folders) for (_, base, condition), folders in layouts.items()))
 
 
 class Snapshot:
     """The tables of a store as one commit left them, and the ``marks`` by which jobs record their progress."""
 
     def __init__(self, store: TableStore):
-        copied = store.source and _latest_commit(store.spark, store.source)
-        commit = _latest_commit(store.spark, store.root) or copied or {}
+        copied = store.source and store.latest_commit(store.source)
+        commit = store.latest_commit(store.root) or copied or {}
         self.store = store
         self._source: str | None = commit.get("source") if copied or not store.source else store.source
         self.version: int = commit.get("version", 0)
@@ -273,7 +282,7 @@ class Change(Snapshot):
             "keys": {table: key for table, key in latest._keys.items() if table not in written} | self._upsert_keys,
             "tables": {table: [asdict(part) for part in parts] for table, parts in (latest._tables | written).items()},
         }
-        name = f"{commit['version']:012d}.json"
+        name = files.numbered(commit["version"])
         files.create_whole(self.store.spark, f"{self.store.root}/_commits", name, json.dumps(commit, indent=1))
 
     def _write(
@@ -290,10 +299,6 @@ class Change(Snapshot):
         self._writes[table] = [item if isinstance(item, Part) else start(item) for item in content]
 
 
-def _latest_commit(spark: SparkSession, root: str) -> dict:
-    return json.loads(files.read_last(spark, f"{root}/_commits", "*.json") or "{}")
-
-
 def _finished(part: Part | Future[Part]) -> Part:
     return part.result() if isinstance(part, Future) else part
 

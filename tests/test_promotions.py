@@ -1,6 +1,7 @@
 """What the promotion jobs leave in the live and history tables."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -61,6 +62,14 @@ def test_a_drain_commits_each_run_and_logs_each_batch(store):
     assert store.snapshot().version == 2
 
 
+def test_the_commits_of_a_drain_do_not_grow_with_its_runs(store_of):
+    store = store_of(promo_items=[(number, "A") for number in range(1000)], retired_codes=[("A",)])
+    assert run_drain(store, ArchiveLimits(batch_size=1, cap=1)).count() == 1000
+    sizes = [file.stat().st_size for file in Path(store.root.removeprefix("file:"), "_commits").glob("*.json")]
+    assert len(sizes) == 1000 and max(sizes) < 3000
+    assert numbers(TableStore(store.spark, store.root)) == [[], list(range(1000))]
+
+
 def test_a_drain_stopped_between_runs_leaves_whole_tables(store, monkeypatch):
     commit = Change.commit
 

@@ -1,5 +1,6 @@
 """Publishing tables together, and the shared folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -7,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablekeeper.plans.operations.housekeeping import run_rewrite, unused_folders
-from tablekeeper.session import materialize, shared_folder
+from tablekeeper.session import concurrently, materialize, shared_folder, temporary_steps
+from tablekeeper.sources import files
 from tablekeeper.sources import store as store_module
 from tablekeeper.sources.schemas import SchemaError
 from tablekeeper.sources.store import JobFailed, TableStore
@@ -152,3 +154,20 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster({}))
+
+
+@pytest.mark.parametrize("first", [1, 5])
+def test_the_last_of_a_series_of_files_is_found(spark, tmp_path, first):
+    assert files.last_number(spark, str(tmp_path)) == 0
+    for number in range(first, 20):
+        (tmp_path / files.numbered(number)).touch()
+        assert [files.last_number(spark, str(tmp_path), known) for known in (0, first, number)] == [number] * 3
+
+
+def test_temporary_steps_are_freed_even_if_made_in_the_background(spark):
+    lasting = materialize(spark.range(1))
+    with temporary_steps(spark):
+        steps = [materialize(lasting), *concurrently(spark, lambda: materialize(lasting))]
+        paths = [Path(step.inputFiles()[0].removeprefix("file:")) for step in steps]
+        assert all(path.exists() for path in paths)
+    assert not any(path.exists() for path in paths) and lasting.count() == 1
