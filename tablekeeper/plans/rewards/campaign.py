@@ -102,21 +102,31 @@ class Shop(NamedTuple):
 
 
 class Books(NamedTuple):
-    """The tables that the campaign changes. The tracker has no key, so its rows carry a ``row_id`` meanwhile."""
+    """The tables that the campaign changes.
+
+    Of the tracker, a job works on the few rows that it may change. They have no key, so they carry a ``row_id``
+    meanwhile. All others are ``resting``, and go from the old table to the new one without a join.
+    """
 
     tracker: DataFrame
+    resting: DataFrame
     ledger: DataFrame
     profiles: DataFrame
 
     @classmethod
-    def open(cls, tables: Snapshot) -> Books:
-        """The books as stored."""
+    def open(cls, tables: Snapshot, may_change: Column, prepared: DataFrame | None = None) -> Books:
+        """The books as stored. ``prepared`` are the tracker rows that may change, if they already have their ids."""
         tracker, ledger, profiles = tables.read_all(*BOOK_TABLES)
-        return cls(with_row_ids(tracker), ledger, profiles)
+        working = with_row_ids(tracker.filter(may_change)) if prepared is None else prepared
+        return cls(working, tracker.filter(~may_change.eqNullSafe(True)), ledger, profiles)
+
+    def whole_tracker(self) -> DataFrame:
+        """All tracker rows. Any working columns are null for the resting ones."""
+        return self.tracker.unionByName(self.resting, allowMissingColumns=True)
 
     def write_tracker_and_profiles(self, change: Change) -> None:
         """Replace these two stored tables, leaving out any working columns. The far larger ledger is only amended."""
-        for table, rows in ((TRACKER, self.tracker), (PROFILES, self.profiles)):
+        for table, rows in ((TRACKER, self.whole_tracker()), (PROFILES, self.profiles)):
             change.replace(table, rows.selectExpr(*columns_of(table)))
 
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.mutations import append_rows
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
     LEDGER,
-    PROFILES,
     SHOP_TABLES,
     TRACKER,
     Books,
@@ -25,7 +24,8 @@ from tablekeeper.plans.rewards.campaign import (
 )
 from tablekeeper.plans.rewards.grant import apply_grants, plan_grants
 from tablekeeper.plans.rewards.qualify import qualify, tracker_rows
-from tablekeeper.plans.rewards.settle import settle
+from tablekeeper.plans.rewards.settle import is_due, settle
+from tablekeeper.session import materialize
 from tablekeeper.sources.store import Snapshot, TableStore
 
 _AWARDS, _GRANTS = "rewards_run_awards", "rewards_run_grants"
@@ -51,8 +51,9 @@ def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
         tracker = change.read(TRACKER)
         shop = Shop.of(*change.read_all(*SHOP_TABLES))
         awards = tracker_rows(qualify(shop, tracker, campaign, as_of), campaign, as_of)
-        tracker = append_rows(tracker.withColumn("is_new", F.lit(False)), awards.withColumn("is_new", F.lit(True)))
-        change.replace(_AWARDS, tracker.withColumn("row_id", F.monotonically_increasing_id()))
+        stored = tracker.filter(_may_change(as_of)).withColumn("is_new", F.lit(False))
+        work = append_rows(stored, awards.withColumn("is_new", F.lit(True)))
+        change.replace(_AWARDS, work.withColumn("row_id", F.monotonically_increasing_id()))
         change.replace(_GRANTS, plan_grants(change.written(_AWARDS), change, campaign, as_of))
         change.marks["rewards_prepared"] = _preparation(change, campaign, as_of)
 
@@ -68,16 +69,21 @@ def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRu
         if not _is_prepared(change, campaign, as_of):
             raise RuntimeError("another job has changed the tables since the grants were planned")
         tracker, grants = change.read_all(_AWARDS, _GRANTS)
-        books = apply_grants(Books(tracker, *change.read_all(LEDGER, PROFILES)), grants, campaign, as_of)
+        books = apply_grants(Books.open(change, _may_change(as_of), tracker), grants, campaign, as_of)
+        books = books._replace(tracker=materialize(books.tracker))
         settlement = settle(books, *change.read_all("memberships", "invoices"), campaign, as_of)
         settlement.write(change, grants.drop("row_id"))
         change.marks["rewards_finished_days"] = [*finished_days(change), as_of.date().isoformat()]
     return DailyRun(tracker.filter("is_new"), grants, settlement.turns)
 
 
+def _may_change(as_of: datetime) -> Column:
+    return F.isnull("point_status") | is_due(as_of)
+
+
 def _preparation(tables: Snapshot, campaign: Campaign, as_of: datetime) -> dict:
     inputs = [part.folder for table in (*SHOP_TABLES, TRACKER, LEDGER) for part in tables.parts(table)]
-    return {"campaign": repr(campaign), "as_of": as_of.isoformat(), "inputs": inputs}
+    return {"campaign": repr(campaign), "as_of": as_of.isoformat(), "folders": inputs}
 
 
 def _is_prepared(tables: Snapshot, campaign: Campaign, as_of: datetime) -> bool:

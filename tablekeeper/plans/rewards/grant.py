@@ -19,7 +19,7 @@ from tablekeeper.operators.mutations import (
     update_by_key,
     upsert,
 )
-from tablekeeper.operators.ranking import assign_ids, first_per_key, last_per_key, with_row_ids
+from tablekeeper.operators.ranking import Numbered, assign_ids, first_per_key, last_per_key, with_row_ids
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
     CREATING_USER,
@@ -47,7 +47,7 @@ def awards_to_grant(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -
     return absent_rows(first, ledger.filter(campaign.is_pending_award()), ["customer_number"])
 
 
-def _highest_number(tables: Snapshot) -> int:
+def highest_number(tables: Snapshot) -> int:
     """The highest transaction number ever given out, including those of archived rows; 0 if there is none."""
     stored = (tables.read(table) for table in (LEDGER, LEDGER_HISTORY) if tables.has(table))
     numbers = union_all(*(rows.select("transaction_number") for rows in stored))
@@ -56,9 +56,13 @@ def _highest_number(tables: Snapshot) -> int:
 
 def plan_grants(tracker: DataFrame, tables: Snapshot, campaign: Campaign, as_of: datetime) -> DataFrame:
     """The rows to add to the stored ledger, numbered on from its highest, each with the ``row_id`` of its award."""
-    highest = _highest_number(tables)
     awards = awards_to_grant(tracker, tables.read(LEDGER), campaign)
-    awards = assign_ids(awards, ["customer_number"], "transaction_number", start=highest + 1).rows
+    return ledger_entries(awards, highest_number(tables), campaign, as_of).rows
+
+
+def ledger_entries(awards: DataFrame, highest: int, campaign: Campaign, as_of: datetime) -> Numbered:
+    """A pending ledger row for each of the :func:`awards_to_grant`, numbered on from ``highest``."""
+    numbered = assign_ids(awards, ["customer_number"], "transaction_number", start=highest + 1)
     constants = {
         "account_id": campaign.account_id,
         "init_points": campaign.points,
@@ -73,7 +77,7 @@ def plan_grants(tracker: DataFrame, tables: Snapshot, campaign: Campaign, as_of:
         "company_code": campaign.company_code,
         "memo": LEDGER_MEMO_GRANTED,
     }
-    entries = awards.withColumns(
+    entries = numbered.rows.withColumns(
         {
             **{name: F.lit(value) for name, value in constants.items()},
             "so_date": moment(as_of),
@@ -85,7 +89,7 @@ def plan_grants(tracker: DataFrame, tables: Snapshot, campaign: Campaign, as_of:
             **edited_by(EDITING_USER, as_of),
         }
     )
-    return conform(entries, schema_of(LEDGER).add("row_id", "long"))
+    return Numbered(conform(entries, schema_of(LEDGER).add("row_id", "long")), numbered.count)
 
 
 def add_pending(profiles: DataFrame, amounts: DataFrame, campaign: Campaign, as_of: datetime) -> DataFrame:
@@ -122,6 +126,7 @@ def apply_grants(books: Books, grants: DataFrame, campaign: Campaign, as_of: dat
     """
     return Books(
         _mark_pending(books.tracker, grants, campaign.in_country()).withColumnRenamed("updated", "changed"),
+        books.resting,
         append_rows(books.ledger, grants.drop("row_id")),
         add_pending(books.profiles, granted_points(grants), campaign, as_of),
     )
@@ -131,7 +136,7 @@ def run_grant(store: TableStore, campaign: Campaign, as_of: datetime) -> tuple[D
     """Grant what is owed and publish the three tables. Returns the new ledger rows and the books afterwards."""
     with store.change("rewards grant") as change:
         change.check(*BOOK_TABLES)
-        books = Books.open(change)
+        books = Books.open(change, F.isnull("point_status"))
         grants = plan_grants(books.tracker, change, campaign, as_of)
         change.append(LEDGER, grants.drop("row_id"))
         books = apply_grants(books, grants, campaign, as_of)

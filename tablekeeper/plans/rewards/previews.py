@@ -1,4 +1,7 @@
-"""The intermediate results of a daily run, to see why an award was or was not made. Nothing here is published."""
+"""What each phase of the rewards job finds in the stored tables, to see why an award was or was not made.
+
+Nothing here is published, so no preview sees what an earlier phase of the same run would write.
+"""
 
 from __future__ import annotations
 
@@ -12,7 +15,7 @@ from tablekeeper.operators.mutations import absent_rows, append_rows
 from tablekeeper.plans import RUN_TIME
 from tablekeeper.plans.rewards import campaign as terms
 from tablekeeper.plans.rewards import eligibility, grant, qualify, settle
-from tablekeeper.plans.rewards.campaign import LEDGER, PENDING, TRACKER, Books, Campaign, Shop
+from tablekeeper.plans.rewards.campaign import LEDGER, PENDING, TRACKER, Campaign, Shop
 from tablekeeper.plans.rewards.queries import TERMS
 from tablekeeper.sources.schemas import columns_of
 from tablekeeper.sources.tables import open_tables, read_table, read_tables
@@ -95,14 +98,17 @@ def pending_awards_by_wait(spark: SparkSession, folder: str, as_of: datetime = R
 
 
 def awards_due(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:
-    """The tracker rows that this run settles."""
-    return settle.due_awards(read_table(spark, folder, TRACKER), as_of)
+    """The stored tracker rows that are due today, which are those that a settlement by itself works on.
+
+    A daily run may settle more, since an old award that it grants can be due at once.
+    """
+    return read_table(spark, folder, TRACKER).filter(settle.is_due(as_of))
 
 
 def eligibility_of_due(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """For each customer with an award due, which of the two conditions for activation they meet."""
+    """For each customer with a stored award due, which of the two conditions for activation they meet."""
     due = awards_due(spark, folder, as_of).groupBy("customer_number").agg(F.count("*").alias("due_awards"))
     return eligibility.with_eligibility(due, *read_tables(spark, folder, "memberships", "invoices"), campaign, as_of)
 
@@ -117,16 +123,11 @@ def latest_bonuses(spark: SparkSession, folder: str, campaign: Campaign = TERMS)
     return eligibility.latest_awards(read_table(spark, folder, LEDGER), campaign)
 
 
-def _trial_settlement(spark: SparkSession, folder: str, campaign: Campaign, as_of: datetime) -> settle.Settlement:
-    tables = open_tables(spark, folder)
-    return settle.settle(Books.open(tables), *tables.read_all("memberships", "invoices"), campaign, as_of)
-
-
 def settlement_outcomes(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """How many of the due awards would end in each of the eight possible ways."""
-    turns = _trial_settlement(spark, folder, campaign, as_of).turns
+    """How many of the stored due awards would end in each of the eight possible ways."""
+    turns = settle.settle_stored(open_tables(spark, folder), campaign, as_of).turns
     return turns.groupBy("eligible", "ledger_updated", "profile_updated", "point_status", "message").agg(
         F.count("*").alias("awards")
     )
@@ -135,5 +136,6 @@ def settlement_outcomes(
 def tracker_after_settlement(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
-    """The whole tracker, in all its columns, once the due awards have their verdict, memo and stamp."""
-    return _trial_settlement(spark, folder, campaign, as_of).books.tracker.selectExpr(*columns_of(TRACKER))
+    """The whole tracker, in all its columns, once the stored due awards have their verdict, memo and stamp."""
+    books = settle.settle_stored(open_tables(spark, folder), campaign, as_of).books
+    return books.whole_tracker().selectExpr(*columns_of(TRACKER))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,13 @@ from tablekeeper.plans.rewards.campaign import (
     Shop,
 )
 from tablekeeper.plans.rewards.daily import prepare_day, run_daily
+from tablekeeper.plans.rewards.days import run_days
 from tablekeeper.plans.rewards.eligibility import eligibility_report
 from tablekeeper.plans.rewards.grant import PROFILE_KEY, run_grant, run_grant_repair
 from tablekeeper.plans.rewards.qualify import AWARD_COLUMNS, qualify_once_per_merchant, run_qualify
 from tablekeeper.plans.rewards.replay import run_replay
 from tablekeeper.plans.rewards.settle import run_settlement
-from tablekeeper.plans.rewards.uplift import spend_uplift
+from tablekeeper.plans.rewards.uplift import PILOT_TABLES, pilot_uplift, spend_uplift
 from tablekeeper.plans.rewards.validation import run_validation
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.tables import read_table, read_tables
@@ -46,6 +47,13 @@ def rewards_daily_run(
     return store.read(TRACKER).drop("entered_date", "enrolled_date", "so_number")
 
 
+def rewards_multi_day_run(
+    spark: SparkSession, folder: str, first: date = RUN_TIME.date(), last: date = RUN_TIME.date() + timedelta(6)
+) -> DataFrame:
+    """What a week of daily runs does for each customer, and who is granted again after an activation."""
+    return run_days(TableStore.scratch(spark, folder), TERMS, first, last, RUN_TIME.time())
+
+
 def rewards_run_resume(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
@@ -101,7 +109,7 @@ def rewards_grant_tracker(
 ) -> DataFrame:
     """The tracker after granting, with the rows that changed marked."""
     _, books = run_grant(TableStore.scratch(spark, folder), campaign, as_of)
-    return books.tracker.select(
+    return books.whole_tracker().fillna(False, "changed").select(
         *("customer_number", "merchant_id", "qualify_invoice_number", "country_code"),
         *("point_status", "active_date", "point_trans_no", "memo", "changed"),
     )
@@ -215,6 +223,11 @@ def campaign_spend_uplift(
     return spend_uplift(Shop.read(spark, folder), read_table(spark, folder, TRACKER), campaign, as_of.date())
 
 
+def pilot_spend_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """The extra spend that the bonus caused in each campaign of its earlier trial."""
+    return pilot_uplift(*read_tables(spark, folder, *PILOT_TABLES))
+
+
 def award_abuse_ranking(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """All awards in the order in which to review them for fraud."""
     return abuse_ranking(Shop.read(spark, folder), read_table(spark, folder, TRACKER), campaign)

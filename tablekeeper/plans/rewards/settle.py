@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import nulls_last, or_zero, positive_part, sort_key
 from tablekeeper.functions.dates import at_time
 from tablekeeper.functions.text import append_memo, compose_message
+from tablekeeper.operators.joins import broadcast_if_few
 from tablekeeper.operators.mutations import append_rows, edited_by, update_by_key
 from tablekeeper.operators.running import running, sum_before
 from tablekeeper.operators.skew import Skew, measure_skew, salted_join
@@ -23,16 +24,21 @@ from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, FAILED, LEDG
 from tablekeeper.plans.rewards.eligibility import active_balances, with_eligibility, with_eligibility_when_due
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import columns_of
-from tablekeeper.sources.store import Change, TableStore
+from tablekeeper.sources.store import Change, Snapshot, TableStore
 
 Scope = Literal["due", "activate", "revoke", "overdue"]
 _TURN_ORDER = ["active_date", "rank", "row_id"]
+_TURN_BYTES = 200
 
 
 class Settlement(NamedTuple):
-    """A row of ``turns`` per settled award, and the ``books`` afterwards. Profiles count their hits in ``applied``."""
+    """A row of ``turns`` per settled award, of ``due`` awards at most, and the ``books`` afterwards.
+
+    Profiles count their hits in ``applied``.
+    """
 
     turns: DataFrame
+    due: int
     books: Books
 
     def write(self, change: Change, grants: DataFrame | None = None) -> None:
@@ -43,16 +49,17 @@ class Settlement(NamedTuple):
         self.books.write_tracker_and_profiles(change)
         missed = self.turns.filter(~(F.col("ledger_updated") & F.col("profile_updated")))
         change.append("settlement_misses", missed.drop("row_id", "revoked_before"))
-        hits = self.turns.filter("ledger_updated").selectExpr("point_trans_no AS transaction_number")
+        turns = broadcast_if_few(self.turns, self.due, _TURN_BYTES)
+        hits = turns.filter("ledger_updated").selectExpr("point_trans_no AS transaction_number")
         affected = change.excerpt(LEDGER, hits.distinct())
         entries = affected.rows if grants is None else append_rows(affected.rows, grants)
-        change.replace_excerpt(affected, _next_ledger(entries, self.turns).selectExpr(*entries.columns))
+        change.replace_excerpt(affected, _next_ledger(entries, turns).selectExpr(*entries.columns))
 
 
-def due_awards(tracker: DataFrame, as_of: datetime, overdue: bool = False) -> DataFrame:
-    """The pending awards that fall due on the day of ``as_of``, or those whose day has passed."""
+def is_due(as_of: datetime, overdue: bool = False) -> Column:
+    """Whether a tracker row is pending and falls due on the day of ``as_of``, or did on an earlier one."""
     day = F.col("active_date")
-    return tracker.filter((F.col("point_status") == PENDING) & (day < as_of.date() if overdue else day == as_of.date()))
+    return (F.col("point_status") == PENDING) & (day < as_of.date() if overdue else day == as_of.date())
 
 
 def settle(
@@ -62,8 +69,17 @@ def settle(
 
     ``scope`` is all that is due today, only its activations or revocations, or the awards left overdue by
     missed runs. These are judged at the run's time of day on their own due date.
+
+    The large tables are first cut down to the customers with an award due, so only their rows are shuffled.
+    ``books.tracker`` is read several times and should be materialized.
     """
-    due = materialize(due_awards(books.tracker, as_of, overdue=scope == "overdue"))
+    due = books.tracker.filter(is_due(as_of, overdue=scope == "overdue"))
+    count = due.count()
+    customers = broadcast_if_few(due.select("customer_number").distinct(), count)
+    memberships, invoices, ledger, profiles = (
+        table.join(customers, "customer_number", "left_semi")
+        for table in (memberships, invoices, books.ledger, books.profiles)
+    )
     days = due.select("customer_number", "active_date").distinct()
     if scope == "overdue":
         days = with_eligibility_when_due(days, memberships, invoices, campaign, as_of.time())
@@ -72,38 +88,45 @@ def settle(
     if scope in ("activate", "revoke"):
         days = days.filter(F.col("eligible") == (scope == "activate"))
 
-    skew = measure_skew(due, "customer_number")
-    turns = _with_stored_state(due, days, books, campaign, as_of.time(), skew)
+    skew = measure_skew(due, "customer_number", count)
+    turns = _with_stored_state(due, days, ledger, profiles, campaign, as_of.time(), skew)
     for step in (_try_ledger, _try_profile):
         turns = step(materialize(turns) if skew else turns, campaign, skew)
     turns = materialize(_with_verdict(turns))
-    next_books = Books(
-        _next_tracker(books.tracker, turns, campaign),
-        _next_ledger(books.ledger, turns),
-        _next_profiles(books.profiles, turns, campaign),
+    verdicts = broadcast_if_few(turns, count, _TURN_BYTES)
+    next_books = books._replace(
+        tracker=_next_tracker(books.tracker, verdicts, campaign),
+        ledger=_next_ledger(books.ledger, verdicts),
+        profiles=_next_profiles(books.profiles, verdicts, campaign),
     )
-    return Settlement(turns, next_books)
+    return Settlement(turns, count, next_books)
+
+
+def settle_stored(tables: Snapshot, campaign: Campaign, as_of: datetime, scope: Scope = "due") -> Settlement:
+    """Like :func:`settle`, for the awards as they are stored. Nothing is published."""
+    books = Books.open(tables, is_due(as_of, overdue=scope == "overdue"))
+    return settle(books, *tables.read_all("memberships", "invoices"), campaign, as_of, scope)
 
 
 def run_settlement(store: TableStore, campaign: Campaign, as_of: datetime, scope: Scope = "due") -> Settlement:
     """Settle and publish the three tables together."""
     with store.change("rewards settlement") as change:
         change.check(*BOOK_TABLES, "memberships", "invoices")
-        settlement = settle(Books.open(change), *change.read_all("memberships", "invoices"), campaign, as_of, scope)
+        settlement = settle_stored(change, campaign, as_of, scope)
         settlement.write(change)
     return settlement
 
 
 def _with_stored_state(
-    due: DataFrame, days: DataFrame, books: Books, campaign: Campaign, clock: time, skew: Skew
+    due: DataFrame, days: DataFrame, ledger: DataFrame, profiles: DataFrame, campaign: Campaign, clock: time, skew: Skew
 ) -> DataFrame:
     """Each due award beside its ledger row and its customer's profile and balance, as they are before settling."""
-    profiles = books.profiles.filter(campaign.in_country()).selectExpr(
+    profiles = profiles.filter(campaign.in_country()).selectExpr(
         "customer_number", "pending_points AS stored_pending", "active_points AS stored_active"
     )
-    balances = active_balances(books.ledger, campaign)
+    balances = active_balances(ledger, campaign)
     accounts = days.join(profiles, "customer_number", "left").join(balances, "customer_number", "left")
-    entries = books.ledger.filter(campaign.in_country()).select(
+    entries = ledger.filter(campaign.in_country()).select(
         "customer_number",
         F.col("transaction_number").alias("point_trans_no"),
         "status",

@@ -1,9 +1,8 @@
 """Estimating the extra spend that the bonus caused.
 
-Awarded merchants were picked for a large purchase, and spending falls back after one whether or not it is
-rewarded. They are therefore compared only with untracked merchants that made a large purchase in the same
-week and resemble them in earlier spend, size, account age and membership. This is coarsened exact matching
-(Iacus, King and Porro, 2012) with a difference in differences. It needs group totals only, never pairs.
+Awarded merchants were not picked by chance, so each is compared only with merchants that stood at a like point in the
+same week and resemble it in earlier spend and account age. This is coarsened exact matching (Iacus, King and Porro,
+2012), with a regression on earlier spend for what differences remain. It needs group totals only, never pairs.
 """
 
 from __future__ import annotations
@@ -15,74 +14,57 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero, positive_part
 from tablekeeper.functions.dates import day_of, days_between, month_of
+from tablekeeper.functions.text import folded
 from tablekeeper.operators.joins import flag_matches
-from tablekeeper.operators.ranking import first_per_key
+from tablekeeper.operators.skew import salted_join
 from tablekeeper.plans.members.validity import active_memberships
+from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.plans.merchants.spend import daily_spend
 from tablekeeper.plans.rewards.campaign import Campaign, Shop, is_live_award
+from tablekeeper.session import materialize
+
+PILOT_TABLES = ("pilot_merchants", "pilot_contacts", "pilot_awards", "pilot_invoices")
+PILOT_END = date(2020, 8, 31)
+_LEAST_DAYS_FOLLOWED = 7
+_LEAST_EFFECTIVE_CONTROLS = 30
 
 
 def spend_uplift(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date, days: int = 28) -> DataFrame:
     """The spend that the bonus added in the ``days`` after it was earned, per month and (null month) overall.
 
-    ``uplift_per_merchant`` is the mean over the awarded merchants that have a match, and ``standard_error``
-    tells whether it differs from nothing. Awards too recent to have been followed for ``days`` are left out.
+    Spending falls back after a large purchase whether or not it is rewarded. So the controls are untracked merchants on
+    their first day of a week with such a purchase, matched also in size and membership. See :func:`_estimate`.
     """
-    strata = _strata(_observations(shop, tracker, campaign, today, days))
-    matched = F.when(F.col("controls") > 0, F.col("awarded")).otherwise(0)
-
-    def matched_mean(value: str) -> Column:
-        return F.try_divide(F.sum(matched * F.col(value)), F.sum(matched))
-
-    def pooled_variance(side: str, size: str) -> Column:
-        freedom = F.when(matched > 0, F.col(size) - 1)
-        return F.try_divide(F.sum(freedom * F.col(f"{side}_variance")), F.sum(freedom))
-
-    control_weight = F.sum(F.try_divide(matched * matched, F.col("controls")))
-    variance = (
-        F.sum(matched) * pooled_variance("awarded", "awarded") + control_weight * pooled_variance("control", "controls")
-    )
-    uplift = matched_mean("awarded_change") - matched_mean("control_change")
-    amounts = {
-        "awarded_change": matched_mean("awarded_change"),
-        "control_change": matched_mean("control_change"),
-        "uplift_per_merchant": uplift,
-        "standard_error": F.try_divide(F.sqrt(variance), F.sum(matched)),
-        "total_uplift": uplift * F.sum(matched),
-    }
-    return strata.rollup("award_month").agg(
-        F.sum("awarded").alias("awarded_merchants"),
-        F.sum(matched).alias("matched_merchants"),
-        F.sum("controls").alias("control_merchants"),
-        *(F.round(amount, 2).alias(name) for name, amount in amounts.items()),
+    spend = materialize(daily_spend(shop.contacts, shop.invoices).select("merchant_id", "invoice_day", "spend"))
+    awards = tracker.filter(is_live_award()).dropna(subset="merchant_id").groupBy("merchant_id")
+    awards = awards.agg(F.min(day_of("invoice_date")).alias("invoice_day")).withColumn("awarded", F.lit(True))
+    controls = (
+        spend.filter(F.col("spend") > campaign.threshold)
+        .join(tracker.select("merchant_id").distinct(), "merchant_id", "left_anti")
+        .groupBy("merchant_id", F.trunc("invoice_day", "week"))
+        .agg(F.min("invoice_day").alias("invoice_day"))
+        .selectExpr("merchant_id", "invoice_day", "false AS awarded")
     )
+    is_member = (day_of("enrolled") <= F.col("invoice_day")).eqNullSafe(True)
+    events = awards.unionByName(controls).join(_traits(shop, campaign), "merchant_id", "left")
+    kind = F.struct(_band(F.col("contacts") - 1, 3.0), is_member)
+    events = events.withColumns({"segment": month_of("invoice_day"), "kind": kind})
+    return _estimate(_observations(events, spend, today, days)).withColumnRenamed("segment", "award_month")
 
 
-def _observations(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date, days: int) -> DataFrame:
-    """The days to compare, each with the ``change`` from the merchant's spend before it to its spend after it.
+def pilot_uplift(
+    merchants: DataFrame, contacts: DataFrame, awards: DataFrame, invoices: DataFrame, days: int = 30
+) -> DataFrame:
+    """The spend that the bonus added in the ``days`` after enrolment, per campaign of the trial and (null) overall.
 
-    For an awarded merchant it is the day of the qualifying purchase. A control gives its first large day of each
-    week, a choice that does not look at what it spends later.
+    There the bonus came on enrolling, and only to some, so the others are the controls. See :func:`_estimate`.
     """
-    earned_on = F.min(F.when(is_live_award(), day_of("invoice_date")))
-    tracked = tracker.groupBy("merchant_id").agg(earned_on.alias("invoice_day"))
-    award_days = tracked.dropna().withColumn("awarded", F.lit(True))
-    spend_days = daily_spend(shop.contacts, shop.invoices).selectExpr(
-        "merchant_id", "invoice_day", "spend", "false AS awarded"
+    spend = materialize(daily_spend(Contacts(contacts), invoices).select("merchant_id", "invoice_day", "spend"))
+    events = flag_matches(merchants, awards.filter(is_live_award()), "merchant_id", "awarded").withColumns(
+        {"invoice_day": day_of("enrolled_date"), "opened": F.col("entered_date"), "segment": folded("campaign")}
     )
-
-    calendar = Window.partitionBy("merchant_id").orderBy(F.unix_date("invoice_day"))
-    before, after = (or_zero(F.sum("spend").over(calendar.rangeBetween(*span))) for span in ((-days, -1), (1, days)))
-    followed = (
-        spend_days.unionByName(award_days, allowMissingColumns=True)
-        .withColumns({"before": before, "change": after - before})
-        .filter(F.col("invoice_day") < today - timedelta(days))
-    )
-    is_control = ~F.col("tracked") & (F.col("spend") > campaign.threshold)
-    candidates = flag_matches(followed, tracked, "merchant_id", "tracked").filter(F.col("awarded") | is_control)
-    weeks = candidates.withColumn("week", F.trunc("invoice_day", "week"))
-    chosen = first_per_key(weeks, ["merchant_id", "week"], ["invoice_day"])
-    return chosen.join(_traits(shop, campaign), "merchant_id", "left")
+    observations = _observations(events.withColumn("kind", F.lit(0)), spend, PILOT_END + timedelta(1), days)
+    return _estimate(observations).withColumnRenamed("segment", "campaign")
 
 
 def _traits(shop: Shop, campaign: Campaign) -> DataFrame:
@@ -102,30 +84,103 @@ def _traits(shop: Shop, campaign: Campaign) -> DataFrame:
     )
 
 
-def _strata(observations: DataFrame) -> DataFrame:
-    """Size, mean change and its variance on both sides of each group of like merchants that holds an award."""
+def _band(value: Column, base: float) -> Column:
+    return F.floor(F.log(base, positive_part(value) + 1))
+
+
+def _observations(events: DataFrame, spend: DataFrame, today: date, days: int) -> DataFrame:
+    """Each event's ``stratum`` of like events, and the merchant's spend ``before`` and ``after`` its day.
+
+    Spend is taken per observed day and scaled to ``days``. Days before the account or the data began are not observed,
+    and neither are those from ``today`` on. ``after`` is null if they leave too few.
+    """
+    day, (data_begins,) = F.col("invoice_day"), spend.agg(F.min("invoice_day")).first()
+    calendar = Window.partitionBy("merchant_id").orderBy(F.unix_date(day))
+    # An earlier purchase proves an account older than its stored date says.
+    opened = F.when(F.isnotnull("opened"), F.least(day_of("opened"), F.min(day).over(calendar)))
+    history = F.datediff(day, F.greatest(opened, F.lit(data_begins).cast("date")))
+    days_before = F.least(positive_part(history), F.lit(days))
+    days_after = F.least(positive_part(F.datediff(F.lit(today), day) - 1), F.lit(days))
+    before, after = (or_zero(F.sum("spend").over(calendar.rangeBetween(*span))) for span in ((-days, -1), (1, days)))
+    rates = {
+        "before": F.try_divide(before.cast("double") * days, days_before),
+        "after": F.when(days_after >= min(_LEAST_DAYS_FOLLOWED, days), after.cast("double") * days / days_after),
+    }
+    likeness = F.struct(
+        "segment",
+        "kind",
+        F.trunc(day, "week"),
+        F.when(days_before > 0, _band(F.col("before") / 100, 3.0)),
+        _band(days_before, 7.0),
+        _band(days_between("opened", day) / 30, 3.0),
+    )
+    timeline = events.unionByName(spend.filter(day < today), allowMissingColumns=True)
+    observed = timeline.withColumns(rates).dropna(subset="awarded").withColumn("stratum", F.to_json(likeness))
+    observed = observed.select("merchant_id", "awarded", "segment", "stratum", *rates, F.isnotnull(day).alias("dated"))
+    return materialize(observed.fillna(0, "before"))
 
-    def band(value: Column, base: float) -> Column:
-        return F.floor(F.log(base, positive_part(value) + 1))
 
-    def side(name: str, size: str, included: Column) -> list[Column]:
-        change = F.when(included, F.col("change"))
-        return [
-            F.count(change).alias(size),
-            F.avg(change).cast("double").alias(f"{name}_change"),
-            F.var_samp(change).alias(f"{name}_variance"),
-        ]
+def _estimate(observations: DataFrame) -> DataFrame:
+    """One row per ``segment`` with an award, and one for all.
 
-    groups = observations.groupBy(
-        month_of("invoice_day").alias("award_month"),
-        "week",
-        band(F.col("before") / 100, 3.0),
-        band(F.col("contacts") - 1, 3.0),
-        band(days_between("opened", "invoice_day") / 30, 6.0),
-        (day_of("enrolled") <= F.col("invoice_day")).eqNullSafe(True),
+    Every one of the ``awarded_merchants`` is counted as undated, too recent, unmatched (its stratum has fewer than two
+    controls) or matched. ``uplift_per_merchant`` is the mean over the matched. ``awarded_before`` and
+    ``control_before`` show how well the sides are balanced. A control may serve in several weeks, so ``standard_error``
+    is clustered by merchant. ``caution`` says why the estimate should not be relied on, and is otherwise null.
+    """
+    sides = observations.dropna(subset="after").groupBy("stratum", "awarded")
+    sides = sides.agg(
+        F.count("*").alias("size"),
+        F.avg("before").alias("usual_before"),
+        F.avg("after").alias("usual_after"),
+        F.regr_sxy("after", "before").alias("covariation"),
+        F.regr_sxx("after", "before").alias("variation"),
     )
-    awarded = F.col("awarded")
-    return (
-        groups.agg(*side("awarded", "awarded", awarded), *side("control", "controls", ~awarded))
-        .filter("awarded > 0")
+    sides = materialize(sides)
+    (slope,) = sides.selectExpr("coalesce(try_divide(sum(covariation), sum(variation)), 0)").first()
+    strata = sides.filter("NOT awarded AND size > 1").select("stratum", "size", "usual_before", "usual_after")
+    strata = strata.join(sides.filter("awarded").selectExpr("stratum", "size AS awards"), "stratum")
+
+    awarded, matched = F.col("awarded"), F.expr("after IS NOT NULL AND size IS NOT NULL")
+    fate = F.when(matched, "matched").when(F.isnotnull("after"), "unmatched").when(F.col("dated"), "too_recent")
+    weight = F.when(matched, F.when(awarded, 1.0).otherwise(F.col("awards") / F.col("size")))
+    excess = F.col("after") - F.col("usual_after") - slope * (F.col("before") - F.col("usual_before"))
+    # A control is part of the mean that it is measured against, which makes it seem closer than it is.
+    excess = F.when(awarded, excess).otherwise(excess * F.expr("sqrt(size / (size - 1))"))
+    merchants = (
+        salted_join(observations, strata, "stratum", "left")
+        .filter(awarded | matched)
+        .withColumn("segment", F.explode(F.array_distinct(F.array("segment", F.lit(None)))))
+        .groupBy("segment", "merchant_id", "awarded", fate.otherwise("undated").alias("fate"))
+        .agg(
+            F.sum(weight).alias("weight"),
+            F.sum(weight * excess).alias("excess"),
+            *(F.sum(weight * F.col(period)).alias(period) for period in ("before", "after")),
+        )
+    )
+
+    def total(side: Column, value: str) -> Column:
+        return F.sum(F.when(side, F.expr(value)))
+
+    fates = ("undated", "too_recent", "unmatched", "matched")
+    counts = {f"{name}_merchants": F.count_if(awarded & (F.col("fate") == name)) for name in fates}
+    used = counts["matched_merchants"]
+    variance = used * F.var_samp(F.when(awarded, F.col("excess"))) + total(~awarded, "excess * excess")
+    means = {
+        f"{name}_{period}": total(side, period)
+        for period in ("before", "after")
+        for name, side in (("awarded", awarded), ("control", ~awarded))
+    }
+    means |= {"uplift_per_merchant": total(awarded, "excess"), "standard_error": F.sqrt(variance)}
+    effective_controls = F.try_divide(used * used, total(~awarded, "weight * weight"))
+    caution = F.when(2 * used < F.count_if(awarded), "most awarded merchants are left out").when(
+        effective_controls < _LEAST_EFFECTIVE_CONTROLS, "the comparison rests on very few merchants"
+    )
+    return merchants.groupBy("segment").agg(
+        F.count_if(awarded).alias("awarded_merchants"),
+        *(count.alias(name) for name, count in counts.items()),
+        F.count_if(~awarded).alias("control_merchants"),
+        *(F.round(F.try_divide(value, used), 2).alias(name) for name, value in means.items()),
+        F.round(total(awarded, "excess"), 2).alias("total_uplift"),
+        caution.alias("caution"),
     )

@@ -36,7 +36,10 @@ SCHEMAS = {
     "retired_codes": "promotion_code string",
     "mail": "id bigint, data_variables string, delivery_time timestamp_ntz",
     "workbooks": "path string, modified_at timestamp_ntz, content binary",
+    "pilot_merchants": "merchant_id bigint, campaign string, entered_date timestamp_ntz, enrolled_date timestamp_ntz",
+    "pilot_awards": "customer_number bigint, merchant_id bigint, point_status string, in_date timestamp_ntz",
 }
+SCHEMAS |= {"pilot_contacts": SCHEMAS["contacts"], "pilot_invoices": SCHEMAS["invoices"]}
 
 
 def schema_of(table: str) -> StructType:

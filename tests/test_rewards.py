@@ -3,16 +3,18 @@
 import json
 from collections import Counter, defaultdict
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from tablekeeper.plans.points.upkeep import run_ledger_archive
-from tablekeeper.plans.rewards import daily
+from tablekeeper.plans.rewards import daily, previews
 from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILES, TRACKER, Campaign, Shop
+from tablekeeper.plans.rewards.days import run_days
 from tablekeeper.plans.rewards.grant import run_grant, run_grant_repair
 from tablekeeper.plans.rewards.qualify import qualify, qualify_once_per_merchant
+from tablekeeper.plans.rewards.settle import run_settlement
 from tablekeeper.plans.rewards.validation import QUARANTINE, run_validation
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.tables import read_table
@@ -162,3 +164,47 @@ def test_validation_quarantines_a_row_under_each_rule_that_it_fails(store_of):
     rows = store.read(QUARANTINE).collect()
     assert {row.rule: row.failed_rows for row in rows} == {"unknown_customer": 2, "repeated_row": 1, "no_merchant": 2}
     assert all(json.loads(row.record) == {"customer_number": 2, "merchant_id": None} for row in rows)
+
+
+def awarded(customer, **columns):
+    return {"customer_number": customer, "country_code": "USB", **columns}
+
+
+def test_a_spare_row_is_granted_again_on_the_day_after_an_activation(store_of):
+    cases, month_ago, days = Cases(), NOW - timedelta(30), [TODAY + timedelta(passed) for passed in range(3)]
+    cases.member(10).buys(10, 1).member(20).buys(20, 600)
+    cases.rows[TRACKER] += [awarded(10, qualify_invoice_number=number, invoice_date=month_ago) for number in (7, 8, 9)]
+    cases.rows[TRACKER].append(awarded(30, point_status="P", active_date=days[1]))
+    store = store_of(**cases.rows)
+    assert_same_rows(
+        run_days(store, TERMS, days[0], days[2], NOW.time()),
+        [
+            (days[0], 10, 0, True, 7, TODAY, False, 0, 1, 0, 2, 0, 2500),
+            (days[0], 20, 1, True, 1, DUE.date(), False, 0, 0, 0, 0, 2500, None),
+            (days[1], 10, 0, True, 8, TODAY, True, 0, 0, 0, 1, 2500, 2500),
+            (days[1], 30, 0, False, None, None, False, 1, 0, 0, 0, None, None),
+        ],
+    )
+    assert run_days(store, TERMS, days[0], days[2], NOW.time()).isEmpty()
+
+
+def test_settlement_shuffles_nothing_of_customers_without_an_award_due(spark, store_of, as_if_large):
+    def shuffled_rows(customers):
+        cases, context = Cases(), spark.sparkContext
+        for customer in range(customers):
+            cases.member(customer).buys(customer, 1)
+            due = TODAY if customer < 3 else DUE.date()
+            cases.rows[TRACKER].append(awarded(customer, point_status="P", active_date=due, point_trans_no=customer))
+            cases.rows[LEDGER].append(awarded(customer, transaction_number=customer, status="P", left_points=5))
+            cases.rows[PROFILES].append(awarded(customer, pending_points=2500))
+        store = store_of(**cases.rows)
+        context.setLocalProperty("spark.jobGroup.id", store.root)
+        turns = run_settlement(store, TERMS, NOW).turns
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert turns.count() == previews.awards_due(spark, store.source).count() == 3
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs, finished = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {stage for job in jobs.getJobIdsForGroup(store.root) for stage in jobs.getJobInfo(job).stageIds}
+        return sum(finished.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    assert shuffled_rows(2000) == shuffled_rows(3) > 0
