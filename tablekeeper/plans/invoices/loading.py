@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import day_of
-from tablekeeper.operators.joins import null_safe_join
+from tablekeeper.operators.joins import broadcast_if_few, null_safe_join
 from tablekeeper.operators.mutations import first_reason, split_rejects
 from tablekeeper.session import materialize
 from tablekeeper.sources.extracts import UNPARSED, read_extracts
@@ -19,15 +19,16 @@ LOADED, QUARANTINE = "invoices_by_day", "invoice_quarantine"
 def unseen_invoices(arrived: DataFrame, tables: Snapshot, table: str) -> DataFrame:
     """The invoices among ``arrived`` that ``table`` does not hold yet, with their ``invoice_day``.
 
-    A repeat is an exact copy, so only the stored days and numbers that the arrivals span are searched.
+    A repeat is an exact copy, so only the days of the arrivals are searched, and only the repeats are shuffled.
     """
     arrived = arrived.withColumn("invoice_day", day_of("invoice_date"))
     if not tables.has(table):
         return arrived
     number, day = F.col("invoice_number"), F.col("invoice_day")
-    lowest, highest, first, last = arrived.agg(F.min(number), F.max(number), F.min(day), F.max(day)).first()
-    stored = tables.read(table).filter((day.between(first, last) | F.isnull(day)) & number.between(lowest, highest))
-    return arrived.join(stored, "invoice_number", "left_anti")
+    lowest, highest, days, count = arrived.agg(F.min(number), F.max(number), F.collect_set(day), F.count("*")).first()
+    stored = tables.read(table).filter((day.isin(days) | F.isnull(day)) & number.between(lowest, highest))
+    repeats = stored.join(broadcast_if_few(arrived.select(number), count), "invoice_number", "left_semi")
+    return arrived.join(repeats, "invoice_number", "left_anti")
 
 
 def append_invoices(change: Change, arrived: DataFrame) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tablekeeper.functions.text import cast_matching, strict_cast
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import broadcast_if_few, flag_matches
 from tablekeeper.operators.mutations import absent_rows, first_reason, split_rejects, update_by_key
 from tablekeeper.operators.ranking import last_per_key
 from tablekeeper.operators.skew import join_skew
@@ -88,15 +88,17 @@ def run_invoice_corrections(store: TableStore, workbooks: DataFrame | None = Non
     with store.change("uploaded invoice corrections") as change:
         change.check("invoices")
         invoices = change.read("invoices")
-        known = invoices.unionByName(change.read(DELETED_INVOICES)) if change.has(DELETED_INVOICES) else invoices
         instructions = materialize(correction_instructions(uploads(change, workbooks)))
+        numbers = broadcast_if_few(instructions.select("invoice_number").distinct(), instructions.count())
+        named = materialize(invoices.join(numbers, "invoice_number", "left_semi").distinct())
+        known = named.unionByName(change.read(DELETED_INVOICES)) if change.has(DELETED_INVOICES) else named
         _, rejected = split_rejects(_reject_unknown(instructions, known, "invoice_number", "unknown_invoice"))
         change.replace("invoice_correction_quarantine", quarantined(rejected))
 
         valid, _ = split_rejects(instructions.drop("cells"))
         latest = last_per_key(valid, ["invoice_number"], ["modified_at", "path", "row_index"])
         deletions = latest.filter(F.col("action") == "delete").select("invoice_number")
-        change.append(DELETED_INVOICES, invoices.distinct().join(deletions, "invoice_number", "left_semi"))
+        change.append(DELETED_INVOICES, named.join(deletions, "invoice_number", "left_semi"))
         merged = update_by_key(invoices.distinct(), latest, ["invoice_number"], {"invoice_amount": F.col("new_amount")})
         left = merged.filter(~F.col("action").eqNullSafe("delete"))
         written = store.stage(

@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,41 +17,45 @@ from pyspark.sql.types import StructType
 
 from tablekeeper.functions.columns import let
 from tablekeeper.functions.text import folded, trimmed
+from tablekeeper.operators.joins import union_all
 from tablekeeper.operators.skew import spread_small
-from tablekeeper.sources import xlsx
+from tablekeeper.session import materialize, shuffle_partitions
+from tablekeeper.sources import uploads, xlsx
 from tablekeeper.sources.files import qualified
+from tablekeeper.sources.schemas import SCHEMAS
 
-# Executors get the unpacking code with the task, so the package need not be installed on them.
+# Executors get this code with the task, so the package need not be installed on them.
+cloudpickle.register_pickle_by_value(uploads)
 cloudpickle.register_pickle_by_value(xlsx)
 
-FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[xX][lL][sS][xX]"}
-FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK_SCHEMA = """
     error string, sheet_count int, sheet_index int, sheet_name string, row_count bigint, header array<string>,
     block int, rows array<struct<row_index: bigint, cells: array<string>, kinds: array<string>>>"""
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files under a folder, in the shape of the ``workbooks`` table."""
-    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS).load(str(folder))
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    return as_workbooks(files, listed, folder)
-
-
-def as_workbooks(files: DataFrame, listed: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's binary file source as ``path`` (relative to ``folder``), ``modified_at`` and ``content``.
-
-    Spark gives no row for a file of zero bytes, which would then go unreported. Such files are added from
-    ``listed``, the ``uri`` of every file that Spark found.
-    """
-    path = F.regexp_replace(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
-    empty = listed.select(path.alias("path"), F.lit(b"").alias("content")).join(files, "path", "left_anti")
-    prefix = qualified(files.sparkSession, folder).rstrip("/") + "/"
-    return files.unionByName(empty, allowMissingColumns=True).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.convert_timezone(None, F.lit("UTC"), F.col("modificationTime").cast("timestamp_ntz")).alias("modified_at"),
-        "content",
-    )
+    """The ``.xlsx`` files under a folder, whatever their names or sizes, in the shape of the ``workbooks`` table."""
+    return open_workbooks(list_workbooks(spark, folder), folder)
+
+
+def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, relative to the folder, and ``modified_at`` of its ``.xlsx`` files. Tasks list it level by level."""
+    descend = partial(uploads.list_folders, root=qualified(spark, folder))
+    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(descend, uploads.ENTRY_COLUMNS)))
+        folders = levels[-1].filter("is_folder")
+        if not (count := folders.count()):
+            return union_all(*levels).filter("NOT is_folder AND path RLIKE '(?i)[.]xlsx$'").drop("is_folder")
+        folders = folders.repartition(min(count, shuffle_partitions(spark)), "path")
+
+
+def open_workbooks(listed: DataFrame, folder: str) -> DataFrame:
+    """Rows of :func:`list_workbooks` with the ``content`` of their files."""
+    spark = listed.sparkSession
+    tasks = max(min(listed.count(), shuffle_partitions(spark)), 1)
+    read = partial(uploads.add_content, root=qualified(spark, folder))
+    return listed.select("path", "modified_at").repartition(tasks, "path").mapInArrow(read, SCHEMAS["workbooks"])
 
 
 def sheet_blocks(workbooks: DataFrame, sheet: int | None = 0, with_rows: bool = True) -> DataFrame:

@@ -10,8 +10,9 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
+from itertools import batched
 from xml.etree.ElementTree import Element, fromstring, iterparse
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
 ROWS_PER_BLOCK = 1_000
 _ROWS_PER_BATCH = 20_000
 _MAX_COLUMNS = 16_384
+# The rows of a file with more cells than this are read a second time instead of being kept in memory.
+_KEPT_CELLS = 200_000
 
 # The built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -129,24 +132,34 @@ def _date_styles(styles: Element) -> Iterator[str]:
             yield str(index)
 
 
-def _blocks(content: bytes, sheet: int | None, with_rows: bool) -> Iterator[dict]:
+def _survey(content: bytes, sheet: int | None, with_rows: bool) -> list[tuple[dict, Iterable]]:
+    """Read the wanted sheets through, which finds any fault. Tell of each what its blocks carry, and its rows."""
     book = Workbook(content)
     if not book.sheets:
         raise ValueError("the workbook has no sheet")
+    sheets, cells = [], 0
     for index, (name, member) in enumerate(book.sheets):
         if sheet not in (None, index):
             continue
-        header, body, width = (), [], 0
+        header, body, count, width = (), [], 0, 0
         for row in book.rows(member):
             width = max(width, len(row[1]))
             if row[0] == 1:
                 header = row[1]
             elif with_rows:
-                body.append(row)
-        about = {"sheet_count": len(book.sheets), "sheet_index": index, "sheet_name": name, "row_count": len(body)}
+                count, cells = count + 1, cells + len(row[1])
+                if cells <= _KEPT_CELLS:
+                    body.append(row)
+        about = {"sheet_count": len(book.sheets), "sheet_index": index, "sheet_name": name, "row_count": count}
         about["header"] = [*header, *[None] * (width - len(header))]
-        for block, first in enumerate(range(0, len(body) or 1, ROWS_PER_BLOCK)):
-            yield {**about, "block": block, "rows": body[first : first + ROWS_PER_BLOCK]}
+        sheets.append((about, body if len(body) == count else (row for row in book.rows(member) if row[0] != 1)))
+    return sheets
+
+
+def _blocks(sheets: list[tuple[dict, Iterable]]) -> Iterator[dict]:
+    for about, rows in sheets:
+        for block, own in enumerate(batched(rows, ROWS_PER_BLOCK) if about["row_count"] else [()]):
+            yield {**about, "block": block, "rows": list(own)}
 
 
 def unpack(
@@ -157,9 +170,7 @@ def unpack(
     for batch in batches:
         for file in batch.to_pylist():
             try:
-                blocks = list(_blocks(file.pop("content"), sheet, with_rows))
-            except MemoryError:
-                raise
+                blocks = _blocks(_survey(file.pop("content"), sheet, with_rows))
             except Exception as error:
                 blocks = [{"block": 0, "row_count": 0, "rows": [], "error": f"{type(error).__name__}: {error}"}]
             for block in blocks:

@@ -6,9 +6,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tablekeeper.session import session_settings
+from tablekeeper.session import session_settings, temporary_steps
 from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Change, TableStore
 
@@ -32,13 +32,15 @@ class Feed:
     files_per_batch: int = 1000
     interval: str | None = None
 
-    def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader that takes this feed's files in batches."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+    @property
+    def trigger(self) -> dict:
+        """When a query looks for new files, as arguments for its writer."""
+        return {"processingTime": self.interval} if self.interval else {"availableNow": True}
 
     def rows(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving Parquet files, read with a table's declared schema."""
-        return self.reader(spark).schema(SCHEMAS[table]).parquet(str(self.folder))
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True)
+        return reader.schema(SCHEMAS[table]).parquet(str(self.folder))
 
 
 def start(
@@ -57,7 +59,7 @@ def start(
     checkpoint = _checkpoint(store, name)
 
     def process(batch: DataFrame, number: int) -> None:
-        with store.change(f"stream {name}, batch {number}") as change:
+        with temporary_steps(store.spark), store.change(f"stream {name}, batch {number}") as change:
             if number > change.marks.get(checkpoint, -1):
                 change.marks[checkpoint] = number
                 apply(batch, change)
@@ -69,19 +71,25 @@ def start(
         stream.writeStream.foreachBatch(process)
         .outputMode("update" if aggregated else "append")
         .option("checkpointLocation", checkpoint)
-        .trigger(**({"processingTime": feed.interval} if feed.interval else {"availableNow": True}))
+        .trigger(**feed.trigger)
     )
     with session_settings(store.spark, _DISK_STATE if aggregated else {}):
         return writer.start()
 
 
-def files_of_batch(change: Change, name: str) -> DataFrame:
-    """The ``uri`` of every file in the batch that is being applied, as the query's checkpoint records it."""
-    checkpoint = _checkpoint(change.store, name)
-    number = change.marks[checkpoint]
-    log = f"{checkpoint}/sources/0/{{{number},{number}.compact}}"
-    entries = change.store.spark.read.schema("path string, batchId bigint").json(log)
-    return entries.filter(entries.batchId == number).selectExpr("path AS uri")
+def poll(store: TableStore, name: str, feed: Feed, catch_up: Callable[[], None]) -> StreamingQuery:
+    """Start a query that calls ``catch_up`` at each trigger, for files that Spark's file source would overlook.
+
+    ``catch_up`` finds the new files and commits them itself, so it must do nothing when called twice.
+    """
+
+    def process(tick: DataFrame, number: int) -> None:
+        with temporary_steps(store.spark):
+            catch_up()
+
+    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", _checkpoint(store, name))
+    return writer.trigger(**feed.trigger).start()
 
 
 def _checkpoint(store: TableStore, name: str) -> str:

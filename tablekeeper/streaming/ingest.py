@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tablekeeper.operators.ranking import assign_ids
 from tablekeeper.plans.invoices.loading import append_invoices
 from tablekeeper.plans.mail.backfill import BackfillRule, backfill, write_backfilled
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.promotions.history import with_retired_flag
-from tablekeeper.plans.workbooks.loading import loaded_tables
+from tablekeeper.plans.workbooks.loading import LOG, loaded_tables
+from tablekeeper.session import temporary_steps
 from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Change, TableStore
-from tablekeeper.sources.workbooks import FILE_OPTIONS, FILE_SCHEMA, as_workbooks
-from tablekeeper.streaming.feeds import Feed, files_of_batch, start
+from tablekeeper.sources.workbooks import list_workbooks, open_workbooks
+from tablekeeper.streaming.feeds import Feed, poll, start
 
 
 def start_mail_backfill(store: TableStore, feed: Feed, rule: BackfillRule = BackfillRule()) -> StreamingQuery:
@@ -49,12 +52,22 @@ def start_invoice_dedup(store: TableStore, feed: Feed) -> StreamingQuery:
 
 
 def start_workbook_ingest(store: TableStore, feed: Feed) -> StreamingQuery:
-    """Load the first sheet of each arriving ``.xlsx`` file once, and log every file, readable or not."""
-    name = "workbook_ingest"
+    """Load the first sheet of each arriving ``.xlsx`` file once, and log every file, readable or not.
 
-    def apply(batch: DataFrame, change: Change) -> None:
-        for table, rows in loaded_tables(as_workbooks(batch, files_of_batch(change, name), feed.folder)).items():
-            change.append(table, rows)
+    The log is committed with the rows, and a file is new as long as the log lacks its path.
+    """
 
-    reader = feed.reader(store.spark).format("binaryFile").schema(FILE_SCHEMA).options(**FILE_OPTIONS)
-    return start(store, name, feed, reader.load(str(feed.folder)), apply)
+    def catch_up() -> None:
+        tables, waiting = store.snapshot(), list_workbooks(store.spark, feed.folder)
+        if logged := tables.parts(LOG):
+            waiting = waiting.join(tables.read(LOG), "path", "left_anti")
+        queue = assign_ids(waiting, ["modified_at", "path"], "place", start=0)
+        for first in range(0, queue.count, feed.files_per_batch):
+            batch = queue.rows.filter(F.col("place").between(first, first + feed.files_per_batch - 1))
+            with temporary_steps(store.spark), store.change("stream of workbooks") as change:
+                if len(change.parts(LOG)) != len(logged) + first // feed.files_per_batch:
+                    raise RuntimeError("another job has changed the log since the new files were found")
+                for table, rows in loaded_tables(open_workbooks(batch, feed.folder)).items():
+                    change.append(table, rows)
+
+    return poll(store, "workbook_uploads", feed, catch_up)

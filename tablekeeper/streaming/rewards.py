@@ -20,7 +20,14 @@ from tablekeeper.plans.invoices.purchases import distinct_invoices
 from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.plans.merchants.spend import daily_spend
 from tablekeeper.plans.rewards.campaign import LEDGER, PROFILES, TRACKER, Campaign, merchant_starts
-from tablekeeper.plans.rewards.grant import PROFILE_KEY, add_pending, granted_points, plan_grants
+from tablekeeper.plans.rewards.grant import (
+    PROFILE_KEY,
+    add_pending,
+    awards_to_grant,
+    granted_points,
+    highest_number,
+    ledger_entries,
+)
 from tablekeeper.plans.rewards.performance import invoices_in_reach, window_end
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import Change, Snapshot, TableStore
@@ -28,7 +35,8 @@ from tablekeeper.streaming.feeds import Feed, start
 
 WINDOWS, COUNTED = "merchant_spend_windows", "merchant_spend_invoices"
 AWARDS, PROGRESS = "merchant_awards", "merchant_award_progress"
-DECISIONS = "grant_decisions"
+DECISIONS, PENDING_GRANTS = "grant_decisions", "pending_grants"
+_PENDING_COLUMNS = ("customer_number", "country_code", "event_type", "status")
 
 
 def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign = Campaign()) -> StreamingQuery:
@@ -53,8 +61,8 @@ def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign =
         windows = add_up(daily_spend(contacts, change.written(COUNTED)).withColumn("window_start", F.explode(starts)))
         if change.has(WINDOWS):
             windows = materialize(windows)
-            first, last = windows.agg(F.min("window_start"), F.max("window_start")).first()
-            stored = change.read(WINDOWS).filter(F.col("window_start").between(first, last))
+            (days,) = windows.agg(F.collect_set("window_start")).first()
+            stored = change.read(WINDOWS).filter(F.col("window_start").isin(days))
             windows = add_up(windows.unionByName(stored.join(windows, key, "left_semi")))
         change.upsert(WINDOWS, windows, key)
 
@@ -110,13 +118,14 @@ def start_granting(
     """Book pending points for arriving tracker rows, once per customer. ``clock`` gives each batch's time stamp.
 
     Ledger and profiles change together, and ``grant_decisions`` logs whether each batch granted a customer.
+    The stream keeps the highest number and the ``pending_grants`` itself, and reads the ledger only at first and
+    after another job has written to it.
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
         as_of, profiles = clock(), change.read(PROFILES)
-        grants = plan_grants(batch, change, campaign, as_of).drop("row_id")
+        grants = _book_grants(batch, change, campaign, as_of)
         credited = add_pending(profiles.join(grants, PROFILE_KEY, "left_semi"), granted_points(grants), campaign, as_of)
-        change.append(LEDGER, grants)
         change.upsert(PROFILES, credited.select(*profiles.columns), PROFILE_KEY)
         change.append(
             DECISIONS, flag_matches(batch.select("customer_number").distinct(), grants, "customer_number", "granted")
@@ -125,6 +134,22 @@ def start_granting(
     return start(store, "granting", awards, awards.rows(store.spark, TRACKER).filter(F.isnull("point_status")), apply)
 
 
+def _book_grants(batch: DataFrame, change: Change, campaign: Campaign, as_of: datetime) -> DataFrame:
+    """Append to the ledger what a batch earns, and return those rows."""
+    progress = change.marks.get(PENDING_GRANTS, {})
+    if progress.get("last_part") == change.parts(LEDGER)[-1].folder:
+        highest, pending = progress["highest"], change.parts(PENDING_GRANTS)
+    else:
+        booked = change.read(LEDGER).filter(campaign.is_pending_award()).select(*_PENDING_COLUMNS)
+        highest, pending = highest_number(change), [change.store.stage(PENDING_GRANTS, booked)]
+    entries = ledger_entries(awards_to_grant(batch, change.store.scan(*pending), campaign), highest, campaign, as_of)
+    written = change.store.stage(LEDGER, entries.rows.drop("row_id"))
+    change.append(LEDGER, written)
+    change.replace(PENDING_GRANTS, *pending, written.only(pending[0].schema))
+    change.marks[PENDING_GRANTS] = {"last_part": written.folder, "highest": highest + entries.count}
+    return change.store.scan(written)
+
+
 def grant_report(tables: Snapshot, campaign: Campaign = Campaign()) -> DataFrame:
     """Each customer that the granting stream has seen: whether it granted, and what is pending for them now."""
     decisions, ledger, profiles = tables.read_all(DECISIONS, LEDGER, PROFILES)

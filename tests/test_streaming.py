@@ -11,13 +11,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tablekeeper import session
 from tablekeeper.plans.invoices.loading import LOADED
 from tablekeeper.plans.mail.backfill import backfilled_mail, run_backfill
 from tablekeeper.plans.mail.sql import DELIVERY_BACKFILL
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.rewards.campaign import LEDGER, PROFILES, TRACKER
 from tablekeeper.plans.workbooks import loading
-from tablekeeper.session import session_settings
+from tablekeeper.sources import files
 from tablekeeper.sources.store import Change, TableStore
 from tablekeeper.streaming import feeds, ingest, points, rewards
 from tablekeeper.streaming.feeds import Feed
@@ -116,16 +117,18 @@ def test_repeated_invoices_are_dropped_however_late_and_undated_ones_kept(store,
     assert_same_rows(store.read(LOADED).drop("so_number", "rma_number", "invoice_day"), [old, undated, new, late])
 
 
-def test_each_arriving_workbook_is_logged_once_even_if_empty(spark, store, tmp_path, crash_and_restart):
+def test_each_arriving_workbook_is_logged_once_even_if_empty_or_hidden(store, tmp_path, crash_and_restart):
     start = partial(ingest.start_workbook_ingest, store, Feed(str(tmp_path), files_per_batch=2))
     (tmp_path / "a 1.xlsx").write_bytes(workbook([["n"], [1], [2]], []))
     (tmp_path / "empty 1.xlsx").write_bytes(b"")
-    # Spark folds its list of seen files together every few batches; here that happens in the second.
-    with session_settings(spark, {"spark.sql.streaming.fileSource.log.compactInterval": "2"}):
-        start().awaitTermination()
-        (tmp_path / "empty+2.xlsx").write_bytes(b"")
-        crash_and_restart(start)
-    unreadable = [(path, "unreadable", None, None, 0) for path in ("empty 1.xlsx", "empty+2.xlsx")]
+    start().awaitTermination()
+    (tmp_path / "_march").mkdir()
+    later = ["empty+2.xlsx", "_b.xlsx", "_march/.c.xlsx"]
+    for path in later:
+        (tmp_path / path).write_bytes(b"")
+    crash_and_restart(start)
+    start().awaitTermination()
+    unreadable = [(path, "unreadable", None, None, 0) for path in ("empty 1.xlsx", *later)]
     assert_same_rows(store.read(loading.LOG), [("a 1.xlsx", "loaded", 2, "tab0", 2), *unreadable])
     assert_same_rows(store.read(loading.ROWS).select("path", "row_index"), [("a 1.xlsx", 2), ("a 1.xlsx", 3)])
 
@@ -196,3 +199,25 @@ def test_no_customer_is_granted_twice(store_of, tmp_path, crash_and_restart):
     )
     assert_same_rows(store.read(LEDGER).select("transaction_number"), [(5,), (6,), (7,)])
     assert store.read(PROFILES).count() == 3
+
+
+def test_a_long_stream_of_grants_leaves_no_steps_and_reads_neither_ledger_nor_log(store_of, tmp_path, monkeypatch):
+    store, inbox, tables_read = store_of(point_ledger=[(5, None, 99)]), Inbox(tmp_path, TRACKER), set()
+    start = partial(rewards.start_granting, awards=inbox.feed, clock=lambda: NOW)
+    shared, read = tmp_path / "shared", Change.read
+    monkeypatch.setattr(session, "shared_folder", lambda spark: str(shared))
+    inbox.receive([(0,)])
+    start(store).awaitTermination()
+    inbox.receive(*([(customer,), (customer + 1,)] for customer in range(30)))
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "matching")
+        patch.setattr(Change, "read", lambda change, table: tables_read.add(table) or read(change, table))
+        start(TableStore(store.spark, store.root)).awaitTermination()
+    assert tables_read == {PROFILES} and not list(shared.iterdir())
+
+    with store.change("activation by another job") as change:
+        change.replace(LEDGER, change.read(LEDGER).replace("P", "A", "status"))
+    inbox.receive([(3,)])
+    start(store).awaitTermination()
+    expected = [(5, 99), *((6 + customer, customer) for customer in range(31)), (37, 3)]
+    assert_same_rows(store.read(LEDGER).select("transaction_number", "customer_number"), expected)

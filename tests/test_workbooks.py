@@ -67,10 +67,19 @@ def test_headers_name_every_used_column_of_every_sheet(spark):
     )
 
 
+def test_a_sheet_too_large_to_keep_is_read_again_with_the_same_result(spark, monkeypatch):
+    rows = [["n"], *([number] for number in range(2 * xlsx.ROWS_PER_BLOCK)), [1, None, "wide"]]
+    uploads = files(spark, large=workbook(rows, [["m"], [5]]), spoilt=workbook([*rows, [Raw("><v>")]]))
+    kept = sheet_blocks(uploads, sheet=None).collect()
+    monkeypatch.setattr(xlsx, "_KEPT_CELLS", 10)
+    assert_same_rows(sheet_blocks(uploads, sheet=None), kept)
+
+
 def test_a_table_survives_a_round_trip_through_a_folder_of_files(spark, tmp_path):
     draw = random.Random(0)
     values = [None, "x", " <&> ", "é📦", 7, -1.25, True, NOW]
     sizes = {"a.xlsx": 2 * xlsx.ROWS_PER_BLOCK + 1, "in/deep/b +1 100%.XLSX": 3, "header only.xlsx": 0}
+    sizes |= {"_b.xlsx": 1, "_march/c.xlsx": 2, ".d/.e.xlsx": 1}
     sheets = {path: [[number, *draw.choices(values, k=2)] for number in range(size)] for path, size in sizes.items()}
     contents = {path: workbook([["n", "a", "b"], *rows], [["ignored"], [1]]) for path, rows in sheets.items()}
     broken = {
