@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import partial
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tablekeeper.llm.batches import list_array, offsets, ranges, slices, string_array, text_slices, utf8_bytes
@@ -21,6 +23,11 @@ _ENCODED_BYTES = 4096
 _RETURNED_BYTES = 2 * 2**20
 # The bytes with which a white space character can begin in UTF-8.
 _WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+# How a byte-level BPE splits a text before merging, and the bytes that its vocabulary spells as themselves.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+# Characters beyond the oldest alphabets and punctuation, whose class may depend on a library's Unicode version.
+_UNSETTLED = "[^\x00-\u07ff\u2010-\u205e]"
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -31,17 +38,18 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     kept, other columns are ignored, and no documents give no rows. ``tokenizer_file`` is a JSON file of the
     ``tokenizers`` library; its content goes with the tasks, so executors do not need it.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
     texts = docs.select("doc_id", valid_text())
     schema = f"doc_id {texts.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
-    return texts.mapInArrow(partial(_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id), schema)
+    return texts.mapInArrow(partial(_pieces, encoder=encoder, max_tokens=max_tokens, end_id=end_id), schema)
 
 
 class Encoder:
     """Gives the ids that a tokenizer gives without added special tokens, padding or truncation.
 
     A plain byte-level BPE never merges across the space before a word, so with one of those each distinct word of a
-    batch is encoded only once, which is several times faster. Any other tokenizer gets the whole texts.
+    batch is encoded only once, and where that cannot change an id, by ``tiktoken`` with the same vocabulary. Together
+    that is about ten times as fast. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -50,6 +58,9 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _keeps_words_apart(settings)
+        self._quick = _rank_encoding(self._tokenizer, settings) if self._by_word else None
+        unusual = [_UNSETTLED, *(re.escape(token["content"]) for token in settings["added_tokens"])]
+        self._unusual = [re.compile(pattern) for pattern in unusual]
         if self._by_word:
             added = {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
             spellings = {number: token for token, number in settings["model"]["vocab"].items()} | added
@@ -73,6 +84,9 @@ class Encoder:
             yield run, ids.values.to_numpy(), np.diff(ids.offsets.to_numpy()[own - own[0]])
 
     def _ids(self, text: str) -> np.ndarray:
+        # Merging by rank takes quadratic time in a very long word.
+        if self._quick and len(text) < 2 * _ENCODED_BYTES and not any(kind.search(text) for kind in self._unusual):
+            return np.array(self._quick.encode_ordinary(text), np.uint32)
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
 
     def _opens_word(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -110,12 +124,25 @@ def _keeps_words_apart(settings: dict) -> bool:
     )
 
 
+def _rank_encoding(tokenizer: Tokenizer, settings: dict) -> Encoding | None:
+    """A byte-level BPE as one that merges in the order of its ids; None unless both give the same.
+
+    They do if the merges are listed in the order of the ids that they make, and turn every token into itself.
+    """
+    added = {token["content"] for token in settings["added_tokens"]}
+    ids = {token: number for token, number in settings["model"]["vocab"].items() if token not in added}
+    made = [ids.get("".join(merge).replace(" ", ""), -1) for merge in settings["model"]["merges"]]
+    if made != sorted(set(made)) or any(len(tokenizer.model.tokenize(token)) != 1 for token in ids):
+        return None
+    spelt_otherwise = dict(enumerate(sorted({*range(256)} - _PRINTABLE_BYTES), start=256))
+    ranks = {token.translate(spelt_otherwise).encode("latin-1"): number for token, number in ids.items()}
+    return Encoding("byte-level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, max_tokens: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
     for batch in text_slices(batches, _SHARED_BYTES):
-        encoder = encoder or Encoder(definition)
         for run, ids, counts in encoder.encode(batch["text"]):
             ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4")
             pieces, first_lengths = counts // max_tokens + 1, counts % max_tokens + 1

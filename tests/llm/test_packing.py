@@ -68,6 +68,14 @@ def test_batches_get_the_ids_of_the_tokenizer(name, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_common_character_gets_the_ids_of_the_tokenizer():
+    tokenizer, encoder = encoders()
+    for character in map(chr, [*range(0x900), *range(0x2000, 0x2070)]):
+        text = f"a{character}s 1{character}1 {character}'s {character}{character}  {character}\n\n{character}"
+        ((_, ids, _),) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.integers(1, 20), max_size=7), st.integers(20, 23))
 def test_the_bound_is_never_above_the_optimum(lengths, capacity):
