@@ -205,6 +205,8 @@ def test_settlement_shuffles_nothing_of_customers_without_an_award_due(spark, st
         context._jsc.sc().listenerBus().waitUntilEmpty()
         jobs, finished = context.statusTracker(), context._jsc.sc().statusStore()
         stages = {stage for job in jobs.getJobIdsForGroup(store.root) for stage in jobs.getJobInfo(job).stageIds}
-        return sum(finished.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+        # In a long session Spark soon forgets the stages that it skipped.
+        known = filter(jobs.getStageInfo, stages)
+        return sum(finished.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
     assert shuffled_rows(2000) == shuffled_rows(3) > 0
