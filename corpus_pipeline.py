@@ -15,7 +15,7 @@ from tablekeeper.llm.packing import pack_pieces
 from tablekeeper.llm.queries import SEQUENCE_TOKENS, language_model_of, read_corpus_table, sequence_pieces
 from tablekeeper.llm.simhash import drop_near_duplicates
 from tablekeeper.llm.substrings import drop_repeats
-from tablekeeper.session import materialize
+from tablekeeper.session import materialize, supersede
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each writes Parquet to the shared folder for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's ``documents``. Each writes Parquet to the shared folder for the next to read.
+
+    A stage's output is nearly as large as the corpus, so it is freed as soon as the next stage has written its own.
+    """
+    first, *later = (stage for _, stage in STAGES)
+    docs = materialize(first(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir))
+    for stage in later:
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs

@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -31,6 +34,21 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, folder):
     assert_same_rows([row[:5] for row in corpus_pipeline.run(spark, folder).collect()], cut_by_hand(expected, 2048))
 
 
+def test_only_the_source_and_the_last_output_stay_on_disk(spark, folder, monkeypatch):
+    files = []
+
+    def passing(spark, docs, folder):
+        files.append(docs.inputFiles())
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing", passing)] * 3)
+    documents(spark, [(1, "kari")]).write.parquet(f"{folder}/documents.parquet")
+    result = corpus_pipeline.run(spark, folder)
+    present = [{Path(urlparse(file).path).exists() for file in read} for read in [*files, result.inputFiles()]]
+    assert present == [{True}, {False}, {False}, {True}]
+    assert_same_rows(result.select("doc_id", "text"), [(1, "kari")])
+
+
 def test_each_stage_on_odd_rows_with_clashing_columns(spark, folder, subtests):
     docs = with_clashing_columns(documents(spark, [(*row, "north") for row in odd_rows()]))
     ids = [doc_id for doc_id, _ in odd_rows()]
