@@ -29,6 +29,8 @@ WINDOW_WORDS = 35
 _HASHES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_294_967_231, 3_266_489_917))
 # Stands in for the hash of the windows that repeat within their block. No two residues spell it.
 _KNOWN_REPEAT = -1
+# With blocks of the usual size, a task then reads the windows of about 64 MB of text, however large the corpus is.
+_BUCKETS_PER_TASK = 16
 _IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
 # The shuffled windows take more room than the corpus, so they are removed as soon as the spans are written.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -76,6 +78,7 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
     spark, texts = docs.sparkSession, docs.select(document_key(), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // block_bytes, shuffle_partitions(spark))
+    tasks = max(buckets // _BUCKETS_PER_TASK, shuffle_partitions(spark))
     key = texts.schema["key"].dataType.simpleString()
     block = f"block bigint, documents array<struct<key: {key}, first_word: bigint>>"
 
@@ -93,7 +96,7 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
         .groupBy("block")
         .applyInArrow(merge, f"key {key}, spans array<struct<start: bigint, end: bigint>>")
     )
-    with session_settings(spark, _FREE_SHUFFLES):
+    with session_settings(spark, {**_FREE_SHUFFLES, "spark.sql.shuffle.partitions": str(tasks)}):
         return materialize(spans.distinct())
 
 

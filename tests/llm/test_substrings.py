@@ -5,7 +5,9 @@ from itertools import groupby
 
 import pytest
 
+from tablekeeper.llm import substrings
 from tablekeeper.llm.substrings import cut_repeats, drop_repeats
+from tablekeeper.session import materialize, shuffle_partitions
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
@@ -47,6 +49,21 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, as_if_large):
     assert_like_brute_force(cut_repeats(with_clashing_columns(documents(spark, rows)), block_bytes=8000), rows, 35)
 
 
+@pytest.mark.parametrize("blocks, tasks", [(20, 8), (320, 20)])
+def test_a_larger_corpus_is_counted_by_more_tasks(spark, monkeypatch, blocks, tasks):
+    plans = []
+
+    def record(spans):
+        plans.append(spans._jdf.queryExecution().executedPlan().toString())
+        return materialize(spans)
+
+    monkeypatch.setattr(substrings, "materialize", record)
+    rows = [(number, prose(number % 250, 60)[:100]) for number in range(blocks)]
+    assert_like_brute_force(cut_repeats(documents(spark, rows), 6, block_bytes=100), rows, 6)
+    assert re.findall(r"hashpartitioning\(bucket#\w+, (\d+)\)", "".join(plans)) == [str(tasks)]
+    assert shuffle_partitions(spark) == 8
+
+
 def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, " a\tb\n\nx y z  c\n"), (2, "d  x y\nz\n"), (3, "x y z"), (4, " e  f "), (5, None), (6, "")]
     kept = drop_repeats(documents(spark, rows), 3).select("doc_id", "text")
