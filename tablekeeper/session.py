@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
@@ -102,10 +102,22 @@ def materialize(rows: DataFrame) -> DataFrame:
 def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize the next pass of a loop and free the ``earlier`` one, which ``materialize`` must have returned."""
     stored = materialize(rows)
-    _remove_step(rows.sparkSession, _STEP_FOLDERS.pop(earlier))
+    release(earlier)
     return stored
 
 
+def release(stored: DataFrame) -> None:
+    """Free a frame that ``materialize`` returned. Nothing may read it afterwards."""
+    _remove_step(stored.sparkSession, _STEP_FOLDERS.pop(stored))
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and free whatever it materialized on the way, even if it fails."""
+    outside = copy_context()
+    with temporary_steps(spark):
+        return outside.run(materialize, job())
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Free what a ``with`` block materializes when the block ends, so that an endless job does not fill the disk."""
@@ -134,5 +146,7 @@ def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """The results of independent Spark actions that run side by side."""
-    return [future.result() for future in [in_background(spark, action) for action in actions]]
+    """The results of independent Spark actions that run side by side. A failure is raised once all have ended."""
+    futures = [in_background(spark, action) for action in actions]
+    wait(futures)
+    return [future.result() for future in futures]
