@@ -6,6 +6,8 @@ last return the columns they were given, whatever their names, and no documents
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tablekeeper.llm.packing import pack_pieces
 from tablekeeper.llm.queries import SEQUENCE_TOKENS, language_model_of, read_corpus_table, sequence_pieces
 from tablekeeper.llm.simhash import drop_near_duplicates
 from tablekeeper.llm.substrings import drop_repeats
-from tablekeeper.session import materialize, supersede
+from tablekeeper.session import materialize_result, release
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,10 +69,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each writes Parquet to the shared folder for the next to read.
 
-    A stage's output is nearly as large as the corpus, so it is freed as soon as the next stage has written its own.
+    A stage's working tables and its output can each be as large as the corpus. The former are freed when the output is
+    written, and the latter as soon as the next stage has written its own.
     """
-    first, *later = (stage for _, stage in STAGES)
-    docs = materialize(first(spark, read_corpus_table(spark, sf_dir, "documents"), sf_dir))
-    for stage in later:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+    docs = source = read_corpus_table(spark, sf_dir, "documents")
+    for _, stage in STAGES:
+        spent, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        if spent is not source:
+            release(spent)
     return docs

@@ -38,14 +38,15 @@ def test_only_the_source_and_the_last_output_stay_on_disk(spark, folder, monkeyp
     files = []
 
     def passing(spark, docs, folder):
-        files.append(docs.inputFiles())
-        return docs
+        working = materialize(docs)
+        files.extend([docs.inputFiles(), working.inputFiles()])
+        return working
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [("passing", passing)] * 3)
     documents(spark, [(1, "kari")]).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     present = [{Path(urlparse(file).path).exists() for file in read} for read in [*files, result.inputFiles()]]
-    assert present == [{True}, {False}, {False}, {True}]
+    assert present == [{True}, *[{False}] * 5, {True}]
     assert_same_rows(result.select("doc_id", "text"), [(1, "kari")])
 
 
