@@ -79,3 +79,10 @@ def test_one_row_of_each_group_stays(spark):
     rows = [(None, text), (5, text.upper()), (3, text + "\n"), (3, text + "\n"), (None, other), (8, None), (9, "")]
     kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "text")
     assert_same_rows(kept, [(3, text + "\n"), (None, other), (8, None)])
+
+
+def test_a_row_that_fills_a_third_of_the_table_stays_once(spark, as_if_large):
+    others = [(number, prose(number, 60)) for number in range(1, 41)]
+    hot, copies = (0, prose("hot", 60)), [(100 + number, others[0][1]) for number in range(40)]
+    kept = drop_near_duplicates(documents(spark, [hot] * 40 + others + copies))
+    assert_same_rows(kept.select("doc_id", "text"), [hot, *others])
