@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeeper.session import session_settings
+
 _DRAWS = 2**40
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a ``with`` block, each write removes its shuffle files when it is done, so they do not add up on disk."""
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def document_key() -> Column:
     """The ``key`` by which findings get back to their document: its ``doc_id`` and a hash of its ``text``.
 
@@ -31,14 +40,19 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def sample_documents(rows: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` rows, chosen by a hash of their distinct ``doc_id``, so the same on any cluster.
+def sample_rows(rows: DataFrame, limit: int, key: str) -> DataFrame:
+    """Up to ``limit`` rows, chosen by a hash of their distinct ``key``, so the same on any cluster.
 
     The rows are thinned first, so that the tasks together pass on about twice the limit at most.
     """
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS))
+    draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     share = min(2 * limit / max(rows.count(), 1), 1)
-    return rows.filter(draw < share * _DRAWS).orderBy(draw, "doc_id").limit(limit)
+    return rows.filter(draw < share * _DRAWS).orderBy(draw, key).limit(limit)
+
+
+def sample_documents(rows: DataFrame, limit: int) -> DataFrame:
+    """:func:`sample_rows` by ``doc_id``."""
+    return sample_rows(rows, limit, "doc_id")
 
 
 def binary_labels(labels: DataFrame, name: str) -> DataFrame:

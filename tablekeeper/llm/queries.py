@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tablekeeper.llm.decontamination import flag_contaminated
 from tablekeeper.llm.frames import binary_labels
 from tablekeeper.llm.language import LanguageModel, identify_languages, train_language_model
+from tablekeeper.llm.neighbours import approximate_neighbours
 from tablekeeper.llm.packing import pack_pieces
 from tablekeeper.llm.quality import score_quality
 from tablekeeper.llm.search import quantize, top_inner_products
@@ -29,17 +30,26 @@ URL_RULES = (
 )
 QUERY_EVERY = 50
 NEIGHBOURS = 5
+APPROXIMATE_QUERY_EVERY = 20
+APPROXIMATE_NEIGHBOURS = 20
 SHARDS = 40
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-_IDS = {"documents": "doc_id", "labels": "doc_id", "benchmark": "item_id", "pages": "page_id", "embeddings": "vec_id"}
+_IDS = {
+    "documents": ["doc_id"],
+    "labels": ["doc_id"],
+    "benchmark": ["item_id"],
+    "pages": ["page_id"],
+    "embeddings": ["vec_id"],
+    "conversations": ["conv_id", "turn"],
+}
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
-    return spread_small(spark.read.parquet(f"{folder}/{table}.parquet"), _IDS[table])
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
+    return spread_small(spark.read.parquet(f"{folder}/{table}.parquet"), *_IDS[table])
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -74,6 +84,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
 
 
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty nearest embeddings that the hash tables find for every twentieth one."""
+    vectors = read_corpus_table(spark, folder, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    queries = vectors.filter(F.col("vec_id") % APPROXIMATE_QUERY_EVERY == 0)
+    return approximate_neighbours(queries, vectors, APPROXIMATE_NEIGHBOURS)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the first document of its group of near-duplicates."""
     groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
