@@ -13,10 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeeper.llm.frames import computed_once
-from tablekeeper.operators.graph import connected_components
-from tablekeeper.operators.ranking import with_row_ids
-from tablekeeper.operators.skew import join_skew, salted_join
+from tablekeeper.llm.components import least_connected
+from tablekeeper.llm.frames import computed_once, look_up
+from tablekeeper.operators.skew import salted_join
 from tablekeeper.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -81,15 +80,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """The ``component`` of each linked ``address``. Addresses are numbered, as hashes could join unrelated sites."""
+    """The ``component`` of each linked ``address``."""
     links = links.select(address_of(F.col("source")).alias("src"), address_of(F.col("target")).alias("dst"))
-    links = materialize(links.distinct().filter("src != dst"))
-    nodes = with_row_ids(links.select(F.explode(F.array("src", "dst")).alias("address")).distinct(), "node")
-    numbered = links
-    for end in ("src", "dst"):
-        numbered = salted_join(numbered, nodes.withColumnRenamed("address", end), end, skew=join_skew(links, end))
-        numbered = numbered.drop(end).withColumnRenamed("node", end)
-    return nodes.join(connected_components(numbered), "node").drop("node")
+    return least_connected(materialize(links)).withColumnRenamed("node", "address")
 
 
 def _class_rulings(sightings: DataFrame, components: DataFrame) -> DataFrame:
@@ -100,7 +93,7 @@ def _class_rulings(sightings: DataFrame, components: DataFrame) -> DataFrame:
     linked, alone = addresses.filter("component IS NOT NULL"), addresses.filter("component IS NULL")
     classes = linked.groupBy("component").agg(F.min("address").alias("alias_class"), F.max("own").alias("inherited"))
     alone = alone.selectExpr("address", "address AS alias_class", "own AS inherited")
-    return salted_join(linked, classes, "component").select(*alone.columns).union(alone)
+    return look_up(linked, classes, "component").select(*alone.columns).union(alone)
 
 
 def _longest_rule(url: Column, rules: Sequence[Rule]) -> Column:

@@ -1,5 +1,6 @@
 """All hosts and pages here are made up for the tests."""
 
+import random
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from tablekeeper.llm.queries import URL_RULES
 from tablekeeper.llm.urls import ALLOW, BLOCK, Rule, declared_targets, judge_pages, resolve
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import table, with_clashing_columns
+from tests.llm.test_simhash import components
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 REDIRECTS = pa.schema({"source": pa.string(), "target": pa.string()})
@@ -93,3 +95,24 @@ def test_without_rules_everything_is_allowed(spark):
 def test_malformed_rules_are_refused(parts):
     with pytest.raises(ValueError):
         Rule(*parts)
+
+
+def test_random_links_give_the_verdicts_of_merging_aliases_one_link_at_a_time(spark):
+    draw, verdicts = random.Random(0), {"bad.test": BLOCK, "good.test": ALLOW}
+    hosts = draw.choices(["bad.test", "good.test", "plain.test"], [4, 1, 20], k=400)
+    ruled = {f"{host}/{number}": verdicts.get(host) for number, host in enumerate(hosts)}
+    crawled = list(ruled)[:300]
+    declared = {page: draw.choice(list(ruled)) for page in draw.sample(crawled, 110)}
+    redirects = [tuple(draw.sample(list(ruled), 2)) for _ in range(110)]
+    aliases = components(ruled, [*declared.items(), *redirects])
+
+    def verdict(page):
+        heard = {ruled[alias] for alias in aliases[page]}
+        return ruled[page] or (BLOCK if BLOCK in heard and ALLOW not in heard else ALLOW)
+
+    pages = [(0, f"http://{page}", canonical(f"//{declared.get(page, page)}")) for page in crawled]
+    logged = table(spark, [(f"https://{source}", f"http://{target}") for source, target in redirects], REDIRECTS)
+    judged = judge_pages(table(spark, pages, PAGES), [Rule(own, host) for host, own in verdicts.items()], logged)
+    expected = [(page, verdict(page), min(aliases[page])) for page in crawled]
+    assert_same_rows(judged.select(F.concat("host", "path"), "verdict", "alias_class"), expected)
+    assert sum(own == BLOCK and not ruled[page] for page, own, _ in expected) > 20
