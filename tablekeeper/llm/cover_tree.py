@@ -9,7 +9,9 @@ import numpy as np
 
 from tablekeeper.llm.batches import offsets, ranges
 
-NO_SCORE = np.iinfo(np.int64).min
+NO_SCORE = -(2**63)
+# Stands for any score that is this low or lower.
+TOO_LOW = NO_SCORE + 1
 # The factor by which the covering radius shrinks from a node to its children.
 _BASE = 1.3
 _FEWEST_IN_A_CHILD = 4
@@ -18,6 +20,23 @@ _LEAVES_PER_STEP = 8
 _SLACK = 1e-9
 
 
+def highest_product(queries: np.ndarray, radius: float, centers: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """What no point within ``radius`` of each query can exceed with one within each center's radius."""
+    reach, lengths = np.linalg.norm(queries, axis=1)[:, None] + radius, np.linalg.norm(centers, axis=1)
+    return queries @ centers.T + radius * lengths + reach * radii + _SLACK * reach * (lengths + radii)
+
+
+def farthest_first(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` of the points, each the farthest from those before it: one level of a cover tree."""
+    squares, chosen, nearest = np.square(points).sum(axis=1), [0], np.inf
+    while len(chosen) < count:
+        nearest = np.minimum(nearest, squares + squares[chosen[-1]] - 2 * (points @ points[chosen[-1]]))
+        if not nearest.max() > 0:
+            break
+        chosen.append(nearest.argmax())
+    return points[chosen]
+
+
 class CoverTree:
     """A cover tree as arrays by node. Node 0 is the root.
 
@@ -59,26 +78,44 @@ class CoverTree:
             centers.append(members[farthest])
         # In many dimensions most cells hold a single point. They share leaves, or each would cost a visit of its own.
         dense = np.bincount(owners) >= _FEWEST_IN_A_CHILD
-        scattered = members[~dense[owners]]
-        shared = [(scattered[at], scattered[at : at + leaf_size]) for at in range(0, len(scattered), leaf_size)]
-        return [(centers[cell], members[owners == cell]) for cell in np.flatnonzero(dense)] + shared
+        cells = [(centers[cell], members[owners == cell]) for cell in np.flatnonzero(dense)]
+        return cells + self._shared_leaves(members[~dense[owners]], leaf_size)
+
+    def _shared_leaves(self, members: np.ndarray, leaf_size: int) -> list[tuple]:
+        """Leaves of points that lie near each other, by halving towards and away from the outermost point."""
+        if not len(members):
+            return []
+        centred = self.points[members] - self.points[members].mean(axis=0)
+        squares = np.square(centred).sum(axis=1)
+        if len(members) <= leaf_size:
+            return [(members[squares.argmin()], members)]
+        halves = np.array_split(members[np.argsort(centred @ centred[squares.argmax()])], 2)
+        return [leaf for half in halves for leaf in self._shared_leaves(half, leaf_size)]
 
 
 class DualTreeSearch:
     """Finds each query's ``k`` best ``scores`` and the ``matches`` that give them, ties going to the smaller id.
 
     A query does not match the vector that has its id. Places that stay unfilled hold ``NO_SCORE``.
-    ``compared`` counts the pairs that could not be pruned.
+    Matches below a query's entry in ``floors`` may be left out. ``compared`` counts the pairs that could not be pruned.
+    A score above the range of a bigint raises ``OverflowError``, and one below it becomes ``TOO_LOW``.
     """
 
     def __init__(
-        self, query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int, leaf_size: int
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        ids: np.ndarray,
+        vectors: np.ndarray,
+        k: int,
+        leaf_size: int,
+        floors: np.ndarray | float = -np.inf,
     ):
         self._query_ids, self._ids, self._k, self._step = query_ids, ids, k, leaf_size * _LEAVES_PER_STEP
         self._asked, self._data = CoverTree(queries, leaf_size), CoverTree(vectors, leaf_size)
         self._largest = np.prod([tree.norm[0] + tree.radius[0] for tree in (self._asked, self._data)])
         # What each query's kth score is known to reach.
-        self._kth = np.full(len(queries), -np.inf)
+        self._kth = np.full(len(queries), floors, float)
         self.scores = np.full((len(queries), k), NO_SCORE)
         self.matches = np.zeros((len(queries), k), np.int64)
         self.compared = 0
@@ -123,14 +160,22 @@ class DualTreeSearch:
             self._score(members, self._data.members(leaves[order[:count]]))
             order = order[count:]
 
+    def _products(self, members: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """Exact inner products: in doubles while no sum can round, and else in Python's unbounded integers."""
+        queries, vectors = self._asked.points[members], self._data.points[candidates]
+        if self._largest < 2**52 or (np.abs(queries) @ np.abs(vectors).max(axis=0)).max() < 2**52:
+            return (queries @ vectors.T).astype(np.int64)
+        whole = np.frompyfunc(int, 1, 1)
+        return np.maximum(whole(self._asked.vectors[members]) @ whole(self._data.vectors[candidates]).T, TOO_LOW)
+
     def _score(self, members: np.ndarray, candidates: np.ndarray) -> None:
-        if self._largest < 2**52:
-            scores = (self._asked.points[members] @ self._data.points[candidates].T).astype(np.int64)
-        else:
-            scores = self._asked.vectors[members] @ self._data.vectors[candidates].T
+        scores = self._products(members, candidates)
         self.compared += scores.size
         ids = np.broadcast_to(self._ids[candidates], scores.shape)
         scores[ids == self._query_ids[members, None]] = NO_SCORE
+        if scores.max() >= 2**63:
+            raise OverflowError("one of the best scores is too high for a bigint")
+        scores = scores.astype(np.int64, copy=False)
         scores, ids = np.hstack([self.scores[members], scores]), np.hstack([self.matches[members], ids])
         rows, places = np.nonzero(scores >= np.partition(scores, -self._k)[:, [-self._k]])
         scores, ids = scores[rows, places], ids[rows, places]

@@ -1,86 +1,183 @@
-"""Exact top-k search by inner product.
+"""Exact top-k search by inner product, with one cover tree over queries and vectors.
 
-Queries and vectors are dealt into blocks by a hash of their id, so no block grows with the table or with the copies
-of a vector. Each task indexes a block of either kind in cover trees and searches them together, and the best matches
-of all blocks are merged per query.
+The top of the tree divides both into cells, by the nearest of some centers that a bounded sample gives. Each query
+first searches its most promising cell, which sets a floor for its kth score. A cell of queries then meets only the
+cells of vectors whose covering radius lets them reach its worst floor, and each query only those that reach its own.
+The rest of the tree is built and descended in the task in which two cells meet.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark import Accumulator
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeeper.llm.cover_tree import NO_SCORE, DualTreeSearch
-from tablekeeper.llm.frames import computed_once
-from tablekeeper.session import materialize, shuffle_partitions
+from tablekeeper.llm.batches import list_array
+from tablekeeper.llm.cover_tree import NO_SCORE, TOO_LOW, DualTreeSearch, farthest_first, highest_product
+from tablekeeper.llm.frames import computed_once, freeing_shuffles, sample_rows
+from tablekeeper.llm.vectors import as_matrix, best_matches, contenders, extent, meet_in_cells, one_per_id, with_floor
+from tablekeeper.session import materialize
+
+# The centers go to every task, and are picked from a sample on one machine. A larger table has larger cells.
+_MOST_CELLS = 4096
+_MOST_SAMPLED_NUMBERS = 2**21
+_SAMPLED_PER_CELL = 8
+_ROWS_AT_ONCE = 1024
+_MATCH = "query_id bigint, vec_id bigint, score bigint"
+
+
+@dataclass(frozen=True)
+class Effort:
+    """Counters for the ``tiles`` of queries and vectors that a search forms, and for the ``pairs`` that it scores."""
+
+    tiles: Accumulator
+    pairs: Accumulator
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """The ``numbers`` of the cells in which one side has rows, their ``centers``, ``radii`` and ``sizes``."""
+
+    numbers: np.ndarray
+    centers: np.ndarray
+    radii: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, placed: DataFrame, centers: np.ndarray) -> _Cells:
+        found = placed.groupBy("home").agg(F.max("distance"), F.count("*")).toArrow().sort_by("home")
+        numbers, radii, sizes = (column.to_numpy() for column in found.columns)
+        return cls(numbers, centers[numbers], radii, sizes)
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` for each component; null for one that is null or not finite."""
+    """``floor(scale * x)`` for each component, as a double; null for one that is null or not finite."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < float("inf"), F.floor(scaled))
+        # From 2**52 on, every double is a whole number.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).when(F.abs(scaled) < np.inf, scaled)
 
     return F.transform(vector, component)
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 4096, leaf_size: int = 64
+    queries: DataFrame,
+    vectors: DataFrame,
+    k: int,
+    cell_rows: int = 4096,
+    leaf_size: int = 64,
+    effort: Effort | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best matches (all, if fewer) as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and an integer array ``vector``; other columns are ignored. Scores are exact, ties go
-    to the smaller id, and a query never matches its own id. A shorter vector counts as padded with zeros, so an empty
-    one scores 0. Rows that share an id count once, with the least of their vectors. A row takes no part if its id,
-    its vector or a component is null, or if its squared length is too large for a bigint. An empty side gives no rows.
+    Both inputs have ``vec_id`` and an array ``vector`` of whole numbers of any size; other columns are ignored. Scores
+    are exact, ties go to the smaller id, and a query never matches its own id. The search fails only if a score that it
+    would have to return does not fit a bigint. A shorter vector counts as padded with zeros, so an empty one scores 0.
+    Rows that share an id count once, with the least of their vectors. A row takes no part if its id, its vector or a
+    component is null. An empty side gives no rows. ``cell_rows`` and ``leaf_size`` only size the work.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    sides = {"query_block": _usable(queries), "data_block": _usable(vectors)}
-    blocks = {name: rows.count() // block_rows + 1 for name, rows in sides.items()}
-
-    def tiled(own: str, other: str) -> GroupedData:
-        rows = sides[own].withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks[own])).cast("int"))
-        rows = rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
-        # A tile is small to read and costly to search, so its tasks must not be merged by size.
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *sides).groupBy(*sides)
+    spark = queries.sparkSession
 
     def search_tile(asked: pa.Table, data: pa.Table) -> pa.Table:
-        return _search(asked, data, k, leaf_size)
-
-    tiles = tiled("query_block", "data_block").cogroup(tiled("data_block", "query_block"))
-    found = tiles.applyInArrow(search_tile, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+        sides = [(side["vec_id"].to_numpy(), as_matrix(side["vector"], width, None)) for side in (asked, data)]
+        search = DualTreeSearch(*sides[0], *sides[1], k, leaf_size, asked["floor"].to_numpy()).run()
+        if effort:
+            effort.tiles.add(1)
+            effort.pairs.add(search.compared)
+        filled = search.scores != NO_SCORE
+        query_ids = np.repeat(sides[0][0], filled.sum(axis=1))
+        return pa.table({"query_id": query_ids, "vec_id": search.matches[filled], "score": search.scores[filled]})
+
+    def matches(routed: DataFrame) -> DataFrame:
+        stored = vectors.selectExpr("vec_id", "vector", "home AS cell")
+        return meet_in_cells(routed.select("vec_id", "vector", "floor", "cell"), stored, search_tile, _MATCH, cell_rows)
+
+    with freeing_shuffles(spark):
+        queries, vectors = materialize(_usable(queries)), materialize(contenders(_usable(vectors), k))
+        counts, width = extent(queries, vectors)
+        if not all(counts):
+            return best_matches(spark.createDataFrame([], _MATCH), k)
+        centers = _centers(vectors, 2 * counts[1] // cell_rows + 1, width)
+        queries, vectors = _placed(queries, centers), _placed(vectors, centers)
+        groups, cells = _Cells.of(queries, centers), _Cells.of(vectors, centers)
+        queries = materialize(queries.withColumn("first", _most_promising(cells, k)))
+        opening = matches(queries.selectExpr("*", "first AS cell", "double('-inf') AS floor"))
+        best = materialize(best_matches(opening, k))
+        further = matches(_routed(materialize(with_floor(queries, best, k)), groups, cells))
+        best = materialize(best_matches(further.unionByName(best.drop("rank")), k))
+    if not best.filter(F.col("score") == TOO_LOW).isEmpty():
+        raise OverflowError("one of the best scores is too low for a bigint")
+    return best
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vector = computed_once(F.col("vector").cast("array<bigint>")).alias("vector")
-    # Null if any component is. No product of two vectors exceeds the larger of their squared lengths.
-    square = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector)
-    rows = rows.filter(F.isnotnull("vec_id") & (square < 9.2e18))
-    return materialize(rows.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-
-
-def _search(asked: pa.Table, data: pa.Table, k: int, leaf_size: int) -> pa.Table:
-    names = ["query_id", "vec_id", "score"]
-    if not asked.num_rows or not data.num_rows:
-        return pa.table([pa.array([], pa.int64())] * len(names), names)
-    width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (asked, data)))
-    query_ids, queries = _matrix(asked, width)
-    search = DualTreeSearch(query_ids, queries, *_matrix(data, width), k, leaf_size).run()
-    filled = search.scores != NO_SCORE
-    return pa.table([np.repeat(query_ids, filled.sum(axis=1)), search.matches[filled], search.scores[filled]], names)
-
-
-def _matrix(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of a block, and their vectors as the rows of a matrix."""
-    matrix = np.zeros((rows.num_rows, width), np.int64)
-    lengths = pc.list_value_length(rows["vector"]).to_numpy()
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
-    return rows["vec_id"].to_numpy(), matrix
+    is_floating = dict(rows.dtypes)["vector"] in ("array<double>", "array<float>")
+    vector = computed_once(F.col("vector").cast("array<double>" if is_floating else "array<bigint>"))
+    rows = rows.select(F.col("vec_id").cast("bigint").alias("vec_id"), vector.alias("vector"))
+    return one_per_id(rows.filter(F.forall("vector", lambda value: F.abs(value.cast("double")) < np.inf)))
+
+
+def _centers(vectors: DataFrame, wanted: int, width: int) -> np.ndarray:
+    count = max(min(wanted, _MOST_SAMPLED_NUMBERS // (width * _SAMPLED_PER_CELL), _MOST_CELLS), 1)
+    sample = sample_rows(vectors, count * _SAMPLED_PER_CELL, "vec_id").toArrow().sort_by("vec_id")
+    return farthest_first(as_matrix(sample["vector"], width), count)
+
+
+def _in_steps(vectors: pa.Array, width: int) -> Iterator[np.ndarray]:
+    """The vectors as matrices that are small enough to be multiplied with all centers."""
+    return (as_matrix(vectors[at : at + _ROWS_AT_ONCE], width) for at in range(0, len(vectors), _ROWS_AT_ONCE))
+
+
+def _placed(rows: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Add the number of the nearest center, as ``home``, and the ``distance`` from it."""
+
+    @F.arrow_udf("struct<home: bigint, distance: double>")
+    def nearest(batch: pa.Array) -> pa.Array:
+        halves, width = np.square(centers).sum(axis=1) / 2, centers.shape[1]
+        homes = np.concatenate([(points @ centers.T - halves).argmax(axis=1) for points in _in_steps(batch, width)])
+        distances = np.linalg.norm(as_matrix(batch, width) - centers[homes], axis=1)
+        return pa.StructArray.from_arrays([homes, distances], ["home", "distance"])
+
+    return materialize(rows.withColumn("nearest", nearest("vector")).select("vec_id", "vector", "nearest.*"))
+
+
+def _most_promising(cells: _Cells, k: int) -> Column:
+    """The cell whose center scores highest, among those that are large enough to fill a query's list."""
+    large = cells.sizes >= min(k + 1, cells.sizes.max())
+    numbers, centers = cells.numbers[large], cells.centers[large]
+
+    @F.arrow_udf("bigint")
+    def best_cell(batch: pa.Array) -> pa.Array:
+        steps = _in_steps(batch, centers.shape[1])
+        return pa.array(numbers[np.concatenate([(points @ centers.T).argmax(axis=1) for points in steps])])
+
+    return best_cell("vector")
+
+
+def _routed(queries: DataFrame, groups: _Cells, cells: _Cells) -> DataFrame:
+    """Each query once for every ``cell`` besides its first that cannot be ruled out."""
+    worst = dict(queries.groupBy("home").agg(F.min("floor")).collect())
+
+    @F.arrow_udf("array<bigint>")
+    def open_cells(batch: pa.Array, homes: pa.Array, floors: pa.Array) -> pa.Array:
+        points, homes, floors = as_matrix(batch, cells.centers.shape[1]), homes.to_numpy(), floors.to_numpy()
+        needed = np.zeros((len(points), len(cells.numbers)), bool)
+        for group in np.searchsorted(groups.numbers, np.unique(homes)):
+            home = groups.numbers[group]
+            bounds = highest_product(groups.centers[[group]], groups.radii[group], cells.centers, cells.radii)
+            kept, members = np.flatnonzero(~(bounds[0] < worst[home])), np.flatnonzero(homes == home)
+            for some in np.split(members, range(_ROWS_AT_ONCE, len(members), _ROWS_AT_ONCE)):
+                bounds = highest_product(points[some], 0, cells.centers[kept], cells.radii[kept])
+                needed[np.ix_(some, kept)] = ~(bounds < floors[some, None])
+        return list_array(needed.sum(axis=1), np.broadcast_to(cells.numbers, needed.shape)[needed])
+
+    routed = materialize(queries.withColumn("cells", open_cells("vector", "home", "floor")))
+    return routed.withColumn("cell", F.explode("cells")).filter("cell != first")

@@ -17,10 +17,11 @@ Search = Callable[[pa.Table, pa.Table], pa.Table]
 _TILES_PER_TASK = 32
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type = np.float64) -> np.ndarray:
-    """The vectors as the rows of a matrix, padded with zeros."""
-    matrix = np.zeros((len(vectors), width), kind)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type | None = np.float64) -> np.ndarray:
+    """The vectors as the rows of a matrix, padded with zeros. Without a ``kind`` the components keep theirs."""
+    components = pc.list_flatten(vectors).to_numpy()
+    matrix = np.zeros((len(vectors), width), kind or components.dtype)
+    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = components
     return matrix
 
 
