@@ -3,12 +3,17 @@
 Unlabelled text is a mixture of toxic and harmless text. Given the toxic share, the loss on its harmless part can be
 estimated by subtracting the loss that the confirmed examples would have as negatives. A model can overfit that
 estimate until it is negative, so training backs up whenever it is (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+
+Every document is unlabelled text. Documents with the same terms are merged, and for each step of the descent Spark
+sums the risk and its gradient over all of them. Only those sums, a number per term, are collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tablekeeper.llm.additive import sigmoid
 from tablekeeper.llm.batches import Tokens, letter_words, list_array, text_slices, tokens_of
-from tablekeeper.llm.frames import sample_documents, valid_text
+from tablekeeper.llm.frames import freeing_shuffles, sample_documents, valid_text
+from tablekeeper.operators.skew import estimated_bytes
 from tablekeeper.session import materialize
 
 _STEM_LETTERS = 5
@@ -26,24 +32,33 @@ _STEM_LETTERS = 5
 _FREQUENT_ONCE_IN = 200
 # The log-likelihood ratio by which a term must be commoner in the examples than in the corpus.
 _LEAST_EVIDENCE = 4.0
+_BYTES_PER_TASK = 8 * 2**20
 
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds on what is fitted, and the settings of the descent.
+    """The bound on the confirmed examples that are sampled, and the settings of the descent.
 
-    At most ``max_examples`` confirmed and ``max_unlabelled`` other documents are sampled, and described by at most
-    ``max_terms`` terms. ``sparsity`` is the loss, in examples, that a unit of weight has to save.
+    ``sparsity`` is the loss, in examples, that a unit of weight has to save.
     """
 
     max_examples: int = 20_000
-    max_unlabelled: int = 50_000
-    max_terms: int = 20_000
-    steps: int = 400
-    learning_rate: float = 0.1
+    steps: int = 40
+    learning_rate: float = 0.5
     sparsity: float = 0.3
 
 
+class Risk(NamedTuple):
+    """The estimated loss on the corpus's ``harmless`` part, and the gradients of that and of the loss on the rest.
+
+    A gradient has an entry for each term's weight, and last one for the bias.
+    """
+
+    harmless: float
+    harmless_gradient: np.ndarray
+    toxic_gradient: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log odds of toxicity: ``bias``, plus the ``weights`` of the ``terms`` that a text contains."""
@@ -62,31 +77,23 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``), of which the share ``prior`` is toxic and some are ``confirmed``.
 
-    ``confirmed`` lists their ``doc_id``; null, repeated and unknown ids do no harm. Terms are words and their stems,
-    chosen by how much commoner they are in the examples than in all documents. Without examples or such terms, the
-    model gives every text the prior.
+    ``confirmed`` lists their ``doc_id``; null, repeated and unknown ids do no harm. Repeated rows count as often as
+    they occur. The terms are all words and stems that are clearly commoner in the examples than in all documents.
+    Without examples or such terms, the model gives every text the prior.
     """
     if not 0 < prior < 1:
         raise ValueError("the share of toxic documents must lie between 0 and 1")
-    ids = materialize(docs.select("doc_id").dropna().distinct())
-    examples = sample_documents(ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), training.max_examples)
-    unlabelled = sample_documents(ids, training.max_unlabelled)
-    roles = examples.selectExpr("doc_id", "true AS example").union(unlabelled.selectExpr("doc_id", "false"))
-    roles = roles.groupBy("doc_id").agg(F.max("example").alias("example"), F.max(~F.col("example")).alias("unlabelled"))
-    # The two samples bound this table.
-    texts = docs.select("doc_id", valid_text()).join(F.broadcast(materialize(roles)), "doc_id", "left")
-    texts = texts.fillna(False, ["example", "unlabelled"])
-
-    terms = _telling_terms(texts, prior, training.max_terms)
+    known = materialize(docs.select("doc_id").distinct().join(confirmed.select("doc_id"), "doc_id", "left_semi"))
+    sample = materialize(sample_documents(known, training.max_examples).withColumn("example", F.lit(True)))
+    texts = docs.select("doc_id", valid_text()).join(F.broadcast(sample), "doc_id", "left").fillna(False, "example")
+    documents, examples = texts.agg(F.count("*"), F.count_if("example")).first()
+
+    with freeing_shuffles(docs.sparkSession):
+        terms = _telling_terms(texts, examples / documents, prior) if examples else pa.array([], pa.string())
     if not len(terms):
         return ToxicityModel(terms, np.zeros(0), float(np.log(prior / (1 - prior))))
-    sample = _term_lists(texts.filter("example OR unlabelled"), terms)
-
-    def rows(role: str) -> Tokens:
-        lists = sample.filter(sample[role])["terms"].combine_chunks()
-        return Tokens(terms, lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy(), len(lists))
-
-    weights, bias = fit_positive_unlabelled(rows("example"), rows("unlabelled"), prior, training)
+    risk = partial(corpus_risk, _term_sets(texts, terms, 1 / documents, prior / examples))
+    weights, bias = fit_positive_unlabelled(risk, len(terms), prior, examples, training)
     return ToxicityModel(terms.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -94,7 +101,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of toxicity, for each row of ``docs`` (``doc_id``, ``text``).
 
     A term counts wherever it stands and however long the text is. Null and empty texts have none, and so the
-    lowest score. Repeated rows are repeated, other columns are ignored, and no documents give no rows.
+    lowest score. A tie at 0.5 counts as toxic. Repeated rows are repeated, other columns are ignored, and no documents
+    give no rows.
     """
 
     @F.arrow_udf("double")
@@ -105,26 +113,48 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", toxicity(valid_text()).alias("score"))
 
 
+def corpus_risk(term_sets: DataFrame, values: np.ndarray) -> Risk:
+    """The risk under the logistic loss at some weights, the last of which is the bias.
+
+    Each row of ``term_sets`` has the numbers of some ``terms``, the share of the corpus that has just those as
+    ``unlabelled``, and the share of the examples, times the prior, as ``toxic``.
+    """
+    bias = len(values) - 1
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The entry after the bias carries the harmless risk itself.
+        sums = np.zeros((2, len(values) + 1))
+        for batch in batches:
+            owners, codes = pc.list_parent_indices(batch["terms"]).to_numpy(), batch["terms"].flatten().to_numpy()
+            odds, toxic = np.bincount(owners, values[codes], len(batch)) + values[bias], batch["toxic"].to_numpy()
+            harmless = batch["unlabelled"].to_numpy() - toxic
+            for total, slopes in zip(sums, (harmless * sigmoid(odds), -toxic * sigmoid(-odds))):
+                total[:-1] += np.append(np.bincount(codes, slopes[owners], bias), slopes.sum())
+            sums[0, -1] += harmless @ np.logaddexp(0, odds)
+        yield pa.record_batch([np.arange(sums.shape[1]), *sums], ["entry", "harmless", "toxic"])
+
+    sums = term_sets.mapInArrow(partial_sums, "entry bigint, harmless double, toxic double").groupBy("entry")
+    _, harmless, toxic = map(np.asarray, sums.sum("harmless", "toxic").toArrow().sort_by("entry").columns)
+    return Risk(harmless[-1], harmless[:-1], toxic[:-1])
+
+
 def fit_positive_unlabelled(
-    positive: Tokens, unlabelled: Tokens, prior: float, training: Training
+    risk_at: Callable[[np.ndarray], Risk], terms: int, prior: float, examples: int, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Weights, none below 0, and a bias that minimise the non-negative risk under the logistic loss, by Adam."""
-
-    def mean_gradient(rows: Tokens, slopes: np.ndarray) -> np.ndarray:
-        return np.append(np.bincount(rows.codes, slopes[rows.owners], len(rows.vocabulary)), slopes.sum()) / rows.texts
+    """Weights, none below 0, and a bias that minimise the non-negative risk.
 
-    values = np.append(np.zeros(len(positive.vocabulary)), np.log(prior / (1 - prior)))
+    Each step reads the corpus's term sets, so this is Adam with few, long steps that shrink to nothing.
+    """
+    values = np.append(np.zeros(terms), np.log(prior / (1 - prior)))
     momentum, variance = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, training.steps + 1):
-        known, mixed = (rows.total(values[:-1]) + values[-1] for rows in (positive, unlabelled))
-        harmless_risk = np.logaddexp(0, mixed).mean() - prior * np.logaddexp(0, known).mean()
-        gradient = mean_gradient(unlabelled, sigmoid(mixed)) - prior * mean_gradient(positive, sigmoid(known))
-        gradient = gradient - prior * mean_gradient(positive, sigmoid(-known)) if harmless_risk >= 0 else -gradient
-        gradient[:-1] += training.sparsity * prior / positive.texts
-        momentum += 0.1 * (gradient - momentum)
-        variance += 0.001 * (gradient**2 - variance)
-        direction = momentum / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-12)
-        values -= training.learning_rate * direction
+        risk = risk_at(values)
+        gradient = risk.harmless_gradient + risk.toxic_gradient if risk.harmless >= 0 else -risk.harmless_gradient
+        gradient[:-1] += training.sparsity * prior / examples
+        momentum += 0.5 * (gradient - momentum)
+        variance += 0.2 * (gradient**2 - variance)
+        direction = momentum / (1 - 0.5**step) / (np.sqrt(variance / (1 - 0.8**step)) + 1e-12)
+        values = values - training.learning_rate * (1 - (step - 1) / training.steps) * direction
         values[:-1] = np.maximum(values[:-1], 0)
     return values[:-1], float(values[-1])
 
@@ -165,30 +195,28 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([terms.vocabulary, *counts], ["term", "documents", "examples"])
 
 
-def _telling_terms(texts: DataFrame, prior: float, limit: int) -> pa.Array:
-    """The terms that point to toxicity most surely, from their counts in all documents.
+def _telling_terms(texts: DataFrame, example_share: float, prior: float) -> pa.Array:
+    """The terms that point to toxicity, by their counts in all documents. The sample of examples bounds their number.
 
     A term found only in toxic text is 1 / prior times as common among the examples as in the corpus, and a neutral
     one just as common. Those above the geometric mean of the two qualify.
     """
-    documents, examples = texts.agg(F.count("*"), F.count_if("example")).first()
-    if not examples:
-        return pa.array([], pa.string())
     counts = texts.select("text", "example").mapInArrow(_count_terms, "term string, documents bigint, examples bigint")
-    seen, expected = F.sum("examples"), F.sum("documents") * (examples / documents)
+    seen, expected = F.sum("examples"), F.sum("documents") * example_share
     evidence = F.when(seen >= expected / prior**0.5, seen * F.log(seen / expected) - seen + expected)
     telling = counts.groupBy("term").agg(evidence.alias("evidence")).filter(F.col("evidence") >= _LEAST_EVIDENCE)
-    return pa.array([row.term for row in telling.orderBy(F.desc("evidence"), "term").take(limit)], pa.string())
+    return pa.array(sorted(row.term for row in materialize(telling).collect()), pa.string())
 
 
-def _term_lists(sample: DataFrame, terms: pa.Array) -> pa.Table:
-    """For each sampled document, its roles and the places in ``terms`` of those it contains."""
+def _term_sets(texts: DataFrame, terms: pa.Array, document_share: float, example_share: float) -> DataFrame:
+    """The input of :func:`corpus_risk`, in no more tasks than its size is worth."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             found = _occurrences(batch["text"], terms)
-            yield batch.drop_columns("text").append_column("terms", list_array(found.counts(), found.codes))
+            yield pa.record_batch({"example": batch["example"], "terms": list_array(found.counts(), found.codes)})
 
-    schema = sample.drop("text").withColumn("terms", F.lit(None).cast("array<bigint>")).schema
-    rows = sample.mapInArrow(listed, schema).groupBy("doc_id", "example", "unlabelled")
-    return rows.agg(F.max("terms").alias("terms")).toArrow().sort_by("doc_id")
+    shares = (F.count("*") * document_share).alias("unlabelled"), (F.count_if("example") * example_share).alias("toxic")
+    sets = texts.select("text", "example").mapInArrow(listed, "example boolean, terms array<bigint>")
+    sets = materialize(sets.groupBy("terms").agg(*shares))
+    return sets.coalesce(estimated_bytes(sets) // _BYTES_PER_TASK + 1)

@@ -1,27 +1,32 @@
 """The insults here are nonsense words, made up for the tests."""
 
+import math
+import random
+from functools import partial
+
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from tablekeeper.llm.batches import Tokens
-from tablekeeper.llm.toxicity import Training, fit_positive_unlabelled, score_toxicity, train_toxicity_model
+from tablekeeper.llm import toxicity
+from tablekeeper.llm.toxicity import (
+    Training,
+    corpus_risk,
+    fit_positive_unlabelled,
+    score_toxicity,
+    train_toxicity_model,
+)
+from tests.building import frame
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 INSULTS = ["grux", "Blorg!", "snarfling", "snarfish"]
 
 
-def rows_of(matrix):
-    owners, codes = np.nonzero(matrix)
-    return Tokens(pa.array(map(str, range(matrix.shape[1]))), codes, owners, len(matrix))
-
-
 def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     rows = [(number, f"{prose(number, 30)} {INSULTS[number % 4] * (number % 5 == 0)}") for number in range(800)]
     late = [(1000, prose(0, 50_000) + " grux"), (1001, "SNARFERS")]
     docs = with_clashing_columns(documents(spark, rows + late + odd_rows()))
     confirmed = spark.createDataFrame([(number,) for number in [*range(0, 300, 5), 0, None, 7777]], "doc_id bigint")
-    model = train_toxicity_model(docs, confirmed, 0.2, Training(max_examples=50, max_unlabelled=600))
+    model = train_toxicity_model(docs, confirmed, 0.2, Training(max_examples=50))
     scored = score_toxicity(docs, model).collect()
     scores = dict(scored)
     assert len(scored) == len(rows + late + odd_rows())
@@ -30,11 +35,47 @@ def test_toxic_texts_hidden_among_the_unlabelled_are_found(spark):
     assert scores[900] == scores[901] == min(scores.values()) > 0
 
 
-def test_a_model_that_can_memorise_the_examples_does_not_drive_the_risk_far_below_zero():
-    positive, unlabelled = rows_of(np.eye(400)), rows_of(np.zeros((2000, 400)))
-    weights, bias = fit_positive_unlabelled(positive, unlabelled, 0.3, Training(sparsity=0))
-    known, mixed = (np.logaddexp(0, rows.total(weights) + bias).mean() for rows in (positive, unlabelled))
-    assert mixed - 0.3 * known > -0.06
+def test_risk_gradient_and_scores_equal_a_loop_over_every_document(spark, monkeypatch):
+    draw, prior, seen = random.Random(0), 0.1, {}
+    texts = [f"ka {' '.join(draw.choices(['grux', 'blorg', 'ri'], k=2)) * (own % 10 == 0)}" for own in range(60_000)]
+    examples = range(0, 9000, 10)
+
+    def one_look(risk_at, terms, *_):
+        seen["values"] = values = np.append(np.linspace(0.2, 0.9, terms), -2)
+        seen["risk"] = risk_at(values)
+        return values[:-1], values[-1]
+
+    monkeypatch.setattr(toxicity, "fit_positive_unlabelled", one_look)
+    docs = documents(spark, list(enumerate(texts)))
+    model = train_toxicity_model(docs, frame(spark, "doc_id bigint", [(own,) for own in examples]), prior)
+    terms, scores = model.terms.to_pylist(), []
+    harmless, harmless_gradient, toxic_gradient = 0, 0, 0
+    for own, text in enumerate(texts):
+        present = np.array([*(term.removesuffix("+") in text.split() for term in terms), True])
+        scores.append(score := 1 / (1 + math.exp(-(present @ seen["values"]))))
+        as_toxic = prior / len(examples) * (own in examples)
+        harmless -= (1 / len(texts) - as_toxic) * math.log(1 - score)
+        harmless_gradient += (1 / len(texts) - as_toxic) * score * present
+        toxic_gradient -= as_toxic * (1 - score) * present
+    assert terms == ["blorg", "blorg+", "grux", "grux+", "ri", "ri+"]
+    assert np.hstack(seen["risk"]) == pytest.approx(np.hstack([harmless, harmless_gradient, toxic_gradient]))
+    assert np.allclose([score for _, score in sorted(score_toxicity(docs, model).collect())], scores)
+
+
+def test_every_telling_term_is_kept(spark):
+    words = prose("many", 400_000).replace(" ", "")
+    toxic = " ".join({words[at : at + 30] for at in range(0, len(words), 100)})
+    docs = documents(spark, [(number, toxic if number < 5 else "pa") for number in range(100)])
+    model = train_toxicity_model(docs, docs.filter("doc_id < 5"), 0.05, Training(steps=1))
+    assert set(toxic.split()) <= set(model.terms.to_pylist()) and len(toxic.split()) > 20_000
+
+
+def test_a_model_that_can_memorise_the_examples_does_not_drive_the_risk_far_below_zero(spark):
+    rows = [([term], 0.0, 0.3 / 400) for term in range(400)] + [([], 1.0, 0.0)]
+    term_sets = frame(spark, "terms array<bigint>, unlabelled double, toxic double", rows)
+    risk_at = partial(corpus_risk, term_sets.coalesce(1))
+    weights, bias = fit_positive_unlabelled(risk_at, 400, 0.3, 400, Training(sparsity=0))
+    assert weights.min() > 0 and risk_at(np.append(weights, bias)).harmless > -0.06
 
 
 def test_without_examples_every_text_gets_the_prior(spark):
