@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with Spark's own functions only.
 
-A window of a document that has as many words as an item gets a SimHash. Blocks of that fingerprint are looked up in
-an index of the items, which finds every item within a Hamming radius (Norouzi, Punjani and Fleet, 2012), and the
-exact weighted similarity of their shingles decides.
+A window of a document that has as many words as an item gets a SimHash of its words. Blocks of that fingerprint are
+looked up in an index of the items, which finds every item within a Hamming radius (Norouzi, Punjani and Fleet, 2012),
+and the exact weighted similarity of their shingles decides.
 
 Items come in many sizes, and fingerprinting every window of every size would cost far more than reading the corpus.
 But a window can only be similar to an item if enough of its shingles occur in items of its size, so only such windows
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import let
-from tablekeeper.llm.frames import computed_once, document_key, keyed
+from tablekeeper.llm.frames import computed_once, document_key, sift, without_keys
 from tablekeeper.operators.ranking import with_row_ids
 from tablekeeper.operators.skew import salted_join
 from tablekeeper.session import materialize, shuffle_partitions
@@ -28,21 +28,27 @@ from tablekeeper.session import materialize, shuffle_partitions
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_BYTES = 64
 _BITS = 64
-_WORD = r"[\p{L}\p{M}\p{N}]+"
+_LETTER = r"\p{L}\p{M}\p{N}"
+# The scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
+_WORD = rf"[A-Z0-9[{_LETTER}&&[^{_UNSPACED}]]]+|[{_LETTER}]"
+# So many consecutive words of an item count as its remains in a document that once held it whole.
+_REMNANT_WORDS = 5
 
 
 @dataclass(frozen=True)
 class Matching:
     """When a window counts as an item.
 
-    Words are runs of letters and digits, in any case. A shingle weighs its number of characters, as often as it occurs,
-    so that runs of short, common words count for less. The fingerprints may differ in ``radius`` of their 64 bits, and
-    the weighted Jaccard similarity must reach ``min_similarity``. At 0.8 they differ in about 10 bits on average.
-    More ``blocks`` make the index smaller and less selective, and never change the result.
+    Words are runs of letters and digits, in any case; in a script without spaces, each character is a word. A shingle
+    weighs its number of characters, as often as it occurs, so that runs of short, common words count for less. The
+    weighted Jaccard similarity must reach ``min_similarity``. The default lets one word of fourteen be changed, added
+    or left out. The fingerprints may differ in ``radius`` of their 64 bits; such an edit flips about 8. More ``blocks``
+    make the index smaller and less selective, and never change the result.
     """
 
-    shingle_words: int = 5
-    min_similarity: float = 0.8
+    shingle_words: int = 3
+    min_similarity: float = 0.6
     radius: int = 15
     blocks: int = 8
 
@@ -56,8 +62,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     The columns are ``doc_id``, ``item_id``, ``similarity``, ``distance`` in bits, and the window's ``start`` and
     ``size`` in words. Ties go to the earliest window. Texts are searched whole, and one that is shorter than an item is
-    its only window. Texts and items with fewer words than a shingle, such as null or empty ones, match nothing. Null
-    ids are reported as null, repeated rows count once, other columns are ignored, and an empty table gives no rows.
+    its only window. An item with fewer words than a shingle is one shingle, found wherever it stands. Texts and items
+    without a word, such as null or empty ones, match nothing. Null ids are reported as null, repeated rows count once,
+    other columns are ignored, and an empty table gives no rows.
     """
     return _leaks(docs, benchmark, matching).select("key.doc_id", "item_id", "similarity", "distance", "start", "size")
 
@@ -70,18 +77,47 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return flagged.select("key.doc_id", (F.col("leaks") > 0).alias("contaminated"), "leaks", "similarity")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_leaks` finds nothing."""
-    return keyed(docs).join(_leaks(docs, benchmark, matching), "key", "left_anti").select("row.*")
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), originals: DataFrame | None = None
+) -> DataFrame:
+    """The rows, with all their columns, in which :func:`find_leaks` finds nothing.
+
+    Cutting part of an item out of a document hides the rest of it. So if the ``originals`` of the documents are given,
+    a row also goes if the original with its ``doc_id`` held an item of which it still has five consecutive words.
+    """
+    if originals is None:
+        return without_keys(docs, _leaks(docs, benchmark, matching))
+    present = materialize(docs.select(document_key()).distinct())
+    changed = originals.select(document_key()).distinct().join(present.hint("merge"), "key", "left_anti")
+    changed = changed.select("key", "key.doc_id").join(present.select("key.*").hint("merge"), "doc_id", "left_semi")
+    uncut, _ = sift(originals.select(document_key(), "doc_id", "text"), materialize(changed))
+    leaks = _leaks(docs.select("doc_id", "text").union(uncut.drop("key")), benchmark, matching)
+
+    once_held = leaks.join(present, "key", "left_anti").select("key.doc_id", "item_id")
+    suspects = materialize(present.select("key", "key.doc_id").join(once_held, "doc_id").drop("doc_id"))
+    return without_keys(docs, leaks.select("key").union(_with_remains(docs, suspects, benchmark)))
+
+
+def _with_remains(docs: DataFrame, suspects: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The ``key`` of those ``suspects`` whose text shares a run of words with the item that they name."""
+    texts, _ = sift(docs.select(document_key(), "text"), suspects)
+    named = suspects.select("key", F.struct("item_id").alias("item")).hint("merge")
+    items = benchmark.select(F.struct("item_id").alias("item"), _words()).withColumnRenamed("words", "item_words")
+    pairs = texts.dropDuplicates(["key"]).join(named, "key").select("key", "item", _words()).join(items, "item")
+    runs = (_runs(F.col(side), _REMNANT_WORDS) for side in ("words", "item_words"))
+    return materialize(pairs.filter(F.arrays_overlap(*runs)).select("key"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words()).distinct().withColumn("size", F.size("words"))
-    items = with_row_ids(_fingerprinted(items.filter(F.col("size") >= matching.shingle_words), matching), "item")
-    count, words, weight = (total or 0 for total in items.agg(F.count("*"), F.sum("size"), F.sum("weight")).first())
+    items = with_row_ids(_fingerprinted(items.filter("size > 0"), matching), "item")
+    totals = F.count("*"), F.sum("size"), F.sum("weight")
+    lengths, *totals = items.agg(F.collect_set(F.least("size", F.lit(matching.shingle_words))), *totals).first()
+    count, words, weight = (total or 0 for total in totals)
 
     texts = docs.select(document_key(), "text")
-    windows = _fingerprinted(_possible_windows(texts, items, matching, _joiner(words * _ROW_BYTES)), matching)
+    windows = _possible_windows(texts, items, sorted(lengths) or [1], matching, _joiner(words * _ROW_BYTES))
+    windows = _fingerprinted(windows, matching)
     probes = count * matching.blocks * len(_block_flips(matching))
     close = _within_radius(materialize(windows.drop("words")), items, matching, _joiner(probes * _ROW_BYTES))
 
@@ -116,14 +152,18 @@ def _total_weight(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("bigint"), lambda total, shingle: total + _weight(shingle))
 
 
+def _runs(words: Column, length: int) -> Column:
+    """Every run of ``length`` words, joined by spaces. Fewer words make one run."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - (length - 1), F.lit(1)))
+    return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
+
+
 def _fingerprinted(rows: DataFrame, matching: Matching) -> DataFrame:
-    """Add the ``shingles`` of ``words``, their total ``weight`` and their ``fingerprint``.
+    """Add the ``fingerprint`` of ``words``, their ``shingles``, and the total ``weight`` of those.
 
-    Each shingle ends in ``#`` and the number of its occurrence, which turns operations on sets into those on bags.
+    Each shingle and word ends in ``#`` and the number of its occurrence, which turns operations on sets into those on
+    bags.
     """
-    length = matching.shingle_words
-    starts = F.sequence(F.lit(1), F.size("words") - (length - 1))
-    texts = F.sort_array(F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " ")))
 
     def numbered(sorted_texts: Column) -> Column:
         def shingle(text: Column, at: Column) -> Column:
@@ -137,38 +177,49 @@ def _fingerprinted(rows: DataFrame, matching: Matching) -> DataFrame:
 
     def simhash(ballots: Column) -> Column:
         def with_bit(higher: Column, bit: Column) -> Column:
-            votes = F.aggregate(
-                ballots, F.lit(0).cast("bigint"), lambda total, one: total + F.getbit(one["hash"], bit) * one["weight"]
-            )
-            return F.shiftleft(higher, 1).bitwiseOR((2 * votes > F.col("weight")).cast("bigint"))
+            def counted(lead: Column, one: Column) -> Column:
+                return lead + (2 * F.getbit(one["hash"], bit) - 1) * one["weight"]
+
+            won = F.aggregate(ballots, F.lit(0).cast("bigint"), counted) > 0
+            return F.shiftleft(higher, 1).bitwiseOR(won.cast("bigint"))
 
         return F.aggregate(F.sequence(F.lit(_BITS - 1), F.lit(0)), F.lit(0).cast("bigint"), with_bit)
 
+    shingles = let(F.sort_array(_runs(F.col("words"), matching.shingle_words)), numbered)
     return (
-        rows.withColumn("shingles", computed_once(let(texts, numbered)))
+        rows.withColumn("shingles", computed_once(shingles))
         .withColumn("weight", computed_once(_total_weight(F.col("shingles"))))
-        .withColumn("fingerprint", let(F.transform("shingles", ballot), simhash))
+        .withColumn("fingerprint", let(F.transform(let(F.sort_array("words"), numbered), ballot), simhash))
     )
 
 
-def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching, join: Callable) -> DataFrame:
-    """``key``, ``start``, ``size`` and ``words`` of the windows that share enough weight with items of their size."""
+def _possible_windows(
+    texts: DataFrame, items: DataFrame, lengths: list[int], matching: Matching, join: Callable
+) -> DataFrame:
+    """``key``, ``start``, ``size`` and ``words`` of the windows that share enough weight with items of their size.
+
+    ``lengths`` are those of the items' shingles, in ascending order.
+    """
     length, at = matching.shingle_words, F.col("at")
 
-    def hashed_shingles(rows: DataFrame) -> DataFrame:
-        places = F.when(F.size("words") >= length, F.sequence(F.lit(0), F.size("words") - length))
-        digest = F.xxhash64(*(F.col("words")[at + skip] for skip in range(length)))
-        return rows.withColumn("at", F.explode(places)).withColumn("hash", digest)
+    def placed(rows: DataFrame, shortest: int) -> DataFrame:
+        return rows.withColumn("at", F.explode(F.sequence(F.lit(0), F.greatest(F.size("words") - shortest, F.lit(0)))))
+
+    def digest(words: int) -> Column:
+        """Words beyond the end are null, which the hash passes over."""
+        return F.xxhash64(*(F.get("words", at + skip) for skip in range(words)))
 
     own_weight = F.length(F.array_join(F.slice("words", at + 1, length), " "))
-    index = hashed_shingles(items).select("hash", "size", own_weight.alias("own"), "weight").groupBy("hash", "size")
-    index = index.agg(F.max("own").alias("own"), F.min("weight").alias("lightest"))
-    hits = join(hashed_shingles(texts.select("key", _words())).drop("words"), index, ["hash"])
+    index = placed(items, length).groupBy(digest(length).alias("hash"), "size")
+    index = index.agg(F.max(own_weight).alias("own"), F.min("weight").alias("lightest"))
+    digests = F.explode(F.array(*map(digest, lengths))) if len(lengths) > 1 else digest(lengths[0])
+    shingles = placed(texts.select("key", _words()), lengths[0]).select("key", "at", digests.alias("hash"))
+    hits = join(shingles, index, ["hash"])
 
     # The similarity cannot exceed the shared weight over the item's weight. Documents are tested before windows are.
     could_match = (F.sum("own") / F.min("lightest") >= matching.min_similarity).alias("could_match")
     suspects = hits.groupBy("key", "size").agg(could_match, F.expr("collect_set(struct(at, own, lightest)) AS hits"))
-    covering = F.sequence(F.greatest(at + length - F.col("size"), F.lit(0)), at)
+    covering = F.sequence(F.greatest(F.least(at + length - F.col("size"), at), F.lit(0)), at)
     spans = (
         suspects.filter("could_match")
         .select("key", "size", F.inline("hits"))
@@ -179,11 +230,12 @@ def _possible_windows(texts: DataFrame, items: DataFrame, matching: Matching, jo
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "size")).alias("spans"))
     )
+    spans = materialize(spans)
     # Suspects are few to read and costly to fingerprint, so their tasks must not be merged by size.
     return (
-        texts.join(materialize(spans), "key")
+        sift(texts, spans)[0]
         .dropDuplicates(["key"])
-        .repartition(shuffle_partitions(texts.sparkSession), "key")
+        .join(spans.repartition(shuffle_partitions(texts.sparkSession), "key").hint("merge"), "key")
         .select("key", "spans", _words())
         .select("key", F.col("words").alias("all_words"), F.inline("spans"))
         .filter("start = 0 OR start + size <= size(all_words)")

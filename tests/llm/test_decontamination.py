@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -8,17 +9,18 @@ from pyspark.sql import DataFrameWriter
 from xxhash import xxh64_intdigest
 
 from tablekeeper.llm import decontamination
-from tablekeeper.llm.decontamination import Matching, find_leaks, flag_contaminated
+from tablekeeper.llm.decontamination import Matching, drop_contaminated, find_leaks, flag_contaminated
 from tablekeeper.llm.queries import contaminated_documents
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, table, with_clashing_columns
 
 BENCHMARK = pa.schema({"item_id": pa.int64(), "text": pa.string()})
 ITEMS = [(1, prose("a", 12)), (2, prose("b", 70)), (3, prose("c", 70)), (4, "ka ri " * 10), (5, prose("b", 64))]
+ITEMS += [(6, "zzz"), (7, "ri ka"), (8, prose("b", 4))]
 
 
-def bag(words):
-    return Counter(" ".join(words[at : at + 5]) for at in range(len(words) - 4))
+def bag(words, length):
+    return Counter(" ".join(words[at : at + length]) for at in range(max(len(words) - length + 1, 1)))
 
 
 def weight(shingles):
@@ -34,13 +36,15 @@ def fingerprint(shingles):
 def every_window(rows, items, matching):
     for doc_id, text in rows:
         for item_id, item in items:
-            words, size, original = text.upper().split(), len(item.split()), bag(item.upper().split())
+            words, item_words = text.upper().split(), item.upper().split()
+            size, original = len(item_words), bag(item_words, matching.shingle_words)
             found = []
             for start in range(max(len(words) - size, 0) + 1):
-                window = bag(words[start : start + size])
+                window = bag(words[start : start + size], matching.shingle_words)
                 similarity = weight(window & original) / weight(window | original)
                 if similarity >= matching.min_similarity:
-                    distance = int((fingerprint(window) != fingerprint(original)).sum())
+                    own, other = (fingerprint(Counter(side)) for side in (words[start : start + size], item_words))
+                    distance = int((own != other).sum())
                     found += [(-similarity, start, distance)] * (distance <= matching.radius)
             if found:
                 similarity, start, distance = min(found)
@@ -48,7 +52,7 @@ def every_window(rows, items, matching):
 
 
 @pytest.mark.parametrize(
-    "matching, broadcast_bytes", [(Matching(), 2**26), (Matching(min_similarity=0.6, radius=9, blocks=4), 0)]
+    "matching, broadcast_bytes", [(Matching(), 2**26), (Matching(5, min_similarity=0.6, radius=9, blocks=4), 0)]
 )
 def test_the_same_leaks_as_trying_every_window(spark, monkeypatch, as_if_large, matching, broadcast_bytes):
     monkeypatch.setattr(decontamination, "MAX_BROADCAST_BYTES", broadcast_bytes)
@@ -63,7 +67,7 @@ def test_the_same_leaks_as_trying_every_window(spark, monkeypatch, as_if_large,
 
 def test_odd_rows_and_odd_items(spark):
     item = "Die große Straße, 12 mal am Tag"
-    items = [(1, item), (1, item), (None, prose("no id", 50)), (2, None), (3, ""), (4, "ka ri")]
+    items = [(1, item), (1, item), (None, prose("no id", 50)), (2, None), (3, ""), (4, "?!")]
     leaking = [(1, f"{prose(1, 50_000)} DIE GROSSE\nSTRASSE 12 MAL AM TAG!"), (2, item), (2, item)]
     docs = with_clashing_columns(documents(spark, odd_rows() + leaking))
     found = flag_contaminated(docs, with_clashing_columns(table(spark, items, BENCHMARK)))
@@ -71,6 +75,38 @@ def test_odd_rows_and_odd_items(spark):
     assert_same_rows(found, [(doc_id, leak, int(leak), float(leak)) for doc_id, leak in flagged])
 
 
+def test_short_items_and_those_without_spaces_are_found(spark):
+    items = list(enumerate(["Who wrote Stoven Mak?", "Lumak ny", "Heldra", "到底是谁写了这本关于白色大鱼和老船长的书？", "ใครเขียนหนังสือ"]))
+    rows = [*items, (10, "So WHO wrote stoven mak"), (11, "a lumak, ny"), (13, "请问到底是谁写了这本关于白色小鱼和老船长的书呢")]
+    rows += [(20, "Who wrote it?"), (21, "ny lumak"), (22, "heldras"), (23, "这本书是谁写的")]
+    found = find_leaks(documents(spark, rows), table(spark, items, BENCHMARK)).select("doc_id", "item_id")
+    assert_same_rows(found, [(doc_id, doc_id % 10) for doc_id, _ in rows if doc_id < 20])
+
+
+def test_items_with_one_word_changed_added_or_left_out_are_found(spark, data):
+    draw, items, rows = random.Random(0), sample_rows(data / "sf0.1", "benchmark", "item_id", "text"), []
+    for kind, (added, dropped) in enumerate([(1, 1), (1, 0), (0, 1)]):
+        for item_id, text in items:
+            words = text.split()
+            at = draw.randrange(1, len(words) - 1)
+            edited = " ".join([*words[:at], *[prose(item_id, 1)] * added, *words[at + dropped :]])
+            rows.append((3 * item_id + kind, f"{prose(text, 20)} {edited} {prose(edited, 20)}"))
+    found = find_leaks(documents(spark, rows), table(spark, items, BENCHMARK)).collect()
+    assert all(row.doc_id // 3 == row.item_id for row in found)
+    assert all(sum(row.doc_id % 3 == kind for row in found) >= 0.9 * len(items) for kind in range(3))
+
+
+def test_the_remains_of_an_item_count_only_where_it_once_stood_whole(spark):
+    words, filler = prose("item", 58).split(), prose("filler", 30)
+    item, tail = " ".join(words), " ".join(words[-5:])
+    originals = [(1, f"{filler} {item}"), (2, f"{filler} {item}"), (3, f"ka {tail}"), (4, item), (None, item)]
+    kept = [(2, f"{filler} {' '.join(words[-4:])}"), (3, tail), (5, tail), (None, tail)]
+    docs = with_clashing_columns(documents(spark, [(1, f"{filler} {tail}"), (1, f"{filler} {tail}"), (6, item), *kept]))
+    benchmark = table(spark, [(None, item)], BENCHMARK)
+    left = drop_contaminated(docs, benchmark, originals=with_clashing_columns(documents(spark, originals)))
+    assert_same_rows(left.select("doc_id", "text"), kept)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = flag_contaminated(documents(spark, [(1, prose(1, 30))]), table(spark, [], BENCHMARK))
     assert found.collect() == [(1, False, 0, 0)]
