@@ -15,7 +15,7 @@ from tablekeeper.plans.mail.backfill import BackfillRule, run_backfill
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE, ArchiveLimits, run_archive
 from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, SHOP_TABLES, Campaign
 from tablekeeper.plans.rewards.daily import run_daily
-from tablekeeper.plans.workbooks.loading import LOG, run_workbook_load
+from tablekeeper.plans.workbooks.loading import LOG, run_folder_load, run_workbook_load
 from tablekeeper.session import in_background
 from tablekeeper.settings import Settings
 from tablekeeper.sources.store import JobFailed, TableStore
@@ -82,7 +82,10 @@ def _rewards(run: Run) -> dict[str, int]:
 
 
 def _workbook(run: Run) -> dict[str, int]:
-    run_workbook_load(run.store, run.workbooks)
+    if folder := run.settings.get("workbook.folder", ""):
+        run_folder_load(run.store, folder)
+    else:
+        run_workbook_load(run.store)
     totals = (
         "count(*) AS files",
         "count_if(status = 'unreadable') AS unreadable",

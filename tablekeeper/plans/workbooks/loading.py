@@ -13,7 +13,7 @@ from tablekeeper.functions.text import strict_cast
 from tablekeeper.operators.mutations import first_reason, split_rejects
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import Change, TableStore
-from tablekeeper.sources.workbooks import named_columns, sheet_blocks, sheet_rows, sheets_of
+from tablekeeper.sources.workbooks import named_columns, read_sheets, sheet_blocks, sheet_rows, sheets_of
 
 ROWS, LOG, REJECTS = "workbook_rows", "workbook_load_log", "workbook_rejects"
 
@@ -25,7 +25,11 @@ def unreadable(blocks: DataFrame) -> DataFrame:
 
 def loaded_tables(workbooks: DataFrame) -> dict[str, DataFrame]:
     """What loading these files yields, by table: their rows, a log line each, and the unreadable ones."""
-    blocks = materialize(sheet_blocks(workbooks.select("path", "content")))
+    return tables_of(materialize(sheet_blocks(workbooks.select("path", "content"))))
+
+
+def tables_of(blocks: DataFrame) -> dict[str, DataFrame]:
+    """Like :func:`loaded_tables`, for files that are already unpacked. ``blocks`` is read once for each table."""
     status = F.when(F.isnull("error"), "loaded").otherwise("unreadable").alias("status")
     return {
         ROWS: sheet_rows(blocks),
@@ -43,6 +47,13 @@ def run_workbook_load(store: TableStore, workbooks: DataFrame | None = None) ->
             change.replace(table, rows)
 
 
+def run_folder_load(store: TableStore, folder: str) -> None:
+    """Like :func:`run_workbook_load`, for the ``.xlsx`` files under a folder."""
+    with store.change("workbook load") as change:
+        for table, rows in tables_of(materialize(read_sheets(store.spark, folder))).items():
+            change.replace(table, rows)
+
+
 def uploads(change: Change, workbooks: DataFrame | None) -> DataFrame:
     """The files that a job was given, or else the ``workbooks`` table."""
     if workbooks is not None:

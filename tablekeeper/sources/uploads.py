@@ -1,47 +1,220 @@
-"""Listing and opening uploaded files inside Spark tasks.
+"""A folder of uploaded ``.xlsx`` files as a Spark data source, for batch jobs and for streams.
 
 Spark's own file sources pass over empty files and over names that begin with ``_`` or ``.``, but an upload must be
-loaded or reported whatever it is called. The module is sent with the task, so it imports nothing from this package.
+loaded or reported whatever it is called. The format ``uploads`` gives the files as they are. The format ``workbooks``
+unpacks them in the task that opens them, so their bytes never pass through the JVM. Both take these options:
+
+``tasks``
+    The fewest tasks over which to spread the files, if there are so many.
+``bytesPerTask``
+    About how much one task reads at most, so that tasks multiply with the folder.
+``journal``
+    For a stream: a folder of its own, which lasts as long as its checkpoint.
+``maxFilesPerTrigger``
+    For a stream: the most files that are admitted at once, the oldest first.
+``watch``
+    For a stream: whether to look for files that arrive after it has started.
+
+The module is sent with the task, so of this package it imports only the unpacking.
 """
 
 from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
-from itertools import batched
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tablekeeper.sources.xlsx import BLOCK_COLUMNS, unpack
+
+Batches = Iterator[pa.RecordBatch]
+
+_LISTING = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
+_LISTING_THREADS = 16
+# Unpacking a byte of zipped XML costs far more than reading one of Parquet, and opening a file costs something too.
+_BYTES_PER_TASK = 16 * 2**20
+_BYTES_PER_OPENING = 16 * 2**10
+
+
+class Folder:
+    """A folder on any file system that pyarrow can open. A path without a scheme is a local one."""
+
+    def __init__(self, uri: str):
+        uri = re.sub("^s3a:", "s3:", uri) if re.match(r"\w+:/", uri) else f"file:{posixpath.abspath(uri)}"
+        self.system, self._base = FileSystem.from_uri(quote(uri, safe=":/@"))
+
+    def locate(self, path: str) -> str:
+        """What the file system calls a path that is relative to the folder."""
+        return posixpath.join(self._base, path)
+
+    def uploads(self) -> pa.Table:
+        """``path``, ``modified_at`` in UTC and ``size`` of the ``.xlsx`` files at any depth."""
+        found, level = [], [""]
+        with ThreadPoolExecutor(_LISTING_THREADS) as pool:
+            while level:
+                listed = list(pool.map(self._list, level))
+                found += [files for files, _ in listed]
+                level = [folder for _, below in listed for folder in below]
+        return pa.concat_tables(found).combine_chunks()
+
+    def _list(self, folder: str) -> tuple[pa.Table, list[str]]:
+        entries = self.system.get_file_info(FileSelector(self.locate(folder), allow_not_found=bool(folder)))
+        named = [(posixpath.join(folder, entry.base_name), entry) for entry in entries]
+        files = [
+            {"path": path, "modified_at": entry.mtime, "size": entry.size}
+            for path, entry in named
+            if entry.is_file and path.lower().endswith(".xlsx")
+        ]
+        below = [path for path, entry in named if entry.type == FileType.Directory]
+        return pa.Table.from_pylist(files, _LISTING), below
+
+    def content(self, path: str) -> bytes:
+        """A file's bytes. One that has been removed since it was listed counts as empty."""
+        try:
+            with self.system.open_input_file(self.locate(path)) as file:
+                return file.read()
+        except FileNotFoundError:
+            return b""
+
+
+class Journal:
+    """The files that a stream has admitted, in entries numbered from 1 to ``length``.
+
+    A file can arrive with any time stamp, so no moment tells the new from the old. Spark's offsets are the numbers of
+    these entries instead, and a batch that is replayed reads the same files again.
+    """
+
+    def __init__(self, uri: str):
+        self._folder = Folder(uri)
+        self._folder.system.create_dir(self._folder.locate(""))
+        entries = self._folder.system.get_file_info(FileSelector(self._folder.locate("")))
+        self.length = sum(entry.extension == "parquet" for entry in entries)
+        self._paths = self.between(0, self.length)["path"].chunks
+
+    def between(self, after: int, last: int) -> pa.Table:
+        """The files of the entries that follow the one numbered ``after``, up to ``last``."""
+        read = partial(pq.read_table, filesystem=self._folder.system, partitioning=None)
+        return pa.concat_tables([_LISTING.empty_table(), *map(read, map(self._entry, range(after + 1, last + 1)))])
+
+    def unseen(self, files: pa.Table) -> pa.Table:
+        """Those of the files whose path is in no entry."""
+        return files.filter(pc.invert(pc.is_in(files["path"], pa.chunked_array(self._paths, pa.string()))))
+
+    def add(self, files: pa.Table) -> None:
+        """Write the next entry, which appears complete or not at all."""
+        unfinished = self._folder.locate(f"{uuid.uuid4().hex}.unfinished")
+        pq.write_table(files, unfinished, filesystem=self._folder.system)
+        self._folder.system.move(unfinished, self._entry(self.length + 1))
+        self.length += 1
+        self._paths += files["path"].chunks
+
+    def _entry(self, number: int) -> str:
+        return self._folder.locate(f"{number:012d}.parquet")
+
+
+class _Reading:
+    """What batch and stream have in common: dealing files out to tasks, and reading them there."""
+
+    def __init__(self, options: Mapping[str, str], decode: Callable[[Batches], Batches]):
+        self._uri, self._decode = options["path"], decode
+        self._tasks, self._task_bytes = int(options.get("tasks", 1)), int(options.get("bytesPerTask", _BYTES_PER_TASK))
+
+    def _dealt(self, files: pa.Table) -> list[InputPartition]:
+        """Shares of similar size: the files go round the tasks, the largest first."""
+        work = (pc.sum(files["size"]).as_py() or 0) + len(files) * _BYTES_PER_OPENING
+        tasks = max(min(max(self._tasks, work // self._task_bytes + 1), len(files)), 1)
+        order = np.argsort(-files["size"].to_numpy(), kind="stable")
+        return [InputPartition(files.drop_columns("size").take(order[task::tasks])) for task in range(tasks)]
+
+    def read(self, partition: InputPartition) -> Batches:
+        """The rows of one share, with one file in memory at a time."""
+        folder, listed = Folder(self._uri), partition.value.to_batches(max_chunksize=1)
+        contents = (pa.array(map(folder.content, file["path"].to_pylist()), pa.binary()) for file in listed)
+        yield from self._decode(file.append_column("content", content) for file, content in zip(listed, contents))
+
+
+class FolderReader(_Reading, DataSourceReader):
+    """Reads the files that a folder holds when the query is planned."""
+
+    def partitions(self) -> list[InputPartition]:
+        return self._dealt(Folder(self._uri).uploads())
+
+
+class ArrivalReader(_Reading, DataSourceStreamReader):
+    """Reads each path of a folder once, also across restarts. It is listed again only when no file is waiting."""
+
+    def __init__(self, options: Mapping[str, str], decode: Callable[[Batches], Batches]):
+        super().__init__(options, decode)
+        if "journal" not in options:
+            raise ValueError("a stream of uploads needs the option journal, a folder in which to note the files read")
+        self._journal_uri, self._batch_files = options["journal"], int(options.get("maxFilesPerTrigger", 1000))
+        self._watch = options.get("watch", "true").lower() == "true"
+        self._opened: Journal | None = None
+        self._waiting: pa.Table | None = None
+
+    @property
+    def _journal(self) -> Journal:
+        self._opened = self._opened or Journal(self._journal_uri)
+        return self._opened
+
+    def initialOffset(self) -> dict:
+        return {"entry": 0}
+
+    def latestOffset(self) -> dict:
+        if self._waiting is None or (self._watch and not len(self._waiting)):
+            arrived = self._journal.unseen(Folder(self._uri).uploads())
+            self._waiting = arrived.sort_by([("modified_at", "ascending"), ("path", "ascending")])
+        if len(self._waiting):
+            self._journal.add(self._waiting[: self._batch_files])
+            self._waiting = self._waiting[self._batch_files :]
+        return {"entry": self._journal.length}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return self._dealt(self._journal.between(start["entry"], end["entry"]))
+
+
+class UploadSource(DataSource):
+    """One row per file: its ``path`` within the folder, ``modified_at`` and ``content``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "uploads"
+
+    def schema(self) -> str:
+        return "path string, modified_at timestamp_ntz, content binary"
+
+    def reader(self, schema: StructType) -> FolderReader:
+        return FolderReader(self.options, self._decoder(schema))
 
-ENTRY_COLUMNS = "path string, modified_at timestamp_ntz, is_folder boolean"
-_ENTRY = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
-_ENTRIES_PER_BATCH = 10_000
+    def streamReader(self, schema: StructType) -> ArrivalReader:
+        return ArrivalReader(self.options, self._decoder(schema))
 
+    def _decoder(self, schema: StructType) -> Callable[[Batches], Batches]:
+        return iter
 
-def _connect(root: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", root), safe=":/@"))
 
+class WorkbookSource(UploadSource):
+    """Blocks of the rows of one ``sheet`` of each file, by its place in tab order from 0, or of ``all`` sheets."""
 
-def list_folders(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """What the folders at each ``path`` directly hold. Paths are relative to ``root``, and times are in UTC."""
-    system, base = _connect(root)
-    for folder in (path for batch in batches for path in batch["path"].to_pylist()):
-        for found in batched(system.get_file_info(FileSelector(posixpath.join(base, folder))), _ENTRIES_PER_BATCH):
-            paths = [posixpath.join(folder, entry.base_name) for entry in found]
-            are_folders = [entry.type == FileType.Directory for entry in found]
-            yield pa.record_batch([paths, [entry.mtime for entry in found], are_folders], _ENTRY)
+    @classmethod
+    def name(cls) -> str:
+        return "workbooks"
 
+    def schema(self) -> str:
+        return f"path string, modified_at timestamp_ntz, {BLOCK_COLUMNS}"
 
-def add_content(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    """Each row with the ``content`` of the file at its ``path``. One that has since been removed counts as empty."""
-    system, base = _connect(root)
-    for batch in batches:
-        for row, path in enumerate(batch["path"].to_pylist()):
-            try:
-                with system.open_input_file(posixpath.join(base, path)) as file:
-                    content = file.read()
-            except FileNotFoundError:
-                content = b""
-            yield batch.slice(row, 1).append_column("content", pa.array([content], pa.binary()))
+    def _decoder(self, schema: StructType) -> Callable[[Batches], Batches]:
+        sheet = self.options.get("sheet", "0")
+        return partial(unpack, schema=to_arrow_schema(schema), sheet=None if sheet == "all" else int(sheet))

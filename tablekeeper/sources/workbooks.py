@@ -8,54 +8,55 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from weakref import WeakSet
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tablekeeper.functions.columns import let
 from tablekeeper.functions.text import folded, trimmed
-from tablekeeper.operators.joins import union_all
 from tablekeeper.operators.skew import spread_small
-from tablekeeper.session import materialize, shuffle_partitions
 from tablekeeper.sources import uploads, xlsx
 from tablekeeper.sources.files import qualified
-from tablekeeper.sources.schemas import SCHEMAS
 
 # Executors get this code with the task, so the package need not be installed on them.
 cloudpickle.register_pickle_by_value(uploads)
 cloudpickle.register_pickle_by_value(xlsx)
 
-_BLOCK_SCHEMA = """
-    error string, sheet_count int, sheet_index int, sheet_name string, row_count bigint, header array<string>,
-    block int, rows array<struct<row_index: bigint, cells: array<string>, kinds: array<string>>>"""
+_REGISTERED: WeakSet[SparkSession] = WeakSet()
+
+
+def register_formats(spark: SparkSession) -> None:
+    """Let ``spark.read`` and ``spark.readStream`` take the formats ``uploads`` and ``workbooks``."""
+    if spark not in _REGISTERED:
+        for source in (uploads.UploadSource, uploads.WorkbookSource):
+            spark.dataSource.register(source)
+        _REGISTERED.add(spark)
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files under a folder, whatever their names or sizes, in the shape of the ``workbooks`` table."""
-    return open_workbooks(list_workbooks(spark, folder), folder)
+    return _load(spark, spark.read.format("uploads"), folder)
+
+
+def read_sheets(spark: SparkSession, folder: str, sheet: int | None = 0) -> DataFrame:
+    """The :func:`sheet_blocks` of the ``.xlsx`` files under a folder."""
+    return _load(spark, spark.read.format("workbooks").option("sheet", "all" if sheet is None else sheet), folder)
 
 
-def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """``path``, relative to the folder, and ``modified_at`` of its ``.xlsx`` files. Tasks list it level by level."""
-    descend = partial(uploads.list_folders, root=qualified(spark, folder))
-    folders, levels = spark.range(1, numPartitions=1).selectExpr("'' AS path"), []
-    while True:
-        levels.append(materialize(folders.mapInArrow(descend, uploads.ENTRY_COLUMNS)))
-        folders = levels[-1].filter("is_folder")
-        if not (count := folders.count()):
-            return union_all(*levels).filter("NOT is_folder AND path RLIKE '(?i)[.]xlsx$'").drop("is_folder")
-        folders = folders.repartition(min(count, shuffle_partitions(spark)), "path")
+def stream_sheets(spark: SparkSession, folder: str, journal: str, files_per_batch: int, watch: bool) -> DataFrame:
+    """The first sheet of each file that arrives in a folder, as blocks. ``journal`` notes those that were read."""
+    options = {"journal": qualified(spark, journal), "maxFilesPerTrigger": files_per_batch, "watch": watch}
+    return _load(spark, spark.readStream.format("workbooks").options(**options), folder)
 
 
-def open_workbooks(listed: DataFrame, folder: str) -> DataFrame:
-    """Rows of :func:`list_workbooks` with the ``content`` of their files."""
-    spark = listed.sparkSession
-    tasks = max(min(listed.count(), shuffle_partitions(spark)), 1)
-    read = partial(uploads.add_content, root=qualified(spark, folder))
-    return listed.select("path", "modified_at").repartition(tasks, "path").mapInArrow(read, SCHEMAS["workbooks"])
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    register_formats(spark)
+    return reader.option("tasks", spark.sparkContext.defaultParallelism).load(qualified(spark, folder))
 
 
 def sheet_blocks(workbooks: DataFrame, sheet: int | None = 0, with_rows: bool = True) -> DataFrame:
@@ -64,7 +65,7 @@ def sheet_blocks(workbooks: DataFrame, sheet: int | None = 0, with_rows: bool =
     Every sheet gives at least the block numbered 0, and so does an unreadable file, with its ``error``.
     ``header`` is row 1, padded to the sheet's last used column. Input columns other than ``content`` are kept.
     """
-    schema = StructType([*workbooks.drop("content").schema, *StructType.fromDDL(_BLOCK_SCHEMA)])
+    schema = StructType([*workbooks.drop("content").schema, *StructType.fromDDL(xlsx.BLOCK_COLUMNS)])
     unpack = partial(xlsx.unpack, schema=to_arrow_schema(schema), sheet=sheet, with_rows=with_rows)
     return spread_small(workbooks, "path").mapInArrow(unpack, schema)
 
@@ -125,5 +126,5 @@ def named_columns(blocks: DataFrame, required: Sequence[str], optional: Sequence
     sheets = blocks.withColumn("_places", places)
     sheets = sheets.filter(~F.array_contains(F.slice("_places", 1, len(required)), -1))
     text = F.struct(*(trimmed(F.get("cells", F.col("_places")[at])).alias(name) for at, name in enumerate(wanted)))
-    kept = [name for name in blocks.columns if name not in StructType.fromDDL(_BLOCK_SCHEMA).names]
+    kept = [name for name in blocks.columns if name not in StructType.fromDDL(xlsx.BLOCK_COLUMNS).names]
     return sheets.select(*kept, "_places", F.inline("rows")).select(*kept, "row_index", "cells", text.alias("text"))

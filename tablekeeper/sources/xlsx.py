@@ -13,11 +13,15 @@ import zipfile
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from itertools import batched
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.parsers.expat.errors import XML_ERROR_NO_MEMORY, codes
 
 import pyarrow as pa
 
 TEXT, NUMBER, DATE, BOOLEAN = "text", "number", "date", "boolean"
+BLOCK_COLUMNS = """
+    error string, sheet_count int, sheet_index int, sheet_name string, row_count bigint, header array<string>,
+    block int, rows array<struct<row_index: bigint, cells: array<string>, kinds: array<string>>>"""
 ROWS_PER_BLOCK = 1_000
 _ROWS_PER_BATCH = 20_000
 _MAX_COLUMNS = 16_384
@@ -162,16 +166,27 @@ def _blocks(sheets: list[tuple[dict, Iterable]]) -> Iterator[dict]:
             yield {**about, "block": block, "rows": list(own)}
 
 
+def _lacks_memory(error: Exception) -> bool:
+    if isinstance(error, ParseError):
+        return getattr(error, "code", None) == codes[XML_ERROR_NO_MEMORY]
+    return isinstance(error, MemoryError)
+
+
 def unpack(
-    batches: Iterator[pa.RecordBatch], schema: pa.Schema, sheet: int | None, with_rows: bool
+    batches: Iterator[pa.RecordBatch], schema: pa.Schema, sheet: int | None, with_rows: bool = True
 ) -> Iterator[pa.RecordBatch]:
-    """Turn batches of files into batches of sheet blocks. A file that fails anywhere gives only its error."""
+    """Turn batches of files into batches of sheet blocks. A file that fails anywhere gives only its error.
+
+    Lack of memory is no fault of the file. It fails the task, so that the file is tried again and not rejected.
+    """
     pending, size = [], 0
     for batch in batches:
         for file in batch.to_pylist():
             try:
                 blocks = _blocks(_survey(file.pop("content"), sheet, with_rows))
             except Exception as error:
+                if _lacks_memory(error):
+                    raise MemoryError(f"not enough memory to unpack {file.get('path', 'a workbook')}") from error
                 blocks = [{"block": 0, "row_count": 0, "rows": [], "error": f"{type(error).__name__}: {error}"}]
             for block in blocks:
                 pending.append({**file, **block})

@@ -56,7 +56,7 @@ def start(
     The batch's number is committed with its writes, so a batch that Spark replays after a stop is skipped.
     The batches of an ``aggregated`` stream hold the groups that changed.
     """
-    checkpoint = _checkpoint(store, name)
+    checkpoint = own_folder(store, name)
 
     def process(batch: DataFrame, number: int) -> None:
         with temporary_steps(store.spark), store.change(f"stream {name}, batch {number}") as change:
@@ -77,20 +77,6 @@ def start(
         return writer.start()
 
 
-def poll(store: TableStore, name: str, feed: Feed, catch_up: Callable[[], None]) -> StreamingQuery:
-    """Start a query that calls ``catch_up`` at each trigger, for files that Spark's file source would overlook.
-
-    ``catch_up`` finds the new files and commits them itself, so it must do nothing when called twice.
-    """
-
-    def process(tick: DataFrame, number: int) -> None:
-        with temporary_steps(store.spark):
-            catch_up()
-
-    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-    writer = ticks.writeStream.foreachBatch(process).option("checkpointLocation", _checkpoint(store, name))
-    return writer.trigger(**feed.trigger).start()
-
-
-def _checkpoint(store: TableStore, name: str) -> str:
+def own_folder(store: TableStore, name: str) -> str:
+    """Where a stream keeps what it needs to go on after a stop."""
     return f"{store.root}/_streams/{name}"

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablekeeper.operators.ranking import assign_ids
+from tablekeeper.operators.joins import broadcast_if_few
 from tablekeeper.plans.invoices.loading import append_invoices
 from tablekeeper.plans.mail.backfill import BackfillRule, backfill, write_backfilled
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE
 from tablekeeper.plans.promotions.history import with_retired_flag
-from tablekeeper.plans.workbooks.loading import LOG, loaded_tables
-from tablekeeper.session import temporary_steps
+from tablekeeper.plans.workbooks.loading import LOG, tables_of
+from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import Change, TableStore
-from tablekeeper.sources.workbooks import list_workbooks, open_workbooks
-from tablekeeper.streaming.feeds import Feed, poll, start
+from tablekeeper.sources.workbooks import sheets_of, stream_sheets
+from tablekeeper.streaming.feeds import Feed, own_folder, start
+
+# The longest path that common file systems allow.
+_PATH_BYTES = 4096
 
 
 def start_mail_backfill(store: TableStore, feed: Feed, rule: BackfillRule = BackfillRule()) -> StreamingQuery:
@@ -54,20 +59,23 @@ def start_invoice_dedup(store: TableStore, feed: Feed) -> StreamingQuery:
 def start_workbook_ingest(store: TableStore, feed: Feed) -> StreamingQuery:
     """Load the first sheet of each arriving ``.xlsx`` file once, and log every file, readable or not.
 
-    The log is committed with the rows, and a file is new as long as the log lacks its path.
+    A file that the log already has, say from a nightly load, is passed over. Without an interval the query has ended
+    when it is returned, since Spark cannot ask a Python source to work off what is available and stop.
     """
+    name, watch = "workbook_sheets", bool(feed.interval)
 
-    def catch_up() -> None:
-        tables, waiting = store.snapshot(), list_workbooks(store.spark, feed.folder)
-        if logged := tables.parts(LOG):
-            waiting = waiting.join(tables.read(LOG), "path", "left_anti")
-        queue = assign_ids(waiting, ["modified_at", "path"], "place", start=0)
-        for first in range(0, queue.count, feed.files_per_batch):
-            batch = queue.rows.filter(F.col("place").between(first, first + feed.files_per_batch - 1))
-            with temporary_steps(store.spark), store.change("stream of workbooks") as change:
-                if len(change.parts(LOG)) != len(logged) + first // feed.files_per_batch:
-                    raise RuntimeError("another job has changed the log since the new files were found")
-                for table, rows in loaded_tables(open_workbooks(batch, feed.folder)).items():
-                    change.append(table, rows)
-
-    return poll(store, "workbook_uploads", feed, catch_up)
+    def apply(batch: DataFrame, change: Change) -> None:
+        blocks = materialize(batch)
+        if change.has(LOG):
+            paths = sheets_of(blocks).select("path")
+            few = partial(broadcast_if_few, count=paths.count(), row_bytes=_PATH_BYTES)
+            blocks = blocks.join(few(change.read(LOG).join(few(paths), "path", "left_semi")), "path", "left_anti")
+        for table, rows in tables_of(blocks).items():
+            change.append(table, rows)
+
+    sheets = stream_sheets(store.spark, feed.folder, own_folder(store, f"{name}_journal"), feed.files_per_batch, watch)
+    query = start(store, name, replace(feed, interval=feed.interval or "0 seconds"), sheets, apply)
+    if not watch:
+        query.processAllAvailable()
+        query.stop()
+    return query
