@@ -1,55 +1,61 @@
 """Estimating the extra spend that the bonus caused.
 
 Awarded merchants were not picked by chance, so each is compared only with merchants that stood at a like point in the
-same week and resemble it in earlier spend and account age. This is coarsened exact matching (Iacus, King and Porro,
-2012), with a regression on earlier spend for what differences remain. It needs group totals only, never pairs.
+same week and resemble it in spend and account age. This is coarsened exact matching (Iacus, King and Porro, 2012), with
+a regression on spend for what differences remain. It needs group totals only, never pairs. The same comparison of the
+weeks before those matched on is a placebo: the bonus cannot have changed them.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero, positive_part
 from tablekeeper.functions.dates import day_of, days_between, month_of
 from tablekeeper.functions.text import folded
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import flag_matches, null_safe_join
+from tablekeeper.operators.mutations import absent_rows
 from tablekeeper.operators.skew import salted_join
 from tablekeeper.plans.members.validity import active_memberships
 from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.plans.merchants.spend import daily_spend
-from tablekeeper.plans.rewards.campaign import Campaign, Shop, is_live_award
+from tablekeeper.plans.rewards.campaign import Campaign, Shop
 from tablekeeper.session import materialize
 
 PILOT_TABLES = ("pilot_merchants", "pilot_contacts", "pilot_awards", "pilot_invoices")
 PILOT_END = date(2020, 8, 31)
 _LEAST_DAYS_FOLLOWED = 7
 _LEAST_EFFECTIVE_CONTROLS = 30
+_MOST_LEFT_OUT = 0.25
+_MOST_PLACEBO_ERRORS = 3
 
 
 def spend_uplift(shop: Shop, tracker: DataFrame, campaign: Campaign, today: date, days: int = 28) -> DataFrame:
     """The spend that the bonus added in the ``days`` after it was earned, per month and (null month) overall.
 
-    Spending falls back after a large purchase whether or not it is rewarded. So the controls are untracked merchants on
-    their first day of a week with such a purchase, matched also in size and membership. See :func:`_estimate`.
+    Both sides enter by one rule: a day on which the merchant bought something. That is the day that earned its first
+    granted award, even one revoked later, or any such day of a merchant that was never tracked. Spending falls back
+    after a large purchase whether or not it is rewarded, so the days are matched on their own spend too, and the
+    merchants on size and membership. An award without a purchase on its day stays unmatched. See :func:`_estimate`.
     """
     spend = materialize(daily_spend(shop.contacts, shop.invoices).select("merchant_id", "invoice_day", "spend"))
-    awards = tracker.filter(is_live_award()).dropna(subset="merchant_id").groupBy("merchant_id")
-    awards = awards.agg(F.min(day_of("invoice_date")).alias("invoice_day")).withColumn("awarded", F.lit(True))
-    controls = (
-        spend.filter(F.col("spend") > campaign.threshold)
-        .join(tracker.select("merchant_id").distinct(), "merchant_id", "left_anti")
-        .groupBy("merchant_id", F.trunc("invoice_day", "week"))
-        .agg(F.min("invoice_day").alias("invoice_day"))
-        .selectExpr("merchant_id", "invoice_day", "false AS awarded")
-    )
-    is_member = (day_of("enrolled") <= F.col("invoice_day")).eqNullSafe(True)
-    events = awards.unionByName(controls).join(_traits(shop, campaign), "merchant_id", "left")
-    kind = F.struct(_band(F.col("contacts") - 1, 3.0), is_member)
-    events = events.withColumns({"segment": month_of("invoice_day"), "kind": kind})
-    return _estimate(_observations(events, spend, today, days)).withColumnRenamed("segment", "award_month")
+    purchases = spend.filter("spend > 0").withColumnRenamed("spend", "day_spend")
+    awards = tracker.dropna(subset=["merchant_id", "point_status"]).groupBy("merchant_id")
+    awards = awards.agg(F.min(day_of("invoice_date")).alias("invoice_day"), F.lit(True).alias("awarded"))
+    controls = absent_rows(purchases, tracker, ["merchant_id"]).withColumn("awarded", F.lit(False))
+    events = awards.join(purchases, ["merchant_id", "invoice_day"], "left").unionByName(controls)
+
+    size, is_member = F.col("day_spend").cast("double"), (day_of("enrolled") <= F.col("invoice_day")).eqNullSafe(True)
+    kind = F.struct(_band(F.col("contacts") - 1, 3.0), is_member, _band(size / 50, 2.0), size > campaign.threshold)
+    events = events.join(_traits(shop, campaign), "merchant_id", "left")
+    events = events.withColumns({"segment": month_of("invoice_day"), "kind": kind, "day_spend": size})
+    observations = _observations(events, spend, today, days, "day_spend")
+    return _with_placebo(observations, ["before", "day_spend"]).withColumnRenamed("segment", "award_month")
 
 
 def pilot_uplift(
@@ -60,11 +66,11 @@ def pilot_uplift(
     There the bonus came on enrolling, and only to some, so the others are the controls. See :func:`_estimate`.
     """
     spend = materialize(daily_spend(Contacts(contacts), invoices).select("merchant_id", "invoice_day", "spend"))
-    events = flag_matches(merchants, awards.filter(is_live_award()), "merchant_id", "awarded").withColumns(
+    events = flag_matches(merchants, awards.dropna(subset="point_status"), "merchant_id", "awarded").withColumns(
         {"invoice_day": day_of("enrolled_date"), "opened": F.col("entered_date"), "segment": folded("campaign")}
     )
     observations = _observations(events.withColumn("kind", F.lit(0)), spend, PILOT_END + timedelta(1), days)
-    return _estimate(observations).withColumnRenamed("segment", "campaign")
+    return _with_placebo(observations, ["before"]).withColumnRenamed("segment", "campaign")
 
 
 def _traits(shop: Shop, campaign: Campaign) -> DataFrame:
@@ -88,23 +94,28 @@ def _band(value: Column, base: float) -> Column:
     return F.floor(F.log(base, positive_part(value) + 1))
 
 
-def _observations(events: DataFrame, spend: DataFrame, today: date, days: int) -> DataFrame:
-    """Each event's ``stratum`` of like events, and the merchant's spend ``before`` and ``after`` its day.
+def _observations(events: DataFrame, spend: DataFrame, today: date, days: int, *kept: str) -> DataFrame:
+    """Each event's ``stratum`` of like events, and the merchant's spend ``after``, ``before`` and still ``earlier``.
 
     Spend is taken per observed day and scaled to ``days``. Days before the account or the data began are not observed,
-    and neither are those from ``today`` on. ``after`` is null if they leave too few.
+    and neither are those from ``today`` on. ``after`` and ``earlier`` are null if that leaves too few.
     """
     day, (data_begins,) = F.col("invoice_day"), spend.agg(F.min("invoice_day")).first()
     calendar = Window.partitionBy("merchant_id").orderBy(F.unix_date(day))
     # An earlier purchase proves an account older than its stored date says.
     opened = F.when(F.isnotnull("opened"), F.least(day_of("opened"), F.min(day).over(calendar)))
     history = F.datediff(day, F.greatest(opened, F.lit(data_begins).cast("date")))
+
+    def rate(first: int, observed_days: Column, fewest: int) -> Column:
+        observed = F.least(observed_days, F.lit(days))
+        total = or_zero(F.sum("spend").over(calendar.rangeBetween(first, first + days - 1)))
+        return F.when(observed_days >= min(fewest, days), total.cast("double") * days / observed)
+
     days_before = F.least(positive_part(history), F.lit(days))
-    days_after = F.least(positive_part(F.datediff(F.lit(today), day) - 1), F.lit(days))
-    before, after = (or_zero(F.sum("spend").over(calendar.rangeBetween(*span))) for span in ((-days, -1), (1, days)))
     rates = {
-        "before": F.try_divide(before.cast("double") * days, days_before),
-        "after": F.when(days_after >= min(_LEAST_DAYS_FOLLOWED, days), after.cast("double") * days / days_after),
+        "earlier": rate(-2 * days, history - days, _LEAST_DAYS_FOLLOWED),
+        "before": rate(-days, history, 1),
+        "after": rate(1, F.datediff(F.lit(today), day) - 1, _LEAST_DAYS_FOLLOWED),
     }
     likeness = F.struct(
         "segment",
@@ -116,35 +127,47 @@ def _observations(events: DataFrame, spend: DataFrame, today: date, days: int) -
     )
     timeline = events.unionByName(spend.filter(day < today), allowMissingColumns=True)
     observed = timeline.withColumns(rates).dropna(subset="awarded").withColumn("stratum", F.to_json(likeness))
-    observed = observed.select("merchant_id", "awarded", "segment", "stratum", *rates, F.isnotnull(day).alias("dated"))
-    return materialize(observed.fillna(0, "before"))
+    observed = observed.withColumn("dated", F.isnotnull(day)).fillna(0, "before")
+    return materialize(observed.select("merchant_id", "awarded", "segment", "stratum", "dated", *rates, *kept))
+
+
+def _with_placebo(observations: DataFrame, covariates: list[str]) -> DataFrame:
+    """The :func:`_estimate`, and what it makes of the earlier weeks of the merchants that were observed then."""
+    placebo = _estimate(observations.withColumn("after", F.col("earlier")), covariates)
+    placebo = placebo.selectExpr("segment", "uplift_per_merchant AS placebo_uplift", "standard_error AS placebo_error")
+    failed = F.abs("placebo_uplift") > _MOST_PLACEBO_ERRORS * F.col("placebo_error")
+    caution = F.concat_ws("; ", "caution", F.when(failed, "the sides already differed in earlier weeks"))
+    both = null_safe_join(_estimate(observations, covariates), placebo, ["segment"], "left")
+    return both.withColumn("caution", F.nullif(caution, F.lit("")))
 
 
-def _estimate(observations: DataFrame) -> DataFrame:
+def _estimate(observations: DataFrame, covariates: list[str]) -> DataFrame:
     """One row per ``segment`` with an award, and one for all.
 
     Every one of the ``awarded_merchants`` is counted as undated, too recent, unmatched (its stratum has fewer than two
-    controls) or matched. ``uplift_per_merchant`` is the mean over the matched. ``awarded_before`` and
-    ``control_before`` show how well the sides are balanced. A control may serve in several weeks, so ``standard_error``
-    is clustered by merchant. ``caution`` says why the estimate should not be relied on, and is otherwise null.
+    controls) or matched. ``uplift_per_merchant`` is the mean over the matched. The means of each covariate on either
+    side show how well they are balanced. A control may serve on several days, so ``standard_error`` is clustered by
+    merchant. ``caution`` says why the estimate should not be relied on, and is otherwise null.
     """
+    measures = [*covariates, "after"]
+    moments = {f"{one}_with_{other}": F.regr_sxy(one, other) for one, other in product(covariates, measures)}
     sides = observations.dropna(subset="after").groupBy("stratum", "awarded")
     sides = sides.agg(
         F.count("*").alias("size"),
-        F.avg("before").alias("usual_before"),
-        F.avg("after").alias("usual_after"),
-        F.regr_sxy("after", "before").alias("covariation"),
-        F.regr_sxx("after", "before").alias("variation"),
+        *(F.avg(name).alias(f"usual_{name}") for name in measures),
+        *(moment.alias(name) for name, moment in moments.items()),
     )
     sides = materialize(sides)
-    (slope,) = sides.selectExpr("coalesce(try_divide(sum(covariation), sum(variation)), 0)").first()
-    strata = sides.filter("NOT awarded AND size > 1").select("stratum", "size", "usual_before", "usual_after")
+    pooled = np.reshape(sides.agg(*(or_zero(F.sum(name)) for name in moments)).first(), (len(covariates), -1))
+    slopes = np.linalg.lstsq(pooled[:, :-1], pooled[:, -1], rcond=None)[0].tolist()
+    strata = sides.filter("NOT awarded AND size > 1").drop("awarded", *moments)
     strata = strata.join(sides.filter("awarded").selectExpr("stratum", "size AS awards"), "stratum")
 
     awarded, matched = F.col("awarded"), F.expr("after IS NOT NULL AND size IS NOT NULL")
     fate = F.when(matched, "matched").when(F.isnotnull("after"), "unmatched").when(F.col("dated"), "too_recent")
     weight = F.when(matched, F.when(awarded, 1.0).otherwise(F.col("awards") / F.col("size")))
-    excess = F.col("after") - F.col("usual_after") - slope * (F.col("before") - F.col("usual_before"))
+    *differences, unusual = (F.col(name) - F.col(f"usual_{name}") for name in measures)
+    excess = unusual - sum(slope * difference for slope, difference in zip(slopes, differences))
     # A control is part of the mean that it is measured against, which makes it seem closer than it is.
     excess = F.when(awarded, excess).otherwise(excess * F.expr("sqrt(size / (size - 1))"))
     merchants = (
@@ -155,7 +178,7 @@ def _estimate(observations: DataFrame) -> DataFrame:
         .agg(
             F.sum(weight).alias("weight"),
             F.sum(weight * excess).alias("excess"),
-            *(F.sum(weight * F.col(period)).alias(period) for period in ("before", "after")),
+            *(F.sum(weight * F.col(name)).alias(name) for name in measures),
         )
     )
 
@@ -167,13 +190,13 @@ def _estimate(observations: DataFrame) -> DataFrame:
     used = counts["matched_merchants"]
     variance = used * F.var_samp(F.when(awarded, F.col("excess"))) + total(~awarded, "excess * excess")
     means = {
-        f"{name}_{period}": total(side, period)
-        for period in ("before", "after")
+        f"{name}_{measure}": total(side, measure)
+        for measure in measures
         for name, side in (("awarded", awarded), ("control", ~awarded))
     }
     means |= {"uplift_per_merchant": total(awarded, "excess"), "standard_error": F.sqrt(variance)}
     effective_controls = F.try_divide(used * used, total(~awarded, "weight * weight"))
-    caution = F.when(2 * used < F.count_if(awarded), "most awarded merchants are left out").when(
+    caution = F.when(used < (1 - _MOST_LEFT_OUT) * F.count_if(awarded), "many awarded merchants are left out").when(
         effective_controls < _LEAST_EFFECTIVE_CONTROLS, "the comparison rests on very few merchants"
     )
     return merchants.groupBy("segment").agg(

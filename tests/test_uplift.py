@@ -43,6 +43,40 @@ def test_new_accounts_and_controls_that_serve_every_week(spark, tables, effect):
     assert abs(overall.uplift_per_merchant - effect) < 3 * overall.standard_error < 40
 
 
+def test_larger_purchases_on_the_award_day_are_not_taken_for_an_effect(spark, tables):
+    draw, purchases, awards = random.Random(3), [], []
+    for merchant in range(1500):
+        stocked = draw.randrange(50, 3000)
+        after = 2000 - stocked // 2 + draw.randrange(-100, 100)
+        earlier = [(merchant, draw.randrange(100, 300), DAY - timedelta(days)) for days in (56, 10)]
+        purchases += [*earlier, (merchant, stocked, DAY), (merchant, after, DAY + timedelta(10))]
+        # Those who go on to buy little have their award revoked.
+        status = {"point_status": "E" if after < 2000 - stocked // 2 else "A"}
+        awards += [award(merchant, DAY) | status] * (draw.random() < stocked / 4000)
+    contacts = [(merchant, merchant) for merchant in range(1500)]
+    folder = tables(contacts=contacts, invoices=numbered(purchases), award_tracker=awards)
+    (overall,) = campaign_spend_uplift(spark, folder).filter("award_month IS NULL").collect()
+    assert overall.matched_merchants == len(awards) and overall.caution is None
+    assert abs(overall.uplift_per_merchant) < 3 * overall.standard_error < 15
+    assert abs(overall.placebo_uplift) < 3 * overall.placebo_error < 15
+
+
+def test_the_placebo_shows_up_a_difference_that_matching_misses(spark, tables):
+    draw, purchases = random.Random(4), []
+    for merchant in range(200):
+        extra = 300 * (merchant % 2)
+        seasonal = [(merchant, extra + draw.randrange(1, 50), DAY + timedelta(days)) for days in (-56, 9)]
+        purchases += [*seasonal, (merchant, 600, DAY)]
+    folder = tables(
+        contacts=[(merchant, merchant) for merchant in range(200)],
+        invoices=numbered(purchases),
+        award_tracker=[award(merchant, DAY) for merchant in range(1, 200, 2)],
+    )
+    overall = campaign_spend_uplift(spark, folder).first()
+    assert overall.placebo_uplift == pytest.approx(300, abs=10)
+    assert overall.caution == "the sides already differed in earlier weeks"
+
+
 def test_an_estimate_from_a_handful_of_controls_says_so(spark, tables):
     folder = tables(
         contacts=[(merchant, merchant) for merchant in range(5)],
