@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tablekeeper.operators.skew import NO_SKEW, Skew, salted_join
 
@@ -20,7 +21,20 @@ def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = KEY_BYTES) ->
 
     A large table is then joined with them where it lies. Beyond the limit Spark chooses the join.
     """
-    return F.broadcast(rows) if count * row_bytes <= MAX_BROADCAST_BYTES else rows
+    return F.broadcast(rows) if fits_broadcast(count * row_bytes) else rows
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether a table of so many bytes may be sent to every task."""
+    return size <= MAX_BROADCAST_BYTES
+
+
+def measured_bytes(rows: DataFrame) -> int:
+    """What ``rows`` would take in a broadcast table, found by one scan. Nested values count as long as their text."""
+    fixed = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+    varying = [F.col(f"`{field.name}`") for field in rows.schema if not isinstance(field.dataType, fixed)]
+    lengths = (F.coalesce(F.octet_length(value.cast("string")), F.lit(0)) for value in varying)
+    return rows.agg(F.sum(sum(lengths, F.lit(KEY_BYTES + 16 * len(rows.columns)).cast("bigint")))).first()[0] or 0
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

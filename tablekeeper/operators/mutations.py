@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablekeeper.functions.dates import moment
+from tablekeeper.operators.joins import fits_broadcast, measured_bytes, union_all
 
 
 def created_by(user: str, as_of: datetime) -> dict[str, Column]:
@@ -79,13 +80,25 @@ def upsert(
     key: Sequence[str],
     assignments: Mapping[str, Column],
     on_insert: Mapping[str, Column],
+    size: int | None = None,
 ) -> DataFrame:
     """Update the ``target`` rows that ``changes`` names and create those it lacks.
 
     New rows start out null and get ``assignments`` and ``on_insert``. The result keeps the columns of
-    ``changes`` and has ``action``: updated, inserted or unchanged. Both sides have one row per key.
+    ``changes`` and has ``action``: updated, inserted or unchanged. Both sides have one row per key, and a null key
+    matches nothing.
+
+    An outer join cannot broadcast a side whose unmatched rows it keeps. So if the changes are few, they go to the
+    stored rows, the keys that met one come back, and no row is shuffled. ``changes`` is then read several times. Pass
+    its ``size`` in bytes, or a bound on that, to spare the scan that measures it.
     """
-    both = target.withColumn("_stored", F.lit(True)).join(changes.withColumn("_named", F.lit(True)), list(key), "full")
+    key = list(key)
+    stored, listed = target.withColumn("_stored", F.lit(True)), changes.withColumn("_named", F.lit(True))
+    if fits_broadcast(measured_bytes(changes) if size is None else size):
+        met = target.select(*key).join(F.broadcast(changes), key, "left_semi")
+        both = union_all(stored.join(F.broadcast(listed), key, "left"), listed.join(F.broadcast(met), key, "left_anti"))
+    else:
+        both = stored.join(listed, key, "full")
     named, new = F.isnotnull("_named"), F.isnull("_stored")
     changed = update_where(update_where(both, named, assignments), new, on_insert)
     action = F.when(new, "inserted").when(named, "updated").otherwise("unchanged")
