@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tablekeeper.functions.columns import or_zero, positive_part
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.mutations import created_by, edited_by, update_by_key, update_where, upsert
-from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, LEDGER_HISTORY, PENDING, PROFILES, TRACKER
-from tablekeeper.plans.rewards.grant import PROFILE_KEY
+from tablekeeper.plans.drafts import Draft
+from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, LEDGER_HISTORY, PENDING, PROFILE_KEY, PROFILES, TRACKER
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import TableStore
 
@@ -51,8 +51,11 @@ def run_reconciliation(store: TableStore, as_of: datetime, user: str = "Reconcil
         ledger, profiles = change.read_all(LEDGER, PROFILES)
         drift = materialize(balance_drift(ledger, profiles))
         balances = {"pending_points": F.col("ledger_pending"), "active_points": F.col("ledger_active")}
-        corrected = upsert(profiles, drift, PROFILE_KEY, balances | edited_by(user, as_of), created_by(user, as_of))
-        change.replace(PROFILES, corrected.select(*profiles.columns))
+
+        def corrected(stored: DataFrame) -> DataFrame:
+            return upsert(stored, drift, PROFILE_KEY, balances | edited_by(user, as_of), created_by(user, as_of))
+
+        Draft.of(change, PROFILES).edit(drift.select(*PROFILE_KEY), drift.count(), corrected).write(change)
     return drift
 
 

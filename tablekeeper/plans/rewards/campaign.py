@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.dates import within
+from tablekeeper.operators.joins import broadcast_if_few, union_all
 from tablekeeper.operators.ranking import with_row_ids
+from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft, write_all
 from tablekeeper.plans.members.validity import active_memberships
 from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.sources.schemas import columns_of
@@ -22,6 +24,9 @@ TRACKER, LEDGER, PROFILES = "award_tracker", "point_ledger", "point_profiles"
 SHOP_TABLES = ("customers", "memberships", "contacts", "invoices")
 BOOK_TABLES = (TRACKER, LEDGER, PROFILES)
 LEDGER_HISTORY = "point_ledger_history"
+PROFILE_KEY = ["customer_number", "country_code"]
+# Enough of a tracker row to find the files that hold it. Rows that agree in these are rewritten together.
+_AWARD_TRAITS = ("customer_number", "qualify_invoice_number", "country_code", "point_status", "active_date")
 
 # The states of an award. One that has not been granted yet has none.
 PENDING, ACTIVE, FAILED = "P", "A", "E"
@@ -105,29 +110,48 @@ class Books(NamedTuple):
     """The tables that the campaign changes.
 
     Of the tracker, a job works on the few rows that it may change. They have no key, so they carry a ``row_id``
-    meanwhile. All others are ``resting``, and go from the old table to the new one without a join.
+    meanwhile, and how they were ``stored``, which is null for a new one. At most ``marked`` of them have changed so
+    far. All other rows are ``resting``.
     """
 
     tracker: DataFrame
     resting: DataFrame
-    ledger: DataFrame
-    profiles: DataFrame
+    ledger: Draft
+    profiles: Draft
+    marked: int = 0
 
     @classmethod
     def open(cls, tables: Snapshot, may_change: Column, prepared: DataFrame | None = None) -> Books:
-        """The books as stored. ``prepared`` are the tracker rows that may change, if they already have their ids."""
-        tracker, ledger, profiles = tables.read_all(*BOOK_TABLES)
-        working = with_row_ids(tracker.filter(may_change)) if prepared is None else prepared
-        return cls(working, tracker.filter(~may_change.eqNullSafe(True)), ledger, profiles)
+        """The books as stored. Whether a tracker row ``may_change`` must follow from its status and due day.
+
+        ``prepared`` are those rows if they already have their ids, and with them any rows that are ``is_new``.
+        """
+        tracker, stored = tables.read(TRACKER), F.struct(*_AWARD_TRAITS)
+        if prepared is None:
+            working = with_row_ids(tracker.filter(may_change)).withColumn("stored", stored)
+        else:
+            working = prepared.withColumn("stored", F.when(~F.col("is_new"), stored))
+        resting = tracker.filter(~may_change.eqNullSafe(True))
+        return cls(working, resting, Draft.of(tables, LEDGER), Draft.of(tables, PROFILES))
 
     def whole_tracker(self) -> DataFrame:
         """All tracker rows. Any working columns are null for the resting ones."""
         return self.tracker.unionByName(self.resting, allowMissingColumns=True)
 
-    def write_tracker_and_profiles(self, change: Change) -> None:
-        """Replace these two stored tables, leaving out any working columns. The far larger ledger is only amended."""
-        for table, rows in ((TRACKER, self.whole_tracker()), (PROFILES, self.profiles)):
-            change.replace(table, rows.selectExpr(*columns_of(table)))
+    def write(self, change: Change) -> None:
+        """Write the three tables. Of each, only the files that hold a changed row are rewritten."""
+        # A grant or a settlement always moves an award to another status.
+        changed = self.tracker.filter("stored IS NOT NULL AND NOT point_status <=> stored.point_status")
+        alike = broadcast_if_few(changed.select("stored"), self.marked, KEY_ROW_BYTES)
+
+        def exchanged(rows: DataFrame) -> DataFrame:
+            others = rows.withColumn("stored", F.struct(*_AWARD_TRAITS)).join(alike, "stored", "left_anti")
+            return union_all(others, self.tracker.join(alike, "stored", "left_semi"))
+
+        tracker = Draft.of(change, TRACKER).edit(changed.select("stored.*"), self.marked, exchanged)
+        if "is_new" in self.tracker.columns:
+            tracker = tracker.append(self.tracker.filter("is_new"))
+        write_all(change, tracker, self.ledger, self.profiles)
 
 
 def is_live_award() -> Column:

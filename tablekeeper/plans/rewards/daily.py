@@ -7,12 +7,14 @@ second publishes tracker, ledger and profiles in one commit. A run that stops in
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.mutations import append_rows
+from tablekeeper.operators.ranking import Numbered
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
     LEDGER,
@@ -22,10 +24,10 @@ from tablekeeper.plans.rewards.campaign import (
     Campaign,
     Shop,
 )
-from tablekeeper.plans.rewards.grant import apply_grants, plan_grants
+from tablekeeper.plans.rewards.grant import LedgerState, apply_grants, plan_grants
 from tablekeeper.plans.rewards.qualify import qualify, tracker_rows
 from tablekeeper.plans.rewards.settle import is_due, settle
-from tablekeeper.session import materialize
+from tablekeeper.session import concurrently, materialize
 from tablekeeper.sources.store import Snapshot, TableStore
 
 _AWARDS, _GRANTS = "rewards_run_awards", "rewards_run_grants"
@@ -50,12 +52,15 @@ def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
         change.check(*SHOP_TABLES, *BOOK_TABLES)
         tracker = change.read(TRACKER)
         shop = Shop.of(*change.read_all(*SHOP_TABLES))
-        awards = tracker_rows(qualify(shop, tracker, campaign, as_of), campaign, as_of)
+        qualifying = partial(qualify, shop, tracker, campaign, as_of)
+        qualified, ledger = concurrently(store.spark, qualifying, partial(LedgerState.read, change, campaign))
+        awards = tracker_rows(qualified, campaign, as_of)
         stored = tracker.filter(_may_change(as_of)).withColumn("is_new", F.lit(False))
         work = append_rows(stored, awards.withColumn("is_new", F.lit(True)))
         change.replace(_AWARDS, work.withColumn("row_id", F.monotonically_increasing_id()))
-        change.replace(_GRANTS, plan_grants(change.written(_AWARDS), change, campaign, as_of))
-        change.marks["rewards_prepared"] = _preparation(change, campaign, as_of)
+        grants = plan_grants(change.written(_AWARDS), ledger, campaign, as_of)
+        change.replace(_GRANTS, grants.rows)
+        change.marks |= {"rewards_prepared": _preparation(change, campaign, as_of), _GRANTS: grants.count}
 
 
 def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRun | None:
@@ -69,10 +74,11 @@ def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRu
         if not _is_prepared(change, campaign, as_of):
             raise RuntimeError("another job has changed the tables since the grants were planned")
         tracker, grants = change.read_all(_AWARDS, _GRANTS)
-        books = apply_grants(Books.open(change, _may_change(as_of), tracker), grants, campaign, as_of)
+        books = Books.open(change, _may_change(as_of), tracker)
+        books = apply_grants(books, Numbered(grants, change.marks[_GRANTS]), campaign, as_of)
         books = books._replace(tracker=materialize(books.tracker))
         settlement = settle(books, *change.read_all("memberships", "invoices"), campaign, as_of)
-        settlement.write(change, grants.drop("row_id"))
+        settlement.write(change)
         change.marks["rewards_finished_days"] = [*finished_days(change), as_of.date().isoformat()]
     return DailyRun(tracker.filter("is_new"), grants, settlement.turns)
 
@@ -88,4 +94,4 @@ def _preparation(tables: Snapshot, campaign: Campaign, as_of: datetime) -> dict:
 
 def _is_prepared(tables: Snapshot, campaign: Campaign, as_of: datetime) -> bool:
     """Whether the stored work lists were made for this very run, from the tables as they still are."""
-    return tables.marks.get("rewards_prepared") == _preparation(tables, campaign, as_of)
+    return _GRANTS in tables.marks and tables.marks["rewards_prepared"] == _preparation(tables, campaign, as_of)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablekeeper.operators.joins import union_all
+from tablekeeper.operators.joins import broadcast_if_few, union_all
 from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, Campaign
 from tablekeeper.plans.rewards.daily import DailyRun, run_daily
 from tablekeeper.session import in_background, materialize
@@ -29,8 +30,7 @@ def run_days(store: TableStore, campaign: Campaign, first: date, last: date, clo
     days = []
     for as_of in (datetime.combine(first + timedelta(passed), clock) for passed in range((last - first).days + 1)):
         if run := run_daily(store, campaign, as_of):
-            outcomes = _outcomes(run, store.snapshot(), campaign).withColumn("run_date", F.lit(as_of.date()))
-            days.append(in_background(store.spark, lambda outcomes=outcomes: materialize(outcomes)))
+            days.append(in_background(store.spark, partial(_outcomes, run, store.snapshot(), campaign, as_of.date())))
     empty = store.spark.createDataFrame([], _REPORT)
     if not days:
         return empty
@@ -39,8 +39,12 @@ def run_days(store: TableStore, campaign: Campaign, first: date, last: date, clo
     return union_all(*(day.result() for day in days)).withColumn("regranted", regranted).select(*empty.columns)
 
 
-def _outcomes(run: DailyRun, after: Snapshot, campaign: Campaign) -> DataFrame:
-    tracker, ledger, profiles = after.read_all(*BOOK_TABLES)
+def _outcomes(run: DailyRun, after: Snapshot, campaign: Campaign, day: date) -> DataFrame:
+    """The tables are first cut down to the day's customers, so that only their rows are shuffled."""
+    concerned = union_all(*(rows.select("customer_number") for rows in run))
+    concerned = broadcast_if_few(concerned.distinct(), concerned.count())
+    stored = after.read_all(*BOOK_TABLES)
+    tracker, ledger, profiles = (table.join(concerned, "customer_number", "left_semi") for table in stored)
     # An award may point to a ledger row of another kind, and its activation may succeed there yet fail elsewhere.
     hits = run.turns.filter("eligible AND ledger_updated").selectExpr("point_trans_no AS transaction_number")
     bonuses = ledger.filter(campaign.is_award()).join(hits, "transaction_number", "left_semi")
@@ -62,4 +66,4 @@ def _outcomes(run: DailyRun, after: Snapshot, campaign: Campaign) -> DataFrame:
     waiting = waiting.agg(F.count("*").alias("ungranted_rows"))
     balances = profiles.filter(campaign.in_country()).select("customer_number", "pending_points", "active_points")
     customers = customers.join(waiting, "customer_number", "left").fillna(0, "ungranted_rows")
-    return customers.join(balances, "customer_number", "left")
+    return materialize(customers.join(balances, "customer_number", "left").withColumn("run_date", F.lit(day)))

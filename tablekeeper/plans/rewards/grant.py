@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import nulls_last, or_zero
 from tablekeeper.functions.dates import day_of, days_after, moment
-from tablekeeper.operators.joins import union_all
-from tablekeeper.operators.mutations import (
-    absent_rows,
-    append_rows,
-    conform,
-    created_by,
-    edited_by,
-    update_by_key,
-    upsert,
-)
+from tablekeeper.operators.joins import broadcast_if_few, union_all
+from tablekeeper.operators.mutations import absent_rows, conform, created_by, edited_by, update_by_key, upsert
 from tablekeeper.operators.ranking import Numbered, assign_ids, first_per_key, last_per_key, with_row_ids
+from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
     CREATING_USER,
@@ -29,40 +24,47 @@ from tablekeeper.plans.rewards.campaign import (
     LEDGER_MEMO_GRANTED,
     MEMO_GRANTED,
     PENDING,
+    PROFILE_KEY,
     TRACKER,
     Books,
     Campaign,
 )
-from tablekeeper.session import materialize
+from tablekeeper.session import concurrently, materialize
 from tablekeeper.sources.schemas import columns_of, schema_of
 from tablekeeper.sources.store import Snapshot, TableStore
 
-PROFILE_KEY = ["customer_number", "country_code"]
 
+class LedgerState(NamedTuple):
+    """All that granting needs of the ledger: the customers with a ``pending`` bonus, and the ``highest`` number."""
 
-def awards_to_grant(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -> DataFrame:
-    """The first ungranted tracker row of each customer who has no pending bonus in the ledger."""
-    order = nulls_last("qualify_invoice_number", *columns_of(TRACKER))
-    first = first_per_key(tracker.filter(F.isnull("point_status")), ["customer_number"], order)
-    return absent_rows(first, ledger.filter(campaign.is_pending_award()), ["customer_number"])
+    pending: DataFrame
+    highest: int
 
+    @classmethod
+    def read(cls, tables: Snapshot, campaign: Campaign) -> LedgerState:
+        """Both from one scan. The numbers of archived rows count too, and an empty ledger's highest is 0.
 
-def highest_number(tables: Snapshot) -> int:
-    """The highest transaction number ever given out, including those of archived rows; 0 if there is none."""
-    stored = (tables.read(table) for table in (LEDGER, LEDGER_HISTORY) if tables.has(table))
-    numbers = union_all(*(rows.select("transaction_number") for rows in stored))
-    return numbers.agg(or_zero(F.max("transaction_number"))).first()[0]
+        All rows but the pending bonuses fall into one group, of which each task passes on a single number.
+        """
+        waiting = F.when(campaign.is_pending_award(), F.col("customer_number")).alias("customer_number")
+        entries = tables.read(LEDGER).select(waiting, "transaction_number")
+        if tables.has(LEDGER_HISTORY):
+            entries = union_all(entries, tables.read(LEDGER_HISTORY).select("transaction_number"))
+        latest = materialize(entries.groupBy("customer_number").agg(F.max("transaction_number").alias("number")))
+        return cls(latest.select("customer_number").dropna(), latest.agg(or_zero(F.max("number"))).first()[0])
 
 
-def plan_grants(tracker: DataFrame, tables: Snapshot, campaign: Campaign, as_of: datetime) -> DataFrame:
-    """The rows to add to the stored ledger, numbered on from its highest, each with the ``row_id`` of its award."""
-    awards = awards_to_grant(tracker, tables.read(LEDGER), campaign)
-    return ledger_entries(awards, highest_number(tables), campaign, as_of).rows
+def awards_to_grant(tracker: DataFrame, pending: DataFrame) -> DataFrame:
+    """The first ungranted tracker row of each customer who is not among those with a ``pending`` bonus."""
+    order = nulls_last("qualify_invoice_number", *columns_of(TRACKER))
+    first = first_per_key(tracker.filter(F.isnull("point_status")), ["customer_number"], order)
+    return absent_rows(first, pending, ["customer_number"])
 
 
-def ledger_entries(awards: DataFrame, highest: int, campaign: Campaign, as_of: datetime) -> Numbered:
-    """A pending ledger row for each of the :func:`awards_to_grant`, numbered on from ``highest``."""
-    numbered = assign_ids(awards, ["customer_number"], "transaction_number", start=highest + 1)
+def plan_grants(tracker: DataFrame, ledger: LedgerState, campaign: Campaign, as_of: datetime) -> Numbered:
+    """A pending ledger row for each of the :func:`awards_to_grant`, with its ``row_id`` and the next free number."""
+    awards = awards_to_grant(tracker, ledger.pending)
+    numbered = assign_ids(awards, ["customer_number"], "transaction_number", start=ledger.highest + 1)
     constants = {
         "account_id": campaign.account_id,
         "init_points": campaign.points,
@@ -92,14 +94,20 @@ def ledger_entries(awards: DataFrame, highest: int, campaign: Campaign, as_of: d
     return Numbered(conform(entries, schema_of(LEDGER).add("row_id", "long")), numbered.count)
 
 
-def add_pending(profiles: DataFrame, amounts: DataFrame, campaign: Campaign, as_of: datetime) -> DataFrame:
-    """Add ``granted_points`` to the pending balance of each customer and country, creating missing profiles."""
+def add_pending(
+    profiles: DataFrame, amounts: DataFrame, campaign: Campaign, as_of: datetime, size: int | None = None
+) -> DataFrame:
+    """Add ``granted_points`` to the pending balance of each customer and country, creating missing profiles.
+
+    ``size`` bounds the bytes of ``amounts``, if that is known.
+    """
     return upsert(
         profiles,
         amounts,
         PROFILE_KEY,
         {"pending_points": or_zero("pending_points") + F.col("granted_points"), **edited_by(EDITING_USER, as_of)},
         on_insert={"company_code": F.lit(campaign.company_code), **created_by(CREATING_USER, as_of)},
+        size=size,
     )
 
 
@@ -108,6 +116,12 @@ def granted_points(grants: DataFrame) -> DataFrame:
     return grants.select(*PROFILE_KEY, F.col("init_points").alias("granted_points"))
 
 
+def _credit(profiles: Draft, grants: Numbered, campaign: Campaign, as_of: datetime) -> Draft:
+    amounts = granted_points(grants.rows)
+    credit = partial(add_pending, amounts=amounts, campaign=campaign, as_of=as_of, size=grants.count * KEY_ROW_BYTES)
+    return profiles.edit(amounts.select(*PROFILE_KEY), grants.count, credit)
+
+
 def _mark_pending(tracker: DataFrame, links: DataFrame, guard: Column | None = None) -> DataFrame:
     assignments = {
         "point_status": F.lit(PENDING),
@@ -119,16 +133,17 @@ def _mark_pending(tracker: DataFrame, links: DataFrame, guard: Column | None = N
     return update_by_key(tracker, links, ["row_id"], assignments, guard).drop("transaction_number", "activate_date")
 
 
-def apply_grants(books: Books, grants: DataFrame, campaign: Campaign, as_of: datetime) -> Books:
+def apply_grants(books: Books, grants: Numbered, campaign: Campaign, as_of: datetime) -> Books:
     """The books with the grants entered. The tracker gains the flag ``changed``, the profiles their ``action``.
 
     An award of another country is booked like any other, but its tracker row stays blank.
     """
-    return Books(
-        _mark_pending(books.tracker, grants, campaign.in_country()).withColumnRenamed("updated", "changed"),
-        books.resting,
-        append_rows(books.ledger, grants.drop("row_id")),
-        add_pending(books.profiles, granted_points(grants), campaign, as_of),
+    links = broadcast_if_few(grants.rows, grants.count, KEY_ROW_BYTES)
+    return books._replace(
+        tracker=_mark_pending(books.tracker, links, campaign.in_country()).withColumnRenamed("updated", "changed"),
+        ledger=books.ledger.append(grants.rows.drop("row_id")),
+        profiles=_credit(books.profiles, grants, campaign, as_of),
+        marked=books.marked + grants.count,
     )
 
 
@@ -136,11 +151,10 @@ def run_grant(store: TableStore, campaign: Campaign, as_of: datetime) -> tuple[D
     """Grant what is owed and publish the three tables. Returns the new ledger rows and the books afterwards."""
     with store.change("rewards grant") as change:
         change.check(*BOOK_TABLES)
-        books = Books.open(change, F.isnull("point_status"))
-        grants = plan_grants(books.tracker, change, campaign, as_of)
-        change.append(LEDGER, grants.drop("row_id"))
-        books = apply_grants(books, grants, campaign, as_of)
-        books.write_tracker_and_profiles(change)
+        opening = partial(Books.open, change, F.isnull("point_status"))
+        books, ledger = concurrently(store.spark, opening, partial(LedgerState.read, change, campaign))
+        books = apply_grants(books, plan_grants(books.tracker, ledger, campaign, as_of), campaign, as_of)
+        books.write(change)
     return change.written(LEDGER), books
 
 

@@ -77,7 +77,8 @@ def tracker_after_qualification(
 
 def awards_waiting_for_points(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """The stored tracker rows that the next grant would book, one per customer."""
-    return grant.awards_to_grant(*read_tables(spark, folder, TRACKER, LEDGER), campaign)
+    tracker, ledger = read_tables(spark, folder, TRACKER, LEDGER)
+    return grant.awards_to_grant(tracker, ledger.filter(campaign.is_pending_award()))
 
 
 def ledger_after_grants(
@@ -86,7 +87,8 @@ def ledger_after_grants(
     """The whole ledger, in all its columns, once the stored awards are granted."""
     tables = open_tables(spark, folder)
     tracker, ledger = tables.read_all(TRACKER, LEDGER)
-    return append_rows(ledger, grant.plan_grants(tracker, tables, campaign, as_of).drop("row_id"))
+    grants = grant.plan_grants(tracker, grant.LedgerState.read(tables, campaign), campaign, as_of)
+    return append_rows(ledger, grants.rows.drop("row_id"))
 
 
 def pending_awards_by_wait(spark: SparkSession, folder: str, as_of: datetime = RUN_TIME) -> DataFrame:

@@ -7,6 +7,7 @@ what a turn sees follows from running counts and sums over the turns before it.
 from __future__ import annotations
 
 from datetime import datetime, time, timedelta
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from tablekeeper.functions.columns import nulls_last, or_zero, positive_part, so
 from tablekeeper.functions.dates import at_time
 from tablekeeper.functions.text import append_memo, compose_message
 from tablekeeper.operators.joins import broadcast_if_few
-from tablekeeper.operators.mutations import append_rows, edited_by, update_by_key
+from tablekeeper.operators.mutations import edited_by, update_by_key
 from tablekeeper.operators.running import running, sum_before
 from tablekeeper.operators.skew import Skew, measure_skew, salted_join
 from tablekeeper.plans.rewards import campaign as terms
@@ -32,28 +33,16 @@ _TURN_BYTES = 200
 
 
 class Settlement(NamedTuple):
-    """A row of ``turns`` per settled award, of ``due`` awards at most, and the ``books`` afterwards.
-
-    Profiles count their hits in ``applied``.
-    """
+    """A row of ``turns`` per settled award, and the ``books`` afterwards. Profiles count their hits in ``applied``."""
 
     turns: DataFrame
-    due: int
     books: Books
 
-    def write(self, change: Change, grants: DataFrame | None = None) -> None:
-        """Write the three tables, and add the turns that missed one to the report ``settlement_misses``.
-
-        Of the ledger, only the files with a settled row are rewritten. ``grants`` are rows not stored in it yet.
-        """
-        self.books.write_tracker_and_profiles(change)
+    def write(self, change: Change) -> None:
+        """Write the three tables, and add the turns that missed one to the report ``settlement_misses``."""
         missed = self.turns.filter(~(F.col("ledger_updated") & F.col("profile_updated")))
         change.append("settlement_misses", missed.drop("row_id", "revoked_before"))
-        turns = broadcast_if_few(self.turns, self.due, _TURN_BYTES)
-        hits = turns.filter("ledger_updated").selectExpr("point_trans_no AS transaction_number")
-        affected = change.excerpt(LEDGER, hits.distinct())
-        entries = affected.rows if grants is None else append_rows(affected.rows, grants)
-        change.replace_excerpt(affected, _next_ledger(entries, turns).selectExpr(*entries.columns))
+        self.books.write(change)
 
 
 def is_due(as_of: datetime, overdue: bool = False) -> Column:
@@ -78,7 +67,7 @@ def settle(
     customers = broadcast_if_few(due.select("customer_number").distinct(), count)
     memberships, invoices, ledger, profiles = (
         table.join(customers, "customer_number", "left_semi")
-        for table in (memberships, invoices, books.ledger, books.profiles)
+        for table in (memberships, invoices, books.ledger.rows(), books.profiles.rows())
     )
     days = due.select("customer_number", "active_date").distinct()
     if scope == "overdue":
@@ -94,12 +83,15 @@ def settle(
         turns = step(materialize(turns) if skew else turns, campaign, skew)
     turns = materialize(_with_verdict(turns))
     verdicts = broadcast_if_few(turns, count, _TURN_BYTES)
+    numbers = turns.filter("ledger_updated").selectExpr("point_trans_no AS transaction_number")
+    accounts = turns.filter("profile_updated").select("customer_number", F.lit(campaign.country).alias("country_code"))
     next_books = books._replace(
         tracker=_next_tracker(books.tracker, verdicts, campaign),
-        ledger=_next_ledger(books.ledger, verdicts),
-        profiles=_next_profiles(books.profiles, verdicts, campaign),
+        ledger=books.ledger.edit(numbers, count, partial(_next_ledger, turns=verdicts)),
+        profiles=books.profiles.edit(accounts, count, partial(_next_profiles, turns=verdicts, campaign=campaign)),
+        marked=books.marked + count,
     )
-    return Settlement(turns, count, next_books)
+    return Settlement(turns, next_books)
 
 
 def settle_stored(tables: Snapshot, campaign: Campaign, as_of: datetime, scope: Scope = "due") -> Settlement:

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tablekeeper.functions.text import cast_matching, strict_cast
-from tablekeeper.operators.joins import broadcast_if_few, flag_matches
+from tablekeeper.operators.joins import broadcast_if_few, flag_matches, measured_bytes
 from tablekeeper.operators.mutations import absent_rows, first_reason, split_rejects, update_by_key
 from tablekeeper.operators.ranking import last_per_key
 from tablekeeper.operators.skew import join_skew
-from tablekeeper.plans.rewards.campaign import PROFILES, Campaign
-from tablekeeper.plans.rewards.grant import PROFILE_KEY, add_pending
+from tablekeeper.plans.drafts import Draft
+from tablekeeper.plans.rewards.campaign import PROFILE_KEY, PROFILES, Campaign
+from tablekeeper.plans.rewards.grant import add_pending
 from tablekeeper.plans.workbooks.loading import POINT_GRANTS, quarantined, typed_rows, uploads
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
@@ -55,12 +57,11 @@ def run_point_grants(
             _reject_unknown(rows, change.read("customers"), "customer_number", "unknown_customer")
         )
         change.append("point_grant_quarantine", quarantined(rejected))
-        amounts = accepted.groupBy(*PROFILE_KEY).agg(F.sum("points").alias("granted_points"))
-        profiles = store.stage(
-            PROFILES, add_pending(change.read(PROFILES), amounts, campaign, as_of).fillna(0, "granted_points")
-        )
-        change.replace(PROFILES, profiles.only(SCHEMAS[PROFILES]))
-    return store.scan(profiles)
+        amounts = materialize(accepted.groupBy(*PROFILE_KEY).agg(F.sum("points").alias("granted_points")))
+        credit = partial(add_pending, amounts=amounts, campaign=campaign, as_of=as_of, size=measured_bytes(amounts))
+        profiles = Draft.of(change, PROFILES).edit(amounts.select(*PROFILE_KEY), amounts.count(), credit)
+        profiles.write(change)
+    return profiles.rows().fillna(0, "granted_points")
 
 
 def correction_instructions(workbooks: DataFrame) -> DataFrame:

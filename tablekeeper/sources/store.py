@@ -153,7 +153,7 @@ class Snapshot:
         self._source: str | None = commit.get("source") if copied or not store.source else store.source
         self.version: int = commit.get("version", 0)
         self.marks: dict = commit.get("marks", {})
-        self._keys: dict[str, list[str]] = commit.get("keys", {})
+        self.keys: dict[str, list[str]] = commit.get("keys", {})
         self._tables = {table: [Part(**part) for part in parts] for table, parts in commit.get("tables", {}).items()}
 
     def parts(self, table: str) -> list[Part]:
@@ -186,11 +186,11 @@ class Snapshot:
         if not self.has(table):
             raise LookupError(f"{self.store.root} has no table {table}")
         parts = self.parts(table)
-        if table not in self._keys or len(parts) == 1:
+        if table not in self.keys or len(parts) == 1:
             return self.store.scan(*parts)
         base, *upserts = (self.store.scan(part) for part in parts)
         dated = union_all(*(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(upserts)))
-        return _overlay(base, last_per_key(dated, self._keys[table], ["_age"]).drop("_age"), self._keys[table])
+        return _overlay(base, last_per_key(dated, self.keys[table], ["_age"]).drop("_age"), self.keys[table])
 
     def read_all(self, *tables: str) -> list[DataFrame]:
         """Several tables, in the order named."""
@@ -199,10 +199,10 @@ class Snapshot:
     def excerpt(self, table: str, keys: DataFrame) -> Excerpt:
         """The files that hold a row matching ``keys``, which are all that a change to those rows has to rewrite."""
         parts, whole = self.parts(table), self.read(table)
-        if table not in self._keys and not is_small(whole):
+        if table not in self.keys and not is_small(whole):
             rows = self.store.scan(*parts, file_column="_file")
             room = MAX_REPLACED_FILES - sum(len(part.replaces) for part in parts)
-            found = rows.join(keys, keys.columns, "left_semi").select("_file").distinct().take(room + 1)
+            found = null_safe_join(rows, keys, keys.columns, "left_semi").select("_file").distinct().take(room + 1)
             if len(found) <= room:
                 names = [name for (name,) in found]
                 return Excerpt(table, rows.filter(F.col("_file").isin(names)).drop("_file"), names)
@@ -240,7 +240,7 @@ class Change(Snapshot):
 
     def append(self, table: str, content: DataFrame | Part, split_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be. The stored rows are not rewritten."""
-        if table in self._keys:
+        if table in self.keys:
             raise ValueError(f"table {table} is kept by key, so rows are upserted rather than appended")
         stored = self.parts(table)
         if stored:
@@ -251,7 +251,7 @@ class Change(Snapshot):
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace or add whole rows by key. Usually only these rows are written, and readers merge them in."""
         stored = self.parts(table)
-        mergeable = len(stored) <= (MAX_UPSERTS if self._keys.get(table) == list(key) else 1)
+        mergeable = len(stored) <= (MAX_UPSERTS if self.keys.get(table) == list(key) else 1)
         self._write(table, [*stored, rows] if mergeable else [_overlay(self.read(table), materialize(rows), key)])
         self._upsert_keys[table] = list(key)
 
@@ -279,7 +279,7 @@ class Change(Snapshot):
             "version": latest.version + 1,
             "source": self._source,
             "marks": latest.marks | marks,
-            "keys": {table: key for table, key in latest._keys.items() if table not in written} | self._upsert_keys,
+            "keys": {table: key for table, key in latest.keys.items() if table not in written} | self._upsert_keys,
             "tables": {table: [asdict(part) for part in parts] for table, parts in (latest._tables | written).items()},
         }
         name = files.numbered(commit["version"])

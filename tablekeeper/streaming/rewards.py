@@ -19,15 +19,8 @@ from tablekeeper.plans.invoices.loading import unseen_invoices
 from tablekeeper.plans.invoices.purchases import distinct_invoices
 from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.plans.merchants.spend import daily_spend
-from tablekeeper.plans.rewards.campaign import LEDGER, PROFILES, TRACKER, Campaign, merchant_starts
-from tablekeeper.plans.rewards.grant import (
-    PROFILE_KEY,
-    add_pending,
-    awards_to_grant,
-    granted_points,
-    highest_number,
-    ledger_entries,
-)
+from tablekeeper.plans.rewards.campaign import LEDGER, PROFILE_KEY, PROFILES, TRACKER, Campaign, merchant_starts
+from tablekeeper.plans.rewards.grant import LedgerState, add_pending, granted_points, plan_grants
 from tablekeeper.plans.rewards.performance import invoices_in_reach, window_end
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import Change, Snapshot, TableStore
@@ -36,7 +29,6 @@ from tablekeeper.streaming.feeds import Feed, start
 WINDOWS, COUNTED = "merchant_spend_windows", "merchant_spend_invoices"
 AWARDS, PROGRESS = "merchant_awards", "merchant_award_progress"
 DECISIONS, PENDING_GRANTS = "grant_decisions", "pending_grants"
-_PENDING_COLUMNS = ("customer_number", "country_code", "event_type", "status")
 
 
 def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign = Campaign()) -> StreamingQuery:
@@ -140,9 +132,9 @@ def _book_grants(batch: DataFrame, change: Change, campaign: Campaign, as_of: da
     if progress.get("last_part") == change.parts(LEDGER)[-1].folder:
         highest, pending = progress["highest"], change.parts(PENDING_GRANTS)
     else:
-        booked = change.read(LEDGER).filter(campaign.is_pending_award()).select(*_PENDING_COLUMNS)
-        highest, pending = highest_number(change), [change.store.stage(PENDING_GRANTS, booked)]
-    entries = ledger_entries(awards_to_grant(batch, change.store.scan(*pending), campaign), highest, campaign, as_of)
+        stored = LedgerState.read(change, campaign)
+        highest, pending = stored.highest, [change.store.stage(PENDING_GRANTS, stored.pending)]
+    entries = plan_grants(batch, LedgerState(change.store.scan(*pending), highest), campaign, as_of)
     written = change.store.stage(LEDGER, entries.rows.drop("row_id"))
     change.append(LEDGER, written)
     change.replace(PENDING_GRANTS, *pending, written.only(pending[0].schema))

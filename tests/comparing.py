@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -54,6 +55,23 @@ def assert_matches_sql(found: DataFrame, folder, sql: str) -> None:
         assert_same_rows(found, expected.fetchall())
 
 
+def task_totals(spark, action) -> Counter:
+    """The rows that an action's tasks ``read`` from files, ``shuffled`` and ``wrote``."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, finished, totals = context.statusTracker(), context._jsc.sc().statusStore(), Counter()
+    stages = {stage for job in jobs.getJobIdsForGroup(group) for stage in jobs.getJobInfo(job).stageIds}
+    # In a long session Spark soon forgets the stages that it skipped.
+    for stage in map(finished.lastStageAttempt, filter(jobs.getStageInfo, stages)):
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+    return totals
+
+
 def check_all(subtests, check, cases: dict) -> None:
     """Call ``check(*case)`` for each case, several at a time, and report each as a subtest under its name."""
     with ThreadPoolExecutor(max_workers=5) as pool:

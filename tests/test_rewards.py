@@ -14,12 +14,13 @@ from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILES, TR
 from tablekeeper.plans.rewards.days import run_days
 from tablekeeper.plans.rewards.grant import run_grant, run_grant_repair
 from tablekeeper.plans.rewards.qualify import qualify, qualify_once_per_merchant
+from tablekeeper.plans.rewards.queries import customer_eligibility
 from tablekeeper.plans.rewards.settle import run_settlement
 from tablekeeper.plans.rewards.validation import QUARANTINE, run_validation
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.tables import read_table
 from tests.building import NOW, TODAY
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, task_totals
 
 TERMS = Campaign()
 MARCH_1, YESTERDAY, DUE = datetime(2021, 3, 1), datetime(2021, 3, 19), datetime(2021, 4, 18, 6)
@@ -190,7 +191,7 @@ def test_a_spare_row_is_granted_again_on_the_day_after_an_activation(store_of):
 
 def test_settlement_shuffles_nothing_of_customers_without_an_award_due(spark, store_of, as_if_large):
     def shuffled_rows(customers):
-        cases, context = Cases(), spark.sparkContext
+        cases = Cases()
         for customer in range(customers):
             cases.member(customer).buys(customer, 1)
             due = TODAY if customer < 3 else DUE.date()
@@ -198,15 +199,43 @@ def test_settlement_shuffles_nothing_of_customers_without_an_award_due(spark, st
             cases.rows[LEDGER].append(awarded(customer, transaction_number=customer, status="P", left_points=5))
             cases.rows[PROFILES].append(awarded(customer, pending_points=2500))
         store = store_of(**cases.rows)
-        context.setLocalProperty("spark.jobGroup.id", store.root)
-        turns = run_settlement(store, TERMS, NOW).turns
-        context.setLocalProperty("spark.jobGroup.id", None)
-        assert turns.count() == previews.awards_due(spark, store.source).count() == 3
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        jobs, finished = context.statusTracker(), context._jsc.sc().statusStore()
-        stages = {stage for job in jobs.getJobIdsForGroup(store.root) for stage in jobs.getJobInfo(job).stageIds}
-        # In a long session Spark soon forgets the stages that it skipped.
-        known = filter(jobs.getStageInfo, stages)
-        return sum(finished.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+        totals = task_totals(spark, lambda: run_settlement(store, TERMS, NOW))
+        assert store.read(TRACKER).filter("point_status = 'A'").count() == 3
+        assert previews.awards_due(spark, store.source).count() == 3
+        return totals["shuffled"]
 
     assert shuffled_rows(2000) == shuffled_rows(3) > 0
+
+
+def test_the_latest_bonus_is_that_of_the_country_in_any_status(spark, tables):
+    entries = [
+        (10, 1, "USB", "CourtesyPoint", "P", 2500),
+        (12, 1, "USB", "CourtesyPoint", "A", 2000),
+        (13, 1, "CAN", "CourtesyPoint", "A", 7),
+        (14, 1, "USB", "Order", "A", 30),
+        (15, 1, "USB", "Redeem", "A", -5),
+        (21, 2, "USB", "CourtesyPoint", None, None),
+        (9, 2, "USB", "CourtesyPoint", "A", 0),
+        (30, 3, "usb", "CourtesyPoint", "A", 7),
+        (31, 3, "USB", "courtesypoint", "a", 7),
+        (32, 3, None, "CourtesyPoint", "P", 7),
+        (33, 3, "USB", None, "A", 4),
+        (34, 3, "USB ", "CourtesyPoint", "P", 7),
+        (-40, 4, "USB", "CourtesyPoint", "E", 7),
+        (60, 6, "USB", "CourtesyPoint", "P", 7),
+    ]
+    names = "transaction_number", "customer_number", "country_code", "event_type", "status", "left_points"
+    cases = Cases().member(1).buys(1, 0, rma=0).member(2, until=NOW).buys(2, 9, rma=5)
+    cases.member(3, until=NOW - timedelta(microseconds=1)).buys(3, 9).member(4, until=None).member(5, joined=NOW)
+    folder = tables(**cases.rows, point_ledger=[dict(zip(names, entry)) for entry in entries])
+    assert_same_rows(previews.latest_bonuses(spark, folder), [(1, 12), (2, 21), (4, -40), (6, 60)])
+    assert_same_rows(
+        customer_eligibility(spark, folder),
+        [
+            (1, True, True, True, 2030, 12),
+            (2, True, False, False, 0, 21),
+            (3, False, True, False, 4, None),
+            (4, False, False, False, 0, -40),
+            (5, True, False, False, 0, None),
+        ],
+    )
