@@ -21,11 +21,13 @@ from tablekeeper.plans.operations import housekeeping
 from tablekeeper.plans.operations.maintenance import JOBS, Run, run_maintenance
 from tablekeeper.plans.points import upkeep
 from tablekeeper.plans.promotions import archive, history
-from tablekeeper.plans.rewards import grant, settle, validation
+from tablekeeper.plans.rewards import cleanup, grant, settle, validation
+from tablekeeper.plans.rewards.feed import run_change_feed
 from tablekeeper.plans.workbooks import lists
 from tablekeeper.session import build_session
 from tablekeeper.settings import Settings
 from tablekeeper.sources.store import JobFailed, TableStore
+from tablekeeper.sources.tables import open_tables
 from tablekeeper.streaming import ingest, points, rewards
 from tablekeeper.streaming.feeds import Feed
 
@@ -66,6 +68,18 @@ OTHER_JOBS = {
         "Settle the awards whose due day had no run.",
         lambda run: settle.run_settlement(run.store, run.campaign, run.as_of, "overdue"),
     ),
+    "remove-duplicates": Command(
+        "Leave each merchant one award, and take back the unspent points of the others.",
+        lambda run: cleanup.run_duplicate_cleanup(run.store, run.campaign, run.as_of),
+    ),
+    "change-feed": Command(
+        "Write what changed in tracker, ledger and profiles since the tables in feed.since (default: the input).",
+        lambda run: run_change_feed(
+            run.store,
+            open_tables(run.store.spark, run.settings.get("feed.since", run.store.source)),
+            run.store.snapshot(),
+        ),
+    ),
     "reconcile": Command(
         "Set stored balances to what the ledger adds up to.",
         lambda run: upkeep.run_reconciliation(run.store, run.as_of),

@@ -17,14 +17,17 @@ from tablekeeper.plans.rewards.campaign import (
     FAILED,
     LEDGER,
     PENDING,
+    PROFILE_KEY,
     TRACKER,
     Campaign,
     Shop,
 )
+from tablekeeper.plans.rewards.cleanup import run_duplicate_cleanup
 from tablekeeper.plans.rewards.daily import prepare_day, run_daily
 from tablekeeper.plans.rewards.days import run_days
 from tablekeeper.plans.rewards.eligibility import eligibility_report
-from tablekeeper.plans.rewards.grant import PROFILE_KEY, run_grant, run_grant_repair
+from tablekeeper.plans.rewards.feed import run_change_feed
+from tablekeeper.plans.rewards.grant import run_grant, run_grant_repair
 from tablekeeper.plans.rewards.qualify import AWARD_COLUMNS, qualify_once_per_merchant, run_qualify
 from tablekeeper.plans.rewards.replay import run_replay
 from tablekeeper.plans.rewards.settle import run_settlement
@@ -54,6 +57,16 @@ def rewards_multi_day_run(
     return run_days(TableStore.scratch(spark, folder), TERMS, first, last, RUN_TIME.time())
 
 
+def rewards_change_feed(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """The inserts, updates and deletes by which one day's run changes tracker, ledger and profiles."""
+    store = TableStore.scratch(spark, folder)
+    earlier = store.snapshot()
+    run_daily(store, campaign, as_of)
+    return run_change_feed(store, earlier, store.snapshot())
+
+
 def rewards_run_resume(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
@@ -120,7 +133,7 @@ def rewards_grant_profile_upsert(
 ) -> DataFrame:
     """The profiles after granting, each with what happened to it."""
     _, books = run_grant(TableStore.scratch(spark, folder), campaign, as_of)
-    return books.profiles.select(
+    return books.profiles.rows().select(
         *PROFILE_KEY, "company_code", "pending_points", "active_points", *_CREATED, *_EDITED, "action"
     )
 
@@ -166,7 +179,7 @@ def rewards_settle_profiles(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:
     """The profiles after today's activations and revocations, with the number of awards applied to each."""
-    profiles = run_settlement(TableStore.scratch(spark, folder), campaign, as_of).books.profiles
+    profiles = run_settlement(TableStore.scratch(spark, folder), campaign, as_of).books.profiles.rows()
     return profiles.select(
         *PROFILE_KEY, "pending_points", "active_points", "points_last_expire_date", *_EDITED, "applied"
     )
@@ -238,6 +251,13 @@ def award_duplicate_audit(spark: SparkSession, folder: str, campaign: Campaign =
     return audits.duplicate_awards(*read_tables(spark, folder, TRACKER, LEDGER), campaign)
 
 
+def award_duplicate_cleanup(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Leave each merchant one award and take back the unspent points of the others; one row per customer affected."""
+    return run_duplicate_cleanup(TableStore.scratch(spark, folder), campaign, as_of)
+
+
 def award_ledger_reconcile(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """Where tracker and ledger disagree, in either direction."""
     return audits.ledger_disagreements(*read_tables(spark, folder, TRACKER, LEDGER), campaign)

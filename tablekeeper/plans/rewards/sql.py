@@ -192,16 +192,19 @@ SELECT customer_number, turn, active_date, point_trans_no, eligible, ledger_upda
   message, pending_points
 FROM turns"""
 
-LEDGER_AFTER_SETTLEMENT = f"""{AFTER_SETTLING},
+_SETTLED_LEDGER = f"""
 hits AS (
   SELECT point_trans_no AS transaction_number, eligible, max(available_balance) AS spendable, count(*) AS times
-  FROM turns WHERE ledger_updated GROUP BY ALL)
-SELECT transaction_number, customer_number, IF(eligible, 'A', status) AS status,
-  IF(NOT eligible, 0, left_points) AS left_points, IF(eligible, spendable, available_balance) AS available_balance,
-  memo || coalesce(repeat(IF(eligible, ';Active Courtesy Points', ';Cust Not Qualify'), times), '') AS memo,
-  IF(times > 0, {NOW}, last_edit_date) AS last_edit_date,
-    IF(times > 0, 'B2B Courtesyjob', last_edit_user) AS last_edit_user
-FROM point_ledger LEFT JOIN hits USING (transaction_number)"""
+  FROM turns WHERE ledger_updated GROUP BY ALL),
+settled_ledger AS (
+  SELECT transaction_number, customer_number, IF(eligible, 'A', status) AS status,
+    IF(NOT eligible, 0, left_points) AS left_points, IF(eligible, spendable, available_balance) AS available_balance,
+    memo || coalesce(repeat(IF(eligible, ';Active Courtesy Points', ';Cust Not Qualify'), times), '') AS memo,
+    IF(times > 0, {NOW}, last_edit_date) AS last_edit_date,
+    IF(times > 0, 'B2B Courtesyjob', last_edit_user) AS last_edit_user, country_code
+  FROM ledger LEFT JOIN hits USING (transaction_number))"""
+
+LEDGER_AFTER_SETTLEMENT = f"{AFTER_SETTLING}, {_SETTLED_LEDGER} SELECT * EXCLUDE (country_code) FROM settled_ledger"
 
 PROFILES_AFTER_SETTLEMENT = f"{AFTER_SETTLING} SELECT * FROM settled_profiles"
 
@@ -230,6 +233,57 @@ SELECT counted.*, coalesce(n, 0) AS courtesy_rows, CAST(coalesce(points, 0) AS B
 FROM counted LEFT JOIN bonuses USING (customer_number)
 LEFT JOIN (FROM settled_profiles WHERE country_code = 'USB') USING (customer_number)"""
 
+
+def _differing(*names: str) -> str:
+    """The list of those columns in which the rows "earlier" and "later" differ."""
+    tests = ", ".join(f"IF(earlier.{name} IS DISTINCT FROM later.{name}, '{name}', NULL)" for name in names)
+    return f"list_filter([{tests}], lambda name: name IS NOT NULL AND earlier.customer_number IS NOT NULL)"
+
+
+CHANGES_OF_DAILY_RUN = f"""{AFTER_DAILY_RUN}, {_SETTLED_LEDGER},
+exchanged AS (
+  SELECT 'delete' AS operation, * FROM (FROM award_tracker EXCEPT ALL FROM settled_tracker)
+  UNION ALL SELECT 'insert', * FROM (FROM settled_tracker EXCEPT ALL FROM award_tracker))
+SELECT 'award_tracker' AS table_name, operation, customer_number, country_code, point_trans_no AS transaction_number,
+  point_status AS status, CAST([] AS VARCHAR[]) AS changed_columns, CAST(0 AS BIGINT) AS points_change
+FROM exchanged
+UNION ALL
+SELECT 'point_ledger', IF(earlier.customer_number IS NULL, 'insert', 'update') AS operation, later.customer_number,
+  later.country_code, transaction_number, later.status,
+  {_differing("left_points", "available_balance", "status", "memo", "last_edit_date", "last_edit_user")} AS differing,
+  coalesce(later.left_points, 0) - coalesce(earlier.left_points, 0)
+FROM settled_ledger later LEFT JOIN point_ledger earlier USING (transaction_number)
+WHERE operation = 'insert' OR len(differing) > 0
+UNION ALL
+SELECT 'point_profiles', IF(earlier.customer_number IS NULL, 'insert', 'update') AS operation, customer_number,
+  country_code, NULL, NULL,
+  {_differing("pending_points", "active_points", "points_last_expire_date", "last_edit_date", "last_edit_user")}
+    AS differing,
+  coalesce(later.pending_points, 0) + coalesce(later.active_points, 0)
+    - coalesce(earlier.pending_points, 0) - coalesce(earlier.active_points, 0)
+FROM settled_profiles later LEFT JOIN point_profiles earlier USING (customer_number, country_code)
+WHERE operation = 'insert' OR len(differing) > 0"""
+
+CUSTOMERS_AFTER_CLEANUP = f"""
+WITH judged AS (
+  SELECT customer_number, point_trans_no AS transaction_number, merchant_id IS NOT NULL AND 1 < row_number() OVER (
+    PARTITION BY merchant_id ORDER BY list_position(['A', 'P', 'E'], point_status), qualify_invoice_number,
+      customer_number, {_TRACKER_ORDER}) AS removed
+  FROM award_tracker),
+orphans AS (SELECT customer_number, transaction_number FROM judged GROUP BY ALL HAVING bool_and(removed)),
+cancelled AS (
+  FROM point_ledger SEMI JOIN orphans USING (customer_number, transaction_number)
+  WHERE country_code = 'USB' AND event_type = 'CourtesyPoint' AND status IN ('P', 'A') AND left_points > 0),
+losses AS (
+  SELECT customer_number, removed_rows, count(transaction_number) AS cancelled_grants,
+    CAST(coalesce(sum(left_points) FILTER (status = 'P'), 0) AS BIGINT) AS pending_cancelled,
+    CAST(coalesce(sum(left_points) FILTER (status = 'A'), 0) AS BIGINT) AS active_cancelled
+  FROM (SELECT customer_number, count(*) AS removed_rows FROM judged WHERE removed GROUP BY 1)
+  LEFT JOIN cancelled USING (customer_number) GROUP BY 1, 2)
+SELECT losses.*, pending_points - IF(pending_points >= pending_cancelled, pending_cancelled, 0) AS pending_points,
+  active_points - IF(active_points >= active_cancelled, active_cancelled, 0) AS active_points
+FROM losses LEFT JOIN (FROM point_profiles WHERE country_code = 'USB') USING (customer_number)"""
+
 ELIGIBILITY = f"""
 WITH tested AS (
   SELECT customer_number, customer_number IN (SELECT customer_number FROM ({CURRENT_MEMBERSHIPS})) AS valid_member,

@@ -49,6 +49,7 @@ SUBJECTS = {
     },
     "rewards": {
         rewards.rewards_daily_run: rewards_sql.TRACKER_AFTER_DAILY_RUN,
+        rewards.rewards_change_feed: rewards_sql.CHANGES_OF_DAILY_RUN,
         rewards.rewards_run_resume: rewards_sql.CUSTOMERS_AFTER_DAILY_RUN,
         rewards.rewards_qualify: rewards_sql.QUALIFIED,
         rewards.rewards_qualify_one_per_merchant: rewards_sql.QUALIFIED_ONCE_PER_MERCHANT,
@@ -66,6 +67,7 @@ SUBJECTS = {
         rewards.rewards_threshold_sweep: rewards_sql.THRESHOLD_SWEEP,
         rewards.rewards_input_validation: rewards_sql.INPUT_VALIDATION,
         rewards.customer_eligibility: rewards_sql.ELIGIBILITY,
+        rewards.award_duplicate_cleanup: rewards_sql.CUSTOMERS_AFTER_CLEANUP,
         rewards.award_duplicate_audit: rewards_sql.DUPLICATE_AWARDS,
         rewards.award_ledger_reconcile: rewards_sql.LEDGER_DISAGREEMENTS,
         rewards.award_failure_reasons: rewards_sql.FAILURE_REASONS,
