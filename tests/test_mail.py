@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tablekeeper.plans.mail.backfill import BackfillRule, backfill, backfilled_mail, run_backfill
 from tablekeeper.plans.mail.database import MailDatabase, run_database_backfill
-from tablekeeper.plans.mail.queries import mail_delivery_backfill, unprocessed_mail
+from tablekeeper.plans.mail.queries import mail_delivery_backfill, mail_variables_explode, unprocessed_mail
 from tablekeeper.settings import Settings
 from tablekeeper.sources.database import execute
 from tablekeeper.sources.schemas import SCHEMAS
@@ -128,3 +128,41 @@ def test_a_wrong_update_target_is_not_blamed_on_the_rows(spark, source):
         run_database_backfill(
             TableStore.scratch(spark), replace(source, target=replace(source.target, column="no_such_column"))
         )
+
+
+def test_every_element_of_a_list_is_a_row_in_its_order(spark, tables):
+    texts = {
+        1: '[{"Name": "a", "Value": "1"}, null, {}, {"Name": "a", "Value": "1"}, {"Name": "A", "Value": null}]',
+        2: '[{"name": "first", "NAME": "last", "vAlUe": " kept ", "Other": "ignored"}, {"Value": "nameless"}]',
+        3: r'[{"Name": "t\u00e9\n", "Value": "\"\ud83d\udce6\\"}, {"Name": "e\u0301", "Value": ""}]',
+        4: '[{"Name": 7, "Value": -12345678901234567890}, {"Name": "b", "Value": true}]',
+        5: '[{"Name": "d", "Value": "2021-03-04T15:15:00-08:00"}, {"Name": "x", "Value": "y", "value": null}]',
+        6: "[null]",
+    }
+    assert_same_rows(
+        mail_variables_explode(spark, tables(mail=list(texts.items()))),
+        [
+            (1, 0, "a", "1"),
+            (1, 1, None, None),
+            (1, 2, None, None),
+            (1, 3, "a", "1"),
+            (1, 4, "A", None),
+            (2, 0, "last", " kept "),
+            (2, 1, None, "nameless"),
+            (3, 0, "té\n", '"📦\\'),
+            (3, 1, "e\u0301", ""),
+            (4, 0, "7", "-12345678901234567890"),
+            (4, 1, "b", "true"),
+            (5, 0, "d", "2021-03-04T15:15:00-08:00"),
+            (5, 1, "x", None),
+            (6, 0, None, None),
+        ],
+    )
+
+
+def test_text_that_is_not_a_list_of_pairs_gives_no_rows(spark, tables):
+    pair = '{"Name": "a", "Value": "1"}'
+    malformed = [f"[{pair}", f"[{pair}, {pair[:-3]}", f"[{pair} {pair}]", f"[{pair}] and more", f"[{pair}]]", "words"]
+    other_json = [pair, "null", "[]", "7", '"text"', f"[{pair}, 1]", f'[{pair}, "b"]', f"[[{pair}]]"]
+    texts = [f"[{pair}]", None, "", " ", *malformed, *other_json]
+    assert mail_variables_explode(spark, tables(mail=list(enumerate(texts)))).collect() == [(0, 0, "a", "1")]

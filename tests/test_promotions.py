@@ -8,6 +8,7 @@ import pytest
 from tablekeeper.plans.operations.housekeeping import unused_folders
 from tablekeeper.plans.promotions import history
 from tablekeeper.plans.promotions.archive import HISTORY, LIVE, ArchiveLimits, ArchiveRun, run_archive, run_drain
+from tablekeeper.plans.promotions.queries import promo_archive_candidate_count
 from tablekeeper.sources.store import Change, JobFailed, TableStore
 from tests.comparing import assert_same_rows
 
@@ -116,3 +117,30 @@ def test_a_compaction_that_loses_rows_is_not_published(store, monkeypatch):
     with pytest.raises(JobFailed, match="stands for 0 rows, but history has 1"):
         history.run_compaction(store)
     assert store.read(HISTORY).count() == 1
+
+
+def test_the_backlog_counts_a_code_listed_twice_only_among_the_pairs(spark, tables):
+    codes = ["A", "A", "A", "B", "", "a", "A ", "live", None, None]
+    retired = [("A",), ("A",), ("B",), ("",), ("unused",), (None,), (None,)]
+    folder = tables(promo_items=list(enumerate(codes)), retired_codes=retired)
+    assert promo_archive_candidate_count(spark, folder).collect() == [(8, 5, 3, 5, 1, 1)]
+
+
+def test_null_codes_are_no_backlog(spark, tables):
+    folder = tables(promo_items=[(1, None)], retired_codes=[(None,)])
+    assert promo_archive_candidate_count(spark, folder).collect() == [(0, 0, 0, 0, 0, 0)]
+
+
+@pytest.mark.parametrize(
+    "rows, next_run, batches, runs",
+    [
+        (500, 500, 1, 1),
+        (501, 501, 2, 1),
+        (199_999, 199_999, 400, 1),
+        (200_000, 200_000, 400, 1),
+        (200_001, 200_000, 400, 2),
+    ],
+)
+def test_the_backlog_at_the_edge_of_a_batch_and_of_a_run(spark, tables, rows, next_run, batches, runs):
+    folder = tables(promo_items=[(number, "A") for number in range(rows)], retired_codes=[("A",)] * 2)
+    assert promo_archive_candidate_count(spark, folder).collect() == [(2 * rows, rows, 1, next_run, batches, runs)]
