@@ -3,25 +3,40 @@
 Every window of a fixed number of words gets a Rabin-Karp hash. Spark deals the hashes into buckets, where they are
 counted, and the repeated ones go back to their documents and merge into maximal spans.
 
-A window travels as 12 bytes: 64 bits of hash, and its place in a block of documents that were read together. A third,
-independent hash picks its bucket. Buckets hold about a million windows at any corpus size, so the chance that a given
-window is taken for another stays near 2**-44.
+A window travels as about 12 bytes: 64 bits of hash, and its place in a block of documents that were read together. A
+third, independent hash picks its bucket. Buckets hold about a million windows at any corpus size, so the chance that a
+given window is taken for another stays near 2**-44.
+
+A block sends one row to each bucket. In a large corpus those rows would hold a window or two each, so the block then
+sends one to each of a few lanes. There the rows of many blocks are bundled and dealt on to that lane's buckets as if
+they were the documents of one block, and the repeated windows come back the same way.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from tablekeeper.llm.batches import SLICE_BYTES, Tokens, list_array, offsets, ranges, split_words, text_slices
-from tablekeeper.llm.frames import document_key, keyed
+from tablekeeper.llm.batches import (
+    SLICE_BYTES,
+    Tokens,
+    list_array,
+    offsets,
+    ranges,
+    split_words,
+    string_array,
+    text_slices,
+    utf8_bytes,
+)
+from tablekeeper.llm.frames import document_key, freeing_shuffles, keyed, sift
 from tablekeeper.session import materialize, session_settings, shuffle_partitions
 
 WINDOW_WORDS = 35
@@ -31,9 +46,10 @@ _HASHES = ((4_294_967_291, 2_654_435_761), (4_294_967_279, 2_246_822_519), (4_29
 _KNOWN_REPEAT = -1
 # With blocks of the usual size, a task then reads the windows of about 64 MB of text, however large the corpus is.
 _BUCKETS_PER_TASK = 16
-_IS_WORD_BYTE = bytes(not bytes([byte]).isspace() for byte in range(256))
-# The shuffled windows take more room than the corpus, so they are removed as soon as the spans are written.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The most buckets to which a block sends directly. A row then still has about 40 windows.
+MAX_FAN_OUT = 2**14
+_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
+_PACKET = "bucket bigint, hashes array<bigint>, steps array<bigint>, onward array<int>"
 
 
 def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -47,30 +63,43 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW_WORDS, block_bytes: int =
     Texts of any length are searched whole. Null and empty ones have no words and stay as they are. Null ids are kept,
     other columns are ignored, and no documents give no rows. ``block_bytes`` only sizes the work.
     """
-    return _cut(docs.select("doc_id", "text"), window, block_bytes).select(
-        "key.doc_id", "cut.n_words", "cut.n_removed", "spans", F.col("cut.text").cast("string").alias("text")
-    )
+    doubtful, whole = _with_spans(docs.select("doc_id", "text"), window, block_bytes)
+    found = doubtful.unionByName(whole.withColumn("spans", F.array())).withColumn("cut", _cut())
+    return found.selectExpr("key.doc_id", "cut.n_words", "cut.n_removed", "spans", "string(cut.text) AS text")
 
 
-def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The rows, with all their columns, with the ``text`` that :func:`cut_repeats` leaves. Those it empties go."""
-    left = _cut(docs, window, SLICE_BYTES).filter("cut.n_removed = 0 OR cut.n_removed < cut.n_words")
-    return left.select(F.col("row").withField("text", F.col("cut.text").cast("string")).alias("row")).select("row.*")
+def drop_repeats(docs: DataFrame, window: int = WINDOW_WORDS, length_column: str | None = None) -> DataFrame:
+    """The rows, with all their columns, with the ``text`` that :func:`cut_repeats` leaves. Those it empties go.
 
-
-def _cut(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    In a row that was cut, any ``length_column`` is set to the number of characters left.
+    """
+    doubtful, whole = _with_spans(docs, window, SLICE_BYTES)
+    left = doubtful.withColumn("cut", _cut()).filter("cut.n_removed = 0 OR cut.n_removed < cut.n_words")
+    text = F.col("cut.text").cast("string")
+    row = F.col("row").withField("text", text)
+    if length_column:
+        row = row.withField(length_column, F.length(text).cast(docs.schema[length_column].dataType))
+    left = left.select("key", F.when(F.col("cut.n_removed") > 0, row).otherwise(F.col("row")))
+    return whole.union(left).select("row.*")
+
+
+def _with_spans(docs: DataFrame, window: int, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The keyed documents that may have ``spans``, with those, and the others, which are not shuffled."""
     if window < 1:
         raise ValueError("a window must have at least one word")
+    spans = _repeated_spans(docs, window, block_bytes)
+    doubtful, whole = sift(keyed(docs), spans)
+    return doubtful.join(spans.hint("merge"), "key", "left").withColumn("spans", F.coalesce("spans", F.array())), whole
 
+
+def _cut() -> Column:
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, text: binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kind = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "text": texts.type})
-        return pa.array((_without(text.as_py(), own.as_py()) for text, own in zip(texts, spans)), kind)
+        batches = text_slices([pa.record_batch({"text": texts, "spans": spans})])
+        return pa.concat_arrays([_without(*batch.columns) for batch in batches])
 
-    found = keyed(docs).join(_repeated_spans(docs, window, block_bytes), "key", "left")
-    found = found.withColumn("spans", F.coalesce("spans", F.array()))
     # Were it marked as deterministic, the function would be called again for any filter on its result.
-    return found.withColumn("cut", cut.asNondeterministic()(F.col("row.text").cast("binary"), "spans"))
+    return cut.asNondeterministic()("row.text", "spans")
 
 
 def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
@@ -79,27 +108,39 @@ def _repeated_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(size // block_bytes, shuffle_partitions(spark))
     tasks = max(buckets // _BUCKETS_PER_TASK, shuffle_partitions(spark))
+    fan_out, relayed = routing(buckets)
     key = texts.schema["key"].dataType.simpleString()
     block = f"block bigint, documents array<struct<key: {key}, first_word: bigint>>"
+    bundle = f"block bigint, documents array<struct<key: struct<{block}>, first_word: bigint>>"
+
+    def relay(rows: pa.Table) -> pa.Table:
+        return _relay(rows, fan_out)
 
     def merge(repeats: pa.Table) -> pa.Table:
         return _merge_windows(repeats, window)
 
     # A task that is run again must form the same blocks, in whatever order its rows arrive.
     ordered = texts.sortWithinPartitions("key.doc_id", "key.text_hash")
-    deal = partial(_deal_windows, window=window, buckets=buckets, block_bytes=block_bytes)
-    spans = (
-        ordered.select("key.*", "text", F.monotonically_increasing_id().alias("row"))
-        .mapInArrow(deal, f"{block}, bucket bigint, hashes array<bigint>, steps array<int>")
-        .groupBy("bucket")
-        .applyInArrow(_repeated_windows, f"{block}, places array<int>")
-        .groupBy("block")
-        .applyInArrow(merge, f"key {key}, spans array<struct<start: bigint, end: bigint>>")
-    )
-    with session_settings(spark, {**_FREE_SHUFFLES, "spark.sql.shuffle.partitions": str(tasks)}):
+    deal = partial(deal_windows, window=window, fan_out=fan_out, relayed=relayed, block_bytes=block_bytes)
+    dealt = ordered.withColumn("row", F.monotonically_increasing_id()).mapInArrow(deal, f"{block}, {_PACKET}")
+    if relayed:
+        bundles = dealt.withColumn("bundle", F.col("bucket") * fan_out + F.pmod(F.xxhash64("block"), F.lit(fan_out)))
+        dealt = bundles.groupBy("bundle").applyInArrow(relay, f"{bundle}, {_PACKET}")
+        repeats = dealt.groupBy("bucket").applyInArrow(_repeated_windows, f"{bundle}, places array<bigint>")
+        repeats = repeats.groupBy("block").applyInArrow(_unbundle, f"{block}, places array<bigint>")
+    else:
+        repeats = dealt.groupBy("bucket").applyInArrow(_repeated_windows, f"{block}, places array<bigint>")
+    spans = repeats.groupBy("block").applyInArrow(merge, f"key {key}, spans array<struct<start: bigint, end: bigint>>")
+    # The shuffled windows take more room than the corpus, so they are removed as soon as the spans are written.
+    with freeing_shuffles(spark), session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
         return materialize(spans.distinct())
 
 
+def routing(buckets: int) -> tuple[int, bool]:
+    """How many ways a block is divided to fill so many buckets, and whether a relay divides it as many ways again."""
+    return (buckets, False) if buckets <= MAX_FAN_OUT else (math.isqrt(buckets - 1) + 1, True)
+
+
 def window_hashes(words: Tokens, starts: np.ndarray, window: int) -> list[np.ndarray]:
     """Three hashes of each window: the polynomial with its words' digests as coefficients, modulo a prime.
 
@@ -133,73 +174,135 @@ def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return repeated, picked
 
 
-def _deal_windows(
-    batches: Iterator[pa.RecordBatch], window: int, buckets: int, block_bytes: int
+def deal_windows(
+    batches: Iterator[pa.RecordBatch], window: int, fan_out: int, relayed: bool, block_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and bucket, the ``hashes`` of the windows and the ``steps`` from the place of one to that of the next.
-
-    A hash is sent once per block, so a passage that is everywhere does not swamp its bucket. One more row per block
-    lists its ``documents``, and the windows already seen to repeat.
-    """
+    """The packets of each block of documents (``key``, ``text`` and a unique ``row`` number)."""
     for batch in text_slices(batches, block_bytes):
-        words, block = split_words(batch["text"]), batch["row"][0].as_py()
+        words = split_words(batch["text"])
         first_words = offsets(words.counts())[:-1]
         places = ranges(first_words, np.maximum(words.counts() - window + 1, 0))
-        high, low, route = window_hashes(words, places, window)
-        hashes, route = (high << 32 | low).view(np.int64), (route % buckets).astype(np.min_scalar_type(buckets))
-        repeated, picked = _repeats(hashes)
-        sent = np.flatnonzero(picked)[np.argsort(route[picked], kind="stable")]
-        targets, counts = np.unique(route[sent], return_counts=True)
-
-        counts = np.append(counts, repeated.sum())
-        places = np.append(places[sent], places[repeated])
-        steps, heads = np.diff(places, prepend=0), offsets(counts)[:-1][counts > 0]
-        steps[heads] = places[heads]
-        keys = pa.StructArray.from_arrays([batch["doc_id"], batch["text_hash"]], ["doc_id", "text_hash"])
-        documents = pa.StructArray.from_arrays([keys, first_words], ["key", "first_word"])
-        yield pa.record_batch(
-            {
-                "block": np.full(len(counts), block),
-                "documents": list_array(np.append(np.zeros(len(targets), int), len(batch)), documents),
-                "bucket": np.append(targets.astype(np.int64), xxh3_64_intdigest(block.to_bytes(8)) % buckets),
-                "hashes": list_array(counts, np.append(hashes[sent], np.full(counts[-1], _KNOWN_REPEAT))),
-                "steps": list_array(counts, steps.astype(np.int32)),
-            }
-        )
+        high, low, routes = window_hashes(words, places, window)
+        documents = pa.StructArray.from_arrays([batch["key"], first_words], ["key", "first_word"])
+        hashes = (high << 32 | low).view(np.int64)
+        yield _packets(batch["row"][0].as_py(), documents, places, hashes, routes, fan_out, relayed)
+
+
+def _packets(
+    block: int,
+    documents: pa.StructArray,
+    places: np.ndarray,
+    hashes: np.ndarray,
+    routes: np.ndarray,
+    fan_out: int,
+    relayed: bool,
+) -> pa.RecordBatch:
+    """Per bucket, the ``hashes`` of a block's windows and the ``steps`` from the place of one to that of the next.
+
+    If they are to be ``relayed``, the bucket is a lane, and ``onward`` tells where each goes from there. A hash is sent
+    once per block, so a passage that is everywhere does not swamp its bucket. One more row lists the block's
+    ``documents``, and the windows already seen to repeat.
+    """
+    targets = (routes % fan_out).astype(np.min_scalar_type(fan_out))
+    repeated, picked = _repeats(hashes)
+    sent = np.flatnonzero(picked & (hashes != _KNOWN_REPEAT))
+    sent = sent[np.argsort(targets[sent], kind="stable")]
+    buckets, counts = np.unique(targets[sent], return_counts=True)
+
+    counts, order = np.append(counts, repeated.sum()), np.append(sent, np.flatnonzero(repeated))
+    steps, heads = np.diff(places[order], prepend=0), offsets(counts)[:-1][counts > 0]
+    steps[heads] = places[order[heads]]
+    onward = (routes[order if relayed else []] // fan_out % fan_out).astype(np.int32)
+    return pa.record_batch(
+        {
+            "block": np.full(len(counts), block),
+            "documents": list_array(np.append(np.zeros(len(buckets), int), len(documents)), documents),
+            "bucket": np.append(buckets.astype(np.int64), xxh3_64_intdigest(block.to_bytes(8)) % fan_out),
+            "hashes": list_array(counts, np.append(hashes[sent], np.full(counts[-1], _KNOWN_REPEAT))),
+            "steps": list_array(counts, steps),
+            "onward": list_array(counts * relayed, onward),
+        }
+    )
+
+
+def _places(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of some packets, the packet's row and the window's place in its block."""
+    counts = pc.list_value_length(packets["steps"]).to_numpy()
+    rows, walked = np.repeat(np.arange(len(counts)), counts), offsets(pc.list_flatten(packets["steps"]).to_numpy())
+    return rows, walked[1:] - walked[offsets(counts)[:-1]][rows]
+
+
+def _relay(bundle: pa.Table, fan_out: int) -> pa.Table:
+    """Deal on what some blocks sent to one lane. Each packet takes the part that a document has in a block."""
+    bundle = bundle.take(np.lexsort([pc.list_value_length(bundle["documents"]).to_numpy(), bundle["block"].to_numpy()]))
+    (rows, places), extents = _places(bundle), np.ones(bundle.num_rows, np.int64)
+    np.maximum.at(extents, rows, places + 1)
+    firsts, senders = offsets(extents)[:-1], bundle.select(["block", "documents"]).to_struct_array().combine_chunks()
+    members = pa.StructArray.from_arrays([senders, firsts], ["key", "first_word"])
+    hashes, routes = (pc.list_flatten(bundle[name]).to_numpy() for name in ("hashes", "onward"))
+    dealt = _packets(bundle["bundle"][0].as_py(), members, places + firsts[rows], hashes, routes, fan_out, False)
+    buckets = pc.add(dealt["bucket"], bundle["bucket"][0].as_py() * fan_out)
+    return pa.table(dealt).set_column(dealt.schema.get_field_index("bucket"), "bucket", buckets)
 
 
 def _repeated_windows(bucket: pa.Table) -> pa.Table:
     """The ``places``, per block, of a bucket's windows whose hash occurs more than once."""
     repeated, _ = _repeats(pc.list_flatten(bucket["hashes"]).to_numpy())
-    counts = pc.list_value_length(bucket["steps"]).to_numpy()
-    rows = np.repeat(np.arange(len(counts)), counts)[repeated]
-    walked = offsets(pc.list_flatten(bucket["steps"]).to_numpy())
-    places = walked[1:][repeated] - walked[offsets(counts)[rows]]
-    counts = np.bincount(rows, minlength=len(counts))
-    found = bucket.select(["block", "documents"]).append_column("places", list_array(counts, places.astype(np.int32)))
+    rows, places = _places(bucket)
+    counts = np.bincount(rows[repeated], minlength=bucket.num_rows)
+    found = bucket.select(["block", "documents"]).append_column("places", list_array(counts, places[repeated]))
     return found.filter((counts > 0) | (pc.list_value_length(bucket["documents"]).to_numpy() > 0))
 
 
-def _merge_windows(block: pa.Table, window: int) -> pa.Table:
-    """Join the repeated windows of a block's documents wherever they touch or overlap."""
+def _by_document(block: pa.Table) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """The keys of a block's documents, and in order the owner of each repeated window and its place there."""
     documents = pc.list_flatten(block["documents"]).combine_chunks()
     first_words = documents.field("first_word").to_numpy()
     places = np.sort(pc.list_flatten(block["places"]).to_numpy())
     owners = np.searchsorted(first_words, places, side="right") - 1
-    places = places - first_words[owners]
+    return documents.field("key"), owners, places - first_words[owners]
+
+
+def _unbundle(bundle: pa.Table) -> pa.Table:
+    """The repeated windows of a bundle, by the block that sent them."""
+    senders, owners, places = _by_document(bundle)
+    counts = np.bincount(owners, minlength=len(senders))
+    found = pa.Table.from_struct_array(senders).append_column("places", list_array(counts, places))
+    return found.filter((counts > 0) | (pc.list_value_length(found["documents"]).to_numpy() > 0))
+
+
+def _merge_windows(block: pa.Table, window: int) -> pa.Table:
+    """Join the repeated windows of a block's documents wherever they touch or overlap."""
+    keys, owners, places = _by_document(block)
     opens = (np.diff(owners, prepend=-1) > 0) | (np.diff(places, prepend=0) > window)
     spans = pa.StructArray.from_arrays([places[opens], places[np.roll(opens, -1)] + window], ["start", "end"])
     affected, counts = np.unique(owners[opens], return_counts=True)
-    return pa.table({"key": documents.field("key").take(affected), "spans": list_array(counts, spans)})
-
-
-def _without(text: bytes | None, spans: list[dict]) -> tuple[int, int, bytes | None]:
-    """The number of words, how many the spans hold, and the text without those and the white space after them."""
-    in_word = np.frombuffer((b" " + (text or b"")).translate(_IS_WORD_BYTE), bool)
-    starts = np.flatnonzero(in_word[1:] > in_word[:-1])
-    if not spans:
-        return len(starts), 0, text
-    edges = np.append(starts, len(text))[[span[edge] for span in spans for edge in ("start", "end")]].tolist()
-    kept = b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
-    removed = sum(span["end"] - span["start"] for span in spans)
-    return len(starts), removed, kept.rstrip() if edges[-1] == len(text) else kept
+    return pa.table({"key": keys.take(affected), "spans": list_array(counts, spans)})
+
+
+def _without(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
+    """Each text's number of words, how many its spans hold, and the text without those.
+
+    A span takes the white space after it along, and one at the end of its text also that before it.
+    """
+    data, bounds = utf8_bytes(texts)
+    in_word = np.concatenate([[False], _IS_WORD_BYTE[data], [False]])
+    breaks = in_word[1:] != in_word[:-1]
+    breaks[bounds] = True
+    starts, ends = np.flatnonzero(breaks & in_word[1:]), np.flatnonzero(breaks & in_word[:-1])
+    first_words = np.searchsorted(starts, bounds)
+
+    owners = pc.list_parent_indices(spans).to_numpy()
+    first, after = (first_words[owners] + spans.flatten().field(edge).to_numpy() for edge in ("start", "end"))
+    is_last, before = after == first_words[owners + 1], np.maximum(np.append(0, ends)[first], bounds[owners])
+    cuts = np.where(is_last, before, starts[first])
+    sizes = np.where(is_last, bounds[owners + 1], np.append(starts, 0)[after]) - cuts
+    kept = np.ones(len(data), bool)
+    kept[ranges(cuts, sizes)] = False
+
+    def totals(values: np.ndarray) -> np.ndarray:
+        return np.bincount(owners, values, len(texts)).astype(np.int64)
+
+    left = pc.if_else(texts.is_valid(), string_array(data[kept], bounds - offsets(totals(sizes))), None)
+    columns = [np.diff(first_words), totals(after - first), left.view(pa.binary())]
+    return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "text"])

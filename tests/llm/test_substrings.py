@@ -3,12 +3,13 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from tablekeeper.llm import substrings
 from tablekeeper.llm.substrings import cut_repeats, drop_repeats
 from tablekeeper.session import materialize, shuffle_partitions
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, task_totals
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
@@ -68,3 +69,28 @@ def test_what_stays_keeps_its_white_space(spark):
     rows = [(1, " a\tb\n\nx y z  c\n"), (2, "d  x y\nz\n"), (3, "x y z"), (4, " e  f "), (5, None), (6, "")]
     kept = drop_repeats(documents(spark, rows), 3).select("doc_id", "text")
     assert_same_rows(kept, [(1, " a\tb\n\nc\n"), (2, "d"), (4, " e  f "), (5, None), (6, "")])
+
+
+@pytest.mark.parametrize("block_bytes", [150, 3000])
+def test_windows_that_are_relayed_give_the_same_spans(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(substrings, "MAX_FAN_OUT", 2)
+    draw, words = random.Random(0), ["a ", "b\n", "A  ", "é\t"]
+    rows = [(number, "".join(draw.choices(words, k=draw.randint(0, 90)))) for number in range(90)]
+    rows += [(100 + number, f"{prose(number, 9)} {prose('hot', 12)}") for number in range(45)] + odd_rows()[:5]
+    assert_like_brute_force(cut_repeats(documents(spark, rows), 7, block_bytes), rows, 7)
+
+
+@pytest.mark.parametrize("corpus_bytes", [30e9, 60e9, 3e12, 100e12])
+def test_a_block_sends_few_and_full_rows_at_any_corpus_size(corpus_bytes):
+    text = " ".join(map(str, range(600_000)))
+    block = pa.record_batch({"key": [{"doc_id": 1}], "text": [text], "row": [0]})
+    fan_out, relayed = substrings.routing(int(corpus_bytes) // len(text))
+    (sent,) = substrings.deal_windows([block], 35, fan_out, relayed, len(text))
+    assert sent.num_rows <= substrings.MAX_FAN_OUT and sent.nbytes < 21 * 600_000
+
+
+def test_few_texts_without_a_repeat_are_shuffled(spark, as_if_large):
+    rows = [(number, f"{number} {prose(number % 1950, 12)}") for number in range(2000)]
+    kept = drop_repeats(documents(spark, rows), 12).select("doc_id", "text")
+    expected = [(number, text if 50 <= number < 1950 else str(number)) for number, text in rows]
+    assert task_totals(spark, lambda: assert_same_rows(kept, expected))["shuffled"] < 300
