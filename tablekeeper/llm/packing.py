@@ -66,11 +66,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_rows: int = 16_384,
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and the ``doc_ids`` and ``lengths`` in it."""
+    """One row per ``sequence_id`` of packed token pieces: its ``ids``, and the ``doc_ids`` and ``lengths`` in it.
+
+    Pieces that got no place are in no sequence.
+    """
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more)).alias("ids")
     contents = F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", ids, *contents)
+    return packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces).select("sequence_id", ids, *contents)
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

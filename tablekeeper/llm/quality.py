@@ -51,8 +51,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, max_training_rows: int = M
 
     The model is fitted to at most ``max_training_rows`` of the documents that ``labels`` (``doc_id``, ``quality``)
     marks as 0 or 1; null and contradictory labels are left out. Without any, every score is 0.5. Texts are measured
-    whole, and a null text scores like an empty one. Repeated rows are repeated but learnt from once, other columns
-    are ignored, and no documents give no rows.
+    whole, and a null text scores like an empty one. A tie at 0.5 counts as good. Repeated rows are repeated but learnt
+    from once, other columns are ignored, and no documents give no rows.
     """
     features = materialize(text_features(docs))
     return apply_quality_model(features, fit_quality_model(features, labels, max_training_rows))

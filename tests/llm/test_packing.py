@@ -91,6 +91,37 @@ def test_an_item_goes_where_it_fits_best_not_first():
     assert best_fit([12, 9, 9, 2, 1], 20) == ([0, 1, 1, 1, 0], [0, 0, 9, 18, 12])
 
 
+def bin_by_bin(lengths, capacity):
+    """Each item's offset when every open bin is tried for it, and what the bins hold in the end."""
+    places, loads = [], []
+    for length in lengths:
+        load = max((load for load in loads if load + length <= capacity), default=0)
+        if load:
+            loads.remove(load)
+        places.append(load)
+        loads.append(load + length)
+    return places, sorted(loads)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 20), max_size=40))
+def test_best_fit_equals_trying_every_bin(lengths):
+    assert best_fit(lengths, 20)[1] == bin_by_bin(lengths, 20)[0]
+
+
+def test_a_partition_is_packed_by_best_fit_decreasing(spark):
+    lengths = random.Random(1).choices(range(1, 129), k=600)
+    placed = pack_pieces(table(spark, [(own, 0, length) for own, length in enumerate(lengths)], PIECES), 128).collect()
+    loads = sorted(sum(row.length for row in sequence) for sequence in sequences_of(placed, 128).values())
+    places = [row.offset for row in sorted(placed, key=lambda row: (-row.length, row.doc_id))]
+    assert (places, loads) == bin_by_bin(sorted(lengths, reverse=True), 128)
+
+
+def test_pieces_without_a_place_are_in_no_sequence(spark):
+    pieces = table(spark, [(1, 0, 2), (2, 0, 11), (3, 0, None)], PIECES).selectExpr("*", "X'07' AS ids")
+    assert assemble_sequences(pack_pieces(pieces, 10)).collect() == [(0, b"\x07", [1], [2])]
+
+
 def test_partitions_with_gaps_save_sequences_by_exchanging_pieces(spark):
     draw = random.Random(0)
     pieces = table(spark, [(number, 0, draw.randint(20, 60)) for number in range(1500)], PIECES)
