@@ -3,11 +3,14 @@
 A word that some language is known to use scores its log frequency in each language. Any other word scores the mean
 over its longest known character n-grams: shorter ones are tried until one is known. A text's language is the one in
 which its words score highest together.
+
+The model holds every word of its training texts, so it stays a table and meets the texts by joins. Texts are read in
+blocks, each with a vocabulary of its own. Only the vocabularies go to the join, so no word is a hot key, and their
+scores return to the blocks, where each text waits as a compressed bag of word numbers.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -15,148 +18,195 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tablekeeper.llm.batches import Tokens, letter_words, ngrams, text_slices
-from tablekeeper.llm.frames import valid_text
-from tablekeeper.session import materialize
+from tablekeeper.llm.batches import Tokens, letter_words, list_array, ngrams, text_slices
+from tablekeeper.llm.frames import document_key, freeing_shuffles, valid_text, without_keys
+from tablekeeper.operators.joins import broadcast_if_few, union_all
+from tablekeeper.operators.ranking import with_row_ids
+from tablekeeper.session import materialize, materialize_result, release, shuffle_partitions
 
 UNDETERMINED = "und"
-# The most numbers that a model may hold, since every task gets a copy.
-MAX_MODEL_CELLS = 2**24
-# What a language scores for a word or n-gram that only other languages use.
-_UNSEEN = math.log(1e-7)
+MIN_SCORE = 0.5
+BLOCK_BYTES = 32 * 2**20
+
+# The frequency that a language is given for what only others use: this, or less where any that was seen is not ten
+# times as large.
+_UNSEEN = 1e-7
 _WHOLE_WORD = 0
 _COUNTS = "lang string, length int, feature string, uses bigint"
 
 
 @dataclass(frozen=True)
-class Frequencies:
-    """Known words or n-grams, and for each a row of ``scores`` with its log frequency in every language."""
+class LanguageModel:
+    """The ``languages``, commonest first, and tables of their ``words`` and of their ``ngrams`` by length.
 
-    features: pa.Array
-    scores: np.ndarray
+    A table has a row for each ``feature`` and each language that uses it, with the ``language``'s number and the
+    ``gain`` of its log frequency over that of an unseen feature.
+    """
 
-    def look_up(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Whether each string is known, and its scores, which are 0 if it is not."""
-        places = pc.index_in(strings, self.features).fill_null(-1).to_numpy()
-        known, scores = places >= 0, np.zeros((len(strings), self.scores.shape[1]))
-        scores[known] = self.scores[places[known]]
-        return known, scores
+    languages: tuple[str, ...]
+    words: DataFrame
+    ngrams: dict[int, DataFrame]
 
 
-@dataclass(frozen=True)
-class LanguageModel:
-    """The ``languages``, commonest first, and their frequencies of ``words`` and of ``ngrams`` by length."""
+def train_language_model(docs: DataFrame, longest_ngram: int = 4) -> LanguageModel:
+    """Count all words and n-grams of every ``text`` that has a ``lang``, repeated rows as often as they occur.
 
-    languages: tuple[str, ...]
-    words: Frequencies
-    ngrams: dict[int, Frequencies]
-
-    def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The ``lang`` and ``score`` of each text."""
-        words = letter_words(texts)
-        known, word_scores = self._word_scores(words.vocabulary)
-        evidence = words.total(known)
-        # The words of one text are not independent, so their sum is tempered before it is read as log odds.
-        log_odds = _totals(words, word_scores) / np.sqrt(np.maximum(evidence, 1))[:, None]
-        confidence = 1 / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
-        best = np.where(words.counts() > 0, log_odds.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return pa.StructArray.from_arrays([names, np.where(evidence > 0, confidence, 0)], ["lang", "score"])
-
-    def _word_scores(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        known, scores = self.words.look_up(words)
-        for length in sorted(self.ngrams, reverse=True):
-            unseen = np.flatnonzero(~known)
-            if not len(unseen):
-                break
-            grams = _word_ngrams(words.take(unseen), length)
-            known_grams, gram_scores = self.ngrams[length].look_up(grams.vocabulary)
-            found = grams.total(known_grams)
-            known[unseen], scores[unseen] = found > 0, _totals(grams, gram_scores) / np.maximum(found, 1)[:, None]
-        return known, scores
-
-
-def train_language_model(docs: DataFrame, longest_ngram: int = 4, entries: int = 30_000) -> LanguageModel:
-    """Count the words and n-grams of every ``text`` that has a ``lang``, repeated rows as often as they occur.
-
-    A language knows its ``entries`` commonest words, and as many n-grams of each length; those that tie across
-    that limit are left to the backoff, like all rarer ones. With many languages the limit is lowered to keep the model
-    within ``MAX_MODEL_CELLS``. Without any labelled word, the only language is ``und``.
+    Only each language's totals are collected. Without any labelled word, the model has no languages.
     """
 
     def summed(counts: DataFrame) -> DataFrame:
         return materialize(counts.groupBy("lang", "length", "feature").agg(F.sum("uses").alias("uses")))
 
     labelled = docs.select(F.col("lang").cast("string").alias("lang"), valid_text()).dropna(subset="lang")
-    words = summed(labelled.mapInArrow(_count_words, _COUNTS))
-    counts = words.unionByName(summed(words.mapInArrow(partial(_count_ngrams, longest=longest_ngram), _COUNTS)))
-
-    most_languages = math.isqrt(MAX_MODEL_CELLS // (longest_ngram + 1))
-    sizes = words.groupBy("lang").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "lang")
-    languages = tuple(row.lang for row in sizes.take(most_languages + 1)) or (UNDETERMINED,)
-    if len(languages) > most_languages:
-        raise ValueError(f"lang has over {most_languages} different values, which is too many for one model")
-    known = _commonest(counts, min(entries, most_languages**2 // len(languages) ** 2)).toArrow()
-
-    def frequencies(length: int) -> Frequencies:
-        rows = known.filter(pc.field("length") == length)
-        features = pc.unique(rows["feature"]).cast(pa.string())
-        cells = pc.index_in(rows["feature"], features), pc.index_in(rows["lang"], pa.array(languages))
-        scores = np.full((len(features), len(languages)), _UNSEEN, np.float32)
-        scores[tuple(axis.to_numpy() for axis in cells)] = np.maximum(rows["score"].to_numpy(), _UNSEEN)
-        return Frequencies(features, scores)
-
-    by_length = {length: frequencies(length) for length in range(1, longest_ngram + 1)}
-    return LanguageModel(languages, frequencies(_WHOLE_WORD), by_length)
-
-
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    with freeing_shuffles(docs.sparkSession):
+        words = summed(labelled.mapInArrow(_count_words, _COUNTS))
+        grams = summed(words.mapInArrow(partial(_count_ngrams, longest=longest_ngram), _COUNTS))
+    totals = words.union(grams).groupBy("lang", "length").agg(F.sum("uses").alias("total")).collect()
+    sizes = sorted((-row.total, row.lang) for row in totals if row.length == _WHOLE_WORD)
+    numbers = {lang: number for number, (_, lang) in enumerate(sizes)}
+
+    def gains(counts: DataFrame, length: int) -> DataFrame:
+        own = [row for row in totals if row.length == length]
+        unseen = min([_UNSEEN, *(0.1 / row.total for row in own)])
+        scales = [{"lang": row.lang, "language": numbers[row.lang], "scale": unseen * row.total} for row in own]
+        scales = pa.Table.from_pylist(scales, pa.schema({"lang": "string", "language": "int32", "scale": "double"}))
+        scales = broadcast_if_few(docs.sparkSession.createDataFrame(scales), len(own))
+        scaled = counts.filter(F.col("length") == length).join(scales, "lang")
+        return scaled.selectExpr("feature", "language", "ln(uses / scale) AS gain")
+
+    by_length = {length: gains(grams, length) for length in range(1, longest_ngram + 1)}
+    return LanguageModel(tuple(numbers), gains(words, _WHOLE_WORD), by_length)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``lang_pred`` and a ``score`` from 0 to 1 for each row of ``docs`` (``doc_id``, ``text``).
 
-    Every word of a text counts. A text that is null or has no letter is ``und`` with the score 0. One whose letters
-    were all never seen gets the commonest language, also with the score 0; ties go to the commoner language too.
-    Repeated rows are repeated, other columns are ignored, and no documents give no rows.
+    Every word of a text counts, however long it is. A text that is null or has no letter is ``und`` with the score 0,
+    and so is any text if the model has no languages. One whose letters were all never seen gets the commonest language,
+    also with the score 0; ties go to the commoner language too. Repeated rows are repeated, other columns are ignored,
+    and no documents give no rows. ``block_bytes`` only sizes the work.
     """
-    guesses = docs.select("doc_id", _guess(model).alias("guess"))
-    return guesses.select("doc_id", F.col("guess.lang").alias("lang_pred"), "guess.score")
+    return _guesses(docs, model, block_bytes).select("key.doc_id", "lang_pred", "score")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows, with all their columns, to which :func:`identify_languages` gives a language and ``min_score``."""
-    guess = _guess(model)
-    return docs.filter((guess["lang"] != UNDETERMINED) & (guess["score"] >= min_score))
-
-
-def _guess(model: LanguageModel) -> Column:
-    @F.arrow_udf("struct<lang: string, score: double>")
-    def language(texts: pa.Array) -> pa.Array:
-        batches = text_slices([pa.record_batch({"text": texts})])
-        return pa.concat_arrays([model.predict(batch["text"]) for batch in batches])
-
-    return language(valid_text())
-
-
-def _commonest(counts: DataFrame, entries: int) -> DataFrame:
-    """Up to ``entries`` features per language and length, with their log frequency among all as ``score``.
-
-    The least number of uses that qualifies is read from a histogram, so no task has to rank a language's words.
+    guesses = _guesses(docs, model, BLOCK_BYTES)
+    return without_keys(docs, guesses.filter((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)))
+
+
+def _guesses(docs: DataFrame, model: LanguageModel, block_bytes: int) -> DataFrame:
+    spark, names = docs.sparkSession, model.languages
+    texts = docs.select(document_key(), valid_text(), F.spark_partition_id().alias("task"))
+    key = texts.schema["key"].dataType.simpleString()
+    bag = "words array<string>, entries int, size bigint, pairs binary, uses binary"
+
+    def score_block(bags: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.concat_tables(_score(own, answers, names) for own in bags.to_batches(max_chunksize=1))
+
+    def guessed() -> DataFrame:
+        bagged = partial(_bags, block_bytes=block_bytes)
+        bags = materialize(texts.mapInArrow(bagged, f"task int, block int, keys array<{key}>, {bag}"))
+        asked = bags.selectExpr("task", "block", "entries - size(words) AS first", "words")
+        asked = asked.selectExpr("task", "block", "first", "posexplode(words) AS (at, feature)")
+        # Sort-merge at any size, as the model grows with the corpus.
+        answers = asked.join(_word_gains(asked.select("feature"), model).hint("merge"), "feature")
+        answers = materialize(answers.selectExpr("task", "block", "first + at AS code", "language", "float(gain)"))
+        tasks = max(shuffle_partitions(spark), (bags.agg(F.max("task")).first()[0] or 0) + 1)
+
+        def by_block(rows: DataFrame) -> GroupedData:
+            """Blocks are few and large, so a hash would deal them out less evenly than they were read."""
+            return rows.repartitionById(tasks, "task").groupBy("task", "block")
+
+        blocks = by_block(bags.drop("words")).cogroup(by_block(answers))
+        return blocks.applyInArrow(score_block, f"key {key}, lang_pred string, score double")
+
+    with freeing_shuffles(spark):
+        return materialize_result(spark, guessed)
+
+
+def _word_gains(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """The model's table of words, with rows for those of ``words`` that are unseen but have a known n-gram."""
+    unseen = with_row_ids(words.distinct().join(model.words.hint("merge"), "feature", "left_anti"), "word")
+    found, waiting = [model.words], unseen
+    for length in sorted(model.ngrams, reverse=True):
+        if waiting.isEmpty():
+            break
+        # An n-gram has a row in each language that uses it, of which one counts it as known.
+        counted = F.col("language") == F.min("language").over(Window.partitionBy("feature"))
+        grams = waiting.mapInArrow(partial(_words_by_ngram, length=length), "feature string, words array<bigint>")
+        hits = grams.join(model.ngrams[length].withColumn("counted", counted), "feature")
+        sums = hits.withColumn("word", F.explode("words")).groupBy("word", "language")
+        sums = sums.agg(F.sum("gain").alias("gain"), F.count_if("counted").alias("known"))
+        means = sums.withColumn("gain", F.col("gain") / F.sum("known").over(Window.partitionBy("word")))
+        found.append(materialize(means.join(unseen.hint("merge"), "word").drop("known")))
+        waiting = waiting.join(found[-1].hint("merge"), "word", "left_anti")
+    release(unseen)
+    return union_all(*found).drop("word")
+
+
+def _bags(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """A row per slice of texts: their ``keys``, the ``words`` that it adds to its block's ``entries``, and its bag.
+
+    The bag has ``size`` distinct ``pairs`` of a text and an entry, as steps from one to the next, and their ``uses``.
     """
-    table = ["lang", "length"]
-    at_least_as_common = F.sum("count").over(Window.partitionBy(*table).orderBy(F.desc("uses")))
-    histogram = counts.groupBy(*table, "uses").count().withColumn("fits", at_least_as_common <= entries)
-    limits = histogram.groupBy(*table).agg(
-        F.min(F.when(F.col("fits"), F.col("uses"))).alias("least"), F.sum(F.col("uses") * F.col("count")).alias("total")
-    )
-    # One row per length and language, whose number the caller has checked.
-    known = counts.join(F.broadcast(materialize(limits)), table).filter("uses >= least")
-    return known.select(*table, "feature", F.log(F.col("uses") / F.col("total")).alias("score"))
-
-
-def _totals(tokens: Tokens, scores: np.ndarray) -> np.ndarray:
-    return np.column_stack([tokens.total(language) for language in scores.T])
+    block, filled, vocabulary = 0, 0, pa.array([], pa.string())
+    for batch in text_slices(batches, block_bytes // 8):
+        if filled >= block_bytes:
+            block, filled, vocabulary = block + 1, 0, vocabulary[:0]
+        filled += batch["text"].nbytes
+        words = letter_words(batch["text"])
+        codes = pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()
+        codes, new = np.where(codes < 0, len(vocabulary) + np.cumsum(codes < 0) - 1, codes), codes < 0
+        vocabulary = pa.concat_arrays([vocabulary, words.vocabulary.filter(new)])
+        bag, uses = Tokens(vocabulary, codes[words.codes], words.owners, words.texts).distinct()
+        yield pa.record_batch(
+            {
+                "task": batch["task"][:1],
+                "block": pa.array([block], pa.int32()),
+                "keys": list_array([len(batch)], batch["key"]),
+                "words": list_array([new.sum()], words.vocabulary.filter(new)),
+                "entries": pa.array([len(vocabulary)], pa.int32()),
+                "size": [len(uses)],
+                "pairs": [_packed(np.diff(bag.owners * len(vocabulary) + bag.codes, prepend=0))],
+                "uses": [_packed(uses)],
+            }
+        )
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Small numbers compress best with all their lowest bytes first, then all the next, and so on."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8).reshape(8, size).T.ravel().view("<i8")
+
+
+def _score(bag: pa.RecordBatch, answers: pa.Table, names: tuple[str, ...]) -> pa.Table:
+    """The language and score of a slice's texts, from the gains of its block's words."""
+    (row,), keys = bag.drop_columns("keys").to_pylist(), bag["keys"].flatten()
+    owners, codes = np.divmod(np.cumsum(_unpacked(row["pairs"], row["size"])), max(row["entries"], 1))
+    uses = _unpacked(row["uses"], row["size"])
+    entries, languages, gains = (answers[name].to_numpy() for name in ("code", "language", "gain"))
+    in_slice = entries < row["entries"]
+
+    def totals(chosen: np.ndarray, values: np.ndarray) -> np.ndarray:
+        by_entry = np.zeros(row["entries"])
+        by_entry[entries[chosen]] = values[chosen]
+        return np.bincount(owners, by_entry[codes] * uses, len(keys))
+
+    evidence, log_odds = totals(in_slice, in_slice), np.zeros((len(keys), max(len(names), 1)))
+    for language in np.unique(languages):
+        # The words of one text are not independent, so their sum is tempered before it is read as log odds.
+        log_odds[:, language] = totals(in_slice & (languages == language), gains) / np.sqrt(np.maximum(evidence, 1))
+    confidence = 1 / np.exp(log_odds - log_odds.max(axis=1, keepdims=True)).sum(axis=1)
+    best = np.where(np.bincount(owners, minlength=len(keys)) > 0, log_odds.argmax(axis=1), len(names))
+    guesses = pa.array([*names, UNDETERMINED]).take(best)
+    return pa.table({"key": keys, "lang_pred": guesses, "score": np.where(evidence > 0, confidence, 0)})
 
 
 def _word_ngrams(words: pa.Array, length: int) -> Tokens:
@@ -165,6 +215,14 @@ def _word_ngrams(words: pa.Array, length: int) -> Tokens:
     return ngrams(pc.binary_join_element_wise(" ", words, " ", "") if length > 1 else words, length)
 
 
+def _words_by_ngram(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Each n-gram once per batch, with the ``words`` that have it, as often as they do."""
+    for batch in batches:
+        grams = _word_ngrams(batch["feature"], length)
+        words = batch["word"].take(grams.owners[np.argsort(grams.codes, kind="stable")])
+        yield pa.record_batch({"feature": grams.vocabulary, "words": list_array(np.bincount(grams.codes), words)})
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         yield _tally(batch["lang"], _WHOLE_WORD, letter_words(batch["text"]), np.ones(len(batch)))

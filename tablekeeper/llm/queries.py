@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeeper.llm.decontamination import flag_contaminated
 from tablekeeper.llm.frames import binary_labels
-from tablekeeper.llm.language import LanguageModel, identify_languages, train_language_model
+from tablekeeper.llm.language import identify_languages, train_language_model
 from tablekeeper.llm.neighbours import approximate_neighbours
 from tablekeeper.llm.packing import pack_pieces
 from tablekeeper.llm.quality import score_quality
@@ -37,19 +37,12 @@ TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 
-_IDS = {
-    "documents": ["doc_id"],
-    "labels": ["doc_id"],
-    "benchmark": ["item_id"],
-    "pages": ["page_id"],
-    "embeddings": ["vec_id"],
-    "conversations": ["conv_id", "turn"],
-}
+_IDS = {"documents": "doc_id", "labels": "doc_id", "benchmark": "item_id", "pages": "page_id", "embeddings": "vec_id"}
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One of ``documents``, ``labels``, ``benchmark``, ``pages``, ``embeddings`` and ``conversations``."""
-    return spread_small(spark.read.parquet(f"{folder}/{table}.parquet"), *_IDS[table])
+    """One of ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``."""
+    return spread_small(spark.read.parquet(f"{folder}/{table}.parquet"), _IDS[table])
 
 
 def held_out(folds: int, fold: int) -> Column:
@@ -57,11 +50,6 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
 
 
-def language_model_of(docs: DataFrame) -> LanguageModel:
-    """The model learnt from two thirds of the documents, which leaves a third to measure it on."""
-    return train_language_model(docs.filter(~held_out(3, 1)))
-
-
 def sequence_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """The documents' token pieces. The tokenizer's folder defaults to the one that ``TOKENIZER_DIR`` names."""
     tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -106,9 +94,9 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, from its text alone. The languages given for a third of them are held out."""
-    docs = read_corpus_table(spark, folder, "documents")
-    found = identify_languages(docs, language_model_of(docs))
-    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score")
+    docs, unseen = read_corpus_table(spark, folder, "documents"), held_out(3, 1)
+    found = identify_languages(docs, train_language_model(docs.filter(~unseen)))
+    return found.select("doc_id", unseen.alias("held_out"), "lang_pred", "score")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

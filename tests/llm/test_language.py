@@ -1,12 +1,18 @@
 import math
+import random
+import re
+import string
+import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tablekeeper.llm.language import identify_languages, keep_identified, train_language_model
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tablekeeper.llm.queries import document_languages
+from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
 
 # The last text makes a word of northern syllables a southern word.
 TRAINING = [(1, prose(1, 900), "north"), (2, prose(2, 600, "south"), "south"), (3, "stovenmaktorhel", "south")]
@@ -18,46 +24,93 @@ def model(spark):
     return train_language_model(with_clashing_columns(documents(spark, TRAINING + unusable)))
 
 
+def words_of(text):
+    return re.findall(r"[^\W\d_]+", text.lower())
+
+
 def features(word, length):
     padded = f" {word} " if length > 1 else word
     return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
 
 
-def word_by_word(text):
+def word_by_word(training, rows):
+    """The language and score of each row's text, by its id."""
     counts = defaultdict(Counter)
-    for _, known, lang in TRAINING:
+    for _, text, lang in training:
         for length in range(5):
-            counts[lang, length].update(feature for word in known.split() for feature in features(word, length))
+            counts[lang, length].update(feature for word in words_of(text) for feature in features(word, length))
+    totals = {table: uses.total() for table, uses in counts.items()}
+    langs = sorted({lang for lang, _ in counts}, key=lambda lang: (-totals[lang, 0], lang))
 
+    @cache
     def scores(word):
         for length in (0, 4, 3, 2, 1):
-            tables = [counts[lang, length] for lang in ("north", "south")]
-            if found := [feature for feature in features(word, length) if any(own[feature] for own in tables)]:
-                return [np.mean([math.log(own[feature] / own.total() or 1e-7) for feature in found]) for own in tables]
+            tables = [(counts[lang, length], totals[lang, length]) for lang in langs]
+            unseen = min(1e-7, *(0.1 / total for _, total in tables))
+            found = [[uses[own] / total for uses, total in tables] for own in features(word, length)]
+            if found := [[math.log(share or unseen) for share in shares] for shares in found if any(shares)]:
+                return np.mean(found, axis=0).tolist()
+
+    def guess(text):
+        scored = [own for own in map(scores, words_of(text)) if own]
+        if not scored:
+            return langs[0] if words_of(text) else "und", 0
+        odds = np.sum(scored, axis=0) / math.sqrt(len(scored))
+        return langs[odds.argmax()], pytest.approx(1 / np.exp(odds - odds.max()).sum(), abs=1e-5)
+
+    return {row[0]: guess(row[1]) for row in rows}
+
+
+def guesses(found):
+    return {row.doc_id: (row.lang_pred, row.score) for row in found.collect()}
+
+
+@pytest.mark.parametrize("block_bytes", [80, 2**20])
+def test_scores_follow_the_backoff_in_blocks_of_any_size(spark, model, as_if_large, block_bytes):
+    texts = ["ka pa", "karipaño", "oa", "aaa www", "ioi aoa", "stoquiven xi", "STOVENMAKTORHEL!", "stovenmaktorheldra"]
+    rows = list(enumerate(texts + [f"{prose(seed, 2)} {prose(seed, 2, 'south')}" for seed in range(50, 90)]))
+    found = guesses(identify_languages(documents(spark, rows), model, block_bytes))
+    assert found == word_by_word(TRAINING, rows)
+    # A known word outweighs its spelling.
+    assert (found[6][0], found[7][0]) == ("south", "north")
+
+
+def test_the_sample_documents_are_scored_by_all_words_and_none_is_collected(spark, data, monkeypatch):
+    rows, collected = sample_rows(data / "sf0.01", "documents", "doc_id", "text", "lang"), []
+    training = [row for row in rows if zlib.crc32(b"%d" % row[0]) % 3 != 1]
+    assert len({word for row in training for word in words_of(row[1])}) > 30_000
+
+    def counting(action):
+        return lambda frame: collected.append(len(result := action(frame))) or result
 
-    scored = [own for own in map(scores, text.split()) if own]
-    north, south = np.sum(scored, axis=0) / math.sqrt(len(scored))
-    return {"lang": "north" if north >= south else "south", "score": 1 / (1 + math.exp(-abs(north - south)))}
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow"):
+            patch.setattr(DataFrame, name, counting(getattr(DataFrame, name)))
+        found = document_languages(spark, str(data / "sf0.01"))
+    assert guesses(found) == word_by_word(training, rows) and 0 < max(collected) <= 20
 
 
-@pytest.mark.parametrize("text", ["ka pa", "karipaño", "oa", "aaa www", "ioi aoa", "stoquiven xi", "stovenmaktorhel"])
-def test_scores_follow_the_backoff(model, text):
-    assert model.predict(pa.array([text])).to_pylist() == [pytest.approx(word_by_word(text), abs=1e-5)]
+def test_every_word_is_kept_however_many_languages_there_are(spark):
+    draw = random.Random(0)
 
+    def once_each(count):
+        return " ".join("".join(draw.choices(string.ascii_lowercase, k=12)) for _ in range(count))
 
-def test_a_known_word_outweighs_its_spelling(model):
-    guesses = model.predict(pa.array(["STOVENMAKTORHEL!", "stovenmaktorheldra"]))
-    assert guesses.field("lang").to_pylist() == ["south", "north"]
+    training = [(number, once_each(3 if number else 30_001), f"lang{number}") for number in range(2000)]
+    many = train_language_model(documents(spark, training))
+    assert len(many.languages) == 2000 and many.words.count() == 30_001 + 3 * 1999
+    found = guesses(identify_languages(documents(spark, [(own, text[-12:]) for own, text, _ in training]), many))
+    assert [found[own][0] for own, _, _ in training] == [lang for _, _, lang in training]
 
 
 def test_odd_rows(spark, model):
-    rows = odd_rows() + [(1, "мир"), (2, "\u0301"), (3, prose(3, 300) + " " + prose(4, 30_000, "south"))]
+    rows = odd_rows() + [(1, "мир"), (2, "́"), (3, prose(3, 300) + " " + prose(4, 30_000, "south"))]
     docs = with_clashing_columns(documents(spark, rows))
     found = identify_languages(docs, model).collect()
-    guesses = {doc_id: (lang, round(score)) for doc_id, lang, score in found}
+    rounded = {doc_id: (lang, round(score)) for doc_id, lang, score in found}
     assert len(found) == len(rows)
-    assert [guesses[doc_id] for doc_id in (900, 901, 902, 903, 2)] == [("und", 0)] * 5
-    assert [guesses[doc_id] for doc_id in (1, 3, 905, 906)] == [("north", 0), ("south", 1), ("north", 1), ("north", 1)]
+    assert [rounded[doc_id] for doc_id in (900, 901, 902, 903, 2)] == [("und", 0)] * 5
+    assert [rounded[doc_id] for doc_id in (1, 3, 905, 906)] == [("north", 0), ("south", 1), ("north", 1), ("north", 1)]
     assert keep_identified(docs, model).count() == len(rows) - 7
 
 
@@ -67,10 +120,9 @@ def test_bytes_that_are_not_utf8_are_passed_over(spark, model):
     assert identify_languages(docs, model).first().lang_pred == "north"
 
 
-def test_a_small_lexicon_keeps_the_commonest_words_with_their_true_frequency(spark):
-    small = train_language_model(documents(spark, [(1, "ka ka ka ri ri lu ny ven", "north")]), entries=3)
-    frequencies = dict(zip(small.words.features.to_pylist(), np.exp(small.words.scores[:, 0])))
-    assert frequencies == pytest.approx({"ka": 3 / 8, "ri": 2 / 8})
+def test_a_tie_goes_to_the_commoner_language(spark):
+    docs = documents(spark, [(1, "ka", "east"), (2, "ka ka", "west")])
+    assert guesses(identify_languages(docs, train_language_model(docs))) == dict.fromkeys((1, 2), ("west", 0.5))
 
 
 def test_without_labels_every_text_is_undetermined(spark):
