@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tablekeeper.llm import pipeline
 from tablekeeper.session import materialize
 from tests.comparing import assert_same_rows, check_all
 from tests.llm.corpus import CLASHING, documents, odd_rows, prose, with_clashing_columns
@@ -74,5 +75,22 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, folder, subtests):
 
 def test_characters_are_counted_anew_after_a_cut(spark, folder):
     docs = documents(spark, [(1, f"é {PASSAGE}"), (2, f"{PASSAGE} ab"), (3, None)])
-    cut = corpus_pipeline.remove_repeated_passages(spark, docs, folder)
+    cut = pipeline.remove_repeated_passages(spark, docs, folder)
     assert_same_rows(cut.select("text", "n_chars"), [("é", 1), ("ab", 2), (None, None)])
+    assert pipeline.remove_repeated_passages(spark, docs.drop("n_chars"), folder).columns == docs.columns[:-1]
+
+
+def test_cutting_part_of_an_item_does_not_hide_the_rest(spark, tmp_path):
+    words = prose("long item", 58).split()
+    pq.write_table(pa.table({"item_id": [1], "text": [" ".join(words)]}), tmp_path / "benchmark.parquet")
+    rows = [(number, f"{prose(number, 80)} {' '.join(words[:count])}") for number, count in ((1, 58), (2, 35))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    stages = [pipeline.remove_repeated_passages, pipeline.remove_benchmark_leaks]
+    assert_same_rows(pipeline.run_stages(spark, str(tmp_path), stages).select("doc_id", "text"), [(2, prose(2, 80))])
+
+
+def test_a_corpus_without_languages_is_kept_with_a_warning(spark, folder):
+    docs = documents(spark, [(1, "kari"), (2, "мир"), (3, "12"), (4, None)])
+    with pytest.warns(UserWarning, match="no document has a language"):
+        kept = pipeline.filter_languages(spark, docs, folder)
+    assert_same_rows(kept.select("doc_id"), [(1,), (2,)])
