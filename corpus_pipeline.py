@@ -1,80 +1,20 @@
-"""From raw documents to packed training sequences, in five stages.
-
-A stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the
-last return the columns they were given, whatever their names, and no documents give no rows.
-"""
+"""From raw documents to packed training sequences, in five stages. ``tablekeeper.llm.pipeline`` describes each."""
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from tablekeeper.llm.decontamination import drop_contaminated
-from tablekeeper.llm.language import keep_identified
-from tablekeeper.llm.packing import pack_pieces
-from tablekeeper.llm.queries import SEQUENCE_TOKENS, language_model_of, read_corpus_table, sequence_pieces
-from tablekeeper.llm.simhash import drop_near_duplicates
-from tablekeeper.llm.substrings import drop_repeats
-from tablekeeper.session import materialize_result, release
-
-
-def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is recognised as one of the corpus's languages, whatever their own ``lang``.
-
-    Texts that are null, have no letter or are in an unknown script go. So do all if no language can be learnt.
-    """
-    return keep_identified(docs, language_model_of(docs))
-
-
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, and of repeated rows one.
-
-    Null and empty texts form one group.
-    """
-    return drop_near_duplicates(docs)
-
-
-def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 35 words or more that occurs twice, and count ``n_chars`` anew.
-
-    A document that loses all its words goes. Null and empty texts stay.
-    """
-    return drop_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
-
-
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark``. Null, empty and repeated ones stay."""
-    return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
-
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row's text, with its token ``ids`` and its place in a sequence of 2048 tokens.
-
-    A null or empty text is just the end-of-document token.
-    """
-    return pack_pieces(sequence_pieces(docs), SEQUENCE_TOKENS)
 
+from tablekeeper.llm import pipeline
 
 STAGES = [
-    ("language_id", filter_languages),
-    ("simhash_near_dedup", remove_near_duplicates),
-    ("substring_dedup", remove_repeated_passages),
-    ("benchmark_decontamination", remove_benchmark_leaks),
-    ("best_fit_packing", pack_sequences),
+    ("language_id", pipeline.filter_languages),
+    ("simhash_near_dedup", pipeline.remove_near_duplicates),
+    ("substring_dedup", pipeline.remove_repeated_passages),
+    ("benchmark_decontamination", pipeline.remove_benchmark_leaks),
+    ("best_fit_packing", pipeline.pack_sequences),
 ]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each writes Parquet to the shared folder for the next to read.
-
-    A stage's working tables and its output can each be as large as the corpus. The former are freed when the output is
-    written, and the latter as soon as the next stage has written its own.
-    """
-    docs = source = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        spent, docs = docs, materialize_result(spark, partial(stage, spark, docs, sf_dir))
-        if spent is not source:
-            release(spent)
-    return docs
+    """Apply the stages in turn to the ``documents`` in the folder ``sf_dir``."""
+    return pipeline.run_stages(spark, sf_dir, [stage for _, stage in STAGES])
