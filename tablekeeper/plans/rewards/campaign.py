@@ -16,7 +16,6 @@ from tablekeeper.operators.ranking import with_row_ids
 from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft, write_all
 from tablekeeper.plans.members.validity import active_memberships
 from tablekeeper.plans.merchants.contacts import Contacts
-from tablekeeper.sources.schemas import columns_of
 from tablekeeper.sources.store import Change, Snapshot
 from tablekeeper.sources.tables import read_tables
 

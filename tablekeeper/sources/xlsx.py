@@ -136,7 +136,7 @@ def _date_styles(styles: Element) -> Iterator[str]:
             yield str(index)
 
 
-def _survey(content: bytes, sheet: int | None, with_rows: bool) -> list[tuple[dict, Iterable]]:
+def _read_through(content: bytes, sheet: int | None, with_rows: bool) -> list[tuple[dict, Iterable]]:
     """Read the wanted sheets through, which finds any fault. Tell of each what its blocks carry, and its rows."""
     book = Workbook(content)
     if not book.sheets:
@@ -183,7 +183,7 @@ def unpack(
     for batch in batches:
         for file in batch.to_pylist():
             try:
-                blocks = _blocks(_survey(file.pop("content"), sheet, with_rows))
+                blocks = _blocks(_read_through(file.pop("content"), sheet, with_rows))
             except Exception as error:
                 if _lacks_memory(error):
                     raise MemoryError(f"not enough memory to unpack {file.get('path', 'a workbook')}") from error
