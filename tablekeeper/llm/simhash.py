@@ -16,19 +16,21 @@ from operator import xor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tablekeeper.llm.batches import offsets, ranges, slices
-from tablekeeper.llm.frames import document_key, keyed
-from tablekeeper.operators.graph import connected_components
-from tablekeeper.operators.skew import salted_join
+from tablekeeper.llm.batches import list_array, offsets, ranges, slices, text_slices
+from tablekeeper.llm.components import least_connected
+from tablekeeper.llm.frames import document_key, keyed, look_up, sift
+from tablekeeper.operators.skew import repeat_rows
 from tablekeeper.session import materialize
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 _SEED = 42
+_SLICE_BYTES = 2**18
 _HALF_BITS = 32
 _COVERING_RADIUS = 1
 _PAIRS_AT_ONCE = 2**20
@@ -43,9 +45,9 @@ def near_duplicate_groups(
     links lead to; it is null only if all those ids are. Texts count whole. Null and empty ones have the fingerprint 0
     and so form a group. Repeated rows are repeated, other columns are ignored, and no documents give no rows.
     """
-    prints = _fingerprints(docs, shingle_words)
-    grouped = salted_join(prints, _leaders(prints, max_distance), "fingerprint")
-    return grouped.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
+    grouped = _with_leaders(_fingerprints(docs, shingle_words), max_distance)
+    grouped = grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id", "count")
+    return repeat_rows(grouped, "count")
 
 
 def drop_near_duplicates(
@@ -53,11 +55,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the smallest id.
 
-    Null ids come last. Of rows that are equal in id and text, any one stays.
+    Null ids come last. Of rows that are equal in id and text, any one stays. Few texts that stay are shuffled.
     """
-    leaders = _leaders(_fingerprints(docs, shingle_words), max_distance)
-    kept = leaders.filter("first = leader").select(F.col("leader").alias("key"))
-    return keyed(docs).dropDuplicates(["key"]).join(kept, "key").select("row.*")
+    grouped = _with_leaders(_fingerprints(docs, shingle_words), max_distance)
+    losing = materialize(grouped.filter("key != leader OR count > 1").selectExpr("key", "key != leader AS beaten"))
+    doubtful, unique = sift(keyed(docs), losing)
+    # One aggregation both merges repeated rows, within each task first, and brings them their verdict.
+    judged = doubtful.unionByName(losing, allowMissingColumns=True).groupBy("key")
+    judged = judged.agg(F.any_value("row", ignoreNulls=True).alias("row"), F.count_if("beaten").alias("beaten"))
+    return unique.select("row.*").union(judged.filter("beaten = 0").select("row.*"))
 
 
 def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -68,35 +74,50 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("bigint")
     def simhash(texts: pa.Array) -> pa.Array:
-        return pa.array([_simhash(text.as_py() or b"", shingle_words) for text in texts], pa.int64())
+        batches = text_slices([pa.record_batch({"text": texts})], _SLICE_BYTES)
+        return pa.array(np.concatenate([_majority_bits(*_shingles(own["text"], shingle_words)) for own in batches]))
 
-    return simhash(text.cast("binary"))
+    return simhash(text)
 
 
-def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2), signed=True)
+def _shingles(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of some texts, and how many each text has."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    is_word = pc.not_equal(split.flatten(), "")
+    words = split.flatten().filter(is_word).cast(pa.binary())
+    sizes = np.bincount(pc.list_parent_indices(split).filter(is_word).to_numpy(), minlength=len(texts))
+    counts = np.maximum(sizes - length + 1, sizes > 0)
+    starts, lengths = ranges(offsets(sizes)[:-1], counts), np.repeat(np.minimum(sizes, length), counts)
+    shingles = pc.binary_join(list_array(lengths, words.take(ranges(starts, lengths))), b" ")
+    return np.fromiter(map(xxh64_intdigest, shingles.to_numpy(False), repeat(_SEED)), "<u8", len(shingles)), counts
+
+
+def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """For each run of hashes, the bits that over half of them have set. All runs are counted at once, byte by byte."""
+    slots, bits = 256 * np.repeat(np.arange(len(counts)), counts), np.arange(256.0)[:, None] // 2 ** np.arange(8) % 2
+    octets = hashes.view(np.uint8).reshape(-1, 8).T
+    votes = [np.bincount(slots + octet, minlength=256 * len(counts)).reshape(-1, 256) @ bits for octet in octets]
+    return np.packbits(2 * np.hstack(votes) > counts[:, None], axis=1, bitorder="little").view("<i8").ravel()
 
 
 def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    return materialize(docs.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint")))
+    """Each ``key`` with its ``fingerprint`` and the ``count`` of its rows."""
+    prints = docs.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    return materialize(prints.groupBy("key", "fingerprint").count())
 
 
-def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
-    """For each distinct ``fingerprint``, the keys of its ``first`` document and of its group's, the ``leader``."""
+def _with_leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Add the key of the first document of each one's group, as ``leader``."""
 
     def least(key: str) -> Column:
         return F.min_by(key, F.struct(F.isnull(f"{key}.doc_id"), key))
 
     distinct = materialize(prints.groupBy("fingerprint").agg(least("key").alias("first")))
-    components = connected_components(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    components = least_connected(spanning_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"))
-    led = salted_join(linked, linked.groupBy("component").agg(least("first").alias("leader")), "component")
+    led = look_up(linked, linked.groupBy("component").agg(least("first").alias("leader")), "component")
     leaders = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left")
-    return leaders.withColumn("leader", F.coalesce("leader", "first"))
+    return look_up(prints, leaders.select("fingerprint", F.coalesce("leader", "first").alias("leader")), "fingerprint")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = 512) -> DataFrame:
@@ -105,9 +126,16 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int =
     At each anchor those at home are compared with all who visit. A crowded anchor is cut into tiles of about
     ``tile_rows`` of either kind, which go to different tasks.
     """
-    copies = _copies_at_anchors(fingerprints, _COVERING_RADIUS + max_distance // 2)
-    crowds = copies.groupBy("anchor").agg(F.count_if("at_home").alias("homes"), F.count("*").alias("visitors"))
-    copies = salted_join(copies, materialize(crowds.filter("homes > 0 AND visitors > 1")), "anchor")
+    # The bit above a half tells the upper halves, and their anchors, from the lower.
+    lower = F.col("fingerprint").bitwiseAND(2**_HALF_BITS - 1)
+    upper = F.shiftrightunsigned("fingerprint", _HALF_BITS) + 2**_HALF_BITS
+    halves = fingerprints.select("fingerprint", F.explode(F.array(lower, upper)).alias("half"))
+    # Equal halves travel as one until it is known that they meet anything. Few different ones can reach an anchor.
+    anchor = Window.partitionBy("anchor")
+    crowds = {"homes": F.sum(F.when(F.col("at_home"), F.col("count"))), "visitors": F.sum("count")}
+    visits = _visits(halves.groupBy("half").count(), _COVERING_RADIUS + max_distance // 2)
+    visits = visits.withColumns({name: crowd.over(anchor) for name, crowd in crowds.items()})
+    copies = look_up(halves, materialize(visits.filter("homes > 0 AND visitors > 1")), "half")
 
     def tiles(side: str, on_side: Column) -> Column:
         """A fingerprint is in one tile along its own side, and in all along the other."""
@@ -130,8 +158,8 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int =
     return meetings.select("homes", "visitors").mapInArrow(compare, "src bigint, dst bigint")
 
 
-def _copies_at_anchors(fingerprints: DataFrame, reach: int) -> DataFrame:
-    """Each fingerprint once for every ``anchor`` within ``reach`` bits of a half, and whether it is ``at_home``.
+def _visits(halves: DataFrame, reach: int) -> DataFrame:
+    """Each ``half`` once for every ``anchor`` within ``reach`` bits of it, and whether it is ``at_home``.
 
     The syndrome of a word is the XOR of the positions of its set bits, and anchors are the words whose syndrome is 0.
     So the flips that lead from a half to an anchor are those with the half's syndrome, the fewest leading home.
@@ -146,15 +174,9 @@ def _copies_at_anchors(fingerprints: DataFrame, reach: int) -> DataFrame:
         return F.bit_count(F.col("half").bitwiseAND(checked)) % 2 * 2**bit
 
     syndrome = sum(syndrome_bit(bit) for bit in range(_HALF_BITS.bit_length() - 1))
-    # The bit above a half tells the anchors of the upper halves from those of the lower.
-    lower = F.col("fingerprint").bitwiseAND(2**_HALF_BITS - 1)
-    upper = F.shiftrightunsigned("fingerprint", _HALF_BITS) + 2**_HALF_BITS
     ways = F.from_json(F.lit(str(flips)), "array<array<bigint>>")[syndrome]
-    return (
-        fingerprints.select("fingerprint", F.explode(F.array(lower, upper)).alias("half"))
-        .select("fingerprint", "half", F.posexplode(ways).alias("nth", "flip"))
-        .selectExpr("fingerprint", "half ^ flip AS anchor", "nth = 0 AS at_home")
-    )
+    visits = halves.select("*", F.posexplode(ways).alias("nth", "flip"))
+    return visits.selectExpr(*halves.columns, "half ^ flip AS anchor", "nth = 0 AS at_home")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

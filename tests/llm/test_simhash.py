@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from tablekeeper.llm.queries import near_duplicates
 from tablekeeper.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, task_totals
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, table, with_clashing_columns
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -86,3 +86,9 @@ def test_a_row_that_fills_a_third_of_the_table_stays_once(spark, as_if_large):
     hot, copies = (0, prose("hot", 60)), [(100 + number, others[0][1]) for number in range(40)]
     kept = drop_near_duplicates(documents(spark, [hot] * 40 + others + copies))
     assert_same_rows(kept.select("doc_id", "text"), [hot, *others])
+
+
+def test_no_text_is_shuffled_twice_and_few_that_stay_at_all(spark, as_if_large):
+    rows = [(number, prose(number % 1900, 12)) for number in range(2000)]
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert task_totals(spark, lambda: assert_same_rows(kept.select("doc_id", "text"), rows[:1900]))["shuffled"] < 300
