@@ -28,6 +28,7 @@ from tablekeeper.session import materialize, shuffle_partitions
 MAX_BROADCAST_BYTES = 64 * 2**20
 _ROW_BYTES = 64
 _BITS = 64
+_LANE_BITS = 22
 _LETTER = r"\p{L}\p{M}\p{N}"
 # The scripts that are written without spaces: Thai, Lao, Tibetan, Myanmar, Khmer, kana and Han.
 _UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3005-\u30FF\u3400-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{323AF}"
@@ -110,16 +111,17 @@ def _with_remains(docs: DataFrame, suspects: DataFrame, benchmark: DataFrame) ->
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     items = benchmark.select("item_id", _words()).distinct().withColumn("size", F.size("words"))
-    items = with_row_ids(_fingerprinted(items.filter("size > 0"), matching), "item")
+    items = _with_shingles(items.filter("size > 0"), matching)
+    items = with_row_ids(items.withColumn("fingerprint", _simhash("words")), "item")
     totals = F.count("*"), F.sum("size"), F.sum("weight")
     lengths, *totals = items.agg(F.collect_set(F.least("size", F.lit(matching.shingle_words))), *totals).first()
     count, words, weight = (total or 0 for total in totals)
 
     texts = docs.select(document_key(), "text")
     windows = _possible_windows(texts, items, sorted(lengths) or [1], matching, _joiner(words * _ROW_BYTES))
-    windows = _fingerprinted(windows, matching)
+    windows = materialize(windows.withColumn("fingerprint", _simhash("words")))
     probes = count * matching.blocks * len(_block_flips(matching))
-    close = _within_radius(materialize(windows.drop("words")), items, matching, _joiner(probes * _ROW_BYTES))
+    close = _with_shingles(_within_radius(windows, items, matching, _joiner(probes * _ROW_BYTES)), matching)
 
     originals = items.selectExpr("item", "item_id", "shingles AS item_shingles", "weight AS item_weight")
     shared = _total_weight(F.array_intersect("shingles", "item_shingles"))
@@ -158,11 +160,10 @@ def _runs(words: Column, length: int) -> Column:
     return F.transform(starts, lambda start: F.array_join(F.slice(words, start, length), " "))
 
 
-def _fingerprinted(rows: DataFrame, matching: Matching) -> DataFrame:
-    """Add the ``fingerprint`` of ``words``, their ``shingles``, and the total ``weight`` of those.
+def _with_shingles(rows: DataFrame, matching: Matching) -> DataFrame:
+    """Add the ``shingles`` of ``words``, and their total ``weight``.
 
-    Each shingle and word ends in ``#`` and the number of its occurrence, which turns operations on sets into those on
-    bags.
+    Each shingle ends in ``#`` and the number of its occurrence, which turns operations on sets into those on bags.
     """
 
     def numbered(sorted_texts: Column) -> Column:
@@ -172,25 +173,29 @@ def _fingerprinted(rows: DataFrame, matching: Matching) -> DataFrame:
 
         return F.transform(sorted_texts, shingle)
 
-    def ballot(shingle: Column) -> Column:
-        return F.struct(F.xxhash64(shingle).alias("hash"), _weight(shingle).alias("weight"))
+    shingles = computed_once(let(F.sort_array(_runs(F.col("words"), matching.shingle_words)), numbered))
+    return rows.withColumn("shingles", shingles).withColumn("weight", computed_once(_total_weight(F.col("shingles"))))
 
-    def simhash(ballots: Column) -> Column:
-        def with_bit(higher: Column, bit: Column) -> Column:
-            def counted(lead: Column, one: Column) -> Column:
-                return lead + (2 * F.getbit(one["hash"], bit) - 1) * one["weight"]
 
-            won = F.aggregate(ballots, F.lit(0).cast("bigint"), counted) > 0
-            return F.shiftleft(higher, 1).bitwiseOR(won.cast("bigint"))
+def _simhash(words: str) -> Column:
+    """The bits that are set in the hashes of over half the words. One sum counts three bits, each in a lane."""
+    zero, lanes = F.lit(0).cast("bigint"), range(0, _BITS, _LANE_BITS)
 
-        return F.aggregate(F.sequence(F.lit(_BITS - 1), F.lit(0)), F.lit(0).cast("bigint"), with_bit)
+    def majority(hashes: Column) -> Column:
+        def won(counts: Column) -> Column:
+            votes = {lane: F.shiftright(counts, lane).bitwiseAND(2**_LANE_BITS - 1) for lane in lanes}
+            return sum(F.when(2 * own > F.size(hashes), 2**lane).otherwise(zero) for lane, own in votes.items())
 
-    shingles = let(F.sort_array(_runs(F.col("words"), matching.shingle_words)), numbered)
-    return (
-        rows.withColumn("shingles", computed_once(shingles))
-        .withColumn("weight", computed_once(_total_weight(F.col("shingles"))))
-        .withColumn("fingerprint", let(F.transform(let(F.sort_array("words"), numbered), ballot), simhash))
-    )
+        def with_bits(higher: Column, place: Column) -> Column:
+            def counted(counts: Column, digest: Column) -> Column:
+                shifted = F.call_function("shiftrightunsigned", digest, place)
+                return counts + shifted.bitwiseAND(sum(2**lane for lane in lanes))
+
+            return F.shiftleft(higher, 1).bitwiseOR(F.aggregate(hashes, zero, counted, won))
+
+        return F.aggregate(F.sequence(F.lit(_LANE_BITS - 1), F.lit(0)), zero, with_bits)
+
+    return let(F.transform(words, lambda word: F.xxhash64(word)), majority)
 
 
 def _possible_windows(

@@ -27,10 +27,9 @@ def weight(shingles):
     return sum(len(shingle) * count for shingle, count in shingles.items())
 
 
-def fingerprint(shingles):
-    numbered = [(f"{shingle}#{nth}", len(shingle)) for shingle, count in shingles.items() for nth in range(count)]
-    votes = sum(np.array([xxh64_intdigest(text, 42) >> bit & 1 for bit in range(64)]) * own for text, own in numbered)
-    return 2 * votes > weight(shingles)
+def fingerprint(words):
+    votes = sum(np.array([xxh64_intdigest(word, 42) >> bit & 1 for bit in range(64)]) for word in words)
+    return 2 * votes > len(words)
 
 
 def every_window(rows, items, matching):
@@ -43,8 +42,7 @@ def every_window(rows, items, matching):
                 window = bag(words[start : start + size], matching.shingle_words)
                 similarity = weight(window & original) / weight(window | original)
                 if similarity >= matching.min_similarity:
-                    own, other = (fingerprint(Counter(side)) for side in (words[start : start + size], item_words))
-                    distance = int((own != other).sum())
+                    distance = int((fingerprint(words[start : start + size]) != fingerprint(item_words)).sum())
                     found += [(-similarity, start, distance)] * (distance <= matching.radius)
             if found:
                 similarity, start, distance = min(found)
