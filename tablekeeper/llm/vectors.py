@@ -15,6 +15,7 @@ from tablekeeper.session import materialize, shuffle_partitions
 
 Search = Callable[[pa.Table, pa.Table], pa.Table]
 _TILES_PER_TASK = 32
+_FEWEST_TILE_ROWS = 128
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, kind: type | None = np.float64) -> np.ndarray:
@@ -36,7 +37,8 @@ def contenders(vectors: DataFrame, k: int) -> DataFrame:
     Equal vectors score alike and ties go to the smaller id, so a copy that has ``k`` before it, and one more that may
     be the query itself, loses to them for every query. Tasks settle this among their own rows before the shuffle.
     """
-    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    # The hash spares the sort nearly all comparisons of whole vectors.
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id"))
     return vectors.withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy")
 
 
@@ -49,15 +51,17 @@ def extent(*sides: DataFrame) -> tuple[list[int], int]:
 def meet_in_cells(queries: DataFrame, vectors: DataFrame, search: Search, schema: str, tile_rows: int) -> DataFrame:
     """What ``search`` finds among the queries and vectors that have the same ``cell``.
 
-    A crowded cell is cut into tiles with about ``tile_rows`` of either kind, so that every pair still meets once.
+    A cell that would be more than a task's fair share is cut into tiles, with about ``tile_rows`` of either kind at
+    most, so that every pair still meets once.
     """
-    sides = {"query_tile": queries, "data_tile": vectors}
+    sides, tasks = {"query_tile": queries, "data_tile": vectors}, shuffle_partitions(queries.sparkSession)
     rows = queries.selectExpr("cell", "true AS asks").union(vectors.selectExpr("cell", "false"))
-    counts = (F.ceil(F.count_if(side) / tile_rows) for side in (F.col("asks"), ~F.col("asks")))
-    cells = rows.groupBy("cell").agg(*(count.alias(f"{name}s") for name, count in zip(sides, counts)))
-    cells = materialize(cells.filter("query_tiles > 0 AND data_tiles > 0"))
-    tiles = cells.selectExpr("sum(query_tiles * data_tiles)").first()[0] or 0
-    tasks = max(shuffle_partitions(queries.sparkSession), tiles // _TILES_PER_TASK)
+    sizes = rows.groupBy("cell").agg(F.expr("count_if(asks) AS asking"), F.expr("count_if(NOT asks) AS stored"))
+    sizes = materialize(sizes.filter("asking > 0 AND stored > 0"))
+    total, pairs = sizes.selectExpr("sum(asking + stored)", "sum(double(asking) * stored)").fillna(0).first()
+    tasks = max(tasks, int(total / tile_rows + pairs / tile_rows**2) // _TILES_PER_TASK)
+    side = min(max(total // tasks, _FEWEST_TILE_ROWS), tile_rows)
+    cells = sizes.selectExpr("cell", f"ceil(asking / {side}) AS query_tiles", f"ceil(stored / {side}) AS data_tiles")
 
     def tiled(own: str, other: str) -> GroupedData:
         rows = salted_join(sides[own], cells, "cell").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(f"{own}s")))
