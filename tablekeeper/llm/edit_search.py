@@ -70,10 +70,15 @@ class EditSearch:
         return None
 
     def _estimate(self, node: tuple[int, int, int]) -> float:
+        """A cost that no way from the node to the goal can beat."""
         place, state, _ = node
-        if self._goal < min(state, USER):
-            return math.inf
-        return self._failed.get(node, self._unavoidable[place])
+        if node in self._failed:
+            return self._failed[node]
+        if self._goal >= USER:
+            return self._unavoidable[place]
+        # Before the first user's turn, all but one system turn have to go.
+        going = len(self._faults) - place - (state < self._goal)
+        return self._costs.delete * going if state <= self._goal and going >= 0 else math.inf
 
     def _descend(self, node: tuple[int, int, int], budget: float) -> list[Edit] | None:
         place, state, inserted = node
