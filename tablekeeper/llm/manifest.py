@@ -90,7 +90,7 @@ def audit_against(manifest: DataFrame, copy: DataFrame, layout: Layout = Layout(
 
     offered = materialize(identified(_entries(copy, layout)).select(*key, "leaf").distinct())
     entries = identified(manifest.select("doc_id", "group", "leaf"))
-    entries = salted_join(entries, offered.withColumn("intact", F.col("leaf")), [*key, "leaf"], "left")
+    entries = salted_join(entries, offered.withColumn("intact", F.col("leaf")), ["leaf", *key], "left")
     entries = salted_join(entries, offered.groupBy(*key).agg(F.min("leaf").alias("other")), key, "left")
     folded = _tree(entries.select("doc_id", "group", "leaf", F.coalesce("intact", "other").alias("presented")), layout)
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
