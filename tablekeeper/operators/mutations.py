@@ -95,7 +95,7 @@ def upsert(
     key = list(key)
     stored, listed = target.withColumn("_stored", F.lit(True)), changes.withColumn("_named", F.lit(True))
     if fits_broadcast(measured_bytes(changes) if size is None else size):
-        met = target.select(*key).join(F.broadcast(changes), key, "left_semi")
+        met = target.select(*key).join(F.broadcast(listed), key, "left_semi")
         both = union_all(stored.join(F.broadcast(listed), key, "left"), listed.join(F.broadcast(met), key, "left_anti"))
     else:
         both = stored.join(listed, key, "full")

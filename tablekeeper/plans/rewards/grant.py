@@ -51,14 +51,15 @@ class LedgerState(NamedTuple):
         if tables.has(LEDGER_HISTORY):
             entries = union_all(entries, tables.read(LEDGER_HISTORY).select("transaction_number"))
         latest = materialize(entries.groupBy("customer_number").agg(F.max("transaction_number").alias("number")))
-        return cls(latest.select("customer_number").dropna(), latest.agg(or_zero(F.max("number"))).first()[0])
+        last = latest.select("number").orderBy(F.desc("number")).first()
+        return cls(latest.select("customer_number").dropna(), last.number if last else 0)
 
 
 def awards_to_grant(tracker: DataFrame, pending: DataFrame) -> DataFrame:
-    """The first ungranted tracker row of each customer who is not among those with a ``pending`` bonus."""
+    """The first ungranted tracker row of each customer who is not among the distinct ones with a ``pending`` bonus."""
     order = nulls_last("qualify_invoice_number", *columns_of(TRACKER))
     first = first_per_key(tracker.filter(F.isnull("point_status")), ["customer_number"], order)
-    return absent_rows(first, pending, ["customer_number"])
+    return first.join(pending, "customer_number", "left_anti")
 
 
 def plan_grants(tracker: DataFrame, ledger: LedgerState, campaign: Campaign, as_of: datetime) -> Numbered:

@@ -77,8 +77,8 @@ def tracker_after_qualification(
 
 def awards_waiting_for_points(spark: SparkSession, folder: str, campaign: Campaign = TERMS) -> DataFrame:
     """The stored tracker rows that the next grant would book, one per customer."""
-    tracker, ledger = read_tables(spark, folder, TRACKER, LEDGER)
-    return grant.awards_to_grant(tracker, ledger.filter(campaign.is_pending_award()))
+    tables = open_tables(spark, folder)
+    return grant.awards_to_grant(tables.read(TRACKER), grant.LedgerState.read(tables, campaign).pending)
 
 
 def ledger_after_grants(
