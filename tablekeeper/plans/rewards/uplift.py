@@ -111,7 +111,6 @@ def _observations(events: DataFrame, spend: DataFrame, today: date, days: int, *
         total = or_zero(F.sum("spend").over(calendar.rangeBetween(first, first + days - 1)))
         return F.when(observed_days >= min(fewest, days), total.cast("double") * days / observed)
 
-    days_before = F.least(positive_part(history), F.lit(days))
     rates = {
         "earlier": rate(-2 * days, history - days, _LEAST_DAYS_FOLLOWED),
         "before": rate(-days, history, 1),
@@ -121,12 +120,13 @@ def _observations(events: DataFrame, spend: DataFrame, today: date, days: int, *
         "segment",
         "kind",
         F.trunc(day, "week"),
-        F.when(days_before > 0, _band(F.col("before") / 100, 3.0)),
-        _band(days_before, 7.0),
+        F.when(F.col("days_before") > 0, _band(F.col("before") / 100, 3.0)),
+        _band(F.col("days_before"), 7.0),
         _band(days_between("opened", day) / 30, 3.0),
     )
     timeline = events.unionByName(spend.filter(day < today), allowMissingColumns=True)
-    observed = timeline.withColumns(rates).dropna(subset="awarded").withColumn("stratum", F.to_json(likeness))
+    observed = timeline.withColumns({**rates, "days_before": F.least(positive_part(history), F.lit(days))})
+    observed = observed.dropna(subset="awarded").withColumn("stratum", F.to_json(likeness))
     observed = observed.withColumn("dated", F.isnotnull(day)).fillna(0, "before")
     return materialize(observed.select("merchant_id", "awarded", "segment", "stratum", "dated", *rates, *kept))
 
