@@ -48,6 +48,8 @@ _KNOWN_REPEAT = -1
 _BUCKETS_PER_TASK = 16
 # The most buckets to which a block sends directly. A row then still has about 40 windows.
 MAX_FAN_OUT = 2**14
+# Hashing and cutting take many times the room of the text, so they work on pieces of this size.
+_PIECE_BYTES = 2**19
 _IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 _PACKET = "bucket bigint, hashes array<bigint>, steps array<bigint>, onward array<int>"
 
@@ -95,7 +97,7 @@ def _with_spans(docs: DataFrame, window: int, block_bytes: int) -> tuple[DataFra
 def _cut() -> Column:
     @F.arrow_udf("struct<n_words: bigint, n_removed: bigint, text: binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        batches = text_slices([pa.record_batch({"text": texts, "spans": spans})])
+        batches = text_slices([pa.record_batch({"text": texts, "spans": spans})], _PIECE_BYTES)
         return pa.concat_arrays([_without(*batch.columns) for batch in batches])
 
     # Were it marked as deterministic, the function would be called again for any filter on its result.
@@ -179,15 +181,22 @@ def deal_windows(
 ) -> Iterator[pa.RecordBatch]:
     """The packets of each block of documents (``key``, ``text`` and a unique ``row`` number)."""
     for batch in text_slices(batches, block_bytes):
-        words = split_words(batch["text"])
-        first_words = offsets(words.counts())[:-1]
-        places = ranges(first_words, np.maximum(words.counts() - window + 1, 0))
-        high, low, routes = window_hashes(words, places, window)
+        pieces = (_windows(piece["text"], window) for piece in text_slices([batch], _PIECE_BYTES))
+        counts, hashes, routes = map(np.concatenate, zip(*pieces))
+        first_words = offsets(counts)[:-1]
+        places = ranges(first_words, np.maximum(counts - window + 1, 0))
         documents = pa.StructArray.from_arrays([batch["key"], first_words], ["key", "first_word"])
-        hashes = (high << 32 | low).view(np.int64)
         yield _packets(batch["row"][0].as_py(), documents, places, hashes, routes, fan_out, relayed)
 
 
+def _windows(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number of words, and for each window its 64-bit hash and the hash that routes it."""
+    words = split_words(texts)
+    counts = words.counts()
+    high, low, routes = window_hashes(words, ranges(offsets(counts)[:-1], np.maximum(counts - window + 1, 0)), window)
+    return counts, (high << 32 | low).view(np.int64), routes.astype(np.uint32)
+
+
 def _packets(
     block: int,
     documents: pa.StructArray,
