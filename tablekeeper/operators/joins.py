@@ -14,6 +14,9 @@ from tablekeeper.operators.skew import NO_SKEW, Skew, salted_join
 MAX_BROADCAST_BYTES = 128 * 2**20
 # What a row of one or two numbers takes in a broadcast table.
 KEY_BYTES = 48
+# A sieve has a 64-bit word for every few keys, up to a size that every executor can hold.
+MAX_SIEVE_WORDS = 2**21
+_KEYS_PER_WORD = 4
 
 
 def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = KEY_BYTES) -> DataFrame:
@@ -37,6 +40,26 @@ def measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(sum(lengths, F.lit(KEY_BYTES + 16 * len(rows.columns)).cast("bigint")))).first()[0] or 0
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str] = ("key",)) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those that may equal one of ``keys`` in the columns ``on`` and the rest.
+
+    The sieve is a blocked Bloom filter of bounded size. It lets through about one other row in a hundred, and more once
+    the keys outgrow it. So only the first side has to be shuffled for an exact join, and the plan is the same at every
+    size. Both inputs are read twice.
+    """
+    # Equal values hash alike only in one type, and under a collation not even then.
+    common = rows.select(*on).union(keys.select(*on)).dtypes
+    hashed = [F.col(name).cast(kind) for name, kind in common if "collate" not in kind] or [F.lit(0)]
+    digest, words = F.xxhash64(*hashed), min(keys.count() // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    word = F.pmod(F.shiftright(digest, 24), F.lit(words)).alias("_word")
+    places = (F.shiftright(digest, 6 * nth).bitwiseAND(63).cast("int") for nth in range(4))
+    bits = reduce(lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), at)), places, F.expr("0L"))
+    sieve = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    marked = rows.select("*", word).join(sieve, "_word", "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.filter(passes).drop("_word", "_bits"), marked.filter(~passes).drop("_word", "_bits")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null equals null. The key columns of ``left`` are kept."""
     aliases = {name: f"_right_{name}" for name in on}

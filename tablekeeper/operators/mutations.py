@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablekeeper.functions.dates import moment
-from tablekeeper.operators.joins import fits_broadcast, measured_bytes, union_all
+from tablekeeper.operators.joins import fits_broadcast, measured_bytes, sift, union_all
 
 
 def created_by(user: str, as_of: datetime) -> dict[str, Column]:
@@ -89,8 +89,9 @@ def upsert(
     matches nothing.
 
     An outer join cannot broadcast a side whose unmatched rows it keeps. So if the changes are few, they go to the
-    stored rows, the keys that met one come back, and no row is shuffled. ``changes`` is then read several times. Pass
-    its ``size`` in bytes, or a bound on that, to spare the scan that measures it.
+    stored rows, the keys that met one come back, and no row is shuffled. If they are many, a sieve of their keys picks
+    the stored rows that may match, and only those are shuffled. Both sides are read several times. Pass the ``size`` of
+    ``changes`` in bytes, or a bound on that, to spare the scan that measures it.
     """
     key = list(key)
     stored, listed = target.withColumn("_stored", F.lit(True)), changes.withColumn("_named", F.lit(True))
@@ -98,7 +99,8 @@ def upsert(
         met = target.select(*key).join(F.broadcast(listed), key, "left_semi")
         both = union_all(stored.join(F.broadcast(listed), key, "left"), listed.join(F.broadcast(met), key, "left_anti"))
     else:
-        both = stored.join(listed, key, "full")
+        doubtful, clear = sift(stored, changes, key)
+        both = union_all(doubtful.join(listed, key, "full"), clear)
     named, new = F.isnotnull("_named"), F.isnull("_stored")
     changed = update_where(update_where(both, named, assignments), new, on_insert)
     action = F.when(new, "inserted").when(named, "updated").otherwise("unchanged")

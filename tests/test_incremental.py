@@ -1,6 +1,7 @@
 """The cost of granting, settling and correcting follows the rows that change, not the size of the tables."""
 
 import posixpath
+import re
 from datetime import timedelta
 from functools import partial
 from itertools import batched
@@ -26,19 +27,20 @@ from tests.comparing import assert_same_rows, task_totals
 from tests.test_rewards import TERMS, Cases, awarded
 
 ROWS_PER_FILE = 10
+CHANGING = (*BOOK_TABLES, "mail", "invoices", "promo_items_history")
 
 
 def sharded_store(spark, folder: Path, rows: dict, rows_per_file: int = ROWS_PER_FILE) -> TableStore:
-    """A store whose tracker, ledger and profiles lie in the files ``0.parquet``, ``1.parquet`` and so on."""
+    """A store whose changing tables lie in the files ``0.parquet``, ``1.parquet`` and so on."""
     for table in SCHEMAS:
         own = rows.get(table, [])
-        shards = list(batched(own, rows_per_file)) if table in BOOK_TABLES and own else [own]
+        shards = list(batched(own, rows_per_file)) if table in CHANGING and own else [own]
         for number, shard in enumerate(shards):
             write_rows(folder / "source" / f"{table}.parquet" / f"{number}.parquet", table, list(shard))
     return TableStore(spark, folder / "store", folder / "source")
 
 
-def rewritten(store: TableStore) -> dict[str, set[int]]:
+def rewritten(store: TableStore, tables=BOOK_TABLES) -> dict[str, set[int]]:
     """By table, the numbers of the source files of which no row is read any more."""
 
     def names(rows):
@@ -48,7 +50,7 @@ def rewritten(store: TableStore) -> dict[str, set[int]]:
         source = store.spark.read.parquet(f"{store.source}/{table}.parquet")
         return {int(name.removesuffix(".parquet")) for name in names(source) - names(store.read(table))}
 
-    return {table: gone(table) for table in BOOK_TABLES}
+    return {table: gone(table) for table in tables}
 
 
 def settled_shop(customers: int) -> Cases:
@@ -74,11 +76,16 @@ def plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def broadcasts_changes(rows) -> bool:
+    """Whether anything is broadcast besides a sieve, whose size is bounded."""
+    return bool(re.search(r"Broadcast\w+Join (?!\[_word)", plan(rows)))
+
+
 @pytest.mark.parametrize("limit, shuffles", [(2**20, False), (0, True)])
 def test_an_upsert_shuffles_only_if_its_changes_are_many(spark, balances, as_if_large, monkeypatch, limit, shuffles):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", limit)
     result = balances(frame(spark, "id bigint, amount bigint", [(2, 7), (3, 8), (None, 9)]))
-    assert ("Exchange hashpartitioning" in plan(result)) == shuffles != ("BroadcastExchange" in plan(result))
+    assert ("Exchange hashpartitioning" in plan(result)) == shuffles != broadcasts_changes(result)
     assert_same_rows(
         result,
         [
@@ -94,7 +101,29 @@ def test_an_upsert_shuffles_only_if_its_changes_are_many(spark, balances, as_if_
 def test_a_few_changes_with_long_texts_are_not_broadcast(spark, balances, as_if_large, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 10_000)
     changes = frame(spark, "id bigint, amount bigint, reason string", [(2, 7, "é" * 6000)])
-    assert "BroadcastExchange" not in plan(balances(changes))
+    assert not broadcasts_changes(balances(changes))
+
+
+def test_many_changes_shuffle_little_more_than_the_rows_that_they_name(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    stored = spark.range(100_000).selectExpr("id", "'USB' AS country", "1L AS points")
+    changes = spark.range(-100, 900).selectExpr("int(id * 50) AS id", "'USB' AS country", "5L AS amount")
+    result = upsert(stored, changes, ["id", "country"], {"points": F.col("amount")}, {})
+    summary = result.groupBy("action").agg(F.count("*"), F.sum("points"))
+    assert task_totals(spark, summary.collect)["shuffled"] < 5000
+    assert_same_rows(summary, [("inserted", 100, 500), ("updated", 900, 4500), ("unchanged", 99_100, 99_100)])
+
+
+@pytest.mark.parametrize("words", [1, 2**21], ids=["overfull sieve", "roomy sieve"])
+@pytest.mark.parametrize("code", ["'usb'", "collate('usb', 'UTF8_LCASE')"], ids=["exact", "ignoring case"])
+def test_many_changes_give_what_a_full_join_gives(spark, monkeypatch, words, code):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_SIEVE_WORDS", words)
+    stored = spark.range(300).selectExpr("nullif(id, 210) AS id", f"{code} AS code", "id AS points")
+    spelt = f"IF(id % 2 = 0, {code}, upper({code})) AS code"
+    changes = spark.range(200, 400).selectExpr("int(nullif(id, 210)) AS id", spelt, "-id AS amount")
+    result = upsert(stored, changes, ["id", "code"], {}, {})
+    assert_same_rows(result.drop("action"), stored.join(changes, ["id", "code"], "full"))
 
 
 def test_a_draft_writes_what_it_shows(spark, tmp_path, as_if_large):
