@@ -109,8 +109,12 @@ OTHER_JOBS = {
         lambda run: lists.run_code_retirement(run.store, run.workbooks),
     ),
     "rewrite": Command(
-        "Merge the folders of the table named by rewrite.table.",
-        lambda run: housekeeping.run_rewrite(run.store, run.settings.require("rewrite.table")),
+        "Merge the folders of the table named by rewrite.table, ordered by any columns in rewrite.order.",
+        lambda run: housekeeping.run_rewrite(
+            run.store,
+            run.settings.require("rewrite.table"),
+            run.settings.get("rewrite.order", "").replace(",", " ").split(),
+        ),
     ),
     "list-unused": Command(
         "List the store's folders that no table needs any more.",

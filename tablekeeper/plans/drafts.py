@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablekeeper.operators.joins import broadcast_if_few, union_all
+from tablekeeper.operators.joins import broadcast_if_few, null_safe_join, union_all
 from tablekeeper.session import concurrently
 from tablekeeper.sources.store import Change, Snapshot
 
@@ -47,6 +47,19 @@ class Draft:
         """
         return replace(self, _edits=(*self._edits, _Edit(apply, keys, count)))
 
+    def exchange(self, keys: DataFrame, *replacements: DataFrame) -> Draft:
+        """The draft without the rows that match ``keys``, and with any ``replacements`` for them.
+
+        Null matches null. ``keys`` is counted and read several times, so it should be cheap to compute.
+        """
+        count = keys.count()
+        few = broadcast_if_few(keys, count, KEY_ROW_BYTES)
+
+        def exchanged(rows: DataFrame) -> DataFrame:
+            return union_all(null_safe_join(rows, few, keys.columns, "left_anti"), *replacements)
+
+        return self.edit(keys, count, exchanged) if count else self
+
     def append(self, rows: DataFrame) -> Draft:
         """The draft with further rows."""
         return replace(self, _edits=(*self._edits, _Edit(lambda earlier: union_all(earlier, rows), None, 0)))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +12,13 @@ from tablekeeper.functions.columns import let
 from tablekeeper.functions.dates import moment, try_parse_datetime
 from tablekeeper.functions.text import format_error
 from tablekeeper.functions.variables import is_named, parse_variables
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import broadcast_if_few, flag_matches
 from tablekeeper.operators.mutations import split_rejects
 from tablekeeper.operators.ranking import take_lowest
 from tablekeeper.operators.skew import spread_small
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
-from tablekeeper.sources.store import Change, Part, Snapshot, TableStore
+from tablekeeper.sources.store import Change, Excerpt, Part, Snapshot, TableStore
 
 # The earliest time that the mail system's datetime column can hold.
 EARLIEST_TIME = datetime(1753, 1, 1)
@@ -123,17 +123,22 @@ def run_backfill(store: TableStore, rule: BackfillRule = BackfillRule(), limit:
     """Backfill the mails that no earlier run has tried, or the ``limit`` lowest ids of them.
 
     Publishes ``mail``, ``mail_rejects`` and ``mail_attempts`` together. The attempts are what keeps a later
-    run from working on mails that can never be filled. Returns the mails that this run tried.
+    run from working on mails that can never be filled. Such a run, and any with a limit, rewrites only the files
+    that hold its work. Returns the mails that this run tried.
     """
     with store.change("mail backfill") as change:
         change.check("mail")
         change.marks["backfill_runs"] = change.marks.get("backfill_runs", 0) + 1
-        work = _work_list(change, rule, limit)
-        backfilled = backfill(spread_small(change.read("mail"), "id"), rule, work)
-        if work is not None and work.isEmpty():
-            return backfilled.limit(0)
+        work, affected = _work_list(change, rule, limit), Excerpt("mail", change.read("mail"), None)
+        if work is not None:
+            if not (count := work.count()):
+                return backfill(affected.rows, rule).limit(0)
+            work = broadcast_if_few(work.select("id"), count)
+            affected = change.excerpt("mail", work)
+        backfilled = backfill(spread_small(affected.rows, "id"), rule, work)
         written = write_backfilled(change, backfilled, rule, change.marks["backfill_runs"])
-        change.replace("mail", written.only(SCHEMAS["mail"]))
+        earlier = [] if affected.files is None else change.parts("mail")
+        change.replace("mail", *earlier, replace(written.only(SCHEMAS["mail"]), replaces=affected.files or []))
     return store.scan(written).filter("tried")
 
 

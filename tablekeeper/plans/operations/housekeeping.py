@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+from pyspark.sql import functions as F
+
 from tablekeeper.sources import files
 from tablekeeper.sources.store import TableStore
 
 
-def run_rewrite(store: TableStore, table: str) -> None:
-    """Rewrite a table as one folder of well-sized files, keeping its rows and its subfolder column."""
+def run_rewrite(store: TableStore, table: str, order: Sequence[str] = ()) -> None:
+    """Rewrite a table as one folder of well-sized files, keeping its rows and its subfolder column.
+
+    With an ``order``, each file holds a narrow range of those columns. Rows that change together, such as the awards
+    of one due day, then lie in few files, and only those are rewritten by later jobs. A frequent value is spread over
+    as many files as it needs. A table that is kept in subfolders cannot be ordered.
+    """
     with store.change(f"rewrite of {table}") as change:
         rows, split_by = change.read(table), change.parts(table)[0].split_by
         if split_by in rows.columns:
+            if order:
+                raise ValueError(f"table {table} is kept in subfolders by {split_by}")
             change.replace(table, rows, split_by=split_by)
+        elif order:
+            # Copies of a row differ by the task that read them, which lets the sort divide them.
+            change.replace(table, rows.orderBy(*order, F.xxhash64(F.spark_partition_id(), *rows.columns)))
         else:
             change.replace(table, rows.hint("rebalance"))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero, positive_part
-from tablekeeper.operators.joins import flag_matches
-from tablekeeper.operators.mutations import created_by, edited_by, update_by_key, update_where, upsert
-from tablekeeper.plans.drafts import Draft
+from tablekeeper.operators.joins import broadcast_if_few
+from tablekeeper.operators.mutations import absent_rows, created_by, edited_by, update_by_key, update_where, upsert
+from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft, write_all
 from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, LEDGER_HISTORY, PENDING, PROFILE_KEY, PROFILES, TRACKER
 from tablekeeper.session import materialize
 from tablekeeper.sources.store import TableStore
@@ -62,34 +63,43 @@ def run_reconciliation(store: TableStore, as_of: datetime, user: str = "Reconcil
 def run_expiry(store: TableStore, as_of: datetime, user: str = "Expiry") -> DataFrame:
     """Clear the active points that are past their expiry date, and take them off the stored balances.
 
-    A balance too small to bear the loss is left as it is. Returns one row per account that lost points.
+    A balance too small to bear the loss is left as it is. Returns one row per account that lost points. Only
+    the files that hold an expired row, or the profile of such an account, are rewritten.
     """
     expired = (F.col("status") == ACTIVE) & (F.col("left_points") > 0) & (F.col("expire_date") < as_of.date())
     covered, lowered = F.expr("active_points >= expired_points"), F.expr("active_points - expired_points")
     stamp = edited_by(user, as_of)
     with store.change("point expiry") as change:
         change.check(LEDGER, PROFILES)
-        ledger, profiles = change.read_all(LEDGER, PROFILES)
-        change.replace(LEDGER, update_where(ledger, expired, {"left_points": F.lit(0), **stamp}))
-        losses = ledger.filter(expired).groupBy(*PROFILE_KEY)
-        losses = materialize(
-            losses.agg(F.count("*").alias("expired_rows"), F.sum("left_points").alias("expired_points"))
-        )
-        charged = update_by_key(profiles, losses, PROFILE_KEY, {"active_points": lowered, **stamp}, guard=covered)
-        change.replace(PROFILES, charged.select(*profiles.columns))
-    outcomes = charged.dropna(subset="expired_points").selectExpr(
+        ledger, profiles = Draft.of(change, LEDGER), Draft.of(change, PROFILES)
+        due = materialize(ledger.stored.filter(expired).select("transaction_number", *PROFILE_KEY, "left_points"))
+        totals = F.count("*").alias("expired_rows"), F.sum("left_points").alias("expired_points")
+        losses = materialize(due.groupBy(*PROFILE_KEY).agg(*totals))
+        accounts, entries = losses.agg(F.count("*"), or_zero(F.sum("expired_rows"))).first()
+
+        def charge(stored: DataFrame) -> DataFrame:
+            few = broadcast_if_few(losses, accounts, KEY_ROW_BYTES)
+            return update_by_key(stored, few, PROFILE_KEY, {"active_points": lowered, **stamp}, guard=covered)
+
+        clear = partial(update_where, condition=expired, assignments={"left_points": F.lit(0), **stamp})
+        profiles = profiles.edit(losses.select(*PROFILE_KEY), accounts, charge)
+        write_all(change, ledger.edit(due.select("transaction_number"), entries, clear), profiles)
+    outcomes = profiles.rows().dropna(subset="expired_points").selectExpr(
         *PROFILE_KEY, "updated AS profile_updated", "active_points"
     )
     return losses.join(outcomes, PROFILE_KEY, "left").fillna(False, "profile_updated")
 
 
 def run_ledger_archive(store: TableStore, today: date) -> None:
-    """Move used-up, expired ledger rows to ``point_ledger_history``, unless a pending award still names them."""
-    spent = ((F.col("left_points") == 0) & (F.col("expire_date") < today)).eqNullSafe(True)
+    """Move used-up, expired ledger rows to ``point_ledger_history``, unless a pending award still names them.
+
+    Only the ledger files that lose a row are rewritten.
+    """
+    spent = (F.col("left_points") == 0) & (F.col("expire_date") < today)
     with store.change("point ledger archive") as change:
         change.check(LEDGER, TRACKER)
         ledger, tracker = change.read_all(LEDGER, TRACKER)
         named = tracker.filter(F.col("point_status") == PENDING).selectExpr("point_trans_no AS transaction_number")
-        judged = flag_matches(ledger.filter(spent), named, "transaction_number", "needed")
-        change.append(LEDGER_HISTORY, judged.filter("NOT needed").drop("needed"))
-        change.replace(LEDGER, ledger.filter(~spent).unionByName(judged.filter("needed").drop("needed")))
+        moved = absent_rows(ledger.filter(spent), named, ["transaction_number"])
+        change.append(LEDGER_HISTORY, moved.select(*ledger.columns))
+        Draft.of(change, LEDGER).exchange(change.written(LEDGER_HISTORY).select("transaction_number")).write(change)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import nulls_last, or_zero
 from tablekeeper.functions.dates import latest_first
-from tablekeeper.operators.joins import flag_matches
+from tablekeeper.operators.joins import broadcast_if_few, flag_matches
 from tablekeeper.operators.ranking import first_per_key
 from tablekeeper.operators.skew import join_skew, salted_join
+from tablekeeper.plans.drafts import Draft
 from tablekeeper.plans.promotions.archive import HISTORY, KEY, LIVE
 from tablekeeper.session import materialize
 from tablekeeper.sources.schemas import SCHEMAS
@@ -25,7 +26,8 @@ def run_restore(store: TableStore) -> DataFrame:
     """Move archived rows back once their code is no longer retired. Returns one row per number concerned.
 
     The latest version of a number returns and all its restorable rows leave history. A number that is
-    live already is left alone and published in ``promo_restore_conflicts`` for review.
+    live already is left alone and published in ``promo_restore_conflicts`` for review. Only the history files that
+    hold a restored number are rewritten.
     """
     with store.change("promotion restore") as change:
         change.check(LIVE, HISTORY, "retired_codes")
@@ -38,9 +40,15 @@ def run_restore(store: TableStore) -> DataFrame:
         plan = materialize(flag_matches(best, live, KEY, "is_live").select(*history.columns, "history_rows", action))
 
         restored = plan.filter(F.col("action") == "restored").select(*live.columns)
-        marked = flag_matches(flagged, restored, KEY, "restored", join_skew(history, KEY))
+        numbers, count = restored.select(KEY), restored.count()
+
+        def without_restored(rows: DataFrame) -> DataFrame:
+            few, skew = broadcast_if_few(numbers, count), join_skew(rows, KEY)
+            marked = flag_matches(with_retired_flag(rows, retired), few, KEY, "restored", skew)
+            return marked.filter(~(restorable & F.col("restored")))
+
         change.append(LIVE, restored)
-        change.replace(HISTORY, marked.filter(~(restorable & F.col("restored"))).select(*history.columns))
+        Draft.of(change, HISTORY).edit(numbers, count, without_restored).write(change)
         change.replace("promo_restore_conflicts", plan.filter(F.col("action") == "conflict"))
     return plan
 

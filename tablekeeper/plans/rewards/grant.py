@@ -14,6 +14,7 @@ from tablekeeper.functions.dates import day_of, days_after, moment
 from tablekeeper.operators.joins import broadcast_if_few, union_all
 from tablekeeper.operators.mutations import absent_rows, conform, created_by, edited_by, update_by_key, upsert
 from tablekeeper.operators.ranking import Numbered, assign_ids, first_per_key, last_per_key, with_row_ids
+from tablekeeper.operators.skew import salted_join
 from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
@@ -177,12 +178,21 @@ def loose_grants(tracker: DataFrame, ledger: DataFrame, campaign: Campaign) -> D
 
 
 def run_grant_repair(store: TableStore, campaign: Campaign) -> DataFrame:
-    """Link each loose grant to one blank tracker row, and return the links. No ledger row or balance changes."""
+    """Link each loose grant to one blank tracker row, and return the links. No ledger row or balance changes.
+
+    Only the tracker files that hold a row for a relinked customer and invoice are rewritten.
+    """
     with store.change("rewards grant repair") as change:
         change.check(TRACKER, LEDGER)
-        tracker = with_row_ids(change.read(TRACKER))
-        links = materialize(loose_grants(tracker, change.read(LEDGER), campaign))
-        change.replace(TRACKER, _mark_pending(tracker, links).selectExpr(*columns_of(TRACKER)))
+        tracker, is_blank = Draft.of(change, TRACKER), F.isnull("point_status")
+        blank = with_row_ids(tracker.stored.filter(is_blank))
+        awards = union_all(blank, tracker.stored.filter(~is_blank))
+        links = materialize(loose_grants(awards, change.read(LEDGER), campaign))
+        # A grant is loose only if all the awards with this key are blank.
+        invoice = F.col("invoice_number").alias("qualify_invoice_number")
+        keys = links.select("customer_number", invoice, F.lit(campaign.country).alias("country_code"))
+        relinked = _mark_pending(salted_join(blank, keys, keys.columns, "left_semi"), links)
+        tracker.exchange(keys, relinked).write(change)
     return links.drop("row_id").withColumnsRenamed(
         {"transaction_number": "point_trans_no", "activate_date": "active_date"}
     )

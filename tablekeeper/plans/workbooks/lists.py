@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tablekeeper.functions.text import cast_matching, strict_cast
-from tablekeeper.operators.joins import broadcast_if_few, flag_matches, measured_bytes
+from tablekeeper.operators.joins import broadcast_if_few, fits_broadcast, flag_matches, measured_bytes
 from tablekeeper.operators.mutations import absent_rows, first_reason, split_rejects, update_by_key
 from tablekeeper.operators.ranking import last_per_key
 from tablekeeper.operators.skew import join_skew
@@ -19,7 +19,6 @@ from tablekeeper.plans.rewards.campaign import PROFILE_KEY, PROFILES, Campaign
 from tablekeeper.plans.rewards.grant import add_pending
 from tablekeeper.plans.workbooks.loading import POINT_GRANTS, quarantined, typed_rows, uploads
 from tablekeeper.session import materialize
-from tablekeeper.sources.schemas import SCHEMAS
 from tablekeeper.sources.store import TableStore
 from tablekeeper.sources.workbooks import named_columns, sheet_blocks
 
@@ -85,13 +84,18 @@ def run_invoice_corrections(store: TableStore, workbooks: DataFrame | None = Non
     """Apply the latest valid instruction for each invoice. Returns the invoices left, with any correction's file.
 
     Removed invoices are kept in ``deleted_invoices``, so a rerun does not take their instructions for unmatched.
+    Copies of an invoice become one row. They are found by their numbers alone, and only the files that hold a copy or
+    an invoice that really changes are rewritten.
     """
     with store.change("uploaded invoice corrections") as change:
         change.check("invoices")
         invoices = change.read("invoices")
         instructions = materialize(correction_instructions(uploads(change, workbooks)))
-        numbers = broadcast_if_few(instructions.select("invoice_number").distinct(), instructions.count())
-        named = materialize(invoices.join(numbers, "invoice_number", "left_semi").distinct())
+        copied = invoices.groupBy("invoice_number").count().filter("count > 1").select("invoice_number")
+        numbers = materialize(instructions.select("invoice_number").union(copied).distinct())
+        few = broadcast_if_few(numbers, numbers.count())
+        counted = materialize(invoices.join(few, "invoice_number", "left_semi").groupBy(*invoices.columns).count())
+        named = counted.drop("count")
         known = named.unionByName(change.read(DELETED_INVOICES)) if change.has(DELETED_INVOICES) else named
         _, rejected = split_rejects(_reject_unknown(instructions, known, "invoice_number", "unknown_invoice"))
         change.replace("invoice_correction_quarantine", quarantined(rejected))
@@ -100,13 +104,15 @@ def run_invoice_corrections(store: TableStore, workbooks: DataFrame | None = Non
         latest = last_per_key(valid, ["invoice_number"], ["modified_at", "path", "row_index"])
         deletions = latest.filter(F.col("action") == "delete").select("invoice_number")
         change.append(DELETED_INVOICES, named.join(deletions, "invoice_number", "left_semi"))
-        merged = update_by_key(invoices.distinct(), latest, ["invoice_number"], {"invoice_amount": F.col("new_amount")})
-        left = merged.filter(~F.col("action").eqNullSafe("delete"))
-        written = store.stage(
-            "invoices", left.selectExpr(*invoices.columns, "updated AS corrected", "path AS source_path")
-        )
-        change.replace("invoices", written.only(SCHEMAS["invoices"]))
-    return store.scan(written)
+        earlier, amount = counted.withColumn("old_amount", F.col("invoice_amount")), F.col("new_amount")
+        merged = materialize(update_by_key(earlier, latest, ["invoice_number"], {"invoice_amount": amount}))
+        stays = ~F.col("action").eqNullSafe("delete")
+        changed = merged.filter(~stays | F.expr("count > 1 OR NOT invoice_amount <=> old_amount"))
+        replacements = changed.filter(stays).select(*invoices.columns)
+        Draft.of(change, "invoices").exchange(changed.select("invoice_number"), replacements).write(change)
+    sources = merged.filter("updated").selectExpr("invoice_number", "updated AS corrected", "path AS source_path")
+    sources = F.broadcast(sources) if fits_broadcast(measured_bytes(sources)) else sources
+    return store.read("invoices").join(sources, "invoice_number", "left").fillna(False, "corrected")
 
 
 def run_code_retirement(store: TableStore, workbooks: DataFrame | None = None) -> DataFrame:
