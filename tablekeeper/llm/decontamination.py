@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import let
-from tablekeeper.llm.frames import computed_once, document_key, sift, without_keys
+from tablekeeper.llm.frames import computed_once, document_key, without_keys
+from tablekeeper.operators.joins import sift
 from tablekeeper.operators.ranking import with_row_ids
 from tablekeeper.operators.skew import salted_join
 from tablekeeper.session import materialize, shuffle_partitions

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 from contextlib import AbstractContextManager
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeeper.operators.joins import sift
 from tablekeeper.session import session_settings, shuffle_partitions
 
 _DRAWS = 2**40
-# A sieve has a 64-bit word for every few keys, up to a size that every executor can hold.
-MAX_SIEVE_WORDS = 2**21
-_KEYS_PER_WORD = 4
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -34,23 +31,6 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those whose ``key`` may be among ``keys`` and those whose key is not.
-
-    The sieve is a blocked Bloom filter of bounded size. It lets through about one other row in a hundred, and more once
-    the keys outgrow it. So only the first side has to be shuffled for an exact join, and the plan is the same at every
-    size. Both inputs are read twice.
-    """
-    digest, words = F.xxhash64("key"), min(keys.count() // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
-    word = F.pmod(F.shiftright(digest, 24), F.lit(words)).alias("_word")
-    places = (F.shiftright(digest, 6 * nth).bitwiseAND(63).cast("int") for nth in range(4))
-    bits = reduce(lambda bits, at: bits.bitwiseOR(F.call_function("shiftleft", F.expr("1L"), at)), places, F.expr("0L"))
-    sieve = F.broadcast(keys.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
-    marked = rows.select("*", word).join(sieve, "_word", "left")
-    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return marked.filter(passes).drop("_word", "_bits"), marked.filter(~passes).drop("_word", "_bits")
-
-
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose :func:`document_key` is not among ``keys``. Few others are shuffled."""
     doubtful, clear = sift(keyed(docs), keys)

@@ -23,7 +23,8 @@ from xxhash import xxh64_intdigest
 
 from tablekeeper.llm.batches import list_array, offsets, ranges, slices, text_slices
 from tablekeeper.llm.components import least_connected
-from tablekeeper.llm.frames import document_key, keyed, look_up, sift
+from tablekeeper.llm.frames import document_key, keyed, look_up
+from tablekeeper.operators.joins import sift
 from tablekeeper.operators.skew import repeat_rows
 from tablekeeper.session import materialize
 

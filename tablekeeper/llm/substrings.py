@@ -36,7 +36,8 @@ from tablekeeper.llm.batches import (
     text_slices,
     utf8_bytes,
 )
-from tablekeeper.llm.frames import document_key, freeing_shuffles, keyed, sift
+from tablekeeper.llm.frames import document_key, freeing_shuffles, keyed
+from tablekeeper.operators.joins import sift
 from tablekeeper.session import materialize, session_settings, shuffle_partitions
 
 WINDOW_WORDS = 35
