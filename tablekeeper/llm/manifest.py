@@ -67,13 +67,23 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     Texts of any length are hashed whole, and null differs from empty. Rows that share an id, repeated ones included,
     each get a leaf, in the order of their digests. Other columns are ignored, and no documents give no rows.
     """
-    entries = _entries(docs, layout).withColumn("presented", F.lit(None).cast("string"))
-    return _tree(entries, layout).drop("folded_root")
+    return manifest_of(leaf_entries(docs, layout), layout)
+
+
+def leaf_entries(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """All that a tree needs of each document: its ``doc_id``, its ``group`` and its digest as ``leaf``."""
+    group = F.col(layout.group).cast("string").alias("group")
+    return docs.select("doc_id", group, leaf_digest(layout.fields).alias("leaf"))
+
+
+def manifest_of(entries: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """The manifest of the documents that have these :func:`leaf_entries`."""
+    return _tree(entries.withColumn("presented", F.lit(None).cast("string")), layout).drop("folded_root")
 
 
 def audit_copy(docs: DataFrame, copy: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The manifest of ``docs``, with what a ``copy`` of them makes of its root. See :func:`audit_against`."""
-    return audit_against(materialize(_entries(docs, layout)), copy, layout)
+    return audit_against(materialize(leaf_entries(docs, layout)), copy, layout)
 
 
 def audit_against(manifest: DataFrame, copy: DataFrame, layout: Layout = Layout()) -> DataFrame:
@@ -88,7 +98,7 @@ def audit_against(manifest: DataFrame, copy: DataFrame, layout: Layout = Layout(
     def identified(entries: DataFrame) -> DataFrame:
         return entries.withColumns({"id_hash": F.xxhash64("doc_id"), "id": F.struct("doc_id")})
 
-    offered = materialize(identified(_entries(copy, layout)).select(*key, "leaf").distinct())
+    offered = materialize(identified(leaf_entries(copy, layout)).select(*key, "leaf").distinct())
     entries = identified(manifest.select("doc_id", "group", "leaf"))
     entries = salted_join(entries, offered.withColumn("intact", F.col("leaf")), ["leaf", *key], "left")
     entries = salted_join(entries, offered.groupBy(*key).agg(F.min("leaf").alias("other")), key, "left")
@@ -172,11 +182,6 @@ class Tile:
         return list_array(np.full(self._nodes, picks.shape[1]), pa.array(steps, _STEP).take(picks.ravel()))
 
 
-def _entries(docs: DataFrame, layout: Layout) -> DataFrame:
-    group = F.col(layout.group).cast("string").alias("group")
-    return docs.select("doc_id", group, leaf_digest(layout.fields).alias("leaf"))
-
-
 def _tree(entries: DataFrame, layout: Layout) -> DataFrame:
     """The manifest's rows for entries of ``doc_id``, ``group`` and ``leaf``, with the ``presented`` leaf folded in."""
     # Copies of a row differ by the task that read them, which lets the sort divide them.
