@@ -84,6 +84,26 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs(), part_turns: i
     return _repaired(_whole(salted_join(turns, long, _KEY, "left_anti")), costs).unionByName(_repaired(parts, costs))
 
 
+def repaired_turns(repaired: DataFrame) -> DataFrame:
+    """The result of :func:`repair_conversations` as a table like its input: ``conv_id``, ``turn``, ``role``, ``text``.
+
+    Turns are numbered anew from 0 without gaps. ``source_turn`` is the earlier number, and ``inserted`` marks the empty
+    turns that the repair added, which training should mask. A conversation of which nothing is left has no rows. The
+    parts of a long conversation are numbered by a sort into ranges, so no task holds it.
+    """
+    key = F.xxhash64("conv_id").alias("conv_hash"), F.struct("conv_id").alias("conv")
+    parts = materialize(repaired.select(*key, "part", "parts", "messages"))
+    messages = parts.select(*_KEY, "part", "parts", F.posexplode("messages").alias("turn", "message"))
+    long = assign_ids(messages.filter("parts > 1"), [*_KEY, "part", "turn"], "number").rows
+    long = salted_join(long, materialize(long.groupBy(*_KEY).agg(F.min("number").alias("first"))), _KEY)
+    long = long.selectExpr("conv", "number - first AS turn", "message")
+    return long.union(messages.filter("parts = 1").select(*long.columns)).selectExpr(
+        *("conv.conv_id", "turn", "message.role", "message.text"),
+        "message.turn AS source_turn",
+        "message.text = '' AS inserted",
+    )
+
+
 def repair_report(repaired: DataFrame) -> DataFrame:
     """One row per ``conv_id`` of :func:`repair_conversations`, with its counts, ``audit`` and ``repaired_sha256``.
 

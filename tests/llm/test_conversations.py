@@ -9,7 +9,7 @@ from itertools import pairwise, product
 import pytest
 
 from tablekeeper.llm import conversations
-from tablekeeper.llm.conversations import repair_conversations, repair_report
+from tablekeeper.llm.conversations import repair_conversations, repair_report, repaired_turns
 from tablekeeper.llm.edit_search import END, Costs, EditSearch
 from tests.building import frame
 from tests.comparing import assert_same_rows, check_all
@@ -160,3 +160,31 @@ def test_the_texts_of_short_conversations_are_gathered_once_and_never_joined(spa
     report = repair_report(repair_conversations(frame(spark, TURNS, list(chatter(1, 5)))))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert plan.count("partial_collect_list") == 1 and "Join" not in plan
+
+
+def test_repaired_turns_are_numbered_anew_and_mark_what_was_inserted(spark):
+    rows = [(1, 3, "user", "Hi."), (1, 3, "user", "Hi."), (1, 9, "user", "Yes?"), (2, 0, "user", None)]
+    turns = frame(spark, TURNS, [*rows, (None, None, "assistant", "Fine.")])
+    repaired = repair_conversations(turns, Costs(rerole=1, delete=9, insert=3))
+    assert_same_rows(
+        repaired_turns(with_clashing_columns(repaired, ["turn", "number", "first", "message"])),
+        [(1, 0, "user", "Hi.", 3, False), (1, 1, "assistant", "Yes?", 9, False)]
+        + [(None, 0, "user", "", None, True), (None, 1, "assistant", "Fine.", None, False)],
+    )
+    assert repaired_turns(repaired.limit(0)).collect() == []
+
+
+def test_turns_are_numbered_alike_however_a_conversation_is_cut(spark, as_if_large):
+    draw, lengths = random.Random(4), {None: 40, 1: 25, 2: 3}
+    rows = [
+        (conv_id, turn, draw.choice(["user", "assistant"]), "" if 8 <= turn < 16 else f"Turn {turn}.")
+        for conv_id, length in lengths.items()
+        for turn in range(length)
+    ]
+    turns = frame(spark, TURNS, rows)
+    expected = [
+        (whole.conv_id, number, message.role, message.text, message.turn, message.turn is None)
+        for whole in repair_conversations(turns).collect()
+        for number, message in enumerate(whole.messages)
+    ]
+    assert_same_rows(repaired_turns(repair_conversations(turns, part_turns=4)), expected)
