@@ -63,10 +63,21 @@ def approximate_neighbours(queries: DataFrame, vectors: DataFrame, k: int, index
     not finite. A shorter vector counts as padded with zeros. Rows that share an id count once, with the least of their
     vectors. An empty side gives no rows.
     """
+    return extend_neighbours(queries.sparkSession.createDataFrame([], _MATCH).limit(0), queries, vectors, k, index)
+
+
+def extend_neighbours(
+    found: DataFrame, queries: DataFrame, vectors: DataFrame, k: int, index: Index = Index()
+) -> DataFrame:
+    """The matches ``found`` by an earlier search, brought up to date with the ``vectors`` that were added since.
+
+    Only those are hashed and shuffled, and only a score that reaches a query's kth so far leaves its task. A match that
+    is found again counts once, so a repeated update changes nothing; an id may not return with another vector. Without
+    queries or vectors the best ``k`` of ``found`` remain. The rest is as in :func:`approximate_neighbours`.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    best = best_matches(spark.createDataFrame([], _MATCH).limit(0), k)
+    spark, best = queries.sparkSession, best_matches(found, k)
     with freeing_shuffles(spark):
         queries, vectors = materialize(_usable(queries)), materialize(contenders(_usable(vectors), k))
         (asked, stored), width = extent(queries, vectors)

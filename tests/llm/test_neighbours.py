@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from tablekeeper.llm.cross_polytope import HashTable, hadamard
-from tablekeeper.llm.neighbours import Index, approximate_neighbours, measure_recall
+from tablekeeper.llm.neighbours import Index, approximate_neighbours, extend_neighbours, measure_recall
 from tablekeeper.llm.queries import similar_embeddings
+from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import sample_rows, table, with_clashing_columns
 
@@ -100,3 +101,15 @@ def test_a_lone_vector_and_an_empty_side_have_no_neighbours(spark):
     lone = table(spark, [(1, [1.0])], VECTORS)
     for queries, vectors in [(lone, lone), (lone, lone.limit(0)), (lone.limit(0), lone)]:
         assert approximate_neighbours(queries, vectors, 3, Index(tables=1)).collect() == []
+
+
+def test_added_vectors_update_an_earlier_search_without_the_earlier_vectors(spark):
+    rows = list(enumerate(np.random.default_rng(4).normal(size=(900, 16)).tolist()))
+    asked, added, index = rows[:600:10], table(spark, rows[600:], VECTORS), Index(tables=2)
+    queries, truth = table(spark, asked, VECTORS), list(brute_force(asked, rows, 10))
+    earlier = list(brute_force(asked, rows[:600], 10))
+    stored = frame(spark, "query_id bigint, rank int, vec_id bigint, score double", earlier)
+    found = extend_neighbours(stored, queries, added, 10, index)
+    assert recall(earlier, truth) < 0.75 and recall(found.collect(), truth) > 0.97 and found.count() == len(truth)
+    assert_same_rows(extend_neighbours(found, queries, added, 10, index), found)
+    assert_same_rows(extend_neighbours(stored, queries, added.limit(0), 10, index), earlier)
