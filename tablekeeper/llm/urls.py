@@ -42,7 +42,7 @@ class Rule:
             raise ValueError(f"not a rule: {self.verdict} {self.host} {self.path}")
 
 
-def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(pages: DataFrame, rules: Sequence[Rule] | DataFrame, redirects: DataFrame | None = None) -> DataFrame:
     """A verdict for each row of ``pages`` (``page_id``, ``url``, ``html``). Other columns are ignored.
 
     The result has ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``alias_class`` (the least address among
@@ -51,9 +51,13 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     Aliases need not have been crawled. They come from canonical links and refresh tags in the HTML, and from
     ``redirects`` (``source`` and ``target`` URLs), such as a crawler's log of 3xx answers.
 
+    A list of ``rules`` goes into the plan, which suits thousands. A blocklist of any size can be given as a table with
+    the fields of :class:`Rule`, and is then joined. Its null paths mean ``/``, and a malformed row is an error.
+
     A URL that is null or has no ``://`` has an empty host and path and no aliases, and is allowed. HTML of any length
     is searched whole; null HTML has no links. Repeated rows are repeated, and no pages give no rows.
     """
+    rules = _rule_table(rules) if isinstance(rules, DataFrame) else rules
     pages = materialize(pages.select("page_id", "url", declared_targets(F.col("html")).alias("targets")))
     links = pages.select(F.col("url").alias("source"), F.explode("targets").alias("target"))
     if redirects is not None:
@@ -61,11 +65,9 @@ def judge_pages(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame |
     links = links.select("source", computed_once(resolve(F.col("source"), F.col("target"))).alias("target"))
     links = materialize(links.filter((host_of(F.col("source")) != "") & (host_of(F.col("target")) != "")))
 
-    url = F.col("url")
-    described = [address_of(url).alias("address"), _longest_rule(url, rules).alias("ruling")]
-    pages = materialize(pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path"), *described))
-    ends = links.select(F.explode(F.array("source", "target")).alias("url")).select(*described)
-    classes = _class_rulings(pages.select("address", "ruling").unionByName(ends), _components(links))
+    pages = materialize(_with_rulings(pages.select("page_id", "url"), rules))
+    ends = _with_rulings(links.select(F.explode(F.array("source", "target")).alias("url")), rules)
+    classes = _class_rulings(pages.drop("page_id").unionByName(ends), _components(links))
 
     allowed = F.coalesce("ruling.allows", "inherited.allows", F.lit(True))
     return salted_join(pages, classes, "address", "left").select(
@@ -96,6 +98,44 @@ def _class_rulings(sightings: DataFrame, components: DataFrame) -> DataFrame:
     return look_up(linked, classes, "component").select(*alone.columns).union(alone)
 
 
+def _rule_table(rules: DataFrame) -> DataFrame:
+    """Each ``rule`` once, with the ``ending`` of hosts and the ``path_length`` that it tests, and if it ``allows``."""
+    rules = rules.selectExpr("verdict", "host", "coalesce(path, '/') AS path")
+    spelt_right = F.expr("host != '' AND host = lower(host) AND NOT contains(host, '/') AND left(path, 1) IN ('', '/')")
+    if malformed := rules.filter(~(F.col("verdict").isin(ALLOW, BLOCK) & spelt_right).eqNullSafe(True)).first():
+        raise ValueError(f"not a rule: {malformed.verdict} {malformed.host} {malformed.path}")
+    spelt = rules.selectExpr("host || path AS rule", "host AS ending", "length(path) AS path_length", "verdict")
+    allows = F.bool_or(F.col("verdict") == ALLOW).alias("allows")
+    return materialize(spelt.groupBy("rule", "ending", "path_length").agg(allows))
+
+
+def _with_rulings(rows: DataFrame, rules: Sequence[Rule] | DataFrame) -> DataFrame:
+    """In the place of each row's ``url``, its ``host``, ``path`` and ``address`` and its longest rule's ``ruling``."""
+    url = F.col("url")
+    rows = rows.withColumns({"host": host_of(url), "path": path_of(url), "address": address_of(url)})
+    if not isinstance(rules, DataFrame):
+        return rows.withColumn("ruling", _longest_rule(url, rules)).drop("url")
+    rows = materialize(rows.withColumn("place", F.concat("host", "path")).drop("url"))
+    return salted_join(rows, _longest_listed(rows.select("host", "path"), rules), "place", "left").drop("place")
+
+
+def _longest_listed(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``ruling`` of each ``place``, which is a host and a path, that a rule of a table fits.
+
+    A host first learns how long the paths in the rules for its endings are. Its pages then ask for one spelling per
+    length, so a host with many pages and many rules never pairs them up.
+    """
+    most_labels = rules.agg(F.max(F.regexp_count("ending", F.lit(r"\.")) + 1)).first()[0] or 1
+    counts = f"sequence(1, least(size(split(host, '[.]')), {most_labels}))"
+    hosts = places.select("host").distinct().selectExpr("host", f"explode({counts}) AS labels")
+    endings = hosts.selectExpr("host", "substring_index(host, '.', -labels) AS ending")
+    tests = materialize(look_up(endings, rules.select("ending", "path_length").distinct(), "ending"))
+    asked = salted_join(places, tests, "host").filter("path_length <= length(path)")
+    asked = materialize(asked.selectExpr("host || path AS place", "ending || left(path, path_length) AS rule"))
+    ruling = F.struct(F.length("rule").alias("length"), "allows", "rule")
+    return materialize(salted_join(asked, rules, "rule").groupBy("place").agg(F.max(ruling).alias("ruling")))
+
+
 def _longest_rule(url: Column, rules: Sequence[Rule]) -> Column:
     """The ``rule`` that decides about a URL and whether it ``allows`` it; null if none fits.
 

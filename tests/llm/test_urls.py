@@ -14,6 +14,7 @@ from tests.llm.corpus import table, with_clashing_columns
 from tests.llm.test_simhash import components
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
+RULES = pa.schema({"verdict": pa.string(), "host": pa.string(), "path": pa.string()})
 REDIRECTS = pa.schema({"source": pa.string(), "target": pa.string()})
 
 
@@ -116,3 +117,31 @@ def test_random_links_give_the_verdicts_of_merging_aliases_one_link_at_a_time(sp
     expected = [(page, verdict(page), min(aliases[page])) for page in crawled]
     assert_same_rows(judged.select(F.concat("host", "path"), "verdict", "alias_class"), expected)
     assert sum(own == BLOCK and not ruled[page] for page, own, _ in expected) > 20
+
+
+def test_a_table_of_rules_judges_as_a_list_of_them_does(spark, as_if_large):
+    draw = random.Random(1)
+
+    def host(fewest):
+        return ".".join([*draw.choices("abcdé", k=draw.randint(fewest, 3)), "test"])
+
+    def path(most):
+        return "".join(f"/{folder}" for folder in draw.choices(["x", "xy", "é", ""], k=draw.randint(0, most)))
+
+    rules = [(draw.choice([ALLOW, BLOCK, BLOCK]), host(1), path(2)) for _ in range(40)]
+    rules += [(BLOCK, "tie.test", "/"), (ALLOW, "tie.test", "/"), (BLOCK, "test", "/é/"), *rules[:5]]
+    urls = [f"http://{host(0)}{path(3)}" for _ in range(200)] + ["http://tie.test/"] * 100 + [None, "", "test/é/"]
+    pages = [(number, url, None) for number, url in enumerate(urls)] + [(-1, "http://z/", canonical("//w.gone/"))]
+    pages = table(spark, pages, PAGES)
+    listed = judge_pages(pages, [Rule(*rule) for rule in rules] + [Rule(BLOCK, "gone")]).collect()
+    stored = with_clashing_columns(table(spark, [*rules, (BLOCK, "gone", None)], RULES), ["rule", "allows", "ending"])
+    assert_same_rows(judge_pages(pages, stored), listed)
+    assert len({row.rule for row in listed}) > 10 and "gone/" in {row.inherited_rule for row in listed}
+
+
+def test_an_empty_table_of_rules_allows_everything_and_a_malformed_one_is_refused(spark):
+    pages = table(spark, [(1, "http://a.net/", None)], PAGES)
+    assert judge_pages(pages, table(spark, [], RULES)).first().verdict == ALLOW
+    for rule in [(None, "a", "/"), (BLOCK, None, "/"), (BLOCK, "A", "/"), (BLOCK, "a/b", "/"), (BLOCK, "a", "b")]:
+        with pytest.raises(ValueError, match="not a rule"):
+            judge_pages(pages, table(spark, [rule], RULES))
