@@ -18,7 +18,7 @@ from tablekeeper.llm.batches import list_array, offsets, ranges, slices, string_
 from tablekeeper.llm.frames import valid_text
 
 # How much text shares the work on its distinct words, and how much is encoded or returned at a time.
-_SHARED_BYTES = 32 * 2**20
+_SHARED_BYTES = 8 * 2**20
 _ENCODED_BYTES = 4096
 _RETURNED_BYTES = 2 * 2**20
 # The bytes with which a white space character can begin in UTF-8.
