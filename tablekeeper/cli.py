@@ -23,7 +23,7 @@ from tablekeeper.plans.points import upkeep
 from tablekeeper.plans.promotions import archive, history
 from tablekeeper.plans.rewards import cleanup, grant, settle, validation
 from tablekeeper.plans.rewards.feed import run_change_feed
-from tablekeeper.plans.workbooks import lists
+from tablekeeper.plans.workbooks import lists, sync
 from tablekeeper.session import build_session
 from tablekeeper.settings import Settings
 from tablekeeper.sources.store import JobFailed, TableStore
@@ -96,6 +96,10 @@ OTHER_JOBS = {
         "Load the invoice CSV files in extracts.folder, each invoice once.",
         lambda run: run_extract_load(run.store, run.settings.require("extracts.folder")),
     ),
+    "sync-workbooks": Command(
+        "Load only the uploads that are new or changed, and drop the rows of those that are gone.",
+        lambda run: _show(_sync_workbooks(run).groupBy("action").count()),
+    ),
     "grant-lists": Command(
         "Give points to the customers on uploaded lists, once per file.",
         lambda run: lists.run_point_grants(run.store, run.campaign, run.as_of, run.workbooks),
@@ -241,6 +245,11 @@ def _start_job(spark: SparkSession, options: argparse.Namespace, as_of: datetime
         STREAMS[options.name].start(run, *feeds).awaitTermination()
 
 
+def _sync_workbooks(run: Run) -> DataFrame:
+    folder = run.settings.get("workbook.folder", "")
+    return sync.run_folder_sync(run.store, folder) if folder else sync.run_workbook_sync(run.store)
+
+
 def _show(summary: DataFrame) -> None:
     summary.orderBy(*summary.columns).show(truncate=False)
 

@@ -29,16 +29,18 @@ class Draft:
 
     Each edit names the rows that it may change and passes all others through. So it gives the same result on the whole
     table, which later steps of the job read, as on just the files that hold those rows, which is all that is written.
+    A key takes ``key_bytes`` at most, by which it is checked whether the keys may be broadcast.
     """
 
     table: str
     stored: DataFrame
+    key_bytes: int = KEY_ROW_BYTES
     _edits: tuple[_Edit, ...] = ()
 
     @classmethod
-    def of(cls, tables: Snapshot, table: str) -> Draft:
+    def of(cls, tables: Snapshot, table: str, key_bytes: int = KEY_ROW_BYTES) -> Draft:
         """A table without any edit."""
-        return cls(table, tables.read(table))
+        return cls(table, tables.read(table), key_bytes)
 
     def edit(self, keys: DataFrame, count: int, apply: Callable[[DataFrame], DataFrame]) -> Draft:
         """The draft after ``apply``, which may update, delete or insert the rows that match ``keys``.
@@ -53,7 +55,7 @@ class Draft:
         Null matches null. ``keys`` is counted and read several times, so it should be cheap to compute.
         """
         count = keys.count()
-        few = broadcast_if_few(keys, count, KEY_ROW_BYTES)
+        few = broadcast_if_few(keys, count, self.key_bytes)
 
         def exchanged(rows: DataFrame) -> DataFrame:
             return union_all(null_safe_join(rows, few, keys.columns, "left_anti"), *replacements)
@@ -73,7 +75,7 @@ class Draft:
         named = [edit for edit in self._edits if edit.count]
         if named:
             keys, count = union_all(*(edit.keys for edit in named)), sum(edit.count for edit in named)
-            affected = change.excerpt(self.table, broadcast_if_few(keys, count, KEY_ROW_BYTES))
+            affected = change.excerpt(self.table, broadcast_if_few(keys, count, self.key_bytes))
             change.replace_excerpt(affected, self._applied(affected.rows).selectExpr(*self.stored.columns))
         elif any(edit.keys is None for edit in self._edits):
             change.append(self.table, self._applied(self.stored.limit(0)).selectExpr(*self.stored.columns))

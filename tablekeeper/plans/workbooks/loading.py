@@ -16,6 +16,8 @@ from tablekeeper.sources.store import Change, TableStore
 from tablekeeper.sources.workbooks import named_columns, read_sheets, sheet_blocks, sheet_rows, sheets_of
 
 ROWS, LOG, REJECTS = "workbook_rows", "workbook_load_log", "workbook_rejects"
+# Which version of each file those tables hold, as far as a sync has noted it.
+VERSIONS = "workbook_versions"
 
 
 def unreadable(blocks: DataFrame) -> DataFrame:
@@ -43,15 +45,20 @@ def tables_of(blocks: DataFrame) -> dict[str, DataFrame]:
 def run_workbook_load(store: TableStore, workbooks: DataFrame | None = None) -> None:
     """Load ``workbooks``, by default the store's table of that name. An unreadable file never stops the job."""
     with store.change("workbook load") as change:
-        for table, rows in loaded_tables(uploads(change, workbooks)).items():
-            change.replace(table, rows)
+        _replace_all(change, loaded_tables(uploads(change, workbooks)))
 
 
 def run_folder_load(store: TableStore, folder: str) -> None:
     """Like :func:`run_workbook_load`, for the ``.xlsx`` files under a folder."""
     with store.change("workbook load") as change:
-        for table, rows in tables_of(materialize(read_sheets(store.spark, folder))).items():
-            change.replace(table, rows)
+        _replace_all(change, tables_of(materialize(read_sheets(store.spark, folder))))
+
+
+def _replace_all(change: Change, tables: dict[str, DataFrame]) -> None:
+    for table, rows in tables.items():
+        change.replace(table, rows)
+    if change.has(VERSIONS):
+        change.replace(VERSIONS, change.read(VERSIONS).limit(0))
 
 
 def uploads(change: Change, workbooks: DataFrame | None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Spark's own file sources pass over empty files and over names that begin with ``_`` or ``.``, but an upload must be
 loaded or reported whatever it is called. The format ``uploads`` gives the files as they are. The format ``workbooks``
-unpacks them in the task that opens them, so their bytes never pass through the JVM. Both take these options:
+unpacks them in the task that opens them, so their bytes never pass through the JVM. The format ``upload_listing`` opens
+none, so that a batch job can choose its files by any filter or join. The options are:
 
 ``tasks``
     The fewest tasks over which to spread the files, if there are so many.
@@ -20,10 +21,11 @@ The module is sent with the task, so of this package it imports only the unpacki
 
 from __future__ import annotations
 
+import math
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.parse import quote
@@ -59,15 +61,19 @@ class Folder:
         """What the file system calls a path that is relative to the folder."""
         return posixpath.join(self._base, path)
 
-    def uploads(self) -> pa.Table:
+    def uploads(self, subfolders: Sequence[str] = ("",)) -> pa.Table:
         """``path``, ``modified_at`` in UTC and ``size`` of the ``.xlsx`` files at any depth."""
-        found, level = [], [""]
+        return self.descend(subfolders)[0]
+
+    def descend(self, level: Sequence[str], enough: float = math.inf) -> tuple[pa.Table, Sequence[str]]:
+        """List level after level until one has ``enough`` folders. Returns the files met, and those folders."""
+        found = [_LISTING.empty_table()]
         with ThreadPoolExecutor(_LISTING_THREADS) as pool:
-            while level:
+            while 0 < len(level) < enough:
                 listed = list(pool.map(self._list, level))
                 found += [files for files, _ in listed]
                 level = [folder for _, below in listed for folder in below]
-        return pa.concat_tables(found).combine_chunks()
+        return pa.concat_tables(found).combine_chunks(), level
 
     def _list(self, folder: str) -> tuple[pa.Table, list[str]]:
         entries = self.system.get_file_info(FileSelector(self.locate(folder), allow_not_found=bool(folder)))
@@ -89,6 +95,21 @@ class Folder:
             return b""
 
 
+def task_count(files: int, size: int, fewest: int, task_bytes: int = _BYTES_PER_TASK) -> int:
+    """Over how many tasks to spread so many files of this total size."""
+    return max(min(max(fewest, (size + files * _BYTES_PER_OPENING) // task_bytes + 1), files), 1)
+
+
+def read_listed(listed: Iterable[pa.RecordBatch], uri: str, decode: Callable[[Batches], Batches]) -> Batches:
+    """What ``decode`` makes of the listed files of a folder and their ``content``, with one in memory at a time."""
+    folder = Folder(uri)
+    yield from decode(
+        batch.slice(row, 1).append_column("content", pa.array([folder.content(path)], pa.binary()))
+        for batch in listed
+        for row, path in enumerate(batch["path"].to_pylist())
+    )
+
+
 class Journal:
     """The files that a stream has admitted, in entries numbered from 1 to ``length``.
 
@@ -133,16 +154,13 @@ class _Reading:
 
     def _dealt(self, files: pa.Table) -> list[InputPartition]:
         """Shares of similar size: the files go round the tasks, the largest first."""
-        work = (pc.sum(files["size"]).as_py() or 0) + len(files) * _BYTES_PER_OPENING
-        tasks = max(min(max(self._tasks, work // self._task_bytes + 1), len(files)), 1)
+        tasks = task_count(len(files), pc.sum(files["size"]).as_py() or 0, self._tasks, self._task_bytes)
         order = np.argsort(-files["size"].to_numpy(), kind="stable")
         return [InputPartition(files.drop_columns("size").take(order[task::tasks])) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Batches:
-        """The rows of one share, with one file in memory at a time."""
-        folder, listed = Folder(self._uri), partition.value.to_batches(max_chunksize=1)
-        contents = (pa.array(map(folder.content, file["path"].to_pylist()), pa.binary()) for file in listed)
-        yield from self._decode(file.append_column("content", content) for file, content in zip(listed, contents))
+        """The rows of one share."""
+        yield from read_listed(partition.value.to_batches(), self._uri, self._decode)
 
 
 class FolderReader(_Reading, DataSourceReader):
@@ -185,6 +203,36 @@ class ArrivalReader(_Reading, DataSourceStreamReader):
         return self._dealt(self._journal.between(start["entry"], end["entry"]))
 
 
+class ListingReader(DataSourceReader):
+    """Lists a folder. Planning descends only until every task has a subfolder, and the tasks list the rest."""
+
+    def __init__(self, options: Mapping[str, str]):
+        self._uri, self._tasks = options["path"], int(options.get("tasks", 1))
+
+    def partitions(self) -> list[InputPartition]:
+        files, subfolders = Folder(self._uri).descend([""], self._tasks)
+        shares = enumerate(np.array_split(np.arange(len(files)), self._tasks))
+        return [InputPartition((files.take(rows), subfolders[task :: self._tasks])) for task, rows in shares]
+
+    def read(self, partition: InputPartition) -> Batches:
+        files, subfolders = partition.value
+        yield from pa.concat_tables([files, Folder(self._uri).uploads(subfolders)]).to_batches()
+
+
+class ListingSource(DataSource):
+    """One row per file: its ``path`` within the folder, ``modified_at`` and ``size``."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "upload_listing"
+
+    def schema(self) -> str:
+        return "path string, modified_at timestamp_ntz, size bigint"
+
+    def reader(self, schema: StructType) -> ListingReader:
+        return ListingReader(self.options)
+
+
 class UploadSource(DataSource):
     """One row per file: its ``path`` within the folder, ``modified_at`` and ``content``."""
 

@@ -31,9 +31,9 @@ _REGISTERED: WeakSet[SparkSession] = WeakSet()
 
 
 def register_formats(spark: SparkSession) -> None:
-    """Let ``spark.read`` and ``spark.readStream`` take the formats ``uploads`` and ``workbooks``."""
+    """Let ``spark.read`` and ``spark.readStream`` take the formats of :mod:`tablekeeper.sources.uploads`."""
     if spark not in _REGISTERED:
-        for source in (uploads.UploadSource, uploads.WorkbookSource):
+        for source in (uploads.ListingSource, uploads.UploadSource, uploads.WorkbookSource):
             spark.dataSource.register(source)
         _REGISTERED.add(spark)
 
@@ -48,6 +48,20 @@ def read_sheets(spark: SparkSession, folder: str, sheet: int | None = 0) -> Data
     return _load(spark, spark.read.format("workbooks").option("sheet", "all" if sheet is None else sheet), folder)
 
 
+def list_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """``path``, ``modified_at`` and ``size`` of the ``.xlsx`` files under a folder. None of them is opened."""
+    return _load(spark, spark.read.format("upload_listing"), folder)
+
+
+def read_listed_sheets(files: DataFrame, folder: str, sheet: int | None = 0) -> DataFrame:
+    """The :func:`sheet_blocks` of some of a folder's :func:`list_uploads`. The frame ``files`` is read twice."""
+    spark, schema = files.sparkSession, StructType([*files.schema, *StructType.fromDDL(xlsx.BLOCK_COLUMNS)])
+    count, size = files.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+    unpack = partial(xlsx.unpack, schema=to_arrow_schema(schema), sheet=sheet)
+    dealt = files.repartition(uploads.task_count(count, size, spark.sparkContext.defaultParallelism), "path")
+    return dealt.mapInArrow(partial(uploads.read_listed, uri=qualified(spark, folder), decode=unpack), schema)
+
+
 def stream_sheets(spark: SparkSession, folder: str, journal: str, files_per_batch: int, watch: bool) -> DataFrame:
     """The first sheet of each file that arrives in a folder, as blocks. ``journal`` notes those that were read."""
     options = {"journal": qualified(spark, journal), "maxFilesPerTrigger": files_per_batch, "watch": watch}
