@@ -17,10 +17,13 @@ _NUMBERS_AT_ONCE = 2**21
 def hadamard(rows: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each row, whose length must be a power of two."""
     count, width = rows.shape
+    # With each component's values side by side, a butterfly adds whole stretches of memory.
+    components, spare = np.array(rows.T, np.float64, order="C"), np.empty((width, count))
     for _ in range(width.bit_length() - 1):
-        pairs = rows.reshape(count, width // 2, 2)
-        rows = np.hstack([pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]])
-    return rows / math.sqrt(width)
+        np.add(components[0::2], components[1::2], out=spare[: width // 2])
+        np.subtract(components[0::2], components[1::2], out=spare[width // 2 :])
+        components, spare = spare, components
+    return components.T / math.sqrt(width)
 
 
 class HashTable:

@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, through multiprobe cross-polytope hash tables.
 
-Every vector goes to its bucket in each table, and every query to the buckets nearest to it. Those that meet are scored
-exactly. The tables take turns, so only one is on disk at a time and each passes on only what beats the ones before.
+One pass finds every vector's bucket in each table, and every query goes to the buckets nearest to it. Those that meet
+are scored exactly. The tables take turns, so only one is shuffled at a time and each passes on only what beats the ones
+before.
 
 How many buckets a query must probe depends on the data. That depth is fitted on a bounded sample of the queries, whose
 true neighbours one scan finds. The sample's own answers come from the tables like all others.
@@ -22,7 +23,7 @@ from tablekeeper.llm.batches import list_array
 from tablekeeper.llm.cross_polytope import HashTable
 from tablekeeper.llm.frames import freeing_shuffles, sample_rows
 from tablekeeper.llm.vectors import as_matrix, best_matches, contenders, extent, meet_in_cells, one_per_id, with_floor
-from tablekeeper.session import materialize, release
+from tablekeeper.session import materialize, release, supersede
 
 _MATCH = "query_id bigint, vec_id bigint, score double"
 _SCORES_AT_ONCE = 2**21
@@ -86,16 +87,16 @@ def extend_neighbours(
         wanted = stored // index.bucket_rows + 1
         tables = [HashTable(width, wanted, index.seed * index.tables + number) for number in range(index.tables)]
         depth = index.depth or _fit_depth(queries, vectors, k, tables, index)
-        probe = partial(_probe, vectors=vectors, k=k, tile_rows=index.tile_rows)
-        for table in tables:
-            best = probe(best, queries, table, depth)
+        placed, probe = _place(vectors, tables), partial(_probe, k=k, tile_rows=index.tile_rows)
+        for table, members in zip(tables, placed):
+            best = probe(best, queries, table, members, depth)
         while depth < tables[0].buckets:
             filled = best.filter(F.col("rank") == k).selectExpr("query_id AS vec_id")
             wanting = queries.join(filled, "vec_id", "left_anti")
             if wanting.isEmpty():
                 break
             depth *= _WIDENING
-            best = probe(best, wanting, tables[0], depth)
+            best = probe(best, wanting, tables[0], placed[0], depth)
     return best
 
 
@@ -116,14 +117,23 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_per_id(rows.filter((largest > 0) & (largest < np.inf) & ~F.exists("vector", F.isnull)))
 
 
+def _place(vectors: DataFrame, tables: list[HashTable]) -> list[DataFrame]:
+    """For each table, the vectors with their bucket as ``cell``. They are stored once, and ``vectors`` is freed."""
+
+    @F.arrow_udf("array<bigint>")
+    def homes(batch: pa.Array) -> pa.Array:
+        matrix = as_matrix(batch, tables[0].width)
+        buckets = np.column_stack([table.home(matrix) for table in tables])
+        return list_array(np.full(len(buckets), len(tables)), buckets.ravel())
+
+    hashed = supersede(vectors, vectors.withColumn("homes", homes("vector")))
+    return [hashed.selectExpr("vec_id", "vector", f"homes[{number}] AS cell") for number in range(len(tables))]
+
+
 def _probe(
-    best: DataFrame, queries: DataFrame, table: HashTable, depth: int, vectors: DataFrame, k: int, tile_rows: int
+    best: DataFrame, queries: DataFrame, table: HashTable, placed: DataFrame, depth: int, k: int, tile_rows: int
 ) -> DataFrame:
-    """The ``best`` matches so far, improved by what the queries meet in one table."""
-
-    @F.arrow_udf("bigint")
-    def home(batch: pa.Array) -> pa.Array:
-        return pa.array(table.home(as_matrix(batch, table.width)))
+    """The ``best`` matches so far, improved by the ``placed`` vectors that the queries meet in one table."""
 
     @F.arrow_udf("array<bigint>")
     def nearest_buckets(batch: pa.Array) -> pa.Array:
@@ -131,8 +141,6 @@ def _probe(
         return list_array(np.full(len(buckets), buckets.shape[1]), buckets.ravel())
 
     routed = materialize(with_floor(queries, best, k).withColumn("cell", nearest_buckets("vector")))
-    # Were it marked as deterministic, the function would be called again for the join's filter on its result.
-    placed = vectors.withColumn("cell", home.asNondeterministic()("vector"))
     rerank = partial(_rerank, k=k, width=table.width)
     found = meet_in_cells(routed.withColumn("cell", F.explode("cell")), placed, rerank, _MATCH, tile_rows)
     best = materialize(best_matches(found.unionByName(best.drop("rank")), k))
@@ -150,14 +158,15 @@ def _rerank(asked: pa.Table, data: pa.Table | pa.RecordBatch, k: int, width: int
     queries, vectors = as_matrix(asked["vector"], width), as_matrix(data["vector"], width)
     rounding = 4 * width * np.finfo(float).eps * (np.abs(queries) @ np.abs(vectors).max(axis=0))
     found, step = [], max(_SCORES_AT_ONCE // len(ids), 1)
+    components = list(zip(queries.T.copy(), vectors.T.copy()))
     for some in np.split(np.arange(len(query_ids)), range(step, len(query_ids), step)):
         others = query_ids[some, None] != ids
         rough = np.where(others, queries[some] @ vectors.T, -np.inf)
         kth = np.partition(rough, -k)[:, -k] if len(ids) >= k else -np.inf
         rows, places = np.nonzero(others & ~(rough < (np.maximum(kth, floors[some]) - rounding[some])[:, None]))
         rows, scores = some[rows], np.zeros(len(rows))
-        for component in range(width):
-            scores += queries[rows, component] * vectors[places, component]
+        for of_queries, of_vectors in components:
+            scores += of_queries.take(rows) * of_vectors.take(places)
         order = np.lexsort((ids[places], -scores, rows))
         kept = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
         found.append(pa.table({"query_id": query_ids[rows[kept]], "vec_id": ids[places[kept]], "score": scores[kept]}))
