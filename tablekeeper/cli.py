@@ -21,7 +21,7 @@ from tablekeeper.plans.operations import housekeeping
 from tablekeeper.plans.operations.maintenance import JOBS, Run, run_maintenance
 from tablekeeper.plans.points import upkeep
 from tablekeeper.plans.promotions import archive, history
-from tablekeeper.plans.rewards import cleanup, grant, settle, validation
+from tablekeeper.plans.rewards import cleanup, grant, reversal, settle, validation
 from tablekeeper.plans.rewards.feed import run_change_feed
 from tablekeeper.plans.workbooks import lists, sync
 from tablekeeper.session import build_session
@@ -80,6 +80,10 @@ OTHER_JOBS = {
             run.store.snapshot(),
         ),
     ),
+    "reverse-feed": Command(
+        "Take back the changes of the last change feed, so that its days can be run again.",
+        lambda run: _show(reversal.run_reversal(run.store, run.as_of).groupBy("held_by").count()),
+    ),
     "reconcile": Command(
         "Set stored balances to what the ledger adds up to.",
         lambda run: upkeep.run_reconciliation(run.store, run.as_of),

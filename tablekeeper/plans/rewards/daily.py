@@ -30,6 +30,7 @@ from tablekeeper.plans.rewards.settle import is_due, settle
 from tablekeeper.session import concurrently, materialize
 from tablekeeper.sources.store import Snapshot, TableStore
 
+FINISHED_DAYS = "rewards_finished_days"
 _AWARDS, _GRANTS = "rewards_run_awards", "rewards_run_grants"
 
 
@@ -43,7 +44,7 @@ class DailyRun(NamedTuple):
 
 def finished_days(tables: Snapshot) -> list[str]:
     """The dates, in ISO 8601, whose run has been published."""
-    return tables.marks.get("rewards_finished_days", [])
+    return tables.marks.get(FINISHED_DAYS, [])
 
 
 def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
@@ -79,7 +80,7 @@ def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRu
         books = books._replace(tracker=materialize(books.tracker))
         settlement = settle(books, *change.read_all("memberships", "invoices"), campaign, as_of)
         settlement.write(change)
-        change.marks["rewards_finished_days"] = [*finished_days(change), as_of.date().isoformat()]
+        change.marks[FINISHED_DAYS] = [*finished_days(change), as_of.date().isoformat()]
     return DailyRun(tracker.filter("is_new"), grants, settlement.turns)
 
 

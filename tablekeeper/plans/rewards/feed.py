@@ -12,9 +12,12 @@ from tablekeeper.functions.columns import or_zero
 from tablekeeper.operators.changes import apply_changes, checksum, row_changes
 from tablekeeper.operators.joins import union_all
 from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILE_KEY, PROFILES, TRACKER
+from tablekeeper.plans.rewards.daily import finished_days
 from tablekeeper.session import concurrently
 from tablekeeper.sources.store import Change, Snapshot, TableStore
 
+# The mark that lists the days whose runs the published changes include.
+FEED_DAYS = "rewards_feed_days"
 # The columns by which an earlier and a later row are the same record. The tracker has none.
 KEYS = {TRACKER: [], LEDGER: ["transaction_number"], PROFILES: PROFILE_KEY}
 # Where each table keeps what a summary shows: the ledger number, the status and the points.
@@ -39,6 +42,7 @@ def run_change_feed(store: TableStore, earlier: Snapshot, later: Snapshot) -> Da
         for state in (earlier, later):
             state.check(*BOOK_TABLES)
         feeds = concurrently(store.spark, *(partial(_publish, change, table, earlier, later) for table in BOOK_TABLES))
+        change.marks[FEED_DAYS] = [day for day in finished_days(later) if day not in finished_days(earlier)]
     return union_all(*map(summarize, BOOK_TABLES, feeds))
 
 

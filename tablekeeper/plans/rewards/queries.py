@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero
 from tablekeeper.plans import RUN_TIME
+from tablekeeper.plans.points.upkeep import run_expiry
 from tablekeeper.plans.rewards import audits, performance
 from tablekeeper.plans.rewards.abuse import abuse_ranking
 from tablekeeper.plans.rewards.campaign import (
@@ -18,6 +19,7 @@ from tablekeeper.plans.rewards.campaign import (
     LEDGER,
     PENDING,
     PROFILE_KEY,
+    PROFILES,
     TRACKER,
     Campaign,
     Shop,
@@ -30,6 +32,7 @@ from tablekeeper.plans.rewards.feed import run_change_feed
 from tablekeeper.plans.rewards.grant import run_grant, run_grant_repair
 from tablekeeper.plans.rewards.qualify import AWARD_COLUMNS, qualify_once_per_merchant, run_qualify
 from tablekeeper.plans.rewards.replay import run_replay
+from tablekeeper.plans.rewards.reversal import run_reversal
 from tablekeeper.plans.rewards.settle import run_settlement
 from tablekeeper.plans.rewards.uplift import PILOT_TABLES, pilot_uplift, spend_uplift
 from tablekeeper.plans.rewards.validation import run_validation
@@ -67,6 +70,24 @@ def rewards_change_feed(
     return run_change_feed(store, earlier, store.snapshot())
 
 
+def rewards_day_reversal(
+    spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
+) -> DataFrame:
+    """Recovery drill: a day's run is taken back although the point expiry has run since.
+
+    Shows for each customer whom the day changed whether that is held, and the balances that they end up with.
+    """
+    store = TableStore.scratch(spark, folder)
+    earlier = store.snapshot()
+    run_daily(store, campaign, as_of)
+    run_change_feed(store, earlier, store.snapshot())
+    run_expiry(store, as_of)
+    outcomes = run_reversal(store, as_of)
+    profiles = store.read(PROFILES).filter(campaign.in_country())
+    balances = profiles.select("customer_number", "pending_points", "active_points")
+    return outcomes.join(balances, "customer_number", "left")
+
+
 def rewards_run_resume(
     spark: SparkSession, folder: str, campaign: Campaign = TERMS, as_of: datetime = RUN_TIME
 ) -> DataFrame:

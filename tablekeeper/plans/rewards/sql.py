@@ -264,6 +264,35 @@ SELECT 'point_profiles', IF(earlier.customer_number IS NULL, 'insert', 'update')
 FROM settled_profiles later LEFT JOIN point_profiles earlier USING (customer_number, country_code)
 WHERE operation = 'insert' OR len(differing) > 0"""
 
+CUSTOMERS_AFTER_REVERSAL = f"""
+WITH expired AS MATERIALIZED ({AFTER_DAILY_RUN}, {_SETTLED_LEDGER}
+  SELECT s.* FROM settled_ledger s JOIN ledger USING (transaction_number)
+  WHERE s.status = 'A' AND s.left_points > 0 AND expire_date < DATE '2021-03-20'),
+losses AS (SELECT customer_number, country_code, CAST(sum(left_points) AS BIGINT) AS lost FROM expired GROUP BY ALL),
+accounts AS (
+  SELECT customer_number, coalesce(later.active_points >= lost, false) AS charged,
+    earlier.pending_points AS pending_before, later.pending_points AS pending_now,
+    earlier.active_points AS active_before, later.active_points - IF(charged, lost, 0) AS active_now,
+    coalesce(pending_before, 0) - coalesce(later.pending_points, 0) AS pending_back,
+    coalesce(active_before, 0) - coalesce(later.active_points, 0) AS active_back,
+    IF(pending_back = 0, pending_now, coalesce(pending_now, 0) + pending_back) AS pending_moved,
+    IF(active_back = 0, active_now, coalesce(active_now, 0) + active_back) AS active_moved
+  FROM ({AFTER_DAILY_RUN} FROM settled_profiles) later
+  LEFT JOIN point_profiles earlier USING (customer_number, country_code)
+  LEFT JOIN losses USING (customer_number, country_code) WHERE country_code = 'USB'),
+concerned AS (
+  SELECT feed.customer_number, count(*) AS changes, count(expired.transaction_number) AS expired_since
+  FROM ({CHANGES_OF_DAILY_RUN}) feed
+  LEFT JOIN expired ON expired.transaction_number = IF(table_name = 'point_ledger', feed.transaction_number, NULL)
+  GROUP BY 1)
+SELECT customer_number, changes,
+  CASE WHEN expired_since > 0 THEN 'point_ledger'
+       WHEN charged AND (pending_back < 0 AND pending_moved < 0 OR active_back < 0 AND active_moved < 0)
+       THEN 'point_profiles' END AS held_by,
+  IF(held_by IS NOT NULL, pending_now, IF(charged, pending_moved, pending_before)) AS pending_points,
+  IF(held_by IS NOT NULL, active_now, IF(charged, active_moved, active_before)) AS active_points
+FROM concerned LEFT JOIN accounts USING (customer_number)"""
+
 CUSTOMERS_AFTER_CLEANUP = f"""
 WITH judged AS (
   SELECT customer_number, point_trans_no AS transaction_number, merchant_id IS NOT NULL AND 1 < row_number() OVER (

@@ -50,6 +50,7 @@ SUBJECTS = {
     "rewards": {
         rewards.rewards_daily_run: rewards_sql.TRACKER_AFTER_DAILY_RUN,
         rewards.rewards_change_feed: rewards_sql.CHANGES_OF_DAILY_RUN,
+        rewards.rewards_day_reversal: rewards_sql.CUSTOMERS_AFTER_REVERSAL,
         rewards.rewards_run_resume: rewards_sql.CUSTOMERS_AFTER_DAILY_RUN,
         rewards.rewards_qualify: rewards_sql.QUALIFIED,
         rewards.rewards_qualify_one_per_merchant: rewards_sql.QUALIFIED_ONCE_PER_MERCHANT,

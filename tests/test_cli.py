@@ -90,7 +90,7 @@ def test_every_other_job_and_stream_starts(spark, subtests, odd_tables, tmp_path
     jobs = {
         name: ("do", name, "--set", f"extracts.folder={inbox}", "--set", "rewrite.table=mail")
         for name in cli.OTHER_JOBS
-        if name != "database-backfill"
+        if name not in ("database-backfill", "reverse-feed")
     }
     streams = {
         name: ("stream", name, "--inbox", *[str(inbox)] * (1 + (name == "point-matches"))) for name in cli.STREAMS
