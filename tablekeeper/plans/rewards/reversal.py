@@ -37,11 +37,14 @@ def run_reversal(store: TableStore, as_of: datetime, user: str = "Reversal") ->
     changes, so repeating the job reverses nothing twice. Once none is left, the feed's days can be run again.
 
     Only the files that hold a changed row are rewritten. The ledger numbers of reversed grants may be given out again.
+    Other tables stay as they are, so a feed that spans a ledger archive is refused: its rows would be stored twice.
     """
     with store.change("rewards reversal") as change:
         if not change.has(feed_table(TRACKER)):
             raise ValueError("there is no change feed to reverse")
         feeds = {table: change.read(feed_table(table)) for table in BOOK_TABLES}
+        if not feeds[LEDGER].filter(F.isnull("later")).isEmpty():
+            raise ValueError("the change feed deletes ledger rows, which no daily run does")
         changes = {table: _with_keys(rows, table) for table, rows in feeds.items()}
         stored = {table: _concerned(change.read(table), changes[table], table) for table in BOOK_TABLES}
         accounts = materialize(restored_profiles(changes[PROFILES], stored[PROFILES], edited_by(user, as_of)))

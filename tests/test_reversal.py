@@ -3,16 +3,18 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablekeeper import cli
 from tablekeeper.operators.mutations import update_where
+from tablekeeper.plans.points.upkeep import run_ledger_archive
 from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILES, TRACKER
 from tablekeeper.plans.rewards.daily import finished_days, run_daily
 from tablekeeper.plans.rewards.feed import run_change_feed
 from tablekeeper.plans.rewards.reversal import run_reversal
 from tablekeeper.plans.rewards.sql import TRACKER_AFTER_DAILY_RUN
-from tablekeeper.sources.store import TableStore
+from tablekeeper.sources.store import JobFailed, TableStore
 from tests.building import NOW, TODAY
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_incremental import rewritten, settled_shop, sharded_store
@@ -82,6 +84,17 @@ def test_later_changes_stay_or_hold_their_customer(spark, store_of):
     assert finished_days(store.snapshot()) == [TODAY.isoformat()]
 
 
+def test_a_feed_that_spans_a_ledger_archive_is_refused(spark, store_of):
+    spent = {"transaction_number": 1, "customer_number": 1, "left_points": 0, "expire_date": TODAY - timedelta(1)}
+    store = store_of(point_ledger=[spent])
+    earlier = store.snapshot()
+    run_ledger_archive(store, TODAY)
+    run_change_feed(store, earlier, store.snapshot())
+    with pytest.raises(JobFailed, match="deletes ledger rows"):
+        run_reversal(store, NOW)
+    assert store.read(LEDGER).isEmpty()
+
+
 def test_files_without_a_reversed_row_stay(spark, tmp_path, as_if_large):
     store = sharded_store(spark, tmp_path, shop_with_due_awards(40, due=[17]))
     earlier = run_with_feed(store)
