@@ -9,7 +9,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tablekeeper.operators.joins import broadcast_if_few, null_safe_join, union_all
+from tablekeeper.operators.joins import broadcast_if_few, null_safe_join, sift, union_all
+from tablekeeper.operators.skew import is_small
 from tablekeeper.session import concurrently
 from tablekeeper.sources.store import Change, Snapshot
 
@@ -36,6 +37,7 @@ class Draft:
     stored: DataFrame
     key_bytes: int = KEY_ROW_BYTES
     _edits: tuple[_Edit, ...] = ()
+    _expected: DataFrame | None = None
 
     @classmethod
     def of(cls, tables: Snapshot, table: str, key_bytes: int = KEY_ROW_BYTES) -> Draft:
@@ -66,17 +68,32 @@ class Draft:
         """The draft with further rows."""
         return replace(self, _edits=(*self._edits, _Edit(lambda earlier: union_all(earlier, rows), None, 0)))
 
+    def expect(self, keys: DataFrame) -> Draft:
+        """The same draft, told which rows later jobs are going to change, by ``keys`` like those of the edits.
+
+        These rows and the edited ones are written apart from the rest, which those jobs then need not rewrite.
+        """
+        return replace(self, _expected=keys)
+
     def rows(self) -> DataFrame:
         """The whole table after the edits, with their working columns."""
         return self._applied(self.stored)
 
     def write(self, change: Change) -> None:
-        """Rewrite the files that hold a row named by an edit, and add the new rows. The other files stay."""
+        """Rewrite the files that hold a row named by an edit, and add the new rows. The other files stay.
+
+        All edited and new rows end up in the table's last part.
+        """
         named = [edit for edit in self._edits if edit.count]
         if named:
             keys, count = union_all(*(edit.keys for edit in named)), sum(edit.count for edit in named)
             affected = change.excerpt(self.table, broadcast_if_few(keys, count, self.key_bytes))
-            change.replace_excerpt(affected, self._applied(affected.rows).selectExpr(*self.stored.columns))
+            if self._expected is None or is_small(self.stored):
+                written = [self._applied(affected.rows)]
+            else:
+                changing, resting = sift(affected.rows, union_all(keys, self._expected), keys.columns)
+                written = [resting, self._applied(changing)]
+            change.replace_excerpt(affected, *(rows.selectExpr(*self.stored.columns) for rows in written))
         elif any(edit.keys is None for edit in self._edits):
             change.append(self.table, self._applied(self.stored.limit(0)).selectExpr(*self.stored.columns))
 

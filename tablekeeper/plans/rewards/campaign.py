@@ -124,13 +124,15 @@ class Books(NamedTuple):
         """The books as stored. Whether a tracker row ``may_change`` must follow from its status and due day.
 
         ``prepared`` are those rows if they already have their ids, and with them any rows that are ``is_new``.
+        It may leave out all of a customer's rows in some status, which then rest.
         """
         tracker, stored = tables.read(TRACKER), F.struct(*_AWARD_TRAITS)
         if prepared is None:
             working = with_row_ids(tracker.filter(may_change)).withColumn("stored", stored)
+            resting = tracker.filter(~may_change.eqNullSafe(True))
         else:
             working = prepared.withColumn("stored", F.when(~F.col("is_new"), stored))
-        resting = tracker.filter(~may_change.eqNullSafe(True))
+            resting = tracker.withColumn("stored", stored).join(working, "stored", "left_anti").drop("stored")
         return cls(working, resting, Draft.of(tables, LEDGER), Draft.of(tables, PROFILES))
 
     def whole_tracker(self) -> DataFrame:

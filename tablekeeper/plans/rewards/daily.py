@@ -13,18 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekeeper.operators.joins import broadcast_if_few, union_all
 from tablekeeper.operators.mutations import append_rows
 from tablekeeper.operators.ranking import Numbered
 from tablekeeper.plans.rewards.campaign import (
     BOOK_TABLES,
     LEDGER,
+    PENDING,
     SHOP_TABLES,
     TRACKER,
     Books,
     Campaign,
-    Shop,
 )
 from tablekeeper.plans.rewards.grant import LedgerState, apply_grants, plan_grants
+from tablekeeper.plans.rewards.inputs import RunInputs
 from tablekeeper.plans.rewards.qualify import qualify, tracker_rows
 from tablekeeper.plans.rewards.settle import is_due, settle
 from tablekeeper.session import concurrently, materialize
@@ -47,16 +49,15 @@ def finished_days(tables: Snapshot) -> list[str]:
     return tables.marks.get(FINISHED_DAYS, [])
 
 
-def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
+def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime, inputs: RunInputs | None = None) -> None:
     """Qualify today's merchants and write the new ledger rows. The three tables still read as before."""
     with store.change(f"rewards run of {as_of.date()}") as change:
         change.check(*SHOP_TABLES, *BOOK_TABLES)
         tracker = change.read(TRACKER)
-        shop = Shop.of(*change.read_all(*SHOP_TABLES))
-        qualifying = partial(qualify, shop, tracker, campaign, as_of)
+        qualifying = partial(qualify, RunInputs.of(change, inputs).shop, tracker, campaign, as_of)
         qualified, ledger = concurrently(store.spark, qualifying, partial(LedgerState.read, change, campaign))
         awards = tracker_rows(qualified, campaign, as_of)
-        stored = tracker.filter(_may_change(as_of)).withColumn("is_new", F.lit(False))
+        stored = _open_awards(tracker, ledger, as_of).withColumn("is_new", F.lit(False))
         work = append_rows(stored, awards.withColumn("is_new", F.lit(True)))
         change.replace(_AWARDS, work.withColumn("row_id", F.monotonically_increasing_id()))
         grants = plan_grants(change.written(_AWARDS), ledger, campaign, as_of)
@@ -64,21 +65,28 @@ def prepare_day(store: TableStore, campaign: Campaign, as_of: datetime) -> None:
         change.marks |= {"rewards_prepared": _preparation(change, campaign, as_of), _GRANTS: grants.count}
 
 
-def run_daily(store: TableStore, campaign: Campaign, as_of: datetime) -> DailyRun | None:
-    """Run the day of ``as_of``, or finish it if it was stopped. Does nothing and returns None if it is done."""
+def run_daily(
+    store: TableStore, campaign: Campaign, as_of: datetime, inputs: RunInputs | None = None
+) -> DailyRun | None:
+    """Run the day of ``as_of``, or finish it if it was stopped. Does nothing and returns None if it is done.
+
+    Consecutive days may share their ``inputs``. The ledger rows of awards that fall due later are written apart from
+    the others, so that the following days rewrite only those.
+    """
     start = store.snapshot()
     if as_of.date().isoformat() in finished_days(start):
         return None
     if not _is_prepared(start, campaign, as_of):
-        prepare_day(store, campaign, as_of)
+        prepare_day(store, campaign, as_of, inputs)
     with store.change(f"rewards run of {as_of.date()}") as change:
         if not _is_prepared(change, campaign, as_of):
             raise RuntimeError("another job has changed the tables since the grants were planned")
         tracker, grants = change.read_all(_AWARDS, _GRANTS)
         books = Books.open(change, _may_change(as_of), tracker)
         books = apply_grants(books, Numbered(grants, change.marks[_GRANTS]), campaign, as_of)
-        books = books._replace(tracker=materialize(books.tracker))
-        settlement = settle(books, *change.read_all("memberships", "invoices"), campaign, as_of)
+        ledger = books.ledger.expect(_due_later(change.read(TRACKER), as_of))
+        books, inputs = books._replace(tracker=materialize(books.tracker), ledger=ledger), RunInputs.of(change, inputs)
+        settlement = settle(books, inputs.memberships, inputs.invoices, campaign, as_of)
         settlement.write(change)
         change.marks[FINISHED_DAYS] = [*finished_days(change), as_of.date().isoformat()]
     return DailyRun(tracker.filter("is_new"), grants, settlement.turns)
@@ -88,6 +96,18 @@ def _may_change(as_of: datetime) -> Column:
     return F.isnull("point_status") | is_due(as_of)
 
 
+def _open_awards(tracker: DataFrame, ledger: LedgerState, as_of: datetime) -> DataFrame:
+    """The rows that are due, and the ungranted ones unless they wait behind a pending bonus."""
+    pending = broadcast_if_few(ledger.pending, ledger.pending.count())
+    grantable = tracker.filter(F.isnull("point_status")).join(pending, "customer_number", "left_anti")
+    return union_all(tracker.filter(is_due(as_of)), grantable)
+
+
+def _due_later(tracker: DataFrame, as_of: datetime) -> DataFrame:
+    later = (F.col("point_status") == PENDING) & (F.col("active_date") > as_of.date())
+    return tracker.filter(later).selectExpr("point_trans_no AS transaction_number")
+
+
 def _preparation(tables: Snapshot, campaign: Campaign, as_of: datetime) -> dict:
     inputs = [part.folder for table in (*SHOP_TABLES, TRACKER, LEDGER) for part in tables.parts(table)]
     return {"campaign": repr(campaign), "as_of": as_of.isoformat(), "folders": inputs}

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.joins import broadcast_if_few, union_all
-from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, Campaign
-from tablekeeper.plans.rewards.daily import DailyRun, run_daily
+from tablekeeper.operators.skew import is_small
+from tablekeeper.plans.rewards.campaign import ACTIVE, LEDGER, PROFILES, TRACKER, Campaign
+from tablekeeper.plans.rewards.daily import DailyRun, finished_days, run_daily
+from tablekeeper.plans.rewards.inputs import RunInputs
 from tablekeeper.session import in_background, materialize
 from tablekeeper.sources.store import Snapshot, TableStore
 
@@ -27,10 +29,13 @@ def run_days(store: TableStore, campaign: Campaign, first: date, last: date, clo
     a grant to someone whose bonus an earlier one of these runs activated, as happens with spare tracker rows.
     Days that the store has already seen are passed over and not reported.
     """
-    days = []
-    for as_of in (datetime.combine(first + timedelta(passed), clock) for passed in range((last - first).days + 1)):
-        if run := run_daily(store, campaign, as_of):
-            days.append(in_background(store.spark, partial(_outcomes, run, store.snapshot(), campaign, as_of.date())))
+    times = [datetime.combine(first + timedelta(passed), clock) for passed in range((last - first).days + 1)]
+    days, inputs = [], None
+    for passed, as_of in enumerate(times, start=1):
+        if run := run_daily(store, campaign, as_of, inputs):
+            after = store.snapshot()
+            days.append(in_background(store.spark, partial(_outcomes, run, after, campaign, as_of.date())))
+            inputs = (inputs and inputs.after_run(after)) or _shared_inputs(after, campaign, times[passed:])
     empty = store.spark.createDataFrame([], _REPORT)
     if not days:
         return empty
@@ -39,11 +44,20 @@ def run_days(store: TableStore, campaign: Campaign, first: date, last: date, clo
     return union_all(*(day.result() for day in days)).withColumn("regranted", regranted).select(*empty.columns)
 
 
+def _shared_inputs(tables: Snapshot, campaign: Campaign, times: list[datetime]) -> RunInputs | None:
+    """What the runs at these times need of the shop. Cutting that out does not pay for one run, or in a small shop."""
+    waiting = [as_of for as_of in times if as_of.date().isoformat() not in finished_days(tables)]
+    if len(waiting) < 2 or is_small(tables.read("invoices")):
+        return None
+    return RunInputs.since(tables, campaign, waiting[0])
+
+
 def _outcomes(run: DailyRun, after: Snapshot, campaign: Campaign, day: date) -> DataFrame:
     """The tables are first cut down to the day's customers, so that only their rows are shuffled."""
     concerned = union_all(*(rows.select("customer_number") for rows in run))
     concerned = broadcast_if_few(concerned.distinct(), concerned.count())
-    stored = after.read_all(*BOOK_TABLES)
+    # The ledger rows that the day activated are all in the part that it wrote last.
+    stored = after.read(TRACKER), after.store.scan(after.parts(LEDGER)[-1]), after.read(PROFILES)
     tracker, ledger, profiles = (table.join(concerned, "customer_number", "left_semi") for table in stored)
     # An award may point to a ledger row of another kind, and its activation may succeed there yet fail elsewhere.
     hits = run.turns.filter("eligible AND ledger_updated").selectExpr("point_trans_no AS transaction_number")

@@ -19,7 +19,7 @@ from tablekeeper.functions.text import append_memo, compose_message
 from tablekeeper.operators.joins import broadcast_if_few
 from tablekeeper.operators.mutations import edited_by, update_by_key
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import Skew, measure_skew, salted_join
+from tablekeeper.operators.skew import Skew, is_small, measure_skew, salted_join
 from tablekeeper.plans.rewards import campaign as terms
 from tablekeeper.plans.rewards.campaign import ACTIVE, BOOK_TABLES, FAILED, PENDING, TRACKER, Books, Campaign
 from tablekeeper.plans.rewards.eligibility import active_balances, with_eligibility, with_eligibility_when_due
@@ -69,6 +69,10 @@ def settle(
         table.join(customers, "customer_number", "left_semi")
         for table in (memberships, invoices, books.ledger.rows(), books.profiles.rows())
     )
+    if not is_small(books.ledger.stored):
+        # Balances and entries then come from one scan of the ledger.
+        needed = "customer_number", "country_code", "transaction_number", "status", "left_points"
+        ledger = materialize(ledger.select(*needed))
     days = due.select("customer_number", "active_date").distinct()
     if scope == "overdue":
         days = with_eligibility_when_due(days, memberships, invoices, campaign, as_of.time())

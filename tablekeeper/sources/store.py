@@ -231,12 +231,12 @@ class Change(Snapshot):
         """Make the table hold exactly this content: rows to write, or parts already staged."""
         self._write(table, content, split_by)
 
-    def replace_excerpt(self, excerpt: Excerpt, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of an excerpt's. The table's other files stay as they are."""
+    def replace_excerpt(self, excerpt: Excerpt, *rows: DataFrame) -> None:
+        """Put ``rows`` in the place of an excerpt's, each frame in its own folder. The table's other files stay."""
         if excerpt.files is None:
-            self.replace(excerpt.table, rows)
+            self.replace(excerpt.table, *rows)
         else:
-            self._write(excerpt.table, [*self.parts(excerpt.table), rows], replaces=excerpt.files)
+            self._write(excerpt.table, [*self.parts(excerpt.table), *rows], replaces=excerpt.files)
 
     def append(self, table: str, content: DataFrame | Part, split_by: str | None = None) -> None:
         """Add rows to a table, creating it if need be. The stored rows are not rewritten."""
@@ -289,7 +289,8 @@ class Change(Snapshot):
         self, table: str, content: Sequence[DataFrame | Part], split_by: str | None = None, replaces: Sequence[str] = ()
     ) -> None:
         def stage(rows: DataFrame) -> Part:
-            return replace(self.store.stage(table, rows, split_by), replaces=list(replaces))
+            part = self.store.stage(table, rows, split_by)
+            return replace(part, replaces=list(replaces)) if rows is content[-1] else part
 
         def start(rows: DataFrame) -> Future[Part]:
             return in_background(self.store.spark, partial(stage, rows))
