@@ -11,23 +11,28 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablekeeper.operators.joins import broadcast_if_few
+from tablekeeper.operators.joins import broadcast_if_few, fits_broadcast, sift, union_all
 from tablekeeper.operators.skew import repeat_rows
 from tablekeeper.session import materialize
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
-_DIGEST = ["high", "low"]
+_DIGEST = ["_high", "_low"]
 _DIGEST_ROW_BYTES = 80
 
 
 def net_copies(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Each ``row``, as a struct, that the states do not have equally often, and the ``copies`` gained or lost (< 0)."""
-    signed = [_digested(rows, earlier.columns, sign) for rows, sign in ((earlier, -1), (later, 1))]
-    rows = signed[0].union(signed[1])
-    net = materialize(rows.groupBy(*_DIGEST).agg(F.sum("copies").alias("copies")).filter("copies != 0"))
-    differing = rows.drop("copies").join(broadcast_if_few(net, net.count(), _DIGEST_ROW_BYTES), _DIGEST)
-    return materialize(differing.select("row", "copies").distinct())
+    sides = {-1: earlier, 1: later.select(*_values(earlier.columns))}
+    signed = (rows.select(*_digest(rows.columns), F.lit(sign).alias("_copies")) for sign, rows in sides.items())
+    net = union_all(*signed).groupBy(*_DIGEST).agg(F.sum("_copies").alias("_copies"))
+    net = materialize(net.filter("_copies != 0"))
+
+    def surplus(sign: int, rows: DataFrame) -> DataFrame:
+        digests = net.filter(F.col("_copies") * sign > 0)
+        return _split(rows, digests, digests.count())[0].selectExpr("row", "_copies AS copies")
+
+    return materialize(union_all(*(surplus(sign, rows) for sign, rows in sides.items())).distinct())
 
 
 def row_changes(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ()) -> DataFrame:
@@ -40,46 +45,72 @@ def row_changes(earlier: DataFrame, later: DataFrame, key: Sequence[str] = ()) -
     net, gone = net_copies(earlier, later), F.col("copies") < 0
     sides = {"earlier": F.when(gone, F.col("row")), "later": F.when(~gone, F.col("row"))}
     changes = net.select(*(side.alias(name) for name, side in sides.items()), F.abs("copies").alias("copies"))
+    updates = []
     if key:
         changes = changes.withColumn("key", F.struct(*(F.coalesce(*sides)[name] for name in key)))
         pairs = changes.groupBy("key").agg(
             *(F.any_value(name, ignoreNulls=True).alias(name) for name in sides), F.sum("copies").alias("copies")
         )
-        pairs = pairs.filter("copies = 2").dropna(subset=list(sides)).withColumn("copies", F.lit(1))
-        changes = changes.join(pairs, "key", "left_anti").unionByName(pairs).drop("key")
+        pairs = pairs.filter("copies = 2").dropna(subset=list(sides))
+        changes, updates = changes.join(pairs, "key", "left_anti").drop("key"), [pairs.select(*sides)]
 
     before, after = F.col("earlier"), F.col("later")
     operation = F.when(before.isNull(), INSERT).when(after.isNull(), DELETE).otherwise(UPDATE)
     names = [F.when((operation == UPDATE) & ~before[name].eqNullSafe(after[name]), name) for name in earlier.columns]
-    return repeat_rows(changes, "copies").select(
+    return union_all(repeat_rows(changes, "copies"), *updates).select(
         operation.alias("operation"), before, after, F.array_compact(F.array(*names)).alias("changed_columns")
     )
 
 
-def apply_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str] = ()) -> DataFrame:
     """The table without one copy of each change's ``earlier`` row, as far as it has them, and with the ``later`` rows.
 
-    If the changes are few, the rows that they do not name are not shuffled.
+    Hardly any row that the changes do not name is shuffled. Counting the copies of those they name takes a second scan,
+    which is spared if the columns of a ``key`` show that there are none. The key need not be unique.
     """
     going, coming = (changes.dropna(subset=side).select(f"{side}.*") for side in ("earlier", "later"))
-    going = materialize(_digested(going, table.columns, 1).groupBy(*_DIGEST).agg(F.count("*").alias("going")))
-    going, rows = broadcast_if_few(going, going.count(), _DIGEST_ROW_BYTES), _digested(table, table.columns, 1)
-    named = rows.join(going, _DIGEST).groupBy("row").agg((F.count("*") - F.max("going")).alias("copies"))
-    left = rows.join(going, _DIGEST, "left_anti").select("row").union(repeat_rows(named, "copies"))
-    return left.select("row.*").unionByName(coming)
+    hashed = F.xxhash64(F.lit(0), *_values(key)).alias("_key")
+    going = going.select(hashed, *_digest(table.columns)).groupBy("_key", *_DIGEST).agg(F.count("*").alias("_copies"))
+    going = materialize(going)
+    count = going.count()
+    named, left = _split(table, going.drop("_key"), count)
+    alike = table.select(hashed).join(broadcast_if_few(going.select("_key"), count), "_key", "left_semi")
+    if not key or not alike.groupBy("_key").count().filter("count > 1").isEmpty():
+        spare = named.groupBy("row").agg((F.count("*") - F.max("_copies")).alias("copies"))
+        left = left.union(repeat_rows(spare, "copies").select("row.*"))
+    return left.unionByName(coming)
+
+
+def missing_rows(rows: DataFrame, table: DataFrame, shown: str) -> DataFrame:
+    """The column ``shown`` of each distinct row of which the table has fewer copies than ``rows`` has."""
+    sides = {1: rows, -1: table}
+    signed = (side.select(shown, *_digest(table.columns), F.lit(sign).alias("_copies")) for sign, side in sides.items())
+    net = union_all(*signed).groupBy(shown, *_DIGEST).agg(F.sum("_copies").alias("_copies"))
+    return net.filter("_copies > 0").select(shown)
 
 
 def checksum(rows: DataFrame) -> tuple:
     """A value that is equal for tables with the same rows in any order, and almost surely for no others."""
     sums = (F.sum(F.col(half).cast("decimal(20)")) for half in _DIGEST)
-    return tuple(_digested(rows, sorted(rows.columns), 1).agg(F.count("*"), *sums).first())
+    return tuple(rows.select(*_digest(sorted(rows.columns))).agg(F.count("*"), *sums).first())
+
+
+def _split(rows: DataFrame, digests: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` that has one of ``count`` digests, as a struct beside that one's ``_copies``, and the other rows."""
+    values, digested = _values(rows.columns), rows.select("*", *_digest(rows.columns))
+    if fits_broadcast(count * _DIGEST_ROW_BYTES):
+        doubtful, clear, digests = digested, [], F.broadcast(digests)
+    else:
+        doubtful, *clear = sift(digested, digests, _DIGEST)
+    named = doubtful.join(digests, _DIGEST).select(F.struct(*values).alias("row"), "_copies")
+    return named, union_all(*(side.select(*values) for side in (doubtful.join(digests, _DIGEST, "left_anti"), *clear)))
 
 
-def _digested(rows: DataFrame, columns: Sequence[str], copies: int) -> DataFrame:
-    values = [F.col(f"`{name}`") for name in columns]
+def _digest(columns: Sequence[str]) -> list[Column]:
+    # Spark's hash passes over nulls, which would make (1, null) and (null, 1) alike.
+    parts = [part for value in _values(columns) for part in (value.isNull(), value)]
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in _DIGEST]
 
-    def half(name: str) -> Column:
-        # Spark's hash passes over nulls, which would make (1, null) and (null, 1) alike.
-        return F.xxhash64(F.lit(name), *(part for value in values for part in (value.isNull(), value))).alias(name)
 
-    return rows.select(F.struct(*values).alias("row"), *map(half, _DIGEST), F.lit(copies).alias("copies"))
+def _values(columns: Sequence[str]) -> list[Column]:
+    return [F.col(f"`{name}`") for name in columns]

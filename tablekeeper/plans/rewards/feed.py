@@ -82,6 +82,6 @@ def _publish(change: Change, table: str, earlier: Snapshot, later: Snapshot) ->
     compared = unshared_rows(earlier, later, table), unshared_rows(later, earlier, table)
     change.replace(feed_table(table), row_changes(*compared, KEYS[table]))
     written = change.written(feed_table(table))
-    if checksum(apply_changes(earlier.read(table), written)) != checksum(later.read(table)):
+    if checksum(apply_changes(earlier.read(table), written, KEYS[table])) != checksum(later.read(table)):
         raise RuntimeError(f"the changes written for {table} do not lead from the earlier table to the later")
     return written

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.functions.columns import or_zero
-from tablekeeper.operators.changes import apply_changes
-from tablekeeper.operators.joins import broadcast_if_few, union_all
+from tablekeeper.operators.changes import apply_changes, missing_rows
+from tablekeeper.operators.joins import broadcast_if_few, fits_broadcast, union_all
 from tablekeeper.operators.mutations import edited_by
 from tablekeeper.operators.skew import salted_join
 from tablekeeper.plans.drafts import KEY_ROW_BYTES, Draft, write_all
@@ -22,7 +22,7 @@ from tablekeeper.plans.rewards.campaign import BOOK_TABLES, LEDGER, PROFILE_KEY,
 from tablekeeper.plans.rewards.daily import FINISHED_DAYS, finished_days
 from tablekeeper.plans.rewards.feed import FEED_DAYS, KEYS, feed_table
 from tablekeeper.session import materialize
-from tablekeeper.sources.store import TableStore
+from tablekeeper.sources.store import Snapshot, TableStore
 
 # The columns by which the stored rows of a change are found.
 _FOUND_BY = KEYS | {TRACKER: ["customer_number"]}
@@ -46,12 +46,17 @@ def run_reversal(store: TableStore, as_of: datetime, user: str = "Reversal") ->
         if not feeds[LEDGER].filter(F.isnull("later")).isEmpty():
             raise ValueError("the change feed deletes ledger rows, which no daily run does")
         changes = {table: _with_keys(rows, table) for table, rows in feeds.items()}
-        stored = {table: _concerned(change.read(table), changes[table], table) for table in BOOK_TABLES}
+        stored = {table: _concerned(change, changes[table], table) for table in BOOK_TABLES}
         accounts = materialize(restored_profiles(changes[PROFILES], stored[PROFILES], edited_by(user, as_of)))
         obstacles = {table: _changed_since(changes[table], stored[table]) for table in (TRACKER, LEDGER)}
         outcomes = materialize(_outcomes(changes, obstacles | {PROFILES: accounts.filter("blocked")}))
         held = materialize(outcomes.dropna(subset="held_by").select("customer_number"))
-        against_held = partial(salted_join, right=held, on="customer_number")
+        holds = held.count()
+
+        def against_held(rows: DataFrame, how: str) -> DataFrame:
+            if fits_broadcast(holds * KEY_ROW_BYTES):
+                return rows.join(F.broadcast(held), "customer_number", how)
+            return salted_join(rows, held, "customer_number", how)
 
         freed = against_held(accounts, how="left_anti")
         restored = freed.dropna(subset="restored").select("restored.*")
@@ -61,7 +66,7 @@ def run_reversal(store: TableStore, as_of: datetime, user: str = "Reversal") ->
         for table, feed in feeds.items():
             change.replace(feed_table(table), against_held(changes[table], how="left_semi").select(*feed.columns))
         write_all(change, *drafts)
-        if held.isEmpty():
+        if not holds:
             reopened = change.marks.get(FEED_DAYS, [])
             change.marks[FINISHED_DAYS] = [day for day in finished_days(change) if day not in reopened]
             change.marks[FEED_DAYS] = []
@@ -95,15 +100,17 @@ def _with_keys(changes: DataFrame, table: str) -> DataFrame:
     return changes.withColumns({name: row[name] for name in ("customer_number", *_FOUND_BY[table])})
 
 
-def _concerned(rows: DataFrame, changes: DataFrame, table: str) -> DataFrame:
+def _concerned(tables: Snapshot, changes: DataFrame, table: str) -> DataFrame:
     """The stored rows that share a key with a change, so that no others are shuffled."""
     keys = broadcast_if_few(changes.select(*_FOUND_BY[table]).distinct(), changes.count(), KEY_ROW_BYTES)
+    # A day's ledger rows lie in few files, whereas its awards and profiles lie all over their tables.
+    rows = tables.excerpt(table, keys).rows if table == LEDGER else tables.read(table)
     return rows.join(keys, _FOUND_BY[table], "left_semi").select(*rows.columns)
 
 
 def _changed_since(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that the changes wrote and that the table no longer has, copies counted."""
-    return changes.dropna(subset="later").select("later.*").exceptAll(stored)
+    """The customers of the rows that the changes wrote and that the table no longer has, copies counted."""
+    return missing_rows(changes.dropna(subset="later").select("later.*"), stored, "customer_number")
 
 
 def _outcomes(changes: dict[str, DataFrame], obstacles: dict[str, DataFrame]) -> DataFrame:
@@ -116,5 +123,6 @@ def _outcomes(changes: dict[str, DataFrame], obstacles: dict[str, DataFrame]) ->
 
 
 def _put_back(draft: Draft, changes: DataFrame) -> Draft:
-    backwards = partial(apply_changes, changes=changes.selectExpr("later AS earlier", "earlier AS later"))
+    opposite = changes.selectExpr("later AS earlier", "earlier AS later")
+    backwards = partial(apply_changes, changes=opposite, key=KEYS[draft.table])
     return draft.edit(changes.select(*_FOUND_BY[draft.table]).distinct(), changes.count(), backwards)
