Compute each batch of the spend windows stream once

Symptom: stream_merchant_spend_windows removed the copies from a batch up to four times, and read the batch's new window totals back three or four times to add the stored ones.
Evidence: On 2.0 million invoices it read 27,178,409 rows in 78 stages and shuffled 645 MB; the largest task held 77 MB, and the run took 80 CPU seconds.
Fix: The distinct batch and its window totals are each computed once and cached on disk while their step lasts. Repeats go to the arrivals by broadcast when they are few, daily_spend skips its own distinct for invoices that have no copies, and the stored totals are added by one left join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1373 -> 1052 s, shuffle 7.08 -> 5.02 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.75 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 386 -> 403 MB; at 6 GB of input CPU 4925 -> 3589 s, shuffle 40.93 -> 29.69 GB, spill 2.57 -> 2.14 GB, read 20.85 -> 22.01 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 1208 -> 1309 MB; with hot keys, at 1 GB of input CPU 1068 -> 896 s, shuffle 5.68 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.39 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 352 -> 319 MB.

@@ -28,7 +28,8 @@ def unseen_invoices(arrived: DataFrame, tables: Snapshot, table: str) -> DataFra
     lowest, highest, days, count = arrived.agg(F.min(number), F.max(number), F.collect_set(day), F.count("*")).first()
     stored = tables.read(table).filter((day.isin(days) | F.isnull(day)) & number.between(lowest, highest))
     repeats = stored.join(broadcast_if_few(arrived.select(number), count), "invoice_number", "left_semi")
-    return arrived.join(repeats, "invoice_number", "left_anti")
+    # Once Spark knows how few the repeats are, it sends them to the arrivals instead of shuffling both.
+    return arrived.join(materialize(repeats.select(number)), "invoice_number", "left_anti")
 
 
 def append_invoices(change: Change, arrived: DataFrame) -> None:

@@ -14,14 +14,16 @@ from tablekeeper.plans.merchants.contacts import Contacts
 from tablekeeper.session import materialize
 
 
-def daily_spend(contacts: Contacts, invoices: DataFrame) -> DataFrame:
+def daily_spend(contacts: Contacts, invoices: DataFrame, copies: bool = True) -> DataFrame:
     """Per merchant and day: ``invoices``, ``spend``, ``first_invoice`` and ``top_customer``.
 
     Invoices are totalled per customer and day before they meet the contacts, so the busiest buyer brings one
     row per day into the join. For the same reason a window over one merchant's result is always small.
+    Invoices that are known to have no ``copies`` are spared the shuffle that removes them.
     """
+    complete = invoices.dropna(subset=["customer_number", "invoice_date", "invoice_amount"])
     customers = (
-        distinct_invoices(invoices.dropna(subset=["customer_number", "invoice_date", "invoice_amount"]))
+        (distinct_invoices(complete) if copies else complete)
         .groupBy("customer_number", day_of("invoice_date").alias("invoice_day"))
         .agg(
             F.count("*").alias("invoices"),

@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tablekeeper.sources.files import locate
@@ -137,6 +137,21 @@ def _remove_step(spark: SparkSession, folder: str) -> None:
     system.cancelDeleteOnExit(path)
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once for all the jobs of a ``with`` block and held on the executors' disks until it ends.
+
+    A lost executor's share is computed again, so this suits rows that are only a step or two from their files.
+    """
+    # Otherwise even a handful of rows would stay spread over all shuffle partitions.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def in_background(spark: SparkSession, action: Callable[[], T]) -> Future[T]:
     """Start a Spark action without waiting for it, so that independent actions share the cluster."""
     pool = ThreadPoolExecutor(max_workers=1)

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tablekeeper.functions.columns import money_total
+from tablekeeper.functions.columns import money_total, or_zero
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import join_skew, measure_skew
+from tablekeeper.operators.skew import is_small, join_skew, measure_skew
 from tablekeeper.operators.temporal import events_until_total
 from tablekeeper.plans.invoices.loading import unseen_invoices
 from tablekeeper.plans.invoices.purchases import distinct_invoices
@@ -22,13 +22,14 @@ from tablekeeper.plans.merchants.spend import daily_spend
 from tablekeeper.plans.rewards.campaign import LEDGER, PROFILE_KEY, PROFILES, TRACKER, Campaign, merchant_starts
 from tablekeeper.plans.rewards.grant import LedgerState, add_pending, granted_points, plan_grants
 from tablekeeper.plans.rewards.performance import invoices_in_reach, window_end
-from tablekeeper.session import materialize
+from tablekeeper.session import cached_on_disk, materialize
 from tablekeeper.sources.store import Change, Snapshot, TableStore
 from tablekeeper.streaming.feeds import Feed, start
 
 WINDOWS, COUNTED = "merchant_spend_windows", "merchant_spend_invoices"
 AWARDS, PROGRESS = "merchant_awards", "merchant_award_progress"
 DECISIONS, PENDING_GRANTS = "grant_decisions", "pending_grants"
+_WINDOW_KEY = ["merchant_id", "window_start"]
 
 
 def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign = Campaign()) -> StreamingQuery:
@@ -36,31 +37,52 @@ def start_spend_windows(store: TableStore, invoices: Feed, campaign: Campaign =
 
     A credit note can take a window back under the threshold, so all are kept and ``over_threshold`` marks them.
     """
-    key = ["merchant_id", "window_start"]
     contacts = Contacts(store.read("contacts"))
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(*key).agg(
-            money_total(F.sum("spend")).alias("spend"),
-            F.sum("invoices").alias("invoices"),
-            F.min("first_invoice").alias("first_invoice"),
-        )
-        return totals.withColumn("over_threshold", F.col("spend") > campaign.threshold)
+    def publish(windows: DataFrame, change: Change) -> None:
+        change.upsert(WINDOWS, windows.withColumn("over_threshold", F.col("spend") > campaign.threshold), _WINDOW_KEY)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        change.append(COUNTED, unseen_invoices(distinct_invoices(batch).dropna(), change, COUNTED))
-        starts = F.sequence(F.date_sub("invoice_day", campaign.invoice_days), "invoice_day")
-        windows = add_up(daily_spend(contacts, change.written(COUNTED)).withColumn("window_start", F.explode(starts)))
+        with cached_on_disk(distinct_invoices(batch).dropna()) as arrived:
+            change.append(COUNTED, unseen_invoices(arrived, change, COUNTED))
+            unseen = change.written(COUNTED)
+        windows = _window_totals(daily_spend(contacts, unseen, copies=False), campaign.invoice_days)
         if change.has(WINDOWS):
-            windows = materialize(windows)
-            (days,) = windows.agg(F.collect_set("window_start")).first()
-            stored = change.read(WINDOWS).filter(F.col("window_start").isin(days))
-            windows = add_up(windows.unionByName(stored.join(windows, key, "left_semi")))
-        change.upsert(WINDOWS, windows, key)
+            with cached_on_disk(windows):
+                publish(_plus_stored(windows, change.read(WINDOWS)), change)
+                change.wait()
+        else:
+            publish(windows, change)
 
     return start(store, WINDOWS, invoices, invoices.rows(store.spark, "invoices"), apply)
 
 
+def _window_totals(daily: DataFrame, days_back: int) -> DataFrame:
+    """Daily spend added up per window. A day lies in those that start on it or up to ``days_back`` before."""
+    starts = F.sequence(F.date_sub("invoice_day", days_back), "invoice_day")
+    return daily.withColumn("window_start", F.explode(starts)).groupBy(*_WINDOW_KEY).agg(
+        money_total(F.sum("spend")).alias("spend"),
+        F.sum("invoices").alias("invoices"),
+        F.min("first_invoice").alias("first_invoice"),
+    )
+
+
+def _plus_stored(windows: DataFrame, stored: DataFrame) -> DataFrame:
+    """A batch's ``windows``, each with what is ``stored`` for it added."""
+    keys = windows.select(*_WINDOW_KEY)
+    (days,) = windows.agg(F.collect_set("window_start")).first()
+    stored = stored.filter(F.col("window_start").isin(days))
+    if is_small(keys):
+        # An outer join cannot broadcast the side that it keeps, so a few windows first pick their rows where they lie.
+        stored = stored.join(keys, _WINDOW_KEY, "left_semi")
+    return windows.alias("new").join(stored.alias("old"), _WINDOW_KEY, "left").select(
+        *_WINDOW_KEY,
+        money_total(F.col("new.spend") + or_zero("old.spend")).alias("spend"),
+        (F.col("new.invoices") + or_zero("old.invoices")).alias("invoices"),
+        F.least("new.first_invoice", "old.first_invoice").alias("first_invoice"),
+    )
+
+
 def start_qualification(store: TableStore, invoices: Feed, campaign: Campaign = Campaign()) -> StreamingQuery:
     """Keep ``merchant_awards``: the invoice that takes each enrolled merchant's running spend over the threshold.
 

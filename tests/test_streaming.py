@@ -1,5 +1,6 @@
 """The streams under late rows, repeats, restarts and replayed batches."""
 
+import re
 import threading
 import time
 from datetime import date, datetime
@@ -69,6 +70,11 @@ def invoice(number, customer, amount, day):
     return number, customer, Decimal(amount), day and datetime(2021, 3, day)
 
 
+def rows_read(query) -> int:
+    """How many rows a query took from its files. A row counts each time that it is read."""
+    return sum(progress.numInputRows for progress in query.recentProgress)
+
+
 def test_arriving_mails_are_backfilled_once(store, tmp_path, odd_tables, crash_and_restart):
     inbox, mails = Inbox(tmp_path, "mail"), read_rows(odd_tables, "mail")
     inbox.receive(mails[100:], mails[:100])
@@ -166,6 +172,42 @@ def test_a_late_credit_note_takes_a_window_back_under_the_threshold(store_of, tm
     assert_same_rows(store.read(rewards.WINDOWS), [(10, date(2021, 3, day), *totals) for day, *totals in windows])
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_spend_windows_read_each_batch_once_whatever_its_rows(store_of, tmp_path, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    store = store_of(contacts=[(1, 10), (1, 10), (1, 11), (2, 10), (3, None), (None, 10)])
+    first, lower, credit = invoice(5, 1, 600, 10), invoice(4, 2, 1, 11), invoice(6, 1, -600, 10)
+    incomplete = [invoice(None, 1, 9, 10), invoice(7, None, 9, 10), (8, 1, None, NOW), invoice(9, 1, 9, None)]
+    same_number = invoice(5, 2, 70, 10)
+    batches = [[], [first, first, *incomplete], [first, same_number, lower, invoice(10, 3, 9, 10)], [first], [credit]]
+    inbox = Inbox(tmp_path, "invoices")
+    inbox.receive(*batches)
+    query = rewards.start_spend_windows(store, inbox.feed)
+    query.awaitTermination()
+    windows = [(10, 9, 0, 2, 5), (10, 10, 1, 3, 4), (10, 11, 1, 1, 4), (11, 9, 0, 2, 5), (11, 10, 0, 2, 5)]
+    assert_same_rows(
+        store.read(rewards.WINDOWS),
+        [(merchant, date(2021, 3, day), *totals, False) for merchant, day, *totals in windows],
+    )
+    assert rows_read(query) == sum(map(len, batches))
+    assert store.spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_small_batch_of_spend_is_not_spread_out_and_shuffles_only_its_own_windows(store_of, tmp_path, monkeypatch):
+    def record(store, table, rows, split_by=None):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(store, table, rows, split_by)
+
+    store, inbox = store_of(contacts=[(1, 10)]), Inbox(tmp_path, "invoices")
+    plans, stage = {}, TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", record)
+    inbox.receive([invoice(0, 1, 1, 1)], [invoice(day, 1, 1, day) for day in range(1, 30)])
+    rewards.start_spend_windows(store, inbox.feed).awaitTermination()
+    assert len(store.read(rewards.COUNTED).inputFiles()) == 2
+    assert re.search("BroadcastHashJoin .*window_start.* LeftSemi", plans[rewards.WINDOWS])
+
+
 def test_a_late_invoice_brings_the_award_forward(store_of, tmp_path, crash_and_restart):
     joined = datetime(2021, 3, 2)
     store = store_of(customers=[(1, joined)], memberships=[(1, "A", "USB", joined)], contacts=[(1, 10), (2, 10)])
