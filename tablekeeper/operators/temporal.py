@@ -12,7 +12,7 @@ from tablekeeper.functions.dates import latest_first
 from tablekeeper.operators.joins import union_all
 from tablekeeper.operators.ranking import with_row_ids
 from tablekeeper.operators.running import Measure, max_before, min_before, running, sum_before
-from tablekeeper.operators.skew import Skew, salted_join
+from tablekeeper.operators.skew import Skew, is_small, salted_join
 from tablekeeper.session import materialize
 
 
@@ -78,17 +78,25 @@ def events_in_windows(windows: DataFrame, events: DataFrame, key: str, at: str,
 
 
 def events_until_total(
-    windows: DataFrame, events: DataFrame, key: str, order: Sequence[str], amount: str, total: Decimal, skew: Skew
+    windows: DataFrame,
+    events: DataFrame,
+    key: str,
+    order: Sequence[str],
+    amount: str,
+    total: Decimal,
+    skew: Skew,
+    window_skew: Skew | None = None,
 ) -> DataFrame:
     """Pair each window with its key's events from ``since`` on, at least until their amounts pass ``total``.
 
     ``order`` is the event's time, then its id. Amounts are positive. Events at or after ``until`` are left out.
     Where keys are hot, a key's running total is cut into stretches of ``total``. A window then meets only the
     events of two stretches instead of all the key's.
+    ``skew`` describes the events. Pass ``window_skew`` to spare measuring windows that are used again and again.
     """
     inside = (F.col(order[0]) >= F.col("since")) & (F.col(order[0]) < F.col("until"))
     if not skew:
-        return salted_join(windows, events, key).filter(inside)
+        return salted_join(windows, events, key, skew=None if is_small(events) else window_skew).filter(inside)
     both = with_row_ids(union_all(windows.withColumn(order[0], F.col("since")), events), "_id")
     both = materialize(running(both, [key], [*order, "_id"], {"_before": sum_before(amount)}, skew))
     stretch = F.floor(F.col("_before") / max(total, 1)).cast("bigint")

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablekeeper.operators.skew import Skew, join_skew, salted_join
+from tablekeeper.session import cached_on_disk
 
 
 class Contacts:
@@ -28,6 +31,14 @@ class Contacts:
         """The merchants that have very many contacts."""
         return join_skew(self.rows, "merchant_id")
 
+    @contextmanager
+    def read_once(self) -> Iterator[Contacts]:
+        """The bridge without repeated rows, worked out once for a ``with`` block that crosses it more than once."""
+        with cached_on_disk(self.links) as links:
+            distinct = Contacts(links)
+            distinct.links = links
+            yield distinct
+
     def to_merchants(self, rows: DataFrame) -> DataFrame:
         """Each row once per merchant of its customer. Reduce ``rows`` to a few per customer first."""
         return salted_join(self.links, rows, "customer_number", skew=self.customer_skew)

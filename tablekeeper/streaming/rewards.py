@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tablekeeper.functions.columns import money_total, or_zero
 from tablekeeper.operators.joins import flag_matches
 from tablekeeper.operators.running import running, sum_before
-from tablekeeper.operators.skew import is_small, join_skew, measure_skew
+from tablekeeper.operators.skew import Skew, is_small, join_skew, measure_skew
 from tablekeeper.operators.temporal import events_until_total
 from tablekeeper.plans.invoices.loading import unseen_invoices
 from tablekeeper.plans.invoices.purchases import distinct_invoices
@@ -90,14 +90,16 @@ def start_qualification(store: TableStore, invoices: Feed, campaign: Campaign =
     it, of which there are at most as many as the threshold has cents, plus one.
     """
     customers, memberships, contacts = store.snapshot().read_all("customers", "memberships", "contacts")
-    contacts = Contacts(contacts)
-    starts = merchant_starts(customers, memberships, contacts, campaign)
     until = window_end("since", campaign.enrolment_days)
-    windows = materialize(contacts.to_customers(starts).withColumn("until", until))
+    with Contacts(contacts).read_once() as contacts:
+        starts = merchant_starts(customers, memberships, contacts, campaign)
+        windows = materialize(contacts.to_customers(starts).withColumn("until", until))
+    window_skew = join_skew(windows, "customer_number")
 
     def apply(batch: DataFrame, change: Change) -> None:
         earlier = change.read(PROGRESS) if change.has(PROGRESS) else None
-        progress = materialize(_progress(batch, windows, earlier, campaign.threshold))
+        with cached_on_disk(distinct_invoices(batch)) as arrived:
+            progress = materialize(_progress(arrived, windows, window_skew, earlier, campaign.threshold))
         crossed = progress.filter(F.col("spend") > campaign.threshold).withColumn("last", F.array_max("counted"))
         deciding = (f"last.{name}" for name in ("invoice_number", "customer_number", "invoice_date"))
         change.upsert(PROGRESS, progress, ["merchant_id"])
@@ -107,12 +109,14 @@ def start_qualification(store: TableStore, invoices: Feed, campaign: Campaign =
     return start(store, AWARDS, invoices, in_reach.filter(F.col("invoice_amount") > 0), apply)
 
 
-def _progress(arrived: DataFrame, windows: DataFrame, earlier: DataFrame | None, threshold: Decimal) -> DataFrame:
+def _progress(
+    invoices: DataFrame, windows: DataFrame, window_skew: Skew, earlier: DataFrame | None, threshold: Decimal
+) -> DataFrame:
     """For each merchant with new invoices, those ``counted`` until the threshold is passed, and their ``spend``."""
     buyer, amount, order = "customer_number", "invoice_amount", ["invoice_date", "invoice_number"]
     details = [*order, buyer, amount]
-    invoices, by_buyer = distinct_invoices(arrived), join_skew(arrived, buyer)
-    counted = events_until_total(windows, invoices, buyer, order, amount, threshold, by_buyer)
+    by_buyer = join_skew(invoices, buyer)
+    counted = events_until_total(windows, invoices, buyer, order, amount, threshold, by_buyer, window_skew)
     counted = materialize(counted.select("merchant_id", *details))
     by_merchant = measure_skew(counted, "merchant_id")
     if earlier is not None:

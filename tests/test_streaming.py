@@ -13,6 +13,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablekeeper import session
+from tablekeeper.operators import skew
 from tablekeeper.plans.invoices.loading import LOADED
 from tablekeeper.plans.mail.backfill import backfilled_mail, run_backfill
 from tablekeeper.plans.mail.sql import DELIVERY_BACKFILL
@@ -223,6 +224,27 @@ def test_a_late_invoice_brings_the_award_forward(store_of, tmp_path, crash_and_r
     assert len(store.read(rewards.PROGRESS).first().counted) == 2
 
 
+def test_qualifying_reads_each_batch_once_and_measures_its_windows_once(store_of, tmp_path, as_if_large, monkeypatch):
+    joined, measured, measure = datetime(2021, 3, 2), [], skew.measure_skew
+    store = store_of(
+        customers=[(1, joined), (None, joined)],
+        memberships=[(1, "A", "USB", joined), (None, "A", "USB", joined)],
+        contacts=[(2, None), (None, 10), (None, 99), *[(1, merchant) for merchant in range(10, 20)] * 2],
+    )
+    monkeypatch.setattr(skew, "measure_skew", lambda rows, key: measured.append(rows.columns) or measure(rows, key))
+    first, second = invoice(1, 1, 300, 5), invoice(2, 1, 201, 6)
+    incomplete = [invoice(7, None, 900, 5), (8, 1, None, joined), invoice(9, 1, 900, None)]
+    batches = [[], [first, first, *incomplete], [first, second, invoice(None, 1, 1, 4), invoice(3, 2, 900, 5)]]
+    inbox = Inbox(tmp_path, "invoices")
+    inbox.receive(*batches)
+    query = rewards.start_qualification(store, inbox.feed)
+    query.awaitTermination()
+    assert_same_rows(store.read(rewards.AWARDS), [(merchant, 2, 1, second[3], 502) for merchant in range(10, 20)])
+    assert rows_read(query) <= sum(map(len, batches))
+    assert sum("until" in columns for columns in measured) == 1
+    assert store.spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
 def test_no_customer_is_granted_twice(store_of, tmp_path, crash_and_restart):
     pending = {
         "transaction_number": 5,
