@@ -54,7 +54,8 @@ def run_extract_load(store: TableStore, extracts: str, delimiter: str = ",") ->
     )
     with store.change("invoice extract load") as change:
         records = materialize(
-            read.groupBy(*read.columns).agg(F.count("*").alias("copies")).withColumn("reject_reason", reason)
+            read.groupBy(*read.columns).agg(F.count("*").alias("copies")).withColumn("reject_reason", reason),
+            split_by="reject_reason",
         )
         accepted, rejected = split_rejects(records)
         append_invoices(change, accepted.select(*columns_of("invoices")))

@@ -10,6 +10,7 @@ from tablekeeper.sources.store import JobFailed, TableStore
 from tests.comparing import assert_same_rows
 
 HEADER = "invoice_number,customer_number,invoice_amount,invoice_date,so_number,rma_number"
+GOOD = "1,7,5.00,2021-03-04T00:00:00,,"
 
 
 def test_good_records_are_stored_once_by_day_and_bad_ones_quarantined(spark, tmp_path):
@@ -38,6 +39,33 @@ def test_good_records_are_stored_once_by_day_and_bad_ones_quarantined(spark, tmp
     }
 
 
+@pytest.mark.parametrize(
+    "lines, reasons",
+    [
+        ([], []),
+        ([GOOD, GOOD], [(None, 2)]),
+        ([",,,,,", ",,,,,", "x"], [("no_number", 2), ("unparsable", 1)]),
+        ([GOOD, "1,,5.00,2021-03-04T00:00:00,,"], [(None, 1), ("no_customer", 1)]),
+    ],
+)
+def test_each_table_is_written_from_its_own_records_only(spark, tmp_path, monkeypatch, lines, reasons):
+    def record(store, table, rows, split_by=None):
+        plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return stage(store, table, rows, split_by)
+
+    store, plans, stage = TableStore.scratch(spark), {}, TableStore.stage
+    monkeypatch.setattr(TableStore, "stage", record)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
+    records = run_extract_load(store, str(tmp_path))
+    assert records.columns == [*HEADER.split(","), "copies", "reject_reason"]
+    assert_same_rows(records.select("reject_reason", "copies"), reasons)
+    assert_same_rows(store.read(QUARANTINE).select("reject_reason", "copies"), [row for row in reasons if row[0]])
+    assert store.read(LOADED).count() == sum(reason is None for reason, _ in reasons)
+    if lines:
+        assert "PartitionFilters: [isnull(reject_reason" in plans[LOADED]
+        assert "PartitionFilters: [isnotnull(reject_reason" in plans[QUARANTINE]
+
+
 def test_an_extract_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",".join(reversed(HEADER.split(","))) + "\n1,2,3,4,5,6")
     store = TableStore.scratch(spark)
