@@ -91,6 +91,7 @@ def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     There they outlive any executor. A written table also has a known size, whereas a checkpoint inherits
     the estimate of the plan it replaces, so Spark chooses better joins on it.
     ``split_by`` names the last column if it has few values. A filter on it then reads only the matching rows.
+    Its values become folder names, so an empty text would come back as null.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")

@@ -66,6 +66,21 @@ def test_each_table_is_written_from_its_own_records_only(spark, tmp_path, monkey
         assert "PartitionFilters: [isnotnull(reject_reason" in plans[QUARANTINE]
 
 
+def test_a_later_extract_adds_only_its_new_records_to_either_table(spark, tmp_path):
+    store = TableStore.scratch(spark)
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, "2,,,,,"]))
+    run_extract_load(store, str(tmp_path))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, GOOD, GOOD, "2,,,,,", "3,7,,,,"]))
+    records = run_extract_load(store, str(tmp_path))
+    assert_same_rows(
+        records.select("invoice_number", "copies", "reject_reason"),
+        [(1, 2, None), (2, 2, "no_customer"), (3, 1, "no_amount")],
+    )
+    assert_same_rows(store.read(LOADED).select("invoice_number"), [(1,)])
+    assert_same_rows(store.read(QUARANTINE).select("invoice_number"), [(2,), (3,)])
+    assert len({file.split("/")[-2] for file in records.inputFiles()}) == 3
+
+
 def test_an_extract_with_its_columns_in_another_order_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(",".join(reversed(HEADER.split(","))) + "\n1,2,3,4,5,6")
     store = TableStore.scratch(spark)
